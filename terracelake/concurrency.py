@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,3 +15,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def shared(prepare: Callable[..., Any]) -> Callable[..., Any]:
+    """Let steps that run side by side share one call of ``prepare`` with the same arguments."""
+    remembered, lock = cache(prepare), Lock()
+
+    def call(*arguments: Any) -> Any:
+        with lock:
+            return remembered(*arguments)
+
+    return call

@@ -40,10 +40,12 @@ def first_position(wkt: ColumnOrName) -> tuple[Column, Column]:
 def geojson_to_wkt(geojson: ColumnOrName) -> Column:
     """A GeoJSON geometry as WKT, with the same parts, rings and coordinates in the same order."""
     keyword = F.upper(F.get_json_object(geojson, "$.type"))
-    coordinates = F.get_json_object(geojson, "$.coordinates")
-    body = F.translate(F.regexp_replace(coordinates, r"\[([^\[\],]+),([^\[\],]+)[^\[\]]*\]", "$1 $2"), "[]", "()")
-    is_point = keyword == "POINT"
-    return F.concat(keyword, F.when(is_point, "(").otherwise(""), body, F.when(is_point, ")").otherwise(""))
+    body = F.get_json_object(geojson, "$.coordinates")
+    for json_text, wkt_text in ((",", " "), ("] [", ","), ("[", "("), ("]", ")")):
+        body = F.replace(body, F.lit(json_text), F.lit(wkt_text))
+    # WKT has one level of brackets less, except around a single point.
+    unwrapped = F.regexp_extract(body, r"\A\((.*)\)\z", 1)
+    return F.concat(keyword, F.when(keyword == "POINT", body).otherwise(unwrapped))
 
 
 def geojson_counts(geojson: ColumnOrName) -> tuple[Column, Column]:
@@ -110,13 +112,13 @@ def centroid(rings: str) -> Column:
 
     def moment(axis: str) -> str:
         term = f"weights[i - 1] * (r.{axis}[i - 1] - r.{axis}[0] + (r.{axis}[i] - r.{axis}[0]))"
-        return f"{sum_over_edges_sql('r', term)} / IF(r.role = 0, 2, 3)"
+        return f"{_sum_over_edges_sql('r', term)} / IF(r.role = 0, 2, 3)"
 
     def mean(axis: str) -> str:
         return f"coalesce(try_divide(total.{axis}, total.mass), get({rings}, 0).{axis}[0])"
 
     length = "hypot(r.x[i] - r.x[i - 1], r.y[i] - r.y[i - 1])"
-    edge_weights = f"transform({_edge_numbers_sql('r')}, i -> IF(r.role = 0, {length}, {fan_area_sql('r')}))"
+    edge_weights = f"transform({_edge_numbers_sql('r')}, i -> IF(r.role = 0, {length}, {_fan_area_sql('r')}))"
     ring_moments = f"""
         transform({rings}, r -> transform(array({edge_weights}), weights -> named_struct(
             'role', IF(r.role = 0, 1, r.role), 'x0', r.x[0], 'y0', r.y[0], 'x', {moment("x")}, 'y', {moment("y")},
@@ -150,22 +152,23 @@ def great_circle_distance(
     return angle * MEAN_RADIUS_KM / KM_PER_UNIT[unit]
 
 
-def sum_over_edges_sql(ring: str, term: str) -> str:
-    """SQL that sums ``term`` over the edges of a ring; edge ``i`` runs from position i - 1 to position i."""
-    return f"aggregate({_edge_numbers_sql(ring)}, 0D, (so_far, i) -> so_far + {term})"
-
+def direction_sql(ring: str) -> str:
+    """SQL for 1 if a ring runs anticlockwise and -1 if clockwise.
 
-def fan_area_sql(ring: str) -> str:
-    """SQL for twice the signed planar area of the triangle from a ring's first position to its edge ``i``."""
+    The turn at the easternmost position tells, unless the ring runs straight on there; then its area does.
+    """
     x, y = f"{ring}.x", f"{ring}.y"
-    return f"(({x}[i - 1] - {x}[0]) * ({y}[i] - {y}[0]) - ({x}[i] - {x}[0]) * ({y}[i - 1] - {y}[0]))"
+    before = f"IF(i = 0, size({x}) - 2, i - 1)"
+    turn = f"({x}[i] - {x}[{before}]) * ({y}[i + 1] - {y}[i]) - ({y}[i] - {y}[{before}]) * ({x}[i + 1] - {x}[i])"
+    at_east = f"transform(array(int(array_position({x}, array_max({x}))) - 1), i -> {turn})[0]"
+    return f"signum(coalesce(nullif({at_east}, 0), {_sum_over_edges_sql(ring, _fan_area_sql(ring))}))"
 
 
 def ring_area_sql(ring: str) -> str:
     """SQL for the km² that a ring adds to its shape: negative for a hole, 0 for a line or point."""
     x, y = f"{ring}.x", f"{ring}.y"
     edge = trapezoid_km2_sql(f"({x}[i - 1] - {x}[0])", f"{y}[i - 1]", f"({x}[i] - {x}[0])", f"{y}[i]")
-    return f"IF({ring}.role = 0, 0D, {ring}.role * abs({sum_over_edges_sql(ring, edge)}))"
+    return f"IF({ring}.role = 0, 0D, {ring}.role * abs({_sum_over_edges_sql(ring, edge)}))"
 
 
 def trapezoid_km2_sql(width1: str, lat1: str, width2: str, lat2: str) -> str:
@@ -185,5 +188,16 @@ def trapezoid_km2_sql(width1: str, lat1: str, width2: str, lat2: str) -> str:
     return f"(({lat2} - {lat1}) * ({' + '.join(sample(*point) for point in _QUADRATURE)}))"
 
 
+def _sum_over_edges_sql(ring: str, term: str) -> str:
+    """SQL that sums ``term`` over the edges of a ring; edge ``i`` runs from position i - 1 to position i."""
+    return f"aggregate({_edge_numbers_sql(ring)}, 0D, (so_far, i) -> so_far + {term})"
+
+
+def _fan_area_sql(ring: str) -> str:
+    """SQL for twice the signed planar area of the triangle from a ring's first position to its edge ``i``."""
+    x, y = f"{ring}.x", f"{ring}.y"
+    return f"(({x}[i - 1] - {x}[0]) * ({y}[i] - {y}[0]) - ({x}[i] - {x}[0]) * ({y}[i - 1] - {y}[0]))"
+
+
 def _edge_numbers_sql(ring: str) -> str:
     return f"IF(size({ring}.x) > 1, sequence(1, size({ring}.x) - 1), array())"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from terracelake.functions.dates import RUN_ID_COLUMNS, local_run_ids, parse_day_month_year
 from terracelake.functions.text import clean_label, first_number, price_change_parts
 from terracelake.jobs import job
+from terracelake.operators.partitioning import spread
 from terracelake.sources.delimited import read_delimited, write_delimited
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import TableSpec, Warehouse
@@ -34,7 +35,7 @@ def financial_statements_export(
         if report_type not in REPORT_TYPES:
             raise ValueError(f"report type must be one of {REPORT_TYPES}, not {report_type!r}")
         statements = statements.where(F.col("report_type") == report_type)
-    lines = statements.withColumns(local_run_ids("loaded_at")).withColumnRenamed("chi_tieu", "metrics")
+    lines = spread(statements).withColumns(local_run_ids("loaded_at")).withColumnRenamed("chi_tieu", "metrics")
     amounts = [F.col(f"y{year}").alias(str(year)) for year in REPORT_YEARS]
     yearly = lines.unpivot(["symbol", "metrics", *EXPORT_FOLDERS], amounts, "variable", "value")
     folder = Warehouse(spark, warehouse_dir).landing_folder("financial_statements")
@@ -65,7 +66,7 @@ def append_delimited_statements(
 def statement_text_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the scraped text of each statement line: its label, line number, price change and quote date."""
     change = price_change_parts("quote_change_text")
-    return read_input(spark, source_dir, "financial_statements").select(
+    return spread(read_input(spark, source_dir, "financial_statements")).select(
         "symbol",
         "report_type",
         "loaded_at",

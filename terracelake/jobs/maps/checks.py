@@ -8,12 +8,11 @@ from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import in_calendar
 from terracelake.jobs.maps.extracts import current_versions, flatten_places, read_land, read_places
 from terracelake.jobs.maps.facts import FACT_LAND_FEATURE, FACT_PLACE, has_category, has_land_class
-from terracelake.jobs.wards.boundaries import read_wards, ward_shapes
+from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.quality.profile import unhealthy_columns
 from terracelake.scratch import materialize
 from terracelake.sources.inputs import read_input
 from terracelake.spatial.joins import join_points, rows_meeting
-from terracelake.spatial.tiles import cut_tiles
 
 
 @job
@@ -30,10 +29,10 @@ def fact_drop_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         lambda: _screen(read_places(spark, source_dir), has_category(), "longitude", "latitude"),
         lambda: _screen(read_land(spark, source_dir), has_land_class(), "geometry_wkt"),
-        lambda: ward_shapes(read_wards(spark, source_dir)),
+        lambda: ward_tiles(read_wards(spark, source_dir)),
     )
     is_eligible = F.col("step") == "eligible"
-    places_in_ward = join_points(places.where(is_eligible), cut_tiles(wards), "longitude", "latitude", "left_semi")
+    places_in_ward = join_points(places.where(is_eligible), wards, "longitude", "latitude", "left_semi")
     land_in_ward = rows_meeting(land.where(is_eligible), ["id"], wards)
     return _outcomes(FACT_PLACE.name, read_input(spark, source_dir, "map_places"), places, places_in_ward).union(
         _outcomes(FACT_LAND_FEATURE.name, read_input(spark, source_dir, "land_features"), land, land_in_ward)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracelake.concurrency import side_by_side
 from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import safe_divide
 from terracelake.jobs import job
 from terracelake.jobs.maps.extracts import read_divisions, read_land, read_places
-from terracelake.jobs.wards.boundaries import read_wards, ward_shapes
+from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.quality.declared import foreign_keys, not_null, primary_key, unique
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import largest_overlaps
 from terracelake.spatial.shapes import parse_shapes
+from terracelake.spatial.tiles import Tiles
 
 # Overlaps this close to the largest tie with it, as when a ward border halves a division.
 TIE_KM2 = 1e-6
@@ -29,12 +29,10 @@ DIM_LAND_CLASS = TableSpec(
 )
 
 
-def division_dimension(divisions: DataFrame, wards: DataFrame) -> DataFrame:
+def division_dimension(divisions: DataFrame, wards: Tiles) -> DataFrame:
     """Assign current divisions to the ward they overlap most; those that meet no ward are dropped."""
-    shapes, of_wards = side_by_side(
-        wards.sparkSession, lambda: parse_shapes(divisions, ["id"]), lambda: ward_shapes(wards)
-    )
-    assigned = largest_overlaps(shapes, of_wards, TIE_KM2).join(shapes.areas("division_km2"), "id")
+    shapes = parse_shapes(divisions, ["id"])
+    assigned = largest_overlaps(shapes, wards, TIE_KM2).join(shapes.areas("division_km2"), "id")
     return divisions.join(assigned, "id").select(
         surrogate_key("id").alias("sk_division_area"),
         F.col("id").alias("division_area_id"),
@@ -72,7 +70,7 @@ def land_class_dimension(land: DataFrame) -> DataFrame:
 def dim_division_area(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the division dimension, with each administrative polygon assigned to one ward."""
     wards = read_wards(spark, source_dir)
-    divisions = division_dimension(read_divisions(spark, source_dir, current_only=True), wards)
+    divisions = division_dimension(read_divisions(spark, source_dir, current_only=True), ward_tiles(wards))
     return Warehouse(spark, warehouse_dir).rebuild(DIM_DIVISION_AREA, divisions, dim_ward=wards)
 
 

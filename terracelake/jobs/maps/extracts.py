@@ -9,8 +9,8 @@ from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import Dataset, with_run_date
 from terracelake.spatial.joins import join_points, rows_meeting
-from terracelake.spatial.shapes import Shapes, parse_shapes, with_centroid
-from terracelake.spatial.tiles import cut_tiles
+from terracelake.spatial.shapes import parse_shapes, with_centroid
+from terracelake.spatial.tiles import Tiles, cut_tiles
 
 HOME_COUNTRY = "VN"
 
@@ -50,10 +50,10 @@ def flatten_places(places: DataFrame) -> DataFrame:
     )
 
 
-def read_country(spark: SparkSession, source_dir: str) -> Shapes:
+def read_country(spark: SparkSession, source_dir: str) -> Tiles:
     """Every distinct land mass and sea zone that any extract has drawn for the home country."""
     outlines = _home_divisions(spark, source_dir).where("subtype = 'country'").select("geometry_wkt").distinct()
-    return parse_shapes(outlines.withColumn("outline", F.md5("geometry_wkt")), ["outline"])
+    return cut_tiles(parse_shapes(outlines.withColumn("outline", F.md5("geometry_wkt")), ["outline"]))
 
 
 def read_divisions(spark: SparkSession, source_dir: str, current_only: bool = False) -> DataFrame:
@@ -61,8 +61,8 @@ def read_divisions(spark: SparkSession, source_dir: str, current_only: bool = Fa
     divisions = _home_divisions(spark, source_dir).selectExpr(
         "*", "names.primary AS location_name", "region_code AS region"
     )
-    located = with_centroid(current_versions(divisions) if current_only else divisions, "latitude", "longitude")
-    return _as_landed(located, LANDED_DIVISIONS)
+    chosen = current_versions(divisions) if current_only else spread(divisions)
+    return _as_landed(with_centroid(chosen, "latitude", "longitude"), LANDED_DIVISIONS)
 
 
 def read_places(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def read_places(spark: SparkSession, source_dir: str) -> DataFrame:
     longitude, latitude = first_position("geometry_wkt")
     named = flatten_places(read_input(spark, source_dir, "map_places")).where("place_name IS NOT NULL")
     located = named.withColumns({"latitude": latitude, "longitude": longitude})
-    country = cut_tiles(read_country(spark, source_dir))
+    country = read_country(spark, source_dir)
     at_home = join_points(located, country, "longitude", "latitude", "left_semi", border_counts=True)
     return _as_landed(at_home, LANDED_PLACES)
 
@@ -78,7 +78,7 @@ def read_places(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_land(spark: SparkSession, source_dir: str) -> DataFrame:
     """The land features that share a point with the home country, uncut, with their centroids."""
     features = read_input(spark, source_dir, "land_features").where("geometry_wkt IS NOT NULL")
-    at_home = rows_meeting(spread(features, "id"), ["id", "loaded_at"], read_country(spark, source_dir))
+    at_home = rows_meeting(spread(features), ["id", "loaded_at"], read_country(spark, source_dir))
     located = with_centroid(at_home.withColumn("land_name", F.col("names.primary")), "latitude", "longitude")
     return _as_landed(located, LANDED_LAND)
 

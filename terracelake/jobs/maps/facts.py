@@ -13,7 +13,7 @@ from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
 from terracelake.jobs.maps.dimensions import land_class_dimension, place_category_dimension
 from terracelake.jobs.maps.extracts import current_versions, read_land, read_places
-from terracelake.jobs.wards.boundaries import read_wards, ward_shapes, ward_tiles
+from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.operators.dedup import first_per_key
 from terracelake.operators.incremental import at_or_after, latest_date, pending_days
 from terracelake.quality.declared import foreign_keys, primary_key
@@ -21,7 +21,7 @@ from terracelake.scratch import materialize
 from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import join_points, overlaps
-from terracelake.spatial.shapes import Shapes, parse_shapes
+from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import Tiles
 
 logger = logging.getLogger(__name__)
@@ -80,14 +80,14 @@ def place_fact(places: DataFrame, wards: Tiles) -> DataFrame:
     )
 
 
-def land_in_wards(land: DataFrame, wards: Shapes) -> DataFrame:
+def land_in_wards(land: DataFrame, wards: Tiles) -> DataFrame:
     """The newest version of each classified land feature, once per ward that it meets, with both areas."""
     current = current_versions(land).where(has_land_class() & in_calendar("loaded_at"))
     shapes = parse_shapes(current, ["id"])
     return overlaps(shapes, wards).join(current.join(shapes.areas("area_km2_total"), "id"), "id")
 
 
-def land_fact(land: DataFrame, wards: Shapes) -> DataFrame:
+def land_fact(land: DataFrame, wards: Tiles) -> DataFrame:
     """The area of each land feature within each ward that it meets, keyed to the dimensions."""
     return land_in_wards(land, wards).select(
         surrogate_key("id", "ma_xa").alias("sk_land_feature"),
@@ -116,17 +116,17 @@ def fact_place(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 def fact_land_feature(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the land fact: the area of each land feature within each ward that it meets."""
     wards = read_wards(spark, source_dir)
-    land, shapes = side_by_side(spark, lambda: stored_land(spark, source_dir), lambda: ward_shapes(wards))
+    land, tiles = side_by_side(spark, lambda: stored_land(spark, source_dir), lambda: ward_tiles(wards))
     parents = {"dim_ward": wards, "dim_land_class": land_class_dimension(land)}
     unclassified = current_versions(land).where(~has_land_class())
-    return _rebuild(Warehouse(spark, warehouse_dir), FACT_LAND_FEATURE, land_fact(land, shapes), parents, unclassified)
+    return _rebuild(Warehouse(spark, warehouse_dir), FACT_LAND_FEATURE, land_fact(land, tiles), parents, unclassified)
 
 
 @job
 def fact_place_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the place fact once per new load date. A place that loses its category keeps its earlier row."""
     places, tiles = side_by_side(
-        spark, lambda: stored_places(spark, source_dir), lambda: ward_tiles(read_wards(spark, source_dir)).stored()
+        spark, lambda: stored_places(spark, source_dir), lambda: ward_tiles(read_wards(spark, source_dir))
     )
     fact = Warehouse(spark, warehouse_dir).table(FACT_PLACE)
     return _refresh(fact, "sk_place", places, lambda batch: place_fact(batch, tiles))
@@ -135,11 +135,11 @@ def fact_place_incremental(spark: SparkSession, source_dir: str, warehouse_dir:
 @job
 def fact_land_feature_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the land fact once per new load date. Rows of wards that a feature has left stay as they were."""
-    land, shapes = side_by_side(
-        spark, lambda: stored_land(spark, source_dir), lambda: ward_shapes(read_wards(spark, source_dir))
+    land, tiles = side_by_side(
+        spark, lambda: stored_land(spark, source_dir), lambda: ward_tiles(read_wards(spark, source_dir))
     )
     fact = Warehouse(spark, warehouse_dir).table(FACT_LAND_FEATURE)
-    return _refresh(fact, "sk_land_feature", land, lambda batch: land_fact(batch, shapes))
+    return _refresh(fact, "sk_land_feature", land, lambda batch: land_fact(batch, tiles))
 
 
 def _rebuild(

@@ -8,6 +8,7 @@ from terracelake.jobs import job
 from terracelake.jobs.maps.extracts import read_divisions
 from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.operators.dedup import latest_per_key
+from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
 from terracelake.spatial.hexagons import hexagon_cell
 from terracelake.spatial.joins import join_points
@@ -34,7 +35,8 @@ def population_province_cells(spark: SparkSession, source_dir: str, cells_per_de
 @job
 def population_province_hexagons(spark: SparkSession, source_dir: str, resolution: int = 8) -> DataFrame:
     """Give population points their H3 hexagon with its centre, and the province that the hexagon fills."""
-    cells = _located_points(spark, source_dir).withColumn("cell", hexagon_cell("latitude", "longitude", resolution))
+    points = spread(_located_points(spark, source_dir))
+    cells = points.withColumn("cell", hexagon_cell("latitude", "longitude", resolution))
     centred = cells.selectExpr(
         "* EXCEPT (cell)",
         "lower(hex(cell.id)) AS h3_hex_id",

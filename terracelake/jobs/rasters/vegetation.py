@@ -130,7 +130,7 @@ def ndvi_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
     """
     warehouse, wards = Warehouse(spark, warehouse_dir), read_wards(spark, source_dir)
     landing, staging, fact = warehouse.landing(LANDED_NDVI), warehouse.table(NDVI_STAGING), warehouse.table(FACT_NDVI)
-    pixels, tiles = read_input(spark, source_dir, "ndvi_pixels"), ward_tiles(wards).stored()
+    pixels, tiles = read_input(spark, source_dir, "ndvi_pixels"), ward_tiles(wards)
     last_days = {(day.year, day.month): day for day in pending_days(pixels, "published_on", fact)}
     for day in last_days.values():
         start = watermark(fact, "image_date", FIRST_IMAGE - timedelta(days=1)) + timedelta(days=1)
@@ -138,8 +138,8 @@ def ndvi_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
         statistics = materialize(ndvi_statistics(published, wards, start, tiles=tiles), "ndvi")
         if landing.write(with_run_date(statistics, day)):
             # The fact holds the watermark and is changed last, so a stopped run is repeated whole.
-            staging.upsert(stage_ndvi(statistics), WARD_IMAGE)
-            fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], day)
+            staging.upsert(stage_ndvi(statistics), WARD_IMAGE, clashes=F.col("image_date") >= start)
+            fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], day, clashes=F.col("image_date") >= start)
     return fact.read(if_missing=ndvi_fact(ndvi_statistics(pixels, wards, tiles=tiles)))
 
 

@@ -14,10 +14,9 @@ from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import month_dimension
 from terracelake.jobs.maps.extracts import read_places
 from terracelake.jobs.maps.facts import land_fact, land_in_wards, place_fact, stored_land
-from terracelake.jobs.wards.boundaries import read_wards, ward_shapes, ward_tiles
+from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.jobs.weather.localities import locality_weather_fact, read_fact_inputs
 from terracelake.operators.statistics import top_ranked
-from terracelake.spatial.tiles import cut_tiles
 
 
 @job
@@ -34,7 +33,7 @@ def place_ward_distance(spark: SparkSession, source_dir: str) -> DataFrame:
 def ward_land_area_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mapped area of each land class per ward, and its share of the ward's declared area."""
     wards = read_wards(spark, source_dir)
-    pieces = land_in_wards(*side_by_side(spark, lambda: stored_land(spark, source_dir), lambda: ward_shapes(wards)))
+    pieces = land_in_wards(*side_by_side(spark, lambda: stored_land(spark, source_dir), lambda: ward_tiles(wards)))
     totals = pieces.groupBy("ma_xa", "subtype", "land_class").agg(
         F.count("*").alias("feature_count"), F.sum("overlap_km2").alias("area_km2")
     )
@@ -53,18 +52,18 @@ def ward_land_area_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
 def ward_cross_fact_top(spark: SparkSession, source_dir: str, year: int = 2025, limit: int = 10) -> DataFrame:
     """The wards with the most places, with their mean temperature in a year and their mapped land."""
     wards = read_wards(spark, source_dir)
-    places, land, shapes, weather = side_by_side(
+    tiles = ward_tiles(wards)
+    places, land, weather = side_by_side(
         spark,
-        lambda: read_places(spark, source_dir),
-        lambda: stored_land(spark, source_dir),
-        lambda: ward_shapes(wards),
-        lambda: locality_weather_fact(*read_fact_inputs(spark, source_dir)),
+        lambda: place_fact(read_places(spark, source_dir), tiles),
+        lambda: land_fact(stored_land(spark, source_dir), tiles),
+        lambda: locality_weather_fact(*read_fact_inputs(spark, source_dir, wards=tiles)),
     )
     temperature = f"avg_temp_c_{year}"
     per_ward = [
         (weather.where(F.year("observation_date") == year), F.round(F.avg("avg_temp_c"), 2).alias(temperature)),
-        (place_fact(places, cut_tiles(shapes)), F.count("*").alias("num_places")),
-        (land_fact(land, shapes), F.round(F.sum("area_km2_in_ward"), 2).alias("land_km2_mapped")),
+        (places, F.count("*").alias("num_places")),
+        (land, F.round(F.sum("area_km2_in_ward"), 2).alias("land_km2_mapped")),
     ]
     for fact, measure in per_ward:
         wards = wards.join(fact.groupBy("sk_ward").agg(measure), "sk_ward", "left")

@@ -20,7 +20,7 @@ def extract_stores(pages: DataFrame) -> DataFrame:
         return pd.Series(map(store_cards, chains, documents), dtype=object)
 
     known = pages.where(F.col("store_chain").isin(*CARD_LAYOUTS) & F.col("html").isNotNull())
-    found = spread(known, "page_id").select("*", F.posexplode(cards("store_chain", "html")).alias("position", "card"))
+    found = spread(known).select("*", F.posexplode(cards("store_chain", "html")).alias("position", "card"))
     return found.selectExpr(
         "page_id",
         "position + 1 AS card_no",

@@ -1,50 +1,75 @@
-"""A model of trip duration from what is known at pickup."""
+"""A model of trip duration from what is known at pickup.
 
+Log duration is a straight line in log distance plus one effect for each factor below, so rush hours and
+slow zones act as multipliers. Fitting takes two aggregations and no random choices.
+"""
+
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import read_staged_trips
+from terracelake.scratch import materialize
 
 # Beyond these limits a distance, duration or speed is taken for a meter fault.
 MAX_MILES = 100
 MIN_MINUTES, MAX_MINUTES = 0.25, 300
 MIN_MPH, MAX_MPH = 0.5, 90
-# Faulty trips keep a token weight, so that the fit stays defined if there are no others.
-FAULT_WEIGHT = 1e-6
+# An effect is shrunk as if this many more trips had shown none, which keeps rare zones near the average.
+PRIOR_TRIPS = 20
 
+# The offset stands for the time that even the shortest trip takes.
+_LOG_MILES = f"ln(least(trip_distance, {MAX_MILES}) + 0.3D)"
+_FACTORS = {
+    "distance_band": f"floor(4 * {_LOG_MILES})",
+    "time_slot": "hour(pickup_datetime) + IF(weekday(pickup_datetime) < 5, 0, 24)",
+    "fleet": "xxhash64(taxi_type)",
+    "origin": "pu_location_id",
+    "destination": "do_location_id",
+}
+_IS_PLAUSIBLE = f"""
+    trip_distance <= {MAX_MILES} AND trip_duration_minutes BETWEEN {MIN_MINUTES} AND {MAX_MINUTES}
+    AND trip_distance * 60 BETWEEN {MIN_MPH} * trip_duration_minutes AND {MAX_MPH} * trip_duration_minutes"""
 
-def fit_duration_model(trips: DataFrame) -> PipelineModel:
-    """Fit a ridge regression of log duration on distance, time of week and zones.
 
-    On the log scale rush hours and slow zones act as factors. The normal equations take one pass and no
-    random choices, and hashing gives every zone a coefficient, also one that training never saw.
-    """
-    is_plausible = f"""
-        trip_distance <= {MAX_MILES} AND trip_duration_minutes BETWEEN {MIN_MINUTES} AND {MAX_MINUTES}
-        AND trip_distance * 60 / trip_duration_minutes BETWEEN {MIN_MPH} AND {MAX_MPH}"""
-    examples = _with_features(trips).selectExpr(
-        "*", "ln(trip_duration_minutes) AS label", f"IF({is_plausible}, 1D, {FAULT_WEIGHT}) AS weight"
-    )
-    zones = ["pu_location_id", "do_location_id"]
-    stages = [
-        FeatureHasher(inputCols=["time_slot", "taxi_type"], outputCol="when", numFeatures=256),
-        FeatureHasher(inputCols=zones, categoricalCols=zones, outputCol="where", numFeatures=512),
-        VectorAssembler(inputCols=["log_miles", "root_log_miles", "when", "where"], outputCol="features"),
-        LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+@dataclass(frozen=True)
+class DurationModel:
+    """The fitted line, and the ``effect`` of each ``factor`` and ``level`` seen in training."""
+
+    intercept: float
+    slope: float
+    effects: DataFrame
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_minutes``, kept within the plausible range. Unseen levels have no effect."""
+        scored = trips
+        for number, (name, level) in enumerate(_FACTORS.items()):
+            effects = self.effects.where(F.col("factor") == number).selectExpr("level", f"effect AS {name}")
+            scored = scored.withColumn("level", F.expr(level)).join(effects, "level", "left")
+        terms = [f"{self.intercept}D", f"{self.slope}D * {_LOG_MILES}", *(f"nvl({name}, 0)" for name in _FACTORS)]
+        minutes = f"least(greatest(exp({' + '.join(terms)}), {MIN_MINUTES}), {MAX_MINUTES})"
+        return scored.selectExpr(*trips.columns, f"{minutes} AS predicted_minutes")
 
 
-def with_predicted_minutes(trips: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_minutes``, kept within the plausible range."""
-    minutes = f"rint(least(greatest(exp(prediction), {MIN_MINUTES}), {MAX_MINUTES}) * 100) / 100"
-    return model.transform(_with_features(trips)).selectExpr(*trips.columns, f"{minutes} AS predicted_minutes")
+def fit_duration_model(trips: DataFrame) -> DurationModel | None:
+    """Fit the model to the plausible trips, or to all if none is; None if there are no trips.
+
+    Coefficients are rounded so that the order of summation leaves no trace in the predictions.
+    """
+    for chosen in (trips.where(_IS_PLAUSIBLE), trips):
+        examples = chosen.selectExpr("*", "ln(trip_duration_minutes) AS y", f"{_LOG_MILES} AS x")
+        mean_y, mean_x, slope = examples.selectExpr("avg(y)", "avg(x)", "nvl(regr_slope(y, x), 0)").first()
+        if mean_y is not None:
+            intercept, slope = round(mean_y - slope * mean_x, 6), round(slope, 6)
+            levels = f"posexplode(array({', '.join(_FACTORS.values())})) AS (factor, level)"
+            residuals = examples.withColumn("residual", F.col("y") - intercept - slope * F.col("x"))
+            effect = F.expr(f"round(sum(residual) / (count(*) + {PRIOR_TRIPS}), 6) AS effect")
+            effects = residuals.selectExpr("residual", levels).groupBy("factor", "level").agg(effect)
+            return DurationModel(intercept, slope, materialize(effects, "duration-effects"))
+    return None
 
 
 @job
@@ -54,17 +79,7 @@ def trip_duration_model(spark: SparkSession, source_dir: str, cutoff: date = dat
         "taxi_type", "pickup_datetime", "pu_location_id", "do_location_id", "trip_distance", "trip_duration_minutes"
     )
     is_earlier = F.to_date("pickup_datetime") < cutoff
-    training = trips.where(is_earlier)
-    if training.isEmpty():
-        return training.withColumn("predicted_minutes", F.lit(None).cast("double"))
-    return with_predicted_minutes(trips.where(~is_earlier), fit_duration_model(training))
-
-
-def _with_features(trips: DataFrame) -> DataFrame:
-    log_miles = f"log1p(least(trip_distance, {MAX_MILES}))"
-    return trips.selectExpr(
-        "*",
-        f"{log_miles} AS log_miles",
-        f"sqrt({log_miles}) AS root_log_miles",
-        "concat(IF(weekday(pickup_datetime) < 5, 'workday ', 'weekend '), hour(pickup_datetime)) AS time_slot",
-    )
+    model = fit_duration_model(trips.where(is_earlier))
+    if model is None:
+        return trips.limit(0).withColumn("predicted_minutes", F.lit(None).cast("double"))
+    return model.predict(trips.where(~is_earlier))

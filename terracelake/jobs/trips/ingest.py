@@ -9,6 +9,7 @@ from terracelake.functions.numbers import exact_sum, two_places
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import LANDED_TRIPS, TIME_PREFIXES, clean_trips, read_trips
 from terracelake.operators.incremental import land_day_by_day, latest_date, pending_days, refresh_from_landing
+from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import RUN_DATE_COLUMNS, run_date
 from terracelake.sources.warehouse import TableSpec, Warehouse
@@ -52,7 +53,7 @@ def trips_lake_append(spark: SparkSession, source_dir: str, warehouse_dir: str |
     trips = read_input(spark, source_dir, "taxi_trips").selectExpr("*", "file_year AS year", "file_month AS month")
     lake = Warehouse(spark, warehouse_dir).table(TRIPS_LAKE)
     for day in pending_days(trips, "loaded_at", lake):
-        lake.append(trips.where(F.to_date("loaded_at") == day), day)
+        lake.append(spread(trips.where(F.to_date("loaded_at") == day)), day)
     # The taxi type is never null, but a partition value of empty text is read back as null.
     stored = lake.read(if_missing=trips).fillna("", ["taxi_type"])
     return stored.groupBy(*TRIPS_LAKE.partition_by).agg(
@@ -74,7 +75,7 @@ def trips_raw_incremental(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landing, raw = warehouse.landing(LANDED_TRIPS), warehouse.table(TRIPS_RAW)
-    for day in land_day_by_day(landing, clean_trips(read_trips(spark, source_dir)), raw):
+    for day in land_day_by_day(landing, spread(clean_trips(read_trips(spark, source_dir))), raw):
         if not full_refresh:
             refresh_from_landing(raw, landing, RAW_KEY, day)
     landed = landing.read(with_filename=True)

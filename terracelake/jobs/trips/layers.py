@@ -13,6 +13,7 @@ from terracelake.jobs.trips.cleaning import (
     stage_trips,
 )
 from terracelake.operators.incremental import latest_date, pending_days, upsert_from_watermark
+from terracelake.operators.partitioning import spread
 from terracelake.quality.declared import not_null, unique
 from terracelake.sources.landing import RUN_DATE_COLUMNS
 from terracelake.sources.warehouse import TableSpec, Warehouse
@@ -58,7 +59,7 @@ def trips_incremental_refresh(
         silver.overwrite(conform_trips(staging.overwrite(stage_trips(clean_trips(trips)), last_load)), last_load)
     else:
         for day in pending_days(trips, "loaded_at", silver):
-            loaded = stage_trips(clean_trips(trips.where(F.to_date("loaded_at") <= day)))
+            loaded = stage_trips(spread(clean_trips(trips.where(F.to_date("loaded_at") <= day))))
             staged = upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, day)
             upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], day)
     return silver.read(if_missing=conform_trips(stage_trips(clean_trips(trips)))).select(

@@ -1,4 +1,4 @@
-"""The current wards, the ward dimension, and the wards as shapes for spatial joins."""
+"""The current wards, the ward dimension, and the wards as tiles for spatial joins."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from terracelake.operators.dedup import latest_per_key
 from terracelake.quality.declared import not_null, primary_key
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import TableSpec, Warehouse
-from terracelake.spatial.shapes import Shapes, parse_shapes, with_centroid
+from terracelake.spatial.shapes import parse_shapes, with_centroid
 from terracelake.spatial.tiles import Tiles, cut_tiles
 
 EDITIONS = ("old", "new")
@@ -61,14 +61,9 @@ def ward_dimension(boundaries: DataFrame) -> DataFrame:
     )
 
 
-def ward_shapes(wards: DataFrame) -> Shapes:
-    """The ward boundaries by ``ma_xa``, for joins with other shapes."""
-    return parse_shapes(wards, ["ma_xa"])
-
-
 def ward_tiles(wards: DataFrame) -> Tiles:
-    """The ward boundaries by ``ma_xa``, for joins with points."""
-    return cut_tiles(ward_shapes(wards))
+    """The ward boundaries by ``ma_xa``, ready for spatial joins."""
+    return cut_tiles(parse_shapes(wards, ["ma_xa"]))
 
 
 @job

@@ -10,6 +10,7 @@ from terracelake.operators.components import label_components
 from terracelake.sources.inputs import read_input
 from terracelake.spatial.joins import overlaps
 from terracelake.spatial.shapes import Shapes, parse_shapes
+from terracelake.spatial.tiles import cut_tiles
 
 # Smaller shares of an old ward come from redrawn borders, not from the reform.
 MIN_OLD_SHARE = 0.05
@@ -24,12 +25,12 @@ def ward_crosswalk(spark: SparkSession, source_dir: str) -> DataFrame:
         code = f"{edition}_ma_xa"
         return parse_shapes(current_wards(boundaries, edition).withColumnRenamed("ma_xa", code), [code])
 
-    old, new = side_by_side(spark, lambda: shapes_of("old"), lambda: shapes_of("new"))
+    old, new = side_by_side(spark, lambda: shapes_of("old"), lambda: cut_tiles(shapes_of("new")))
     return (
         overlaps(old, new)
         .join(old.areas("old_km2"), "old_ma_xa")
         .where(f"overlap_km2 > 0 AND overlap_km2 >= {MIN_OLD_SHARE} * old_km2")
-        .join(new.areas("new_km2"), "new_ma_xa")
+        .join(new.shapes.areas("new_km2"), "new_ma_xa")
         .selectExpr(
             "old_ma_xa",
             "new_ma_xa",

@@ -12,7 +12,7 @@ from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
 from terracelake.jobs.maps.dimensions import division_dimension
 from terracelake.jobs.maps.extracts import read_divisions
-from terracelake.jobs.wards.boundaries import read_wards
+from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.operators.incremental import at_or_after, next_window, watermark
 from terracelake.operators.reshape import date_spine
 from terracelake.quality.comparison import unequal_row_counts
@@ -89,13 +89,15 @@ def locality_weather_fact(staged: DataFrame, divisions: DataFrame) -> DataFrame:
     )
 
 
-def read_fact_inputs(spark: SparkSession, source_dir: str, start: date | None = None) -> list[DataFrame]:
+def read_fact_inputs(
+    spark: SparkSession, source_dir: str, start: date | None = None, wards: Tiles | None = None
+) -> list[DataFrame]:
     """The staged weather from ``start`` on and the localities' part of the division dimension."""
     localities = localities_of(read_divisions(spark, source_dir, current_only=True))
     return side_by_side(
         spark,
         lambda: stage_locality_weather(locality_weather(read_cells(spark, source_dir), localities, start)),
-        lambda: division_dimension(localities, read_wards(spark, source_dir)),
+        lambda: division_dimension(localities, wards or ward_tiles(read_wards(spark, source_dir))),
     )
 
 
@@ -133,7 +135,7 @@ def locality_weather_catch_up(
     landing, staging = warehouse.landing(LANDED_LOCALITY_WEATHER), warehouse.table(LOCALITY_WEATHER_STAGING)
     cells = read_cells(spark, source_dir)
     localities = localities_of(read_divisions(spark, source_dir, current_only=True))
-    (first, last), tiles = side_by_side(spark, lambda: _observed_span(cells), lambda: _tiles(localities).stored())
+    (first, last), tiles = side_by_side(spark, lambda: _observed_span(cells), lambda: _tiles(localities))
     today = today or last
     runs = []
     while first:
@@ -143,7 +145,7 @@ def locality_weather_catch_up(
         weather = materialize(_average_over_localities(cells, localities, tiles, *window), "locality-weather")
         if not landing.write(with_run_date(weather, today)):
             break
-        staging.upsert(stage_locality_weather(weather), LOCALITY_DAY)
+        staging.upsert(stage_locality_weather(weather), LOCALITY_DAY, clashes=F.col("observation_date") >= window[0])
         runs.append(window)
     return _describe_runs(staging.read(if_missing=cells.selectExpr("observation_date", "0D AS avg_temp_c")), runs)
 
@@ -162,12 +164,13 @@ def fact_locality_weather(spark: SparkSession, source_dir: str, warehouse_dir: s
     test_keys = FACT_LOCALITY_WEATHER.audit(
         dim_ward=read_wards(spark, source_dir), dim_date=date_dimension(spark), dim_division_area=divisions
     )
+    is_refreshed = at_or_after("observation_date", since)
 
     def audit(table: DataFrame) -> None:
-        refreshed = table.where(at_or_after("observation_date", since))
+        refreshed = table.where(is_refreshed)
         side_by_side(spark, lambda: test_keys(refreshed), lambda: _require_joinable_rows(refreshed, staged, divisions))
 
-    return fact.upsert(locality_weather_fact(staged, divisions), ["sk_weather"], audit=audit)
+    return fact.upsert(locality_weather_fact(staged, divisions), ["sk_weather"], audit=audit, clashes=is_refreshed)
 
 
 def _observed_span(cells: DataFrame) -> tuple[date | None, date | None]:

@@ -9,6 +9,7 @@ from terracelake.jobs import job
 from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards
 from terracelake.operators.dedup import latest_per_key
 from terracelake.operators.incremental import land_day_by_day, latest_date, refresh_from_landing, upsert_from_watermark
+from terracelake.operators.partitioning import spread
 from terracelake.quality.gates import DataQualityError
 from terracelake.scratch import materialize_measured
 from terracelake.sources.inputs import read_input
@@ -56,9 +57,8 @@ def flatten_responses(responses: DataFrame) -> DataFrame:
 
 def read_ward_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The freshest weather of each current ward on each day, revisions and late backfills included."""
-    responses = read_input(spark, source_dir, "weather_responses")
-    of_wards = responses.join(read_wards(spark, source_dir), "ma_xa", "left_semi")
-    return latest_per_key(flatten_responses(of_wards), WARD_DAY, FRESHNESS)
+    days = flatten_responses(spread(read_input(spark, source_dir, "weather_responses")))
+    return latest_per_key(days, WARD_DAY, FRESHNESS).join(read_wards(spark, source_dir).select("ma_xa"), "ma_xa")
 
 
 def stage_weather(raw: DataFrame) -> DataFrame:
@@ -111,5 +111,5 @@ def _extract(spark: SparkSession, source_dir: str) -> DataFrame:
     wards, found = materialize_measured(centres, "ward-centres", located=F.expr("count(lat, long)"))
     if not found["located"]:
         raise DataQualityError("there are no wards with coordinates")
-    responses = with_run_date(read_input(spark, source_dir, "weather_responses"), F.col("loaded_at"))
+    responses = with_run_date(spread(read_input(spark, source_dir, "weather_responses")), F.col("loaded_at"))
     return flatten_responses(responses.join(wards, "ma_xa"))

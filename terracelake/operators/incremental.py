@@ -52,11 +52,7 @@ def watermark(table: Table, column: ColumnOrName, default: Any = None) -> Any:
 
 def at_or_after(column: ColumnOrName, mark: Any) -> Column:
     """Whether a value has reached a watermark; without a watermark every row has."""
-    if mark is None:
-        return F.lit(True)
-    # A Python datetime would be read in the local time zone, so it is passed as wall-clock text.
-    bound = F.lit(mark.isoformat()).cast("timestamp_ntz") if isinstance(mark, datetime) else F.lit(mark)
-    return as_column(column) >= bound
+    return F.lit(True) if mark is None else as_column(column) >= _literal(mark)
 
 
 def upsert_from_watermark(
@@ -64,11 +60,13 @@ def upsert_from_watermark(
 ) -> DataFrame:
     """Delete and insert the source rows at or after the table's latest ``column``; return the table.
 
-    A table that is already loaded up to ``load_date`` is left as it is.
+    Rows with the same key must agree in ``column``. A table already loaded up to ``load_date`` is left as it is.
     """
     if table.has_loaded(load_date):
         return table.read()
-    return table.upsert(source.where(at_or_after(column, watermark(table, column))), keys, load_date)
+    mark = watermark(table, column)
+    # Stored rows end at the watermark and new rows start there, so only rows exactly on it can share a key.
+    return table.upsert(source.where(at_or_after(column, mark)), keys, load_date, clashes=F.col(column) == _literal(mark))
 
 
 def refresh_from_landing(
@@ -82,7 +80,8 @@ def refresh_from_landing(
     if table.has_loaded(load_date):
         return table.read()
     since = watermark(table, run_date(), EMPTY_WATERMARK)
-    return table.upsert(landing.read(since, with_filename=True), keys, load_date)
+    clashes = run_date() == since if "_filename" in keys else F.lit(True)
+    return table.upsert(landing.read(since, with_filename=True), keys, load_date, clashes=clashes)
 
 
 def next_window(stored_until: date | None, first: date, last: date, max_days: int) -> tuple[date, date] | None:
@@ -99,3 +98,8 @@ def new_or_changed(
     changes = (~F.col(name).eqNullSafe(F.col("_stored")[name]) for name in tracked)
     compared = incoming.join(known, list(keys), "left")
     return compared.where(reduce(or_, changes, F.col("_stored").isNull())).select(*incoming.columns)
+
+
+def _literal(mark: Any) -> Column:
+    # A Python datetime would be read in the local time zone, so it is passed as wall-clock text.
+    return F.lit(mark.isoformat()).cast("timestamp_ntz") if isinstance(mark, datetime) else F.lit(mark)

@@ -13,8 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracelake.scratch import materialize_measured
+
 QUERY_BLOCK = 8_192
-CANDIDATE_BLOCK = 32_768
+CANDIDATE_BLOCK = 16_384
+MAX_PARTITIONS = 200_000
 # The approximate search compares fewer vectors than this exactly.
 MIN_APPROXIMATED = 256
 # Bounds on what the approximate search collects to choose its cells and tune itself.
@@ -65,7 +68,7 @@ def approximate_neighbours(vectors: DataFrame, k: int, max_loss: float) -> DataF
 
 def _candidates(vectors: DataFrame, k: int) -> DataFrame:
     """Of equal vectors only the smallest ids can win, so any number of copies costs no more than a few."""
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copy_no = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), F.hash("vector")).orderBy("id"))
     return vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
 
 
@@ -112,13 +115,15 @@ def _search(
 ) -> DataFrame:
     """Rank for each query the ``k`` best candidates in any of its cells."""
     both = queries.withColumn("is_query", F.lit(True)).union(candidates.withColumn("is_query", F.lit(False)))
-    layout = both.groupBy(*_CELL).agg(
+    cells = both.groupBy(*_CELL).agg(
         F.expr(f"ceil(count_if(is_query) / {query_block}) AS query_blocks"),
         F.expr(f"ceil(count_if(NOT is_query) / {candidate_block}) AS candidate_blocks"),
     )
+    products = F.col("query_blocks") * F.col("candidate_blocks")
+    layout, total = materialize_measured(cells.where(products > 0), "cells", products=F.sum(products))
     own_block = "pmod(xxhash64(id), IF(is_query, query_blocks, candidate_blocks))"
     placed = (
-        both.join(layout.where("query_blocks > 0 AND candidate_blocks > 0"), _CELL)
+        both.join(layout, _CELL)
         .selectExpr("*", "explode(sequence(0L, IF(is_query, candidate_blocks, query_blocks) - 1)) AS other_block")
         .selectExpr(
             *_CELL,
@@ -129,7 +134,9 @@ def _search(
             "vector",
         )
     )
-    blocks = placed.groupBy(*_CELL, "query_block", "candidate_block")
+    # A product is far more work than its bytes suggest, so each gets a partition instead of being coalesced.
+    product = [*_CELL, "query_block", "candidate_block"]
+    blocks = placed.repartition(min(total["products"] or 1, MAX_PARTITIONS), *product).groupBy(*product)
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
     ranked = blocks.applyInArrow(lambda rows: _best_in_block(rows, k), _MATCHES).withColumn("neighbour_rank", rank)
     return ranked.where(F.col("neighbour_rank") <= k).select("id", "neighbour_rank", "neighbour_id", "similarity")
@@ -139,23 +146,36 @@ def _best_in_block(rows: pa.Table, k: int) -> pa.Table:
     ids, units = rows["id"].to_numpy(), _unit_rows(rows["vector"])
     is_query = rows["is_query"].to_numpy()
     queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    best = partial(_best_for_queries, ids[candidates], units[candidates], k)
+    best = partial(_best_for_queries, ids[candidates], units[candidates], units[candidates].astype(np.float32), k)
     chunks = np.array_split(queries, len(queries) // _ROWS_PER_PRODUCT + 1)
     columns = zip(*(best(ids[chunk], units[chunk]) for chunk in chunks))
     return pa.table([np.concatenate(column) for column in columns], ["id", "neighbour_id", "similarity"])
 
 
-def _best_for_queries(
-    candidate_ids: np.ndarray, candidates: np.ndarray, k: int, query_ids: np.ndarray, queries: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shortlist by matrix product, then score the shortlist in a way that gives equal vectors equal scores."""
+def _shortlist(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Query and candidate numbers that include each query's k + 1 best, allowing for the product's rounding."""
     scores = queries @ candidates.T
     bar = np.full((len(queries), 1), -np.inf)
     if len(candidates) > k + 1:
         # At least k + 1 scores reach the (k + 1)th highest of the maxima of disjoint stretches.
-        stretches = np.unique(np.linspace(0, len(candidates) - 1, 8 * (k + 1)).astype(int))
+        stretches = np.unique(np.linspace(0, len(candidates) - 1, 4 * (k + 1)).astype(int))
         bar = np.sort(np.maximum.reduceat(scores, stretches, axis=1), axis=1)[:, [-k - 1]]
-    query, candidate = np.divmod(np.flatnonzero(scores >= bar - 10.0 ** (1 - _PLACES)), max(len(candidates), 1))
+    margin = 2 * (queries.shape[1] + 2) * np.finfo(scores.dtype).eps + 10.0**-_PLACES
+    return np.divmod(np.flatnonzero(scores >= bar - margin), max(len(candidates), 1))
+
+
+def _best_for_queries(
+    candidate_ids: np.ndarray,
+    candidates: np.ndarray,
+    rough_candidates: np.ndarray,
+    k: int,
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortlist in single precision unless that is too blunt, then score so that equal vectors tie exactly."""
+    query, candidate = _shortlist(queries.astype(np.float32), rough_candidates, k)
+    if len(query) > 10 * (k + 1) * len(queries):
+        query, candidate = _shortlist(queries, candidates, k)
     is_other = query_ids[query] != candidate_ids[candidate]
     query, candidate = query[is_other], candidate[is_other]
     similarity = np.empty(len(query))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows out among all cores by ``keys`` if they come from fewer files than there are cores.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out evenly to all cores if they come from fewer files than there are cores.
 
     A large input has many files and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows

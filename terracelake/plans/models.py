@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terracelake.concurrency import shared
 from terracelake.jobs.calendar import dimensions as calendar
 from terracelake.jobs.maps import dimensions, facts
 from terracelake.jobs.maps.extracts import current_versions
@@ -15,7 +16,7 @@ from terracelake.jobs.rasters import vegetation
 from terracelake.jobs.trips import cleaning, gold
 from terracelake.jobs.trips.ingest import TRIPS_RAW
 from terracelake.jobs.trips.layers import TRIPS_SILVER, TRIPS_STAGING
-from terracelake.jobs.wards.boundaries import DIM_WARD, read_wards, ward_shapes, ward_tiles
+from terracelake.jobs.wards.boundaries import DIM_WARD, read_wards, ward_tiles
 from terracelake.jobs.weather import localities
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import TableSpec
@@ -32,9 +33,10 @@ class Model:
 
 def warehouse_models(spark: SparkSession, source_dir: str, build_date: date | None) -> list[Model]:
     """All models, each listed after its inputs."""
+    tiles_of = shared(ward_tiles)
 
     def ndvi_raw(wards: DataFrame) -> DataFrame:
-        return vegetation.ndvi_statistics(read_input(spark, source_dir, "ndvi_pixels"), wards)
+        return vegetation.ndvi_statistics(read_input(spark, source_dir, "ndvi_pixels"), wards, tiles=tiles_of(wards))
 
     def weather_staging(divisions: DataFrame) -> DataFrame:
         areas = localities.localities_of(current_versions(divisions))
@@ -42,13 +44,13 @@ def warehouse_models(spark: SparkSession, source_dir: str, build_date: date | No
         return localities.stage_locality_weather(weather)
 
     def division_dimension(divisions: DataFrame, wards: DataFrame) -> DataFrame:
-        return dimensions.division_dimension(current_versions(divisions), wards)
+        return dimensions.division_dimension(current_versions(divisions), tiles_of(wards))
 
     def place_fact(places: DataFrame, wards: DataFrame) -> DataFrame:
-        return facts.place_fact(places, ward_tiles(wards))
+        return facts.place_fact(places, tiles_of(wards))
 
     def land_fact(land: DataFrame, wards: DataFrame) -> DataFrame:
-        return facts.land_fact(land, ward_shapes(wards))
+        return facts.land_fact(land, tiles_of(wards))
 
     return [
         Model(calendar.DIM_YEAR, partial(calendar.year_dimension, spark, build_date)),

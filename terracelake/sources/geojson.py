@@ -12,10 +12,8 @@ def read_features(spark: SparkSession, path: str, properties: str) -> DataFrame:
     and ``_filename`` names the file. Files are read in parallel, each as one JSON document.
     """
     feature = StructType().add("properties", StructType.fromDDL(properties)).add("geometry", "string")
-    collections = spark.read.schema(StructType().add("features", ArrayType(feature))).json(
-        path, multiLine=True, mode="FAILFAST", recursiveFileLookup=True
-    )
-    features = collections.select(
-        F.col("_metadata.file_path").alias("_filename"), F.explode("features").alias("feature")
-    )
-    return features.select("feature.properties.*", F.col("feature.geometry").alias("geometry_json"), "_filename")
+    collection = F.from_json("value", StructType().add("features", ArrayType(feature)), {"mode": "FAILFAST"})
+    # The JSON file reader would reopen the file for every geometry that it keeps as text.
+    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    features = documents.select(F.inline(collection["features"]), F.col("_metadata.file_path").alias("_filename"))
+    return features.select("properties.*", F.col("geometry").alias("geometry_json"), "_filename")

@@ -13,7 +13,7 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,21 +103,27 @@ class Table:
         return self._publish(self._written(current, rows).after(current.folders, current.replaced_files), load_date)
 
     def upsert(
-        self, batch: DataFrame, keys: Sequence[str], load_date: date | None = None, audit: Audit | None = None
+        self,
+        batch: DataFrame,
+        keys: Sequence[str],
+        load_date: date | None = None,
+        audit: Audit | None = None,
+        clashes: Column | str = "true",
     ) -> DataFrame:
         """Delete the stored rows whose key occurs in ``batch``, insert the whole batch, return the table.
 
         A key with a null never matches, and repeats within the batch all stay. The batch is computed once,
-        and only files that hold one of its keys are rewritten. If its schema differs, the table gains, loses
+        and only files that hold one of its keys are rewritten. ``clashes`` narrows the search for these to the
+        rows, stored or new, that can share a key at all. If the batch's schema differs, the table gains, loses
         and retypes columns to match it.
         """
         current = self._current()
         inserted = self._written(current, batch)
         if not current.folders:
             return self._publish(inserted, load_date, audit)
-        stored, batch_keys = self._scan(current), self._scan(inserted).select(*keys).distinct()
+        stored, batch_keys = self._scan(current), self._scan(inserted).where(clashes).select(*keys).distinct()
         if current.accepts(batch.schema):
-            touched = _files_holding(stored, batch_keys)
+            touched = _files_holding(stored.where(clashes), batch_keys)
             folders, replaced = _still_needed(stored.inputFiles(), [*current.replaced_files, *touched])
             to_rewrite = stored.where(F.col(_FILE).isin(touched)) if touched else None
         else:

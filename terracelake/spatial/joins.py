@@ -10,7 +10,7 @@ from terracelake.operators.dedup import first_per_key
 from terracelake.scratch import materialize
 from terracelake.spatial.predicates import inside_sql, meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
-from terracelake.spatial.tiles import CELL, Tiles, choose_cell_size, cut_tiles
+from terracelake.spatial.tiles import CELL, Tiles, tile_rows, with_fields
 
 MEET_FIELDS = ("corner", "edges", "anchors")
 # A common area below a square centimetre is rounding noise from shapes that only touch.
@@ -33,40 +33,40 @@ def join_points(
     located = points.withColumns(
         {"_x": as_column(longitude) / polygons.cell_size, "_y": as_column(latitude) / polygons.cell_size}
     )
-    tiles = polygons.join_side("_tile", "corner", "edges").withColumnsRenamed({"cell_x": "_col", "cell_y": "_row"})
+    tiles = polygons.join_side("_tile", ["corner", "edges"]).withColumnsRenamed({"cell_x": "_col", "cell_y": "_row"})
     holds = f"_col = floor(_x) AND _row = floor(_y) AND {inside_sql('_tile', '_x', '_y', border_counts)}"
     return located.join(tiles, F.expr(holds), how).drop("_x", "_y", "_col", "_row", "_tile")
 
 
-def meeting_pairs(left: Shapes, right: Shapes) -> DataFrame:
+def meeting_pairs(left: Shapes, right: Tiles) -> DataFrame:
     """The keys of every left and right shape that share at least one point."""
     pairs, _ = _tile_pairs(left, right, MEET_FIELDS)
     return pairs.where(meet_sql("a", "b")).select(*left.keys, *right.keys).distinct()
 
 
-def rows_meeting(rows: DataFrame, keys: Sequence[str], region: Shapes, wkt: str = "geometry_wkt") -> DataFrame:
+def rows_meeting(rows: DataFrame, keys: Sequence[str], region: Tiles, wkt: str = "geometry_wkt") -> DataFrame:
     """Keep the rows whose geometry shares a point with any shape of ``region``; repeated rows stay.
 
     Rows that are equal in ``keys`` must have the same geometry. Most rows are settled by their first
     position alone, without a shuffle; only the others are parsed and cut into tiles.
     """
-    region_tiles = cut_tiles(region)
     starting_inside, undecided = (
-        join_points(rows, region_tiles, *geometry.first_position(wkt), how, border_counts=True)
+        join_points(rows, region, *geometry.first_position(wkt), how, border_counts=True)
         for how in ("left_semi", "left_anti")
     )
+    undecided = materialize(undecided, "undecided")
     reaching_in = meeting_pairs(parse_shapes(undecided.select(*keys, wkt).distinct(), keys, wkt), region)
     return starting_inside.unionByName(undecided.join(reaching_in, list(keys), "left_semi"))
 
 
-def overlaps(left: Shapes, right: Shapes, cell_size: float | None = None) -> DataFrame:
+def overlaps(left: Shapes, right: Tiles) -> DataFrame:
     """The keys of every left and right shape that meet, with their common area as ``overlap_km2``.
 
     Shapes that only touch, lines and points have an area of 0. Both tiles of a cell are weighted sums of
     bands, so their common area is the weighted sum of what each two bands have in common.
     """
     keys = [*left.keys, *right.keys]
-    pairs, size = _tile_pairs(left, right, (*MEET_FIELDS, "bands"), cell_size)
+    pairs, size = _tile_pairs(left, right, (*MEET_FIELDS, "bands"))
     bands = (
         pairs.selectExpr(*keys, "cell_y", f"{meet_sql('a', 'b')} AS meet", "a.bands AS ps", "b.bands AS qs")
         .selectExpr(*keys, "cell_y", "meet", "qs", "posexplode_outer(ps) AS (p_no, p)")
@@ -78,7 +78,7 @@ def overlaps(left: Shapes, right: Shapes, cell_size: float | None = None) -> Dat
     return totals.where("meet").selectExpr(*keys, f"IF(km2 > {NOISE_KM2}, km2, 0D) AS overlap_km2")
 
 
-def largest_overlaps(left: Shapes, right: Shapes, tie_km2: float) -> DataFrame:
+def largest_overlaps(left: Shapes, right: Tiles, tie_km2: float) -> DataFrame:
     """For each left shape its row of ``overlaps`` with the largest area.
 
     Areas within ``tie_km2`` of the largest tie with it, and the smallest right key wins.
@@ -89,13 +89,14 @@ def largest_overlaps(left: Shapes, right: Shapes, tie_km2: float) -> DataFrame:
     return first_per_key(tied.drop("_largest"), left.keys, right.keys)
 
 
-def _tile_pairs(
-    left: Shapes, right: Shapes, fields: Sequence[str], cell_size: float | None = None
-) -> tuple[DataFrame, float]:
-    """Pair left tiles ``a`` with the right tiles ``b`` of the same cell; the right shapes rarely pile up."""
-    size = cell_size or choose_cell_size(left, right)
-    probing = cut_tiles(left, size).select("a", *fields)
-    return probing.join(cut_tiles(right, size).join_side("b", *fields), CELL), size
+def _tile_pairs(left: Shapes, right: Tiles, fields: Sequence[str]) -> tuple[DataFrame, float]:
+    """Pair left tiles ``a`` with the right tiles ``b`` of the same cell, and give the cell size.
+
+    The right shapes are zones that hardly overlap each other, so the pairs grow in step with the left tiles.
+    """
+    right = right.coarse_enough_for(left)
+    probing = with_fields(tile_rows(left, right.cell_size), "a", fields)
+    return probing.join(right.join_side("b", fields), CELL), right.cell_size
 
 
 def _with_common_km2(bands: DataFrame, size: float) -> DataFrame:

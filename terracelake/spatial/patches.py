@@ -12,7 +12,7 @@ from terracelake.scratch import materialize, materialize_measured
 from terracelake.spatial.joins import MEET_FIELDS
 from terracelake.spatial.predicates import meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
-from terracelake.spatial.tiles import CELL, cut_tiles
+from terracelake.spatial.tiles import CELL, choose_cell_size, tile_rows, with_fields
 
 BLOCK_SIZE = 48
 
@@ -38,13 +38,13 @@ def label_patches(features: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
 def _boxed_tiles(shapes: Shapes) -> DataFrame:
     """Tiles with the part of their shape's bounding box that lies in the cell, in grid units."""
-    tiles = cut_tiles(shapes)
+    size = choose_cell_size(shapes)
     bounds = (
-        F.expr(f"{end}(array_{end}(ring.{axis})) / {tiles.cell_size}D AS {end}_{axis}")
+        F.expr(f"{end}(array_{end}(ring.{axis})) / {size}D AS {end}_{axis}")
         for end in ("min", "max")
         for axis in "xy"
     )
-    boxed = tiles.select("tile", *MEET_FIELDS).join(shapes.rings.groupBy("id").agg(*bounds), "id")
+    boxed = with_fields(tile_rows(shapes, size), "tile", MEET_FIELDS).join(shapes.rings.groupBy("id").agg(*bounds), "id")
     clipped = boxed.selectExpr(
         "id",
         *CELL,

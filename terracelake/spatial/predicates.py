@@ -1,5 +1,8 @@
 """SQL conditions on tiles. All positions are in grid units and lie in the tile's cell."""
 
+# Spark interprets lambdas but compiles plain expressions, so the few edges that most tiles have are spelled out.
+_COMPILED_EDGES = 4
+
 
 def inside_sql(tile: str, x: str, y: str, border_counts: bool) -> str:
     """Whether a position is inside the tile's shape; ``border_counts`` is the answer on the border.
@@ -7,14 +10,11 @@ def inside_sql(tile: str, x: str, y: str, border_counts: bool) -> str:
     The count starts at the cell's south-east corner, runs north along its east side and then west to the
     position, and changes at every edge on that way. It turns null if the position lies on an edge.
     """
-    side = _side_sql("e", x, y)
-    depth = f"""
-        aggregate({tile}.edges, {tile}.corner, (depth, e) -> CASE
-            WHEN {y} < e.y1 THEN depth
-            WHEN {y} <= e.y2 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0 THEN NULL
-            WHEN {y} >= e.y2 THEN depth + e.sign * (e.east2 - e.east1)
-            ELSE depth + e.sign * (IF({side} > 0, 1, 0) - e.east1) END)"""
-    return f"coalesce({depth} != 0, {border_counts})"
+    edges = f"{tile}.edges"
+    first = (f"IF(size({edges}) > {n}, {_crossing_sql(f'{edges}[{n}]', x, y)}, 0)" for n in range(_COMPILED_EDGES))
+    others = f"slice({edges}, {_COMPILED_EDGES + 1}, size({edges}))"
+    rest = f"IF(size({edges}) > {_COMPILED_EDGES}, aggregate({others}, 0, (n, e) -> n + {_crossing_sql('e', x, y)}), 0)"
+    return f"coalesce({tile}.corner + {' + '.join(first)} + {rest} != 0, {border_counts})"
 
 
 def meet_sql(left: str, right: str) -> str:
@@ -28,11 +28,25 @@ def meet_sql(left: str, right: str) -> str:
         AND least(e.x1, e.x2) <= greatest(f.x1, f.x2) AND least(f.x1, f.x2) <= greatest(e.x1, e.x2)
         AND {_straddles_sql("e", "f")} AND {_straddles_sql("f", "e")}"""
     return f"""(
-        exists({left}.anchors, p -> {inside_sql(right, "p.x", "p.y", border_counts=True)})
-        OR exists({right}.anchors, p -> {inside_sql(left, "p.x", "p.y", border_counts=True)})
+        {_holds_anchor_sql(left, right)} OR {_holds_anchor_sql(right, left)}
         OR exists({left}.edges, e -> exists({right}.edges, f -> {edges_touch})))"""
 
 
+def _holds_anchor_sql(tile: str, other: str) -> str:
+    count = f"aggregate({tile}.edges, {tile}.corner, (n, e) -> n + {_crossing_sql('e', 'p.x', 'p.y')})"
+    return f"exists({other}.anchors, p -> NOT ({count} <=> 0))"
+
+
+def _crossing_sql(edge: str, x: str, y: str) -> str:
+    """What one edge adds to the count of ``inside_sql``."""
+    side = _side_sql(edge, x, y)
+    return f"""CASE
+        WHEN {y} < {edge}.y1 THEN 0
+        WHEN {y} > {edge}.y2 THEN {edge}.sign * ({edge}.east2 - {edge}.east1)
+        WHEN {side} = 0 AND {x} >= least({edge}.x1, {edge}.x2) AND {x} <= greatest({edge}.x1, {edge}.x2) THEN NULL
+        ELSE {edge}.sign * (IF({y} = {edge}.y2, {edge}.east2, int({side} > 0)) - {edge}.east1) END"""
+
+
 def _side_sql(edge: str, x: str, y: str) -> str:
     """Positive to the left of an edge, negative to its right and 0 on its line."""
     return f"(({edge}.x2 - {edge}.x1) * ({y} - {edge}.y1) - ({edge}.y2 - {edge}.y1) * ({x} - {edge}.x1))"

@@ -15,37 +15,37 @@ class Shapes:
     """Shapes identified by ``keys``, one row per ring.
 
     ``sign`` is 1 if the shape lies to the left of a ring's edges, -1 if to the right, and 0 for lines and
-    points. The totals are over all rings: ``length`` sums the east-west and north-south reach of the edges
-    in degrees, and ``box_area`` the bounding boxes of the outlines. ``key_bytes`` is the longest key.
+    points. ``box_span`` sums the widths and heights of the rings' bounding boxes in degrees, and ``box_area``
+    the boxes of the outlines.
     """
 
     rings: DataFrame
     keys: tuple[str, ...]
     positions: int
-    length: float
+    box_span: float
     box_area: float
-    key_bytes: int
 
     def areas(self, name: str) -> DataFrame:
         """The km² of each shape, in a column ``name``."""
         return self.rings.groupBy(*self.keys).agg(F.abs(F.sum(F.expr(geometry.ring_area_sql("ring")))).alias(name))
 
+    def cells_covered(self, cell_size: float) -> float:
+        """About how many grid cells the shapes cover, not counting the one that even a point needs."""
+        return self.box_area / cell_size**2 + self.box_span / cell_size
+
 
 def parse_shapes(rows: DataFrame, keys: Sequence[str], wkt: str = "geometry_wkt") -> Shapes:
     """Parse the WKT of rows that are unique by ``keys``. Null and empty geometries give no shape."""
     rings = rows.select(*keys, F.explode(geometry.wkt_rings(wkt)).alias("ring"))
-    direction = geometry.sum_over_edges_sql("ring", geometry.fan_area_sql("ring"))
-    length = geometry.sum_over_edges_sql("ring", "abs(ring.x[i] - ring.x[i - 1]) + abs(ring.y[i] - ring.y[i - 1])")
-    box_area = "(array_max(ring.x) - array_min(ring.x)) * (array_max(ring.y) - array_min(ring.y))"
+    width, height = (f"(array_max(ring.{axis}) - array_min(ring.{axis}))" for axis in "xy")
     rings, totals = materialize_measured(
-        rings.selectExpr("*", f"int(ring.role * signum({direction})) AS sign", f"{length} AS length"),
+        rings.selectExpr("*", f"IF(ring.role = 0, 0, int(ring.role * {geometry.direction_sql('ring')})) AS sign"),
         "rings",
         positions=F.expr("sum(size(ring.x))"),
-        length=F.sum("length"),
-        box_area=F.expr(f"sum(IF(ring.role = 1, {box_area}, 0))"),
-        key_bytes=F.max(F.octet_length(F.concat_ws("", *keys))),
+        box_span=F.expr(f"sum({width} + {height})"),
+        box_area=F.expr(f"sum(IF(ring.role = 1, {width} * {height}, 0))"),
     )
-    return Shapes(rings.drop("length"), tuple(keys), **{name: total or 0 for name, total in totals.items()})
+    return Shapes(rings, tuple(keys), **{name: total or 0 for name, total in totals.items()})
 
 
 def with_centroid(rows: DataFrame, latitude: str, longitude: str, wkt: str = "geometry_wkt") -> DataFrame:

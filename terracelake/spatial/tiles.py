@@ -9,82 +9,101 @@ Cell sizes are powers of two, so the change of units is exact and shared borders
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracelake.scratch import materialize
+from terracelake.scratch import materialize_measured
 from terracelake.spatial.shapes import Shapes
 
 CELL = ["cell_x", "cell_y"]
-BROADCAST_LIMIT_BYTES = 128 * 2**20
-POSITIONS_PER_TILE = 4
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+# A grid is chosen to give at most this many tiles per position of its shapes, which leaves a few edges in each.
+TILES_PER_POSITION = 0.6
+# A grid is too fine for other shapes if it would give them more than this.
+MAX_TILES_PER_POSITION = 8
 
 _CELL_SIZES = [2.0**-level for level in range(21)]
-_BYTES_PER_EDGE = 200
-_BYTES_PER_TILE = 160
+# The bytes that a tile, and one element of each of its arrays, take in a Spark row.
+_TILE_BYTES = 160
+_ELEMENT_BYTES = {"edges": 73, "anchors": 33, "bands": 57}
 # An edge is also listed in a cell that it misses by less than this, which absorbs rounding in clipping.
 _MARGIN = "1e-6"
 
 
 @dataclass(frozen=True)
 class Tiles:
-    """One row per shape and cell: the ``keys``, ``cell_x``, ``cell_y`` and a ``tile`` struct.
-
-    * ``corner``: 1 if the cell's south-east corner is inside the shape, else 0.
-    * ``edges``: the uncut edges near the cell, turned to point north. ``sign`` is 1 with the shape to the
-      west, -1 with it to the east, 0 for lines and points; ``east1`` and ``east2`` are 1 where that end of
-      the edge's course through the cell's row lies east of the cell.
-    * ``anchors``: one position of each ring, listed in the cell that holds it.
-    * ``bands``: trapezoids against the cell's west side, relative to its south-west corner, whose weighted
-      sum is the part of the cell that the shape covers.
-    """
+    """The stored ``tile_rows`` of ``shapes``, with the measured bytes of the keys and of each field."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
+    shapes: Shapes
     cell_size: float
-    max_bytes: float
+    sizes: dict[str, int]
 
-    def stored(self) -> "Tiles":
-        """The same tiles, computed once for use in several joins."""
-        return replace(self, rows=materialize(self.rows, "tiles"))
+    @property
+    def keys(self) -> tuple[str, ...]:
+        """The columns that identify a tile's shape."""
+        return self.shapes.keys
 
-    def select(self, name: str, *fields: str) -> DataFrame:
-        """The keys, the cell and a struct ``name`` of the chosen fields; the others are never computed."""
-        chosen = ", ".join(f"'{field}', tile.{field}" for field in fields)
-        return self.rows.selectExpr(*self.keys, *CELL, f"named_struct({chosen}) AS {name}")
-
-    def join_side(self, name: str, *fields: str) -> DataFrame:
-        """Like ``select``, marked for broadcast if proven small.
+    def join_side(self, name: str, fields: Sequence[str]) -> DataFrame:
+        """The tiles ``with_fields``, marked for broadcast only if they were measured to be small.
 
         Larger tables are joined by sort-merge, where adaptive execution splits crowded cells.
         """
-        strategy = "broadcast" if self.max_bytes <= BROADCAST_LIMIT_BYTES else "merge"
-        return self.select(name, *fields).hint(strategy)
+        size = sum(self.sizes.get(field, 0) for field in ("keys", *fields))
+        return with_fields(self.rows, name, fields).hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
 
+    def coarse_enough_for(self, others: Shapes) -> "Tiles":
+        """These tiles, or the same shapes on a coarser grid if this one would shred ``others``."""
+        if others.cells_covered(self.cell_size) <= MAX_TILES_PER_POSITION * (others.positions + self.shapes.positions):
+            return self
+        return cut_tiles(self.shapes, choose_cell_size(self.shapes, others))
 
-def choose_cell_size(*tables: Shapes) -> float:
-    """The finest cell size, at most a degree, that keeps the tiles fewer than the shapes' positions."""
-    budget = sum(shapes.positions for shapes in tables) / POSITIONS_PER_TILE
 
-    def tile_count(size: float) -> float:
-        return sum(shapes.box_area / size**2 + shapes.length / size / 4 for shapes in tables)
-
-    return min((size for size in _CELL_SIZES if tile_count(size) <= 2 * budget), default=_CELL_SIZES[0])
+def choose_cell_size(*tables: Shapes) -> float:
+    """The finest cell size, at most a degree, that keeps the number of tiles in step with the positions."""
+    budget = TILES_PER_POSITION * sum(shapes.positions for shapes in tables)
+    affordable = (size for size in _CELL_SIZES if sum(shapes.cells_covered(size) for shapes in tables) <= budget)
+    return min(affordable, default=_CELL_SIZES[0])
 
 
 def cut_tiles(shapes: Shapes, cell_size: float | None = None) -> Tiles:
-    """Cut shapes into tiles with one shuffle, by shape and grid row, so that large shapes spread out."""
+    """Cut shapes into tiles, and store and measure these for use in any number of joins."""
     size = cell_size or choose_cell_size(shapes)
-    if math.frexp(size)[0] != 0.5:
-        raise ValueError(f"the cell size must be a power of two, not {size}")
-    keys = shapes.keys
-    in_rows = _edges_by_row(shapes, size).repartition(*keys, "cell_y")
-    tiles = _with_interior(_border_tiles(_edges_by_cell(in_rows), keys), keys)
-    listed_edges = shapes.length / size + 4 * shapes.positions
-    tile_count = listed_edges + shapes.box_area / size**2
-    return Tiles(tiles, keys, size, listed_edges * _BYTES_PER_EDGE + tile_count * (_BYTES_PER_TILE + shapes.key_bytes))
+    rows, sizes = materialize_measured(
+        tile_rows(shapes, size),
+        "tiles",
+        keys=F.sum(F.octet_length(F.concat_ws("", *shapes.keys)) + _TILE_BYTES),
+        **{field: F.expr(f"{each} * sum(size(tile.{field}))") for field, each in _ELEMENT_BYTES.items()},
+    )
+    return Tiles(rows, shapes, size, {name: total or 0 for name, total in sizes.items()})
+
+
+def tile_rows(shapes: Shapes, cell_size: float) -> DataFrame:
+    """One row per shape and cell: the keys, ``cell_x``, ``cell_y`` and a struct ``tile`` with these fields.
+
+    * ``corner``: 1 if the cell's south-east corner is inside the shape, else 0.
+    * ``edges``: the uncut edges near the cell, turned to point north. ``sign`` is 1 with the shape to the
+      west, -1 with it to the east, 0 for lines and points; ``east1`` and ``east2`` are 1 where that end of
+      the edge's course through the cell's row lies east of the cell.
+    * ``anchors``: one position of each ring, listed in the cell that holds it.
+    * ``bands``: trapezoids against the cell's west side, relative to its south-west corner, whose weighted
+      sum is the part of the cell that the shape covers.
+
+    There is one shuffle, by shape and grid row, so a large shape spreads over many tasks.
+    """
+    if math.frexp(cell_size)[0] != 0.5:
+        raise ValueError(f"the cell size must be a power of two, not {cell_size}")
+    in_rows = _edges_by_row(shapes, cell_size).repartition(*shapes.keys, "cell_y")
+    return _with_interior(_border_tiles(_edges_by_cell(in_rows), shapes.keys), shapes.keys)
+
+
+def with_fields(tiles: DataFrame, name: str, fields: Sequence[str]) -> DataFrame:
+    """Replace ``tile`` by a struct ``name`` of the chosen fields, so that the others are not read or computed."""
+    chosen = ", ".join(f"'{field}', tile.{field}" for field in fields)
+    return tiles.selectExpr("* EXCEPT (tile)", f"named_struct({chosen}) AS {name}")
 
 
 def _edges_by_row(shapes: Shapes, size: float) -> DataFrame:

@@ -14,6 +14,7 @@ from terracelake.jobs.rasters.vegetation import WARD_IMAGE, as_index, usable_pix
 from terracelake.jobs.trips.cleaning import TRIP_IDENTITY, clean_trips, stage_trips, with_trip_times
 from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.jobs.weather.responses import FRESHNESS, MEASURES, WARD_DAY, flatten_responses
+from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input, stream_input
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import join_points
@@ -60,9 +61,9 @@ def stream_weather_upsert(
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LIVE_WEATHER)
     drain(
-        days(stream_input(spark, source_dir, "weather_responses", files_per_batch)),
+        stream_input(spark, source_dir, "weather_responses", files_per_batch),
         warehouse.stream_folder(LIVE_WEATHER.name),
-        lambda batch: keep_newest(table, batch, WARD_DAY, FRESHNESS),
+        lambda batch: keep_newest(table, days(spread(batch)), WARD_DAY, FRESHNESS),
     )
     return table.read(if_missing=days(read_input(spark, source_dir, "weather_responses"))).drop("step_no")
 
@@ -100,7 +101,7 @@ def stream_ndvi_zonal(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep vegetation statistics per image and ward current as pixel tiles arrive, late ones included."""
-    wards = ward_tiles(read_wards(spark, source_dir)).stored()
+    wards = ward_tiles(read_wards(spark, source_dir))
 
     def statistics(pixels: DataFrame) -> DataFrame:
         in_wards = join_points(pixels, wards, "lon", "lat")
