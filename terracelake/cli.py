@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from types import NoneType
@@ -41,14 +41,19 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
     for package in (jobs, plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             import_module(module.name)
+    return dict(jobs.JOBS)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="terracelake", description="Run a job of the layered warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in sorted({**jobs.JOBS, "sql": sql}.items()):
+    for name, run in sorted({**all_jobs(), "sql": sql}.items()):
         description = inspect.getdoc(run).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=run)

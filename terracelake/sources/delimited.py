@@ -1,7 +1,7 @@
 r"""Delimited text that gives back exactly what was written.
 
-Fields are quoted as in RFC 4180. Null is written ``\N``, which keeps it apart from empty text; text that
-itself looks like the marker gains one backslash on the way out and loses it on the way in.
+Records end with a line feed and fields are quoted as in RFC 4180. Null is written ``\N``, which keeps it apart
+from empty text; text that looks like the marker gains one backslash on the way out and loses it on the way in.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ RECORDS_PER_FILE = 1_000_000
 
 _DIALECT = {
     "escape": '"',
+    "lineSep": "\n",
     "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -95,7 +95,8 @@ def locate(lat: np.ndarray, lon: np.ndarray, resolution: int) -> tuple[np.ndarra
 def _turns_to_home_face(base: np.ndarray, cell: np.ndarray, face: np.ndarray, leading: np.ndarray) -> np.ndarray:
     """By how many sixths directions on ``face`` must turn to become those of the base cell's home face."""
     home, axis = _HOME_FACES[base], _BASE_CELLS[base]
-    across_edge = np.where(face == home, 0, _direction(-_to_plane(axis, home)) - _direction(cell))
+    arriving, leaving = -_to_plane(_CENTRES[face], home), _to_plane(_CENTRES[home], face)
+    across_edge = np.where(face == home, 0, _direction(arriving) - _direction(leaving))
     from_home, to_face = np.cross(axis, _CENTRES[home]), np.cross(axis, _CENTRES[face])
     angle = np.arctan2((np.cross(from_home, to_face) * axis).sum(axis=1), (from_home * to_face).sum(axis=1))
     sector = np.rint(angle / (0.4 * np.pi)).astype(int) + (_direction(leading) - _direction(-cell) + 3) % 6 - 3

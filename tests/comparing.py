@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Collection
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,13 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan of a result, as text."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
     return table.sort_by([(column.name, "ascending") for column in exact_first]).to_pylist()
