@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from terracelake import jobs, plans, streaming
+from terracelake.scratch import discard_scratch
 from terracelake.session import get_session
 from terracelake.sources.warehouse import Warehouse
 
@@ -26,13 +27,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("terracelake").setLevel(logging.INFO)
     spark = get_session()
-    result = run(spark, **options)
-    if output:
-        result.write.parquet(output)
-        result = spark.read.schema(result.schema).parquet(output)
-    if show:
-        result.show(show)
-    return 1 if expect_empty and not result.isEmpty() else 0
+    try:
+        result = run(spark, **options)
+        if output:
+            result.write.parquet(output)
+            result = spark.read.schema(result.schema).parquet(output)
+        if show:
+            result.show(show)
+        return 1 if expect_empty and not result.isEmpty() else 0
+    finally:
+        discard_scratch(spark)
 
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from datetime import UTC, date, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracelake.functions.dates import LOCAL_OFFSET_HOURS, RUN_ID_COLUMNS, local_run_ids
 from terracelake.jobs import job
+from terracelake.operators.partitioning import spread
 from terracelake.sources import files
 from terracelake.sources.delimited import read_delimited, write_delimited
 from terracelake.sources.inputs import read_input
@@ -38,16 +39,37 @@ def population_lake_overwrite(
     oldest first. If nothing has been landed yet, the source is landed first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    folder, lake = warehouse.landing_folder(DATASET), warehouse.table(POPULATION_LAKE)
-    if not _landed_days(spark, folder):
-        write_delimited(_stamped_points(spark, source_dir), folder, DAY_FOLDERS)
+    folder, lake = _filled_landing_folder(warehouse, source_dir), warehouse.table(POPULATION_LAKE)
     days = [_local_day(run_time)] if run_time else _landed_days(spark, folder)
     versions = [lake.overwrite(_read_landed(spark, folder, day), day, keep_schema=True) for day in days]
     return reduce(DataFrame.union, map(_describe, versions or [_read_landed(spark, folder)]))
 
 
+@job
+def population_landed_files(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_time: datetime | None = None
+) -> DataFrame:
+    """List the landed population files with the rows of each run in them, to see what a lake load would read.
+
+    ``run_time`` restricts the list to its local day. If nothing has been landed yet, the source is landed first.
+    """
+    folder = _filled_landing_folder(Warehouse(spark, warehouse_dir), source_dir)
+    rows = _read_landed(spark, folder, _local_day(run_time) if run_time else None)
+    return rows.groupBy(*RUN_ID_COLUMNS, F.col("_metadata.file_path").alias("_filename")).agg(
+        F.count("*").alias("row_count"), F.expr("count(latitude, longitude)").alias("located_rows")
+    )
+
+
+def _filled_landing_folder(warehouse: Warehouse, source_dir: str) -> str:
+    folder = warehouse.landing_folder(DATASET)
+    if not _landed_days(warehouse.spark, folder):
+        write_delimited(_stamped_points(warehouse.spark, source_dir), folder, DAY_FOLDERS)
+    return folder
+
+
 def _stamped_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "population_points").withColumns(local_run_ids("loaded_at")).drop("loaded_at")
+    points = spread(read_input(spark, source_dir, "population_points"))
+    return points.withColumns(local_run_ids("loaded_at")).drop("loaded_at")
 
 
 def _local_day(run_time: datetime) -> date:
@@ -67,8 +89,8 @@ def _read_landed(spark: SparkSession, folder: str, day: date | None = None) -> D
 
 
 def _describe(table: DataFrame) -> DataFrame:
-    partitions = table.groupBy(*RUN_ID_COLUMNS).agg(
-        F.count("*").alias("row_count"), F.sum("population").alias("population")
+    return table.groupBy(*RUN_ID_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        F.sum("population").alias("population"),
+        F.lit(table.count()).cast("bigint").alias("table_rows"),
     )
-    # The window sees one row per run of a single day.
-    return partitions.withColumn("table_rows", F.sum("row_count").over(Window.partitionBy()))

@@ -12,8 +12,9 @@ from terracelake.functions.geometry import KM_PER_UNIT, great_circle_distance
 from terracelake.functions.numbers import safe_divide
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import month_dimension
+from terracelake.jobs.maps.dimensions import place_category_dimension
 from terracelake.jobs.maps.extracts import read_places
-from terracelake.jobs.maps.facts import land_fact, land_in_wards, place_fact, stored_land
+from terracelake.jobs.maps.facts import land_fact, land_in_wards, place_fact, stored_land, stored_places
 from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.jobs.weather.localities import locality_weather_fact, read_fact_inputs
 from terracelake.operators.statistics import top_ranked
@@ -29,6 +30,25 @@ def place_ward_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     return distances.withColumn("distance_mi", F.col("distance_km") / KM_PER_UNIT["mi"])
 
 
+@job
+def ward_place_provision(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Places per ward and category group, also per thousand inhabitants, to compare how wards are served."""
+    wards = read_wards(spark, source_dir)
+    places, tiles = side_by_side(spark, lambda: stored_places(spark, source_dir), lambda: ward_tiles(wards))
+    groups = (
+        place_fact(places, tiles)
+        .groupBy("sk_ward", "sk_place_category")
+        .count()
+        .join(place_category_dimension(places), "sk_place_category")
+        .groupBy("sk_ward", "category_group")
+        .agg(F.sum("count").alias("place_count"), F.count("*").alias("category_count"))
+    )
+    per_thousand = safe_divide(F.col("place_count") * 1000, "dan_so").alias("places_per_thousand")
+    return groups.join(wards, "sk_ward").select(
+        "ma_xa", "ma_tinh", "category_group", "place_count", "category_count", per_thousand
+    )
+
+
 @job
 def ward_land_area_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mapped area of each land class per ward, and its share of the ward's declared area."""

@@ -1,6 +1,6 @@
 """The ward and province reports in DuckDB SQL, for the tests to compare with."""
 
-from terracelake.jobs.maps.sql import LAND_CLASSES_SQL, LAND_FACT_SQL, PLACE_FACT_SQL
+from terracelake.jobs.maps.sql import LAND_CLASSES_SQL, LAND_FACT_SQL, PLACE_CATEGORIES_SQL, PLACE_FACT_SQL
 from terracelake.jobs.wards.sql import WARD_DIMENSION_SQL
 from terracelake.jobs.weather.sql import WEATHER_FACT_SQL
 
@@ -12,6 +12,13 @@ SELECT place_id, ma_xa,
        distance_km / 1.609344 AS distance_mi
 FROM ({PLACE_FACT_SQL}) LEFT JOIN ({WARD_DIMENSION_SQL}) USING (sk_ward)"""
 
+PLACE_PROVISION_SQL = f"""
+SELECT ma_xa, ma_tinh, category_group, count(*) AS place_count, count(DISTINCT primary_category) AS category_count,
+       1000 * count(*) / dan_so AS places_per_thousand
+FROM ({PLACE_FACT_SQL}) JOIN ({WARD_DIMENSION_SQL}) USING (sk_ward)
+JOIN ({PLACE_CATEGORIES_SQL}) USING (sk_place_category)
+GROUP BY ma_xa, ma_tinh, category_group, dan_so"""
+
 WARD_LAND_CLASSES_SQL = f"""
 SELECT ma_xa, ma_tinh, subtype, land_class, count(*) AS feature_count, sum(area_km2_in_ward) AS area_km2,
        sum(area_km2_in_ward) / dtich_km2 AS ward_share

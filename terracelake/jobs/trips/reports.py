@@ -16,7 +16,7 @@ from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import PAYMENT_TYPES, TRIP_KEY, read_staged_trips, read_trips
 from terracelake.operators.dedup import latest_per_key
 from terracelake.operators.reshape import date_spine, pivot_columns, unpivot
-from terracelake.operators.statistics import histogram, impute_median
+from terracelake.operators.statistics import histogram, impute_median, mode_per_group
 from terracelake.scratch import materialize
 
 IMPUTED_COLUMNS = (
@@ -111,6 +111,15 @@ def zone_day_spine(spark: SparkSession, source_dir: str) -> DataFrame:
     return spine.join(daily, spine.columns, "left").fillna(0, ["trip_count", "revenue"])
 
 
+@job
+def zone_top_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most frequent dropoff zone per taxi type and pickup zone, with its share of that zone's trips."""
+    routes = mode_per_group(read_staged_trips(spark, source_dir), "do_location_id", ["taxi_type", "pu_location_id"])
+    return routes.selectExpr(
+        "taxi_type", "pu_location_id", "do_location_id", "mode_rows AS trip_count", "mode_rows / rows AS trip_share"
+    )
+
+
 @job
 def approx_distinct_trips(spark: SparkSession, source_dir: str, relative_error: float = 0.02) -> DataFrame:
     """Estimated distinct trips and destinations per pickup zone, from sketches of a fixed size.

@@ -162,6 +162,12 @@ SELECT pu_location_id, trip_date, count(trip_id) AS trip_count, coalesce({_money
 FROM (FROM (SELECT DISTINCT pu_location_id FROM trips), days) LEFT JOIN trips USING (pu_location_id, trip_date)
 GROUP BY ALL"""
 
+TOP_DESTINATIONS_SQL = f"""
+SELECT taxi_type, pu_location_id, do_location_id, count(*) AS trip_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY taxi_type, pu_location_id) AS trip_share
+FROM ({STAGED_TRIPS_SQL}) GROUP BY taxi_type, pu_location_id, do_location_id
+QUALIFY row_number() OVER (PARTITION BY taxi_type, pu_location_id ORDER BY count(*) DESC, do_location_id) = 1"""
+
 EXACT_DISTINCT_TRIPS_SQL = f"""
 SELECT pu_location_id, count(*) AS row_count, count(DISTINCT trip_id) AS distinct_trips,
        count(DISTINCT do_location_id) AS distinct_destinations

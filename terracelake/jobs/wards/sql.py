@@ -62,6 +62,12 @@ SELECT ma_xa, ma_tinh, (row_number() OVER (ORDER BY ma_xa) + 19) // 20 AS weathe
        (row_number() OVER (PARTITION BY ma_tinh ORDER BY ma_xa) + 9) // 10 AS raster_chunk
 FROM ({CURRENT_WARDS_SQL})"""
 
+CONTRADICTORY_WARDS_SQL = f"""
+SELECT rule_name, ma_xa, dtich_km2, dan_so, matdo_km2, km2 AS drawn_km2
+FROM ({CURRENT_WARDS_SQL}) JOIN ({measures_sql(CURRENT_WARDS_SQL)}) USING (k),
+     (VALUES ('area_matches_boundary'), ('density_matches_population')) rules(rule_name)
+WHERE abs(IF(rule_name = 'area_matches_boundary', dtich_km2 / km2, matdo_km2 * dtich_km2 / dan_so) - 1) > 0.02"""
+
 CROSSWALK_SQL = f"""
 SELECT lk AS old_ma_xa, rk AS new_ma_xa, overlap_km2, overlap_km2 / o.km2 AS old_share,
        overlap_km2 / n.km2 AS new_share, count(*) OVER (PARTITION BY lk) > 1 AS is_split

@@ -48,6 +48,17 @@ SELECT ma_xa, month_start, count(*) AS day_count,
            AS longest_dry_spell
 FROM days d GROUP BY ma_xa, month_start"""
 
+MISSING_RANGES_SQL = f"""
+WITH wanted AS (
+    FROM ({WARD_DIMENSION_SQL}),
+         (SELECT max(loaded_at)::DATE - unnest(range(1, 366))::INT AS date FROM weather_responses)),
+missing AS (
+    SELECT *, date - row_number() OVER (PARTITION BY ma_xa ORDER BY date)::INT AS gap
+    FROM wanted ANTI JOIN (FROM ({_STEPS}) WHERE temperature_2m_mean IS NOT NULL) USING (ma_xa, date))
+SELECT ma_xa, centroid_lat AS lat, centroid_long AS long, min(date) AS start_date, max(date) AS end_date,
+       count(*)::INT AS day_count
+FROM missing WHERE date IS NOT NULL GROUP BY ma_xa, lat, long, gap"""
+
 CLIMATE_MEANS_SQL = f"""
 SELECT ma_xa, avg(temperature_2m_mean) AS mean_temp_c, avg(precipitation_sum) AS mean_precip_mm,
        avg(et0_fao_evapotranspiration) AS mean_et0_mm

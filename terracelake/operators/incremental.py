@@ -29,7 +29,10 @@ def latest_date(rows: DataFrame, when: ColumnOrName) -> date | None:
 
 
 def pending_days(rows: DataFrame, when: ColumnOrName, table: Table) -> list[date]:
-    """The dates of a column that ``table`` has not been loaded up to yet, oldest first."""
+    """The dates of a column that ``table`` has not been loaded up to yet, oldest first.
+
+    A date is loaded once, so all of its rows must have been delivered by then.
+    """
     done = table.loaded_until()
     return distinct_dates(rows if done is None else rows.where(as_column(when).cast("date") > done), when)
 
@@ -60,13 +63,20 @@ def upsert_from_watermark(
 ) -> DataFrame:
     """Delete and insert the source rows at or after the table's latest ``column``; return the table.
 
-    Rows with the same key must agree in ``column``. A table already loaded up to ``load_date`` is left as it is.
+    Rows carry their run date, and rows with the same key agree in ``column``. A table that is already loaded up
+    to ``load_date`` is left as it is.
     """
     if table.has_loaded(load_date):
         return table.read()
-    mark = watermark(table, column)
-    # Stored rows end at the watermark and new rows start there, so only rows exactly on it can share a key.
-    return table.upsert(source.where(at_or_after(column, mark)), keys, load_date, clashes=F.col(column) == _literal(mark))
+    if table.exists():
+        first_run = F.max_by(run_date(), F.struct(column, -F.unix_date(run_date())))
+        mark, reached_on = table.read().agg(F.max(column), first_run).first()
+        if mark is not None:
+            # Runs before the one that reached the watermark hold nothing newer, so they are not read. And as
+            # stored rows end at the watermark and new rows start there, only rows exactly on it can share a key.
+            batch = source.where(at_or_after(column, mark) & at_or_after(run_date(), reached_on))
+            return table.upsert(batch, keys, load_date, clashes=F.col(column) == _literal(mark))
+    return table.overwrite(source, load_date)
 
 
 def refresh_from_landing(

@@ -26,6 +26,16 @@ def most_frequent(value: str, domain: range) -> Column:
     return F.expr(f"IF(count({value}) > 0, array_min(array({scores})).code, NULL)")
 
 
+def mode_per_group(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Each group's most frequent non-null value, the smallest on ties, with its ``mode_rows`` and all ``rows``."""
+    counts = rows.dropna(subset=[column]).groupBy(*by, column).count()
+    return counts.groupBy(*by).agg(
+        F.min_by(column, F.struct(-F.col("count"), column)).alias(column),
+        F.max("count").alias("mode_rows"),
+        F.sum("count").alias("rows"),
+    )
+
+
 def top_ranked(rows: DataFrame, limit: int, order: Sequence[ColumnOrName], rank: str) -> DataFrame:
     """The first ``limit`` rows in ``order``, led by their rank from 1. Each task keeps only its own best."""
     best = rows.orderBy(*order).limit(limit)

@@ -6,12 +6,25 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from terracelake.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_folders: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under the session's checkpoint folder."""
-    return f"{_checkpoint_root(spark).rstrip('/')}/terracelake/{label}-{uuid4().hex}"
+    folder = f"{_checkpoint_root(spark).rstrip('/')}/terracelake/{label}-{uuid4().hex}"
+    _own_folders.append(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that still read from them become unusable."""
+    while _own_folders:
+        system, path = files.resolve(spark, _own_folders.pop())
+        system.delete(path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

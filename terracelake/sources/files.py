@@ -1,13 +1,21 @@
 """Small file operations through Hadoop, so that they work on every file system that Spark can reach."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
@@ -24,7 +32,7 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small text file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -34,7 +42,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small text file that appears whole or not at all; an existing file is never replaced."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -45,11 +53,6 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def _glob(spark: SparkSession, pattern: str):
-    system, path = _resolve(spark, pattern)
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    system, path = resolve(spark, pattern)
     return system.globStatus(path) or []
-
-
-def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

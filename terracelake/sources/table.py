@@ -132,6 +132,12 @@ class Table:
             folders.append(self._write(conform(to_rewrite, batch.schema).join(batch_keys, list(keys), "left_anti")))
         return self._publish(inserted.after(folders, replaced), load_date, audit)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped runs, which may be removed once nothing uses the table."""
+        live = {f"{self.path}{_FOLDER_PREFIX}{folder}" for folder in self._current().folders}
+        names = files.matching_names(self.spark, f"{self.path}{_FOLDER_PREFIX}*")
+        return sorted({f"{self.path}/{name}" for name in names} - live)
+
     def _require_schema(self, version: _Version, rows: DataFrame) -> None:
         if not version.accepts(rows.schema):
             raise SchemaMismatchError(

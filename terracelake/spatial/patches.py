@@ -14,7 +14,9 @@ from terracelake.spatial.predicates import meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
 from terracelake.spatial.tiles import CELL, choose_cell_size, tile_rows, with_fields
 
+# Up to this many shapes in one place are all compared with each other; more are dealt into small blocks.
 BLOCK_SIZE = 48
+PILE_BLOCK_SIZE = 8
 
 _BOXES_MEET = "l.west <= r.east AND r.west <= l.east AND l.south <= r.north AND r.south <= l.north"
 
@@ -66,7 +68,8 @@ def _into_buckets(tiles: DataFrame, block_size: int) -> DataFrame:
         .where("part_x < (cell_x + 1) * parts AND part_y < (cell_y + 1) * parts")
         .select("id", "tile", "west", "east", "south", "north", F.xxhash64(*CELL, "part_x", "part_y").alias("bucket"))
     )
-    sizes = buckets.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = f"IF(count(*) <= {block_size}, 1, ceil(count(*) / {min(block_size, PILE_BLOCK_SIZE)})) AS blocks"
+    sizes = buckets.groupBy("bucket").agg(F.expr(blocks))
     return materialize(buckets.join(sizes, "bucket"), "buckets")
 
 
@@ -77,7 +80,7 @@ def _crowded_links(buckets: DataFrame) -> DataFrame:
     dealt = deals.selectExpr("*", "pmod(xxhash64(id, bucket, deal), blocks) AS block")
     sampled = _links(dealt, dealt, ["bucket", "deal", "block"], "l.id < r.id")
     groups = materialize(label_components(buckets.select("id").distinct(), "id", sampled, "group"), "groups")
-    members = dealt.where("deal = 0").join(groups, "id")
+    members = dealt.where("deal = 0 AND blocks > 1").join(groups, "id")
     sizes = members.groupBy("bucket", "group").count()
     piles = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("pile"))
     outsiders = members.join(piles, "bucket").where("group != pile")

@@ -9,7 +9,7 @@ import pytest
 from terracelake.jobs.finance.statements import append_delimited_statements, financial_statements_export
 from terracelake.jobs.maps.facts import fact_place
 from terracelake.jobs.maps.reports import map_layers_union
-from terracelake.jobs.population.ingest import population_lake_overwrite
+from terracelake.jobs.population.ingest import population_lake_overwrite, population_landed_files
 from terracelake.jobs.rasters.land_cover import land_cover_zonal_ingest
 from terracelake.jobs.rasters.vegetation import ndvi_zonal_ingest
 from terracelake.jobs.trips.checks import check_incremental_equality, check_trip_loads
@@ -83,6 +83,13 @@ def test_the_lake_takes_the_local_day_of_a_run_time(spark, source):
     assert rows_of(described, "date_id", "timestamp_id", "table_rows") == [("20250101", "000000", 5)]
 
 
+def test_landed_files_are_listed_by_local_day(spark, source, warehouse_dir):
+    assert sum(rows for (rows,) in rows_of(population_landed_files(spark, source, warehouse_dir), "row_count")) == 10
+    listed = population_landed_files(spark, source, warehouse_dir, datetime(2024, 12, 31, 16)).collect()
+    assert all("/date_id=20241231/" in row["_filename"] for row in listed)
+    assert sum(row.located_rows for row in listed) == 4
+
+
 def test_one_report_type_is_exported(spark, source):
     assert financial_statements_export(spark, source, report_type="IncomeStatement").isEmpty()
     with pytest.raises(ValueError, match="report type"):

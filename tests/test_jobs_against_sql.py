@@ -34,6 +34,7 @@ EXPECTED = {
     "trips_fare_reconciliation": trips.FARE_RECONCILIATION_SQL,
     "trips_distance_histogram": trips.DISTANCE_HISTOGRAM_SQL,
     "zone_day_spine": trips.ZONE_DAYS_SQL,
+    "zone_top_destination": trips.TOP_DESTINATIONS_SQL,
     "check_trip_loads": trips.LOAD_REPORT_SQL,
     "check_trip_rules": trips.BROKEN_RULES_SQL,
     "check_row_counts": trips.LAYER_COUNTS_SQL,
@@ -45,6 +46,7 @@ EXPECTED = {
     "old_ward_upsert": wards.STAGED_OLD_WARDS_SQL,
     "ward_change_detect": wards.WARD_CHANGES_SQL,
     "ward_request_batches": wards.REQUEST_BATCHES_SQL,
+    "check_ward_measures": wards.CONTRADICTORY_WARDS_SQL,
     "ward_crosswalk": wards.CROSSWALK_SQL,
     "ward_merger_groups": wards.MERGER_GROUPS_SQL,
     "dim_date": calendar.DATE_DIMENSION_SQL,
@@ -74,6 +76,7 @@ EXPECTED = {
     "ward_weather_ingest": weather.LANDED_WEATHER_SQL,
     "ward_weather_staging": weather.STAGED_WEATHER_SQL,
     "stream_weather_upsert": weather.NEWEST_WEATHER_SQL,
+    "ward_weather_request_plan": weather.MISSING_RANGES_SQL,
     "ward_crop_weather": weather.CROP_WEATHER_SQL,
     "locality_weather_ingest": weather.LOCALITY_WEATHER_SQL,
     "locality_weather_catch_up": weather.CATCH_UP_RUNS_SQL,
@@ -99,6 +102,7 @@ EXPECTED = {
     "load_watermarks": monitoring.WATERMARKS_SQL,
     "check_unique_keys": monitoring.REPEATED_KEYS_SQL,
     "place_ward_distance": star.PLACE_DISTANCES_SQL,
+    "ward_place_provision": star.PLACE_PROVISION_SQL,
     "ward_land_area_by_class": star.WARD_LAND_CLASSES_SQL,
     "ward_cross_fact_top": star.TOP_WARDS_SQL,
     "province_monthly_weather": star.PROVINCE_WEATHER_SQL,

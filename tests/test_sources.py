@@ -66,6 +66,9 @@ def test_a_failed_or_refused_change_leaves_the_previous_version(spark, table, ro
     assert (rows_of(table.read()), table.loaded_until()) == ([(1, "a")], date(2025, 1, 1))
     assert rows_of(table.overwrite(table.read().withColumn("k", F.lit(5)))) == [(5, "a")]
     assert rows_of(before) == [(1, "a")]
+    unused = {Path(folder).name for folder in table.unused_folders()}
+    assert Path(before.inputFiles()[0]).parents[1].name in unused
+    assert Path(table.read().inputFiles()[0]).parents[1].name not in unused
 
 
 def test_a_missing_table(table, rows):
