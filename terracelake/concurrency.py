@@ -1,6 +1,6 @@
 """Submitting independent Spark jobs side by side, so that small stages do not leave the cluster idle."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from threading import Lock
@@ -17,6 +17,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
         return [step.result() for step in running]
 
 
+def one_ahead(spark: SparkSession, results: Iterator[Any]) -> Iterator[Any]:
+    """Yield the non-null ``results`` in order, computing the next while the caller works on the current one."""
+    with ThreadPoolExecutor(1) as pool:
+        advance = inheritable_thread_target(spark)(lambda: next(results, None))
+        coming = pool.submit(advance)
+        while (result := coming.result()) is not None:
+            coming = pool.submit(advance)
+            yield result
+
+
 def shared(prepare: Callable[..., Any]) -> Callable[..., Any]:
     """Let steps that run side by side share one call of ``prepare`` with the same arguments."""
     remembered, lock = cache(prepare), Lock()

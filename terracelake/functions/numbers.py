@@ -44,6 +44,7 @@ def exact_sum(value: ColumnOrName) -> Column:
     The result does not depend on row order. Casting every row to a decimal would cost far more than the
     scan, so hundredths are summed as integers and only the rare finer remainder passes through a decimal.
     Remainders are summed in units of 1e-8, which makes them whole numbers too for up to 8 places.
+    Values that no amount can have (NaN, infinite, or beyond 9e16) are skipped like nulls.
     """
     value = as_column(value)
     nearest = F.rint(value * 100)

@@ -78,7 +78,7 @@ def read_places(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_land(spark: SparkSession, source_dir: str) -> DataFrame:
     """The land features that share a point with the home country, uncut, with their centroids."""
     features = read_input(spark, source_dir, "land_features").where("geometry_wkt IS NOT NULL")
-    at_home = rows_meeting(spread(features), ["id", "loaded_at"], read_country(spark, source_dir))
+    at_home = rows_meeting(features, ["id", "loaded_at"], read_country(spark, source_dir))
     located = with_centroid(at_home.withColumn("land_name", F.col("names.primary")), "latitude", "longitude")
     return _as_landed(located, LANDED_LAND)
 

@@ -16,6 +16,7 @@ from terracelake.jobs.maps.extracts import current_versions, read_land, read_pla
 from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.operators.dedup import first_per_key
 from terracelake.operators.incremental import at_or_after, latest_date, pending_days
+from terracelake.operators.joins import lookup
 from terracelake.quality.declared import foreign_keys, primary_key
 from terracelake.scratch import materialize
 from terracelake.sources.table import Table
@@ -84,7 +85,7 @@ def land_in_wards(land: DataFrame, wards: Tiles) -> DataFrame:
     """The newest version of each classified land feature, once per ward that it meets, with both areas."""
     current = current_versions(land).where(has_land_class() & in_calendar("loaded_at"))
     shapes = parse_shapes(current, ["id"])
-    return overlaps(shapes, wards).join(current.join(shapes.areas("area_km2_total"), "id"), "id")
+    return lookup(overlaps(shapes, wards), current.join(shapes.areas("area_km2_total"), "id"), ["id"])
 
 
 def land_fact(land: DataFrame, wards: Tiles) -> DataFrame:

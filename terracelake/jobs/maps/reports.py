@@ -11,6 +11,7 @@ from terracelake.functions.urls import url_host, url_parameter, url_path
 from terracelake.jobs import job
 from terracelake.jobs.maps.extracts import current_versions, flatten_places, read_places
 from terracelake.operators.columns import blank_to_null, select_except
+from terracelake.operators.joins import with_group_aggregates
 from terracelake.operators.reshape import names_like, union_tables
 from terracelake.operators.statistics import frequent_values
 from terracelake.sources.inputs import input_names, read_as_delivered, read_input
@@ -94,5 +95,5 @@ def forest_patches(spark: SparkSession, source_dir: str, subtype: str = "forest"
     """Join forest features, or those of another subtype, that touch or overlap into contiguous patches."""
     features = current_versions(read_input(spark, source_dir, "land_features"))
     patches = label_patches(features.where(F.col("subtype") == subtype).where("geometry_wkt IS NOT NULL"))
-    sizes = patches.groupBy("patch_id").agg(F.count("*").alias("patch_features"))
-    return patches.join(sizes, "patch_id").select("id", "patch_id", "patch_features")
+    sized = with_group_aggregates(patches, ["patch_id"], F.count("*").alias("patch_features"))
+    return sized.select("id", "patch_id", "patch_features")

@@ -44,9 +44,9 @@ FACT_NDVI = TableSpec(
 
 
 def usable_pixels(pixels: DataFrame) -> DataFrame:
-    """The pixels with a value of good or marginal quality, each once."""
+    """The pixels with a value of good or marginal quality; repeats stay."""
     usable = pixels.where(f"summary_qa <= {MARGINAL_QUALITY} AND ndvi_raw IS NOT NULL")
-    return usable.select("image_date", "lon", "lat", "ndvi_raw").distinct()
+    return usable.select("image_date", "lon", "lat", "ndvi_raw")
 
 
 def as_index(raw: Column) -> Column:
@@ -61,7 +61,7 @@ def ndvi_statistics(
 
     The quartiles are taken from counts per pixel value, so a group's memory is bounded by the value range.
     """
-    chosen = usable_pixels(pixels.where(F.col("image_date").between(start, end)))
+    chosen = usable_pixels(pixels.where(F.col("image_date").between(start, end))).distinct()
     totals = (
         join_points(chosen, tiles or ward_tiles(wards), "lon", "lat")
         .groupBy(*WARD_IMAGE)
@@ -131,16 +131,17 @@ def ndvi_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
     warehouse, wards = Warehouse(spark, warehouse_dir), read_wards(spark, source_dir)
     landing, staging, fact = warehouse.landing(LANDED_NDVI), warehouse.table(NDVI_STAGING), warehouse.table(FACT_NDVI)
     pixels, tiles = read_input(spark, source_dir, "ndvi_pixels"), ward_tiles(wards)
+    labels = materialize(wards.select(*WARD_LABELS), "ward-labels")
     last_days = {(day.year, day.month): day for day in pending_days(pixels, "published_on", fact)}
     for day in last_days.values():
         start = watermark(fact, "image_date", FIRST_IMAGE - timedelta(days=1)) + timedelta(days=1)
         published = pixels.where(F.col("published_on") <= day)
-        statistics = materialize(ndvi_statistics(published, wards, start, tiles=tiles), "ndvi")
+        statistics = materialize(ndvi_statistics(published, labels, start, tiles=tiles), "ndvi")
         if landing.write(with_run_date(statistics, day)):
             # The fact holds the watermark and is changed last, so a stopped run is repeated whole.
             staging.upsert(stage_ndvi(statistics), WARD_IMAGE, clashes=F.col("image_date") >= start)
             fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], day, clashes=F.col("image_date") >= start)
-    return fact.read(if_missing=ndvi_fact(ndvi_statistics(pixels, wards, tiles=tiles)))
+    return fact.read(if_missing=ndvi_fact(ndvi_statistics(pixels, labels, tiles=tiles)))
 
 
 @job

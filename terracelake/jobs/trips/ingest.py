@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from terracelake.functions.numbers import exact_sum, two_places
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import LANDED_TRIPS, TIME_PREFIXES, clean_trips, read_trips
-from terracelake.operators.incremental import land_day_by_day, latest_date, pending_days, refresh_from_landing
+from terracelake.operators.incremental import land_day_by_day, pending_days, refresh_from_landing
 from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
-from terracelake.sources.landing import RUN_DATE_COLUMNS, run_date
+from terracelake.sources.landing import RUN_DATE_COLUMNS
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
 TRIPS_LAKE = TableSpec("lake", "trips_lake", ("taxi_type", "year", "month"))
@@ -75,10 +75,10 @@ def trips_raw_incremental(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landing, raw = warehouse.landing(LANDED_TRIPS), warehouse.table(TRIPS_RAW)
-    for day in land_day_by_day(landing, spread(clean_trips(read_trips(spark, source_dir))), raw):
-        if not full_refresh:
-            refresh_from_landing(raw, landing, RAW_KEY, day)
-    landed = landing.read(with_filename=True)
+    days = land_day_by_day(landing, spread(clean_trips(read_trips(spark, source_dir))), raw)
     if full_refresh:
-        return raw.overwrite(landed, latest_date(landed, run_date()))
-    return raw.read(if_missing=landed)
+        last_load = max(days, default=None)
+        return raw.overwrite(landing.read(with_filename=True), last_load)
+    for day in days:
+        refresh_from_landing(raw, landing, RAW_KEY, day)
+    return raw.read(if_missing=landing.read(with_filename=True))

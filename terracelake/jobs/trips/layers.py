@@ -1,8 +1,11 @@
 """The staging and silver trip tables, rebuilt in full or refreshed load by load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracelake.concurrency import one_ahead
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import (
     TRIP_KEY,
@@ -54,13 +57,18 @@ def trips_incremental_refresh(
     warehouse = Warehouse(spark, warehouse_dir)
     staging, silver = warehouse.table(TRIPS_STAGING), warehouse.table(TRIPS_SILVER)
     trips = read_trips(spark, source_dir)
+
+    def refresh_staging(day: date) -> DataFrame:
+        loaded = stage_trips(spread(clean_trips(trips.where(F.to_date("loaded_at") <= day))))
+        return upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, day)
+
     if full_refresh:
         last_load = latest_date(trips, "loaded_at")
         silver.overwrite(conform_trips(staging.overwrite(stage_trips(clean_trips(trips)), last_load)), last_load)
     else:
-        for day in pending_days(trips, "loaded_at", silver):
-            loaded = stage_trips(spread(clean_trips(trips.where(F.to_date("loaded_at") <= day))))
-            staged = upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, day)
+        days = pending_days(trips, "loaded_at", silver)
+        # Each version of staging stays readable, so silver can follow one load behind.
+        for day, staged in zip(days, one_ahead(spark, map(refresh_staging, days))):
             upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], day)
     return silver.read(if_missing=conform_trips(stage_trips(clean_trips(trips)))).select(
         "trip_id",

@@ -17,7 +17,8 @@ def check_ward_measures(spark: SparkSession, source_dir: str, tolerance: float =
     Land shares are taken of the declared area, so such wards distort them. ``tolerance`` is a relative error.
     """
     wards = read_wards(spark, source_dir)
-    measured = wards.select("ma_xa", *DECLARED_MEASURES).join(parse_shapes(wards, ["ma_xa"]).areas("drawn_km2"), "ma_xa")
+    areas = parse_shapes(wards, ["ma_xa"]).areas("drawn_km2")
+    measured = wards.select("ma_xa", *DECLARED_MEASURES).join(areas, "ma_xa")
     ratios = {
         "area_matches_boundary": safe_divide("dtich_km2", "drawn_km2"),
         "density_matches_population": safe_divide(F.col("matdo_km2") * F.col("dtich_km2"), "dan_so"),

@@ -36,7 +36,8 @@ class WardStaging:
 
     def rows(self, wards: DataFrame) -> DataFrame:
         """Usable wards in the layout of the table."""
-        located = with_centroid(wards.withColumn("geometry_wkt", geometry.geojson_to_wkt("geometry_json")), "lat", "long")
+        drawn = wards.withColumn("geometry_wkt", geometry.geojson_to_wkt("geometry_json"))
+        located = with_centroid(drawn, "lat", "long")
         return located.select("ma_xa", "feature_id", "delivered_on", *self.attributes, "geometry_json", "lat", "long")
 
 
@@ -96,13 +97,14 @@ def ward_change_detect(spark: SparkSession, source_dir: str) -> DataFrame:
     delivered = latest_per_key(features, ["ma_xa", "delivered_on"], ["feature_id"])
     history = Window.partitionBy("ma_xa").orderBy("delivered_on")
     is_known = F.lag("delivered_on").over(history).isNotNull()
-    flags = {"geometry_changed": "boundary", "population_changed": "dan_so", "merger_changed": "sap_nhap"}
+    tracked = {"geometry_changed": "boundary", "population_changed": "dan_so", "merger_changed": "sap_nhap"}
+    flags = {flag: ~F.lag(name).over(history).eqNullSafe(F.col(name)) for flag, name in tracked.items()}
     compared = delivered.select(
         "ma_xa",
         "delivered_on",
         "feature_id",
         F.when(is_known, "changed").otherwise("new").alias("change_type"),
-        *(F.when(is_known, ~F.lag(name).over(history).eqNullSafe(F.col(name))).alias(flag) for flag, name in flags.items()),
+        *(F.when(is_known, differs).alias(flag) for flag, differs in flags.items()),
     )
     return compared.where(" OR ".join(["change_type = 'new'", *flags]))
 

@@ -7,6 +7,7 @@ from terracelake.concurrency import side_by_side
 from terracelake.jobs import job
 from terracelake.jobs.wards.boundaries import EDITIONS, current_wards, usable_wards
 from terracelake.operators.components import label_components
+from terracelake.operators.joins import with_group_aggregates
 from terracelake.sources.inputs import read_input
 from terracelake.spatial.joins import overlaps
 from terracelake.spatial.shapes import Shapes, parse_shapes
@@ -49,8 +50,6 @@ def ward_merger_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     old, new = (usable_wards(boundaries, edition).select("edition", "ma_xa") for edition in EDITIONS)
     wards = old.union(new).distinct().withColumn("ward", F.concat_ws(":", "edition", "ma_xa"))
     links = ward_crosswalk(spark, source_dir).selectExpr("'old:' || old_ma_xa", "'new:' || new_ma_xa")
-    grouped = label_components(wards, "ward", links, "group_id")
-    sizes = grouped.groupBy("group_id").agg(
-        *(F.count_if(F.col("edition") == edition).alias(f"{edition}_wards") for edition in EDITIONS)
-    )
-    return grouped.join(sizes, "group_id").select("edition", "ma_xa", "group_id", "old_wards", "new_wards")
+    sizes = (F.count_if(F.col("edition") == edition).alias(f"{edition}_wards") for edition in EDITIONS)
+    groups = with_group_aggregates(label_components(wards, "ward", links, "group_id"), ["group_id"], *sizes)
+    return groups.select("edition", "ma_xa", "group_id", "old_wards", "new_wards")

@@ -29,7 +29,7 @@ def ward_weather_request_plan(
     fenced = held.select(*WARD_DAY).union(wards.select("ma_xa", F.explode(F.array(before, after)))).distinct()
     next_held = F.lead("date").over(Window.partitionBy("ma_xa").orderBy("date"))
     gaps = fenced.select("ma_xa", F.date_add("date", 1).alias("start_date"), F.date_sub(next_held, 1).alias("end_date"))
-    return wards.join(gaps.where("start_date <= end_date"), "ma_xa").selectExpr(
+    return wards.join(gaps.where("start_date <= end_date").hint("merge"), "ma_xa").selectExpr(
         "ma_xa",
         "centroid_lat AS lat",
         "centroid_long AS long",

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracelake.concurrency import one_ahead
 from terracelake.functions.dates import utc_date
 from terracelake.functions.numbers import two_places, zero_to_null
 from terracelake.jobs import job
 from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards
 from terracelake.operators.dedup import latest_per_key
-from terracelake.operators.incremental import land_day_by_day, latest_date, refresh_from_landing, upsert_from_watermark
+from terracelake.operators.incremental import land_day_by_day, refresh_from_landing, upsert_from_watermark
 from terracelake.operators.partitioning import spread
 from terracelake.quality.gates import DataQualityError
 from terracelake.scratch import materialize_measured
@@ -95,14 +96,13 @@ def ward_weather_staging(
     landing = warehouse.landing(LANDED_WEATHER)
     raw, staging = warehouse.table(WEATHER_RAW), warehouse.table(WEATHER_STAGING)
     extract = _extract(spark, source_dir)
-    for day in land_day_by_day(landing, extract, staging):
-        if not full_refresh:
-            loaded = refresh_from_landing(raw, landing, [*WARD_DAY, "_filename"], day)
-            upsert_from_watermark(staging, stage_weather(loaded), "date", WARD_DAY, day)
+    days = land_day_by_day(landing, extract, staging)
     if full_refresh:
-        landed = landing.read(with_filename=True)
-        last_load = latest_date(landed, run_date())
-        return staging.overwrite(stage_weather(raw.overwrite(landed, last_load)), last_load)
+        last_load = max(days, default=None)
+        return staging.overwrite(stage_weather(raw.overwrite(landing.read(with_filename=True), last_load)), last_load)
+    raw_versions = ((day, refresh_from_landing(raw, landing, [*WARD_DAY, "_filename"], day)) for day in days)
+    for day, loaded in one_ahead(spark, raw_versions):
+        upsert_from_watermark(staging, stage_weather(loaded.where(run_date() <= day)), "date", WARD_DAY, day)
     return staging.read(if_missing=stage_weather(extract))
 
 

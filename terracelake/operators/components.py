@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terracelake.operators.joins import with_group_aggregates
 from terracelake.scratch import materialize, materialize_measured
 
 # Contraction goes on until no more links than this are left; one task then joins up the rest.
@@ -18,8 +19,7 @@ def label_components(
 ) -> DataFrame:
     """Add to ``nodes`` the smallest node that each is connected to through ``links``, a two-column table."""
     roots = _roots(links.toDF("a", "b"), links_per_task, depth=0)
-    smallest = roots.groupBy("root").agg(F.min("node").alias(name))
-    labels = roots.join(smallest, "root").select(F.col("node").alias(node), name)
+    labels = with_group_aggregates(roots, ["root"], F.min("node").alias(name)).select(F.col("node").alias(node), name)
     return nodes.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
 
 

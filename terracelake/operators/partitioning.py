@@ -1,6 +1,6 @@
-"""Partitioning for work that is heavy per row."""
+"""Partitioning for work that is heavy per row, which Spark underrates because it sizes tasks by bytes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -10,3 +10,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+
+
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """How many tasks ``work`` units should get: one per core, as far as the limits on a task's share allow."""
+    return max(min(work // least_per_task, spark.sparkContext.defaultParallelism), work // most_per_task + 1)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terracelake.operators.joins import lookup
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a single or composite key that occur more than once, with their ``row_count``."""
@@ -20,6 +22,6 @@ def orphans(
     parent_condition: Column | str = "true",
 ) -> DataFrame:
     """The children whose non-null value has no parent, looking only at rows that meet each condition."""
-    known = parents.where(parent_condition).select(F.col(parent_column).alias("_parent")).distinct()
+    known = parents.where(parent_condition).select(F.col(parent_column).alias(column)).distinct()
     candidates = children.where(child_condition).where(F.col(column).isNotNull())
-    return candidates.join(known, F.col(column) == F.col("_parent"), "left_anti")
+    return lookup(candidates, known, [column], "left_anti").select(*children.columns)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ class Dataset:
         if self.file_format not in FILE_FORMATS:
             raise ValueError(f"file format must be one of {FILE_FORMATS}, not {self.file_format!r}")
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         """The declared columns followed by the run date."""
         return StructType.fromDDL(f"{self.columns}, year int, month int, day int")
@@ -73,7 +74,8 @@ class Landing:
         """Read the landed rows with the declared schema, leaving partitions before ``since`` unread."""
         schema = self.dataset.schema
         if not self.exists():
-            return self.spark.createDataFrame([], schema.add("_filename", "string") if with_filename else schema)
+            nothing = self.spark.createDataFrame([], schema)
+            return nothing.withColumn("_filename", F.lit("")) if with_filename else nothing
         if self.dataset.file_format == "csv":
             rows = read_delimited(self.spark, self.folder, schema, RUN_DATE_COLUMNS)
         else:

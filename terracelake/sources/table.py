@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terracelake.operators.columns import conform
+from terracelake.operators.joins import lookup
 from terracelake.sources import files
 
 Audit = Callable[[DataFrame], None]
@@ -108,28 +109,29 @@ class Table:
         keys: Sequence[str],
         load_date: date | None = None,
         audit: Audit | None = None,
-        clashes: Column | str = "true",
+        clashes: Column | None = None,
     ) -> DataFrame:
         """Delete the stored rows whose key occurs in ``batch``, insert the whole batch, return the table.
 
         A key with a null never matches, and repeats within the batch all stay. The batch is computed once,
-        and only files that hold one of its keys are rewritten. ``clashes`` narrows the search for these to the
-        rows, stored or new, that can share a key at all. If the batch's schema differs, the table gains, loses
-        and retypes columns to match it.
+        and only files that hold one of its keys are rewritten. A caller who knows which rows, stored or new, can
+        share a key at all saves the search for those files by passing that condition as ``clashes``. If the
+        batch's schema differs, the table gains, loses and retypes columns to match it.
         """
         current = self._current()
         inserted = self._written(current, batch)
         if not current.folders:
             return self._publish(inserted, load_date, audit)
-        stored, batch_keys = self._scan(current), self._scan(inserted).where(clashes).select(*keys).distinct()
+        stored, new = self._scan(current), self._scan(inserted)
+        batch_keys = (new if clashes is None else new.where(clashes)).select(*keys).distinct()
         if current.accepts(batch.schema):
-            touched = _files_holding(stored.where(clashes), batch_keys)
+            touched = _files_of(_rows_with(batch_keys, stored) if clashes is None else stored.where(clashes))
             folders, replaced = _still_needed(stored.inputFiles(), [*current.replaced_files, *touched])
             to_rewrite = stored.where(F.col(_FILE).isin(touched)) if touched else None
         else:
             folders, replaced, to_rewrite = [], [], stored
         if to_rewrite is not None:
-            folders.append(self._write(conform(to_rewrite, batch.schema).join(batch_keys, list(keys), "left_anti")))
+            folders.append(self._write(lookup(conform(to_rewrite, batch.schema), batch_keys, keys, "left_anti")))
         return self._publish(inserted.after(folders, replaced), load_date, audit)
 
     def unused_folders(self) -> list[str]:
@@ -187,9 +189,12 @@ def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
 
-def _files_holding(stored: DataFrame, keys: DataFrame) -> list[str]:
-    holding = stored.join(keys, keys.columns, "left_semi").select(_FILE).distinct()
-    return [row[_FILE] for row in holding.collect()]
+def _rows_with(keys: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup(stored, keys, keys.columns, "left_semi")
+
+
+def _files_of(stored: DataFrame) -> list[str]:
+    return [name for (name,) in stored.select(_FILE).distinct().collect()]
 
 
 def _still_needed(paths: list[str], replaced_files: list[str]) -> tuple[list[str], list[str]]:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName, as_column, geometry
 from terracelake.operators.dedup import first_per_key
+from terracelake.operators.joins import with_group_aggregates
+from terracelake.operators.partitioning import spread
 from terracelake.scratch import materialize
 from terracelake.spatial.predicates import inside_sql, meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
 from terracelake.spatial.tiles import CELL, Tiles, tile_rows, with_fields
 
-MEET_FIELDS = ("corner", "edges", "anchors")
+POINT_FIELDS = ("corner", "edges")
+MEET_FIELDS = (*POINT_FIELDS, "anchors")
 # A common area below a square centimetre is rounding noise from shapes that only touch.
 NOISE_KM2 = 1e-10
 
@@ -30,10 +33,11 @@ def join_points(
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A point on a border is outside unless
     ``border_counts``. Each point lies in one cell, so a pair is found once and repeated points all stay.
     """
-    located = points.withColumns(
+    # A broadcast join runs in the tasks that produce the points, so there must be enough of these.
+    located = (spread(points) if polygons.fits_broadcast(POINT_FIELDS) else points).withColumns(
         {"_x": as_column(longitude) / polygons.cell_size, "_y": as_column(latitude) / polygons.cell_size}
     )
-    tiles = polygons.join_side("_tile", ["corner", "edges"]).withColumnsRenamed({"cell_x": "_col", "cell_y": "_row"})
+    tiles = polygons.join_side("_tile", POINT_FIELDS).withColumnsRenamed({"cell_x": "_col", "cell_y": "_row"})
     holds = f"_col = floor(_x) AND _row = floor(_y) AND {inside_sql('_tile', '_x', '_y', border_counts)}"
     return located.join(tiles, F.expr(holds), how).drop("_x", "_y", "_col", "_row", "_tile")
 
@@ -84,8 +88,8 @@ def largest_overlaps(left: Shapes, right: Tiles, tie_km2: float) -> DataFrame:
     Areas within ``tie_km2`` of the largest tie with it, and the smallest right key wins.
     """
     pairs = materialize(overlaps(left, right), "overlaps")
-    largest = pairs.groupBy(*left.keys).agg(F.max("overlap_km2").alias("_largest"))
-    tied = pairs.join(largest, list(left.keys)).where(F.col("overlap_km2") >= F.col("_largest") - tie_km2)
+    compared = with_group_aggregates(pairs, left.keys, F.max("overlap_km2").alias("_largest"))
+    tied = compared.where(F.col("overlap_km2") >= F.col("_largest") - tie_km2)
     return first_per_key(tied.drop("_largest"), left.keys, right.keys)
 
 

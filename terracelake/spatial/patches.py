@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.operators.components import label_components
+from terracelake.operators.joins import lookup, with_group_aggregates
 from terracelake.scratch import materialize, materialize_measured
 from terracelake.spatial.joins import MEET_FIELDS
 from terracelake.spatial.predicates import meet_sql
@@ -25,7 +26,7 @@ def label_patches(features: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     """Give each ``id`` with a ``geometry_wkt`` the smallest id of its patch as ``patch_id``."""
     drawn = materialize(features.selectExpr("id", "geometry_wkt", "sha2(geometry_wkt, 256) AS drawing"), "features")
     originals = drawn.groupBy("drawing").agg(F.min("id").alias("id"), F.first("geometry_wkt").alias("geometry_wkt"))
-    copies = drawn.join(originals.selectExpr("drawing", "id AS original"), "drawing").select("id", "original")
+    copies = with_group_aggregates(drawn, ["drawing"], F.min("id").alias("original")).select("id", "original")
 
     tiles = _boxed_tiles(parse_shapes(originals, ["id"]))
     extent = F.expr("sqrt(avg(pow(greatest(east - west, north - south), 2)))").alias("extent")
@@ -46,7 +47,8 @@ def _boxed_tiles(shapes: Shapes) -> DataFrame:
         for end in ("min", "max")
         for axis in "xy"
     )
-    boxed = with_fields(tile_rows(shapes, size), "tile", MEET_FIELDS).join(shapes.rings.groupBy("id").agg(*bounds), "id")
+    tiles = with_fields(tile_rows(shapes, size), "tile", MEET_FIELDS)
+    boxed = lookup(tiles, shapes.rings.groupBy("id").agg(*bounds), ["id"])
     clipped = boxed.selectExpr(
         "id",
         *CELL,
@@ -69,8 +71,7 @@ def _into_buckets(tiles: DataFrame, block_size: int) -> DataFrame:
         .select("id", "tile", "west", "east", "south", "north", F.xxhash64(*CELL, "part_x", "part_y").alias("bucket"))
     )
     blocks = f"IF(count(*) <= {block_size}, 1, ceil(count(*) / {min(block_size, PILE_BLOCK_SIZE)})) AS blocks"
-    sizes = buckets.groupBy("bucket").agg(F.expr(blocks))
-    return materialize(buckets.join(sizes, "bucket"), "buckets")
+    return materialize(with_group_aggregates(buckets, ["bucket"], F.expr(blocks)), "buckets")
 
 
 def _crowded_links(buckets: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def _crowded_links(buckets: DataFrame) -> DataFrame:
     members = dealt.where("deal = 0 AND blocks > 1").join(groups, "id")
     sizes = members.groupBy("bucket", "group").count()
     piles = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("pile"))
-    outsiders = members.join(piles, "bucket").where("group != pile")
+    outsiders = lookup(members, piles, ["bucket"]).where("group != pile")
     visiting = outsiders.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
     return groups.union(_links(visiting, members, ["bucket", "block"], "l.group != r.group"))
 

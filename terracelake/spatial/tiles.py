@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracelake.operators.partitioning import task_count
 from terracelake.scratch import materialize_measured
 from terracelake.spatial.shapes import Shapes
 
@@ -24,6 +25,7 @@ BROADCAST_LIMIT_BYTES = 64 * 2**20
 TILES_PER_POSITION = 0.6
 # A grid is too fine for other shapes if it would give them more than this.
 MAX_TILES_PER_POSITION = 8
+POSITIONS_PER_TASK = (5_000, 500_000)
 
 _CELL_SIZES = [2.0**-level for level in range(21)]
 # The bytes that a tile, and one element of each of its arrays, take in a Spark row.
@@ -47,13 +49,16 @@ class Tiles:
         """The columns that identify a tile's shape."""
         return self.shapes.keys
 
+    def fits_broadcast(self, fields: Sequence[str]) -> bool:
+        """Whether the tiles with these fields were measured to be small enough to broadcast."""
+        return sum(self.sizes.get(field, 0) for field in ("keys", *fields)) <= BROADCAST_LIMIT_BYTES
+
     def join_side(self, name: str, fields: Sequence[str]) -> DataFrame:
-        """The tiles ``with_fields``, marked for broadcast only if they were measured to be small.
+        """The tiles ``with_fields``, to be broadcast if they fit.
 
         Larger tables are joined by sort-merge, where adaptive execution splits crowded cells.
         """
-        size = sum(self.sizes.get(field, 0) for field in ("keys", *fields))
-        return with_fields(self.rows, name, fields).hint("broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge")
+        return with_fields(self.rows, name, fields).hint("broadcast" if self.fits_broadcast(fields) else "merge")
 
     def coarse_enough_for(self, others: Shapes) -> "Tiles":
         """These tiles, or the same shapes on a coarser grid if this one would shred ``others``."""
@@ -96,7 +101,8 @@ def tile_rows(shapes: Shapes, cell_size: float) -> DataFrame:
     """
     if math.frexp(cell_size)[0] != 0.5:
         raise ValueError(f"the cell size must be a power of two, not {cell_size}")
-    in_rows = _edges_by_row(shapes, cell_size).repartition(*shapes.keys, "cell_y")
+    tasks = task_count(shapes.rings.sparkSession, shapes.positions, *POSITIONS_PER_TASK)
+    in_rows = _edges_by_row(shapes, cell_size).repartition(tasks, *shapes.keys, "cell_y")
     return _with_interior(_border_tiles(_edges_by_cell(in_rows), shapes.keys), shapes.keys)
 
 

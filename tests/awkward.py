@@ -1,6 +1,7 @@
 """A tiny set of inputs, made up for the tests, in which nearly every row is an edge case."""
 
 from datetime import UTC, date, datetime
+from math import inf, nan
 
 from tests.making import box, feature, polygon_wkt, trip, ward
 
@@ -52,7 +53,9 @@ PLACES = [
     feature("on-border", "POINT(2 1)", **_CAFE, addresses=[None, {"freeform": "second"}], phones=[""]),
     feature("in-lake", "POINT(0.75 0.75)", **_CAFE, addresses=[{"freeform": ""}], socials=["a.example?x=/y", None]),
     feature("disputed", "POINT(3.75 0.5)", categories={"primary": ""}, socials=["android-app://b.example/c"]),
-    feature("on-coast", "POINT(7 3)", **_CAFE, socials=["http://c.example/?xutm_source=1&utm_source=a%20b#utm_source=z"]),
+    feature(
+        "on-coast", "POINT(7 3)", **_CAFE, socials=["http://c.example/?xutm_source=1&utm_source=a%20b#utm_source=z"]
+    ),
     feature("abroad", "POINT(7.5 3)", **_CAFE, socials=["d.example", "d.example?utm_source=&utm_source=second"]),
     feature("nowhere", None, **_CAFE),
     feature("too-late", "POINT(1.5 1.5)", "2031-01-01", **_CAFE),
@@ -137,6 +140,8 @@ STATEMENTS = [
     ]
 ]
 
+VECTORS = [None, [], [0, 0], [1, None], [1, nan], [-inf, 1], [1, 2, 3], [-1, 0], *[[1, 2]] * 8, [2, 4]]
+
 INPUTS = {
     "taxi_trips": TRIPS,
     "ward_boundaries": WARDS,
@@ -157,10 +162,5 @@ INPUTS = {
         for lat, people in [(1.25, 2.0), (1.25, 3.0), (1.25, None), (None, 1.0), (-0.001, 0.1 + 0.2)]
         for loaded_at in (datetime(2024, 12, 31, 16, 59, 59), datetime(2024, 12, 31, 17))
     ],
-    "embeddings": [
-        {"vec_id": number, "embedding": vector}
-        for number, vector in enumerate(
-            [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 2, 3], [-1, 0], *[[1, 2]] * 8, [2, 4]]
-        )
-    ],
+    "embeddings": [{"vec_id": number, "embedding": vector} for number, vector in enumerate(VECTORS)],
 }

@@ -41,8 +41,28 @@ def warehouse_dir(tmp_path) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def set_for_test(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        changed.append(name)
+
+    yield set_for_test
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keep even a handful of rows spread over several shuffle partitions."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def cluster_scale(configure):
+    """Shrink Spark's size thresholds, so that small rows are planned as huge tables would be."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")

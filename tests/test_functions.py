@@ -18,13 +18,15 @@ def evaluate(spark):
     """Apply an expression over the column ``v`` to each value."""
 
     def apply(expression, kind, values):
-        return [row[0] for row in spark.createDataFrame([(v,) for v in values], f"v {kind}").select(expression).collect()]
+        rows = spark.createDataFrame([(value,) for value in values], f"v {kind}")
+        return [result for (result,) in rows.select(expression).collect()]
 
     return apply
 
 
 def measure(spark, wkt, expression):
-    return spark.createDataFrame([(wkt,)], "v string").select(geometry.wkt_rings("v").alias("rings")).select(expression).first()[0]
+    parsed = spark.createDataFrame([(wkt,)], "v string").select(geometry.wkt_rings("v").alias("rings"))
+    return parsed.select(expression).first()[0]
 
 
 def test_exact_sum_adds_the_decimals_that_doubles_print_as(evaluate):

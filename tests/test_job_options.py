@@ -35,7 +35,9 @@ def test_one_month_of_trips_lands_as_csv(spark, source):
     assert_matches_sql(landed, expected, source)
 
 
-@pytest.mark.parametrize("options", [{"taxi_type": "purple"}, {"dataset": ""}, {"file_format": "xml"}, {"file_year": 1}])
+@pytest.mark.parametrize(
+    "options", [{"taxi_type": "purple"}, {"dataset": ""}, {"file_format": "xml"}, {"file_year": 1}]
+)
 def test_trip_ingest_refuses_bad_arguments_and_empty_selections(spark, source, options):
     with pytest.raises(ValueError):
         trips_landing_ingest(spark, source, **options)

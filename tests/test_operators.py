@@ -12,6 +12,7 @@ from terracelake.operators import columns, ordering, reshape, statistics
 from terracelake.operators.components import label_components
 from terracelake.operators.dedup import latest_per_key
 from terracelake.operators.incremental import next_window
+from terracelake.operators.joins import with_group_aggregates
 from tests.comparing import assert_same_rows, physical_plan, rows_of
 
 
@@ -39,6 +40,13 @@ def test_dedup_keeps_null_keys_and_limits_rows_before_the_shuffle(spark):
     assert rows_of(latest) == [(None, 2), ("a", None), ("b", 0)]
 
 
+def test_a_crowded_group_is_split_among_tasks(spark, cluster_scale):
+    rows = spark.range(0, 50_000, numPartitions=4).selectExpr("id", "IF(id < 100, id, -1) AS g")
+    sized = with_group_aggregates(rows, ["g"], F.count("*").alias("size"))
+    assert sorted(row.size for row in sized.collect()) == [1] * 100 + [49_900] * 49_900
+    assert "skew=true" in physical_plan(sized)
+
+
 def test_upper_median_is_a_value_that_occurs(spark, many_partitions):
     values = [(float(n * n), 5.0 if n % 3 else float(n), None) for n in range(100)] + [(None, None, None)]
     rows = spark.createDataFrame(values, "a double, b double, c double")
@@ -73,7 +81,7 @@ def test_unpivot_keeps_nulls_and_drops_removed_columns(spark):
 
 
 def test_union_tables_by_name(spark):
-    tables = {"one": spark.createDataFrame([(1, "a")], "id int, x string"), "two": spark.createDataFrame([(2,)], "y int")}
+    tables = {"one": spark.sql("SELECT 1 AS id, 'a' AS x"), "two": spark.sql("SELECT 2 AS y")}
     stacked = reshape.union_tables(tables, include=["ID", "y"], column_types={"Y": "string"})
     assert rows_of(stacked, "source_relation", "id", "y") == [("one", 1, None), ("two", None, "2")]
     with pytest.raises(ValueError, match="not both"):

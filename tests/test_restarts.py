@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from terracelake.cli import all_jobs
+from terracelake.jobs.wards.deliveries import NEW_WARDS, OLD_WARDS, apply_delivery
 from terracelake.jobs.weather.localities import LOCALITY_WEATHER_STAGING, locality_weather_catch_up
 from terracelake.sources import files
+from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.comparing import assert_matches_sql, rows_of
@@ -60,6 +62,15 @@ def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(spark, tmp_pat
         assert_matches_sql(result, EXPECTED[name], source, FREE_COLUMNS.get(name, ()))
 
 
+@pytest.mark.parametrize("staging", [NEW_WARDS, OLD_WARDS], ids=["new", "old"])
+def test_applying_the_last_delivery_again_changes_nothing(spark, sample, warehouse_dir, staging):
+    name, warehouse = f"{staging.edition}_ward_upsert", Warehouse(spark, warehouse_dir)
+    all_jobs()[name](spark, sample, warehouse_dir)
+    table, boundaries = warehouse.table(staging.table), read_input(spark, sample, "ward_boundaries")
+    apply_delivery(warehouse, staging, boundaries.where(boundaries.delivered_on == table.loaded_until()))
+    assert_matches_sql(table.read(), EXPECTED[name], sample)
+
+
 def test_catching_up_resumes_after_the_last_stored_day(spark, tmp_path, warehouse_dir, stop_at_publish):
     source = add_files(tmp_path / "source", **awkward.INPUTS)
     stop_at_publish(2)

@@ -65,7 +65,8 @@ def points(spark, folder):
 @pytest.mark.parametrize("border_counts", [False, True])
 def test_points_in_polygons_whatever_the_grid(folder, zones, points, cell_size, border_counts):
     inside = joins.join_points(points, cut_tiles(zones, cell_size), "x", "y", border_counts=border_counts)
-    assert_matches_sql(inside.toDF("x", "y", "k"), sql.points_within_sql("FROM points", "FROM zones", border_counts), folder)
+    expected = sql.points_within_sql("FROM points", "FROM zones", border_counts)
+    assert_matches_sql(inside.toDF("x", "y", "k"), expected, folder)
 
 
 @pytest.mark.parametrize("cell_size", [UNIT, 4 * UNIT, 1.0])
@@ -89,8 +90,17 @@ def test_tiles_beyond_the_size_limit_are_not_broadcast(folder, zones, points, mo
     assert_matches_sql(inside.toDF("x", "y", "k"), sql.points_within_sql("FROM points", "FROM zones"), folder)
 
 
+def test_a_crowded_cell_is_split_among_tasks(spark, zones, cluster_scale, monkeypatch):
+    monkeypatch.setattr(tiles, "BROADCAST_LIMIT_BYTES", 0)
+    crowd = spark.range(0, 50_000, numPartitions=4).selectExpr("1e-5 + id * 1e-12 AS x", "1e-5 + id * 1e-12 AS y")
+    located = joins.join_points(crowd, cut_tiles(zones), "x", "y", "left")
+    assert len(located.collect()) >= 50_000
+    assert "skew=true" in physical_plan(located)
+
+
 def test_a_huge_shape_coarsens_the_grid(spark, zones):
-    ocean = parse_shapes(spark.createDataFrame([(1, polygon_wkt(box(-60, -60, 60, 60)))], "id int, geometry_wkt string"), ["id"])
+    drawn = spark.createDataFrame([(1, polygon_wkt(box(-60, -60, 60, 60)))], "id int, geometry_wkt string")
+    ocean = parse_shapes(drawn, ["id"])
     common = dict(rows_of(joins.overlaps(ocean, cut_tiles(zones)), "rk", "overlap_km2"))
     assert common == pytest.approx(dict(rows_of(zones.areas("km2"))))
 

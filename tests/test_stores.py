@@ -18,8 +18,16 @@ from tests.making import add_files
         ("Zevramart", '<div class="ShopCard"><span><div>deep</div></span></div>', [(None, None)]),
         ("Zevramart", '<li class="ShopCard"><div>A</div></li><div id="ShopCard" class></div>', []),
         ("Zevramart", '<div title="a>b" class="ShopCard"><img src=x><div>A</b></div><div>cut off', [("A", "cut off")]),
-        ("Okkiway", "<a class='w blurb_container'><i><p>1<br/>B&nbsp; &amp;lt;<!-- c -->!<p>2</i></a>", [(None, "1 B &lt;!")]),
-        ("Okkiway", '<div class="blurb_container"><h4>A<script>x("<p>")</script></h4></div><p>after</p>', [("A", None)]),
+        (
+            "Okkiway",
+            "<a class='w blurb_container'><i><p>1<br/>B&nbsp; &amp;lt;<!-- c -->!<p>2</i></a>",
+            [(None, "1 B &lt;!")],
+        ),
+        (
+            "Okkiway",
+            '<div class="blurb_container"><h4>A<script>x("<p>")</script></h4></div><p>after</p>',
+            [("A", None)],
+        ),
         ("Okkiway", '<div class="blurb_container_ad"></div><!-- <div class="blurb_container"></div> -->', []),
         ("Okkiway", "", []),
     ],
@@ -32,7 +40,8 @@ def test_stores_survive_the_way_through_html_and_csv(spark, tmp_path):
     stores = [(f'Shop "{n}" & Co', f"{n}, Đường <A>") for n in range(300)] + [("", "\\N")] * 2
     html = "".join(f'<div class="ShopCard"><div>{escape(a)}</div><div>{escape(b)}</div></div>' for a, b in stores)
     pages = [("Zevramart", html), ("Other", html), ("Zevramart", None), ("Okkiway", html)]
-    source = add_files(tmp_path, store_pages=[{"page_id": n, "store_chain": c, "html": h} for n, (c, h) in enumerate(pages)])
+    rows = [{"page_id": number, "store_chain": chain, "html": page} for number, (chain, page) in enumerate(pages)]
+    source = add_files(tmp_path, store_pages=rows)
     found = rows_of(store_locations_extract(spark, source), "page_id", "card_no", "store_name", "store_address")
     assert found == [(0, number, *store) for number, store in enumerate(stores, 1)]
 
