@@ -57,7 +57,7 @@ def append_delimited_statements(
     table has already reached is skipped.
     """
     lake = Warehouse(spark, warehouse_dir).table(STATEMENTS_LAKE)
-    if lake.has_loaded(load_date):
+    if lake.has_taken(load_date):
         return lake.read()
     return lake.append(read_delimited(spark, source_dir, DELIMITED_COLUMNS, delimiter="|", header=False), load_date)
 

@@ -15,7 +15,7 @@ from terracelake.jobs.maps.dimensions import land_class_dimension, place_categor
 from terracelake.jobs.maps.extracts import current_versions, read_land, read_places
 from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.operators.dedup import first_per_key
-from terracelake.operators.incremental import at_or_after, latest_date, pending_days
+from terracelake.operators.incremental import at_or_after, latest_date, pending_loads, up_to
 from terracelake.operators.joins import lookup
 from terracelake.quality.declared import foreign_keys, primary_key
 from terracelake.scratch import materialize
@@ -155,11 +155,11 @@ def _rebuild(
 
 
 def _refresh(fact: Table, key: str, feed: DataFrame, to_fact: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    load_date = F.to_date("loaded_at")
     calendar = date_dimension(fact.spark).selectExpr("sk_date AS sk_date_ingested", "date_day")
-    for day in pending_days(feed, load_date, fact):
+    for load in pending_loads(feed, "loaded_at", fact):
         since = None
         if fact.exists():
             since = latest_date(fact.read().join(F.broadcast(calendar), "sk_date_ingested"), "date_day")
-        fact.upsert(to_fact(feed.where(at_or_after(load_date, since) & (load_date <= day))), [key], day)
+        batch = feed.where(at_or_after(F.to_date("loaded_at"), since) & up_to("loaded_at", load))
+        fact.upsert(to_fact(batch), [key], load)
     return fact.read() if fact.exists() else to_fact(feed)

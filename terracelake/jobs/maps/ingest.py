@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terracelake.concurrency import side_by_side
 from terracelake.jobs import job
 from terracelake.jobs.maps import extracts
-from terracelake.operators.incremental import land_day_by_day, refresh_from_landing
+from terracelake.operators.incremental import land_pending_loads, refresh_from_landing
 from terracelake.quality.declared import not_null
 from terracelake.scratch import materialize
 from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset
@@ -66,8 +66,8 @@ def map_staging_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str
 def _refresh_staging(layer: MapLayer, source_dir: str, warehouse: Warehouse) -> DataFrame:
     feed = materialize(layer.extract(warehouse.spark, source_dir), layer.name)
     landing, staging = warehouse.landing(layer.dataset), warehouse.table(layer.staging)
-    for day in land_day_by_day(landing, feed, staging):
-        refresh_from_landing(staging, landing, ["id"], day)
+    for load in land_pending_loads(landing, feed, staging):
+        refresh_from_landing(staging, landing, ["id"], load)
     return staging.read(if_missing=feed).selectExpr(
         f"'{layer.name}' AS layer", "id", f"{layer.name_column} AS feature_name", "latitude", "longitude", "loaded_at"
     )

@@ -190,6 +190,3 @@ FACT_OUTCOMES_SQL = " UNION ALL ".join(
         ),
     )
 )
-
-NEWEST_PLACES_SQL = f"""
-SELECT id, place_name, primary_category, address, geometry_wkt, loaded_at FROM ({_newest(_FLAT_PLACES)})"""

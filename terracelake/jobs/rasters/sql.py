@@ -40,11 +40,6 @@ FROM seen p
 WHERE image_date > (
     SELECT coalesce(max(image_date), '-infinity') FROM seen WHERE run < p.run AND year(image_date) <= 2030)""")
 
-UNROUNDED_NDVI_SQL = f"""
-SELECT image_date, ma_xa, count(*) AS pixel_count, avg(ndvi_raw) / 1e4 AS ndvi_mean, min(ndvi_raw) / 1e4 AS ndvi_min,
-       max(ndvi_raw) / 1e4 AS ndvi_max
-FROM ({WARD_PIXELS_SQL}) GROUP BY ALL"""
-
 NDVI_WITH_WEATHER_SQL = f"""
 SELECT v.ma_xa, image_date, ndvi_mean,
        lag(ndvi_mean) OVER (PARTITION BY v.ma_xa ORDER BY image_date) AS previous_ndvi_mean,

@@ -10,7 +10,7 @@ from terracelake.functions.numbers import rounded_ratio
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
 from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards, ward_tiles
-from terracelake.operators.incremental import pending_days, watermark
+from terracelake.operators.incremental import pending_loads, watermark
 from terracelake.quality.declared import foreign_keys, not_null, primary_key
 from terracelake.scratch import materialize
 from terracelake.sources.inputs import read_input
@@ -132,7 +132,7 @@ def ndvi_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
     landing, staging, fact = warehouse.landing(LANDED_NDVI), warehouse.table(NDVI_STAGING), warehouse.table(FACT_NDVI)
     pixels, tiles = read_input(spark, source_dir, "ndvi_pixels"), ward_tiles(wards)
     labels = materialize(wards.select(*WARD_LABELS), "ward-labels")
-    last_days = {(day.year, day.month): day for day in pending_days(pixels, "published_on", fact)}
+    last_days = {(day.year, day.month): day for day in pending_loads(pixels, "published_on", fact)}
     for day in last_days.values():
         start = watermark(fact, "image_date", FIRST_IMAGE - timedelta(days=1)) + timedelta(days=1)
         published = pixels.where(F.col("published_on") <= day)

@@ -1,7 +1,7 @@
-"""Ward and province reports over the place, land and weather facts.
+"""Ward and province reports over the place, land and weather facts, stored in a warehouse or not.
 
-Each fact is reduced to the report's grain before it meets a dimension or another fact, so rows of one fact
-never multiply those of another and a crowded ward costs no more in the join than an empty one.
+Where a report aggregates, each fact is reduced before it meets a dimension or another fact. So rows of one fact
+never multiply those of another, and a crowded ward costs no more in the join than an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,90 +12,78 @@ from terracelake.functions.geometry import KM_PER_UNIT, great_circle_distance
 from terracelake.functions.numbers import safe_divide
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import month_dimension
-from terracelake.jobs.maps.dimensions import place_category_dimension
-from terracelake.jobs.maps.extracts import read_places
-from terracelake.jobs.maps.facts import land_fact, land_in_wards, place_fact, stored_land, stored_places
-from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
-from terracelake.jobs.weather.localities import locality_weather_fact, read_fact_inputs
+from terracelake.jobs.star.schema import StarSchema
 from terracelake.operators.statistics import top_ranked
 
 
 @job
-def place_ward_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+def place_ward_distance(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The great-circle distance from each place to the centre of its ward, null for places without one."""
-    wards = read_wards(spark, source_dir)
-    places = place_fact(*side_by_side(spark, lambda: read_places(spark, source_dir), lambda: ward_tiles(wards)))
+    star = StarSchema(spark, source_dir, warehouse_dir)
+    places = star.fact_place().join(star.dim_ward(), "sk_ward", "left")
     distance = great_circle_distance("latitude", "longitude", "centroid_lat", "centroid_long")
-    distances = places.join(wards, "sk_ward", "left").select("place_id", "ma_xa", distance.alias("distance_km"))
+    distances = places.select("place_id", "ma_xa", distance.alias("distance_km"))
     return distances.withColumn("distance_mi", F.col("distance_km") / KM_PER_UNIT["mi"])
 
 
 @job
-def ward_place_provision(spark: SparkSession, source_dir: str) -> DataFrame:
+def ward_place_provision(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Places per ward and category group, also per thousand inhabitants, to compare how wards are served."""
-    wards = read_wards(spark, source_dir)
-    places, tiles = side_by_side(spark, lambda: stored_places(spark, source_dir), lambda: ward_tiles(wards))
+    star = StarSchema(spark, source_dir, warehouse_dir)
     groups = (
-        place_fact(places, tiles)
+        star.fact_place()
         .groupBy("sk_ward", "sk_place_category")
         .count()
-        .join(place_category_dimension(places), "sk_place_category")
+        .join(star.dim_place_category(), "sk_place_category")
         .groupBy("sk_ward", "category_group")
         .agg(F.sum("count").alias("place_count"), F.count("*").alias("category_count"))
     )
     per_thousand = safe_divide(F.col("place_count") * 1000, "dan_so").alias("places_per_thousand")
-    return groups.join(wards, "sk_ward").select(
+    return groups.join(star.dim_ward(), "sk_ward").select(
         "ma_xa", "ma_tinh", "category_group", "place_count", "category_count", per_thousand
     )
 
 
 @job
-def ward_land_area_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
+def ward_land_area_by_class(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The mapped area of each land class per ward, and its share of the ward's declared area."""
-    wards = read_wards(spark, source_dir)
-    pieces = land_in_wards(*side_by_side(spark, lambda: stored_land(spark, source_dir), lambda: ward_tiles(wards)))
-    totals = pieces.groupBy("ma_xa", "subtype", "land_class").agg(
-        F.count("*").alias("feature_count"), F.sum("overlap_km2").alias("area_km2")
-    )
-    return totals.join(wards, "ma_xa").select(
-        "ma_xa",
-        "ma_tinh",
-        "subtype",
-        "land_class",
-        "feature_count",
-        "area_km2",
-        safe_divide("area_km2", "dtich_km2").alias("ward_share"),
+    star = StarSchema(spark, source_dir, warehouse_dir)
+    totals = (
+        star.fact_land_feature()
+        .groupBy("sk_ward", "sk_land_class")
+        .agg(F.count("*").alias("feature_count"), F.sum("area_km2_in_ward").alias("area_km2"))
+        .join(star.dim_land_class(), "sk_land_class")
+        .join(star.dim_ward(), "sk_ward")
     )
+    share = safe_divide("area_km2", "dtich_km2").alias("ward_share")
+    return totals.select("ma_xa", "ma_tinh", "subtype", "land_class", "feature_count", "area_km2", share)
 
 
 @job
-def ward_cross_fact_top(spark: SparkSession, source_dir: str, year: int = 2025, limit: int = 10) -> DataFrame:
+def ward_cross_fact_top(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, year: int = 2025, limit: int = 10
+) -> DataFrame:
     """The wards with the most places, with their mean temperature in a year and their mapped land."""
-    wards = read_wards(spark, source_dir)
-    tiles = ward_tiles(wards)
-    places, land, weather = side_by_side(
-        spark,
-        lambda: place_fact(read_places(spark, source_dir), tiles),
-        lambda: land_fact(stored_land(spark, source_dir), tiles),
-        lambda: locality_weather_fact(*read_fact_inputs(spark, source_dir, wards=tiles)),
-    )
-    temperature = f"avg_temp_c_{year}"
-    per_ward = [
-        (weather.where(F.year("observation_date") == year), F.round(F.avg("avg_temp_c"), 2).alias(temperature)),
-        (places, F.count("*").alias("num_places")),
-        (land, F.round(F.sum("area_km2_in_ward"), 2).alias("land_km2_mapped")),
-    ]
-    for fact, measure in per_ward:
-        wards = wards.join(fact.groupBy("sk_ward").agg(measure), "sk_ward", "left")
-    report = wards.select("ma_xa", "ten_xa", "ten_tinh", temperature, "num_places", "land_km2_mapped")
-    return top_ranked(report.fillna(0, ["num_places"]), limit, [F.desc("num_places"), "ma_xa"], "ward_rank")
+    star = StarSchema(spark, source_dir, warehouse_dir)
+    weather, places, land = side_by_side(spark, star.fact_locality_weather, star.fact_place, star.fact_land_feature)
+    measures = {
+        f"avg_temp_c_{year}": (weather.where(F.year("observation_date") == year), F.round(F.avg("avg_temp_c"), 2)),
+        "num_places": (places, F.count("*")),
+        "land_km2_mapped": (land, F.round(F.sum("area_km2_in_ward"), 2)),
+    }
+    wards = star.dim_ward()
+    for name, (fact, measure) in measures.items():
+        wards = wards.join(fact.groupBy("sk_ward").agg(measure.alias(name)), "sk_ward", "left")
+    report = wards.select("ma_xa", "ten_xa", "ten_tinh", *measures).fillna(0, ["num_places"])
+    return top_ranked(report, limit, [F.desc("num_places"), "ma_xa"], "ward_rank")
 
 
 @job
-def province_monthly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+def province_monthly_weather(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Locality weather rolled up the ward and calendar hierarchies to provinces and months."""
+    star = StarSchema(spark, source_dir, warehouse_dir)
     localities = (
-        locality_weather_fact(*read_fact_inputs(spark, source_dir))
+        star.fact_locality_weather()
         .groupBy("sk_ward", "division_area_id", F.trunc("observation_date", "month").alias("month_start_date"))
         .agg(
             F.count("avg_temp_c").alias("measured"),
@@ -105,7 +93,7 @@ def province_monthly_weather(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return (
-        localities.join(read_wards(spark, source_dir), "sk_ward")
+        localities.join(star.dim_ward(), "sk_ward")
         .join(F.broadcast(month_dimension(spark)), "month_start_date")
         .groupBy("ma_tinh", "year", "month", "quarter_label")
         .agg(

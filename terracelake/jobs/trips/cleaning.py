@@ -56,7 +56,7 @@ def clean_trips(trips: DataFrame) -> DataFrame:
     possible = trips.where("""
         pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
         AND dropoff_datetime > pickup_datetime AND trip_distance > 0 AND fare_amount > 0""")
-    return with_run_date(possible, F.col("loaded_at")).selectExpr(*LANDED_TRIPS.schema.names)
+    return with_run_date(possible, F.col("loaded_at")).selectExpr(*LANDED_TRIPS.schema.names, "loaded_at")
 
 
 def stage_trips(landed: DataFrame) -> DataFrame:

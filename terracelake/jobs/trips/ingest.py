@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terracelake.functions.numbers import exact_sum, two_places
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import LANDED_TRIPS, TIME_PREFIXES, clean_trips, read_trips
-from terracelake.operators.incremental import land_day_by_day, pending_days, refresh_from_landing
+from terracelake.operators.incremental import land_pending_loads, pending_loads, refresh_from_landing, up_to
 from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import RUN_DATE_COLUMNS
@@ -48,12 +48,12 @@ def trips_landing_ingest(
 def trips_lake_append(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each day's load of uncleaned trips to the lake, and describe the lake's partitions.
 
-    A day that was appended before is skipped, so a stopped run can be started again without doubling rows.
+    A load that was appended before is skipped, so a stopped run can be started again without doubling rows.
     """
     trips = read_input(spark, source_dir, "taxi_trips").selectExpr("*", "file_year AS year", "file_month AS month")
     lake = Warehouse(spark, warehouse_dir).table(TRIPS_LAKE)
-    for day in pending_days(trips, "loaded_at", lake):
-        lake.append(spread(trips.where(F.to_date("loaded_at") == day)), day)
+    for load in pending_loads(trips, "loaded_at", lake):
+        lake.append(spread(trips.where(up_to("loaded_at", load) & ~up_to("loaded_at", lake.last_load()))), load)
     # The taxi type is never null, but a partition value of empty text is read back as null.
     stored = lake.read(if_missing=trips).fillna("", ["taxi_type"])
     return stored.groupBy(*TRIPS_LAKE.partition_by).agg(
@@ -75,10 +75,10 @@ def trips_raw_incremental(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landing, raw = warehouse.landing(LANDED_TRIPS), warehouse.table(TRIPS_RAW)
-    days = land_day_by_day(landing, spread(clean_trips(read_trips(spark, source_dir))), raw)
+    loads = land_pending_loads(landing, spread(clean_trips(read_trips(spark, source_dir))), raw)
     if full_refresh:
-        last_load = max(days, default=None)
+        last_load = max(loads, default=None)
         return raw.overwrite(landing.read(with_filename=True), last_load)
-    for day in days:
-        refresh_from_landing(raw, landing, RAW_KEY, day)
+    for load in loads:
+        refresh_from_landing(raw, landing, RAW_KEY, load)
     return raw.read(if_missing=landing.read(with_filename=True))

@@ -1,6 +1,6 @@
 """The staging and silver trip tables, rebuilt in full or refreshed load by load."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from terracelake.jobs.trips.cleaning import (
     read_trips,
     stage_trips,
 )
-from terracelake.operators.incremental import latest_date, pending_days, upsert_from_watermark
+from terracelake.operators.incremental import pending_loads, up_to, upsert_from_watermark
 from terracelake.operators.partitioning import spread
+from terracelake.operators.statistics import single_value
 from terracelake.quality.declared import not_null, unique
 from terracelake.sources.landing import RUN_DATE_COLUMNS
 from terracelake.sources.warehouse import TableSpec, Warehouse
@@ -58,18 +59,18 @@ def trips_incremental_refresh(
     staging, silver = warehouse.table(TRIPS_STAGING), warehouse.table(TRIPS_SILVER)
     trips = read_trips(spark, source_dir)
 
-    def refresh_staging(day: date) -> DataFrame:
-        loaded = stage_trips(spread(clean_trips(trips.where(F.to_date("loaded_at") <= day))))
-        return upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, day)
+    def refresh_staging(load: datetime) -> DataFrame:
+        loaded = stage_trips(spread(clean_trips(trips.where(up_to("loaded_at", load)))))
+        return upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, load)
 
     if full_refresh:
-        last_load = latest_date(trips, "loaded_at")
+        last_load = single_value(trips, F.max("loaded_at"))
         silver.overwrite(conform_trips(staging.overwrite(stage_trips(clean_trips(trips)), last_load)), last_load)
     else:
-        days = pending_days(trips, "loaded_at", silver)
+        loads = pending_loads(trips, "loaded_at", silver)
         # Each version of staging stays readable, so silver can follow one load behind.
-        for day, staged in zip(days, one_ahead(spark, map(refresh_staging, days))):
-            upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], day)
+        for load, staged in zip(loads, one_ahead(spark, map(refresh_staging, loads))):
+            upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], load)
     return silver.read(if_missing=conform_trips(stage_trips(clean_trips(trips)))).select(
         "trip_id",
         "taxi_type",

@@ -216,8 +216,3 @@ SELECT location_id, coalesce(p.n, 0) AS pickup_rows, coalesce(d.n, 0) AS dropoff
 FROM (SELECT pu_location_id AS location_id, count(*) AS n FROM taxi_trips GROUP BY ALL) p
 FULL JOIN (SELECT do_location_id AS location_id, count(*) AS n FROM taxi_trips GROUP BY ALL) d USING (location_id)
 WHERE location_id IS NOT NULL AND pickup_rows != dropoff_rows"""
-
-DISTINCT_TRIP_DAYS_SQL = f"""
-SELECT trip_date, taxi_type, count(*) AS total_trips, {_money(_sum("total_amount"))} AS total_revenue,
-       sum(trip_duration_minutes) AS total_minutes
-FROM (SELECT DISTINCT ON (trip_id) * FROM ({SILVER_TRIPS_SQL})) GROUP BY ALL"""

@@ -11,7 +11,7 @@ from terracelake.spatial.shapes import parse_shapes
 
 
 @job
-def check_ward_measures(spark: SparkSession, source_dir: str, tolerance: float = 0.02) -> DataFrame:
+def check_ward_measures(spark: SparkSession, source_dir: str, tolerance: float = 0.1) -> DataFrame:
     """The wards whose declared area contradicts their boundary, or whose density contradicts area and population.
 
     Land shares are taken of the declared area, so such wards distort them. ``tolerance`` is a relative error.

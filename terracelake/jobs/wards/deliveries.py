@@ -10,7 +10,7 @@ from terracelake.functions import geometry
 from terracelake.jobs import job
 from terracelake.jobs.wards.boundaries import DECLARED_MEASURES, EDITIONS, usable_wards
 from terracelake.operators.dedup import latest_per_key
-from terracelake.operators.incremental import new_or_changed, pending_days
+from terracelake.operators.incremental import new_or_changed, pending_loads
 from terracelake.quality.declared import primary_key
 from terracelake.scratch import materialize
 from terracelake.sources.geojson import read_features
@@ -112,6 +112,6 @@ def ward_change_detect(spark: SparkSession, source_dir: str) -> DataFrame:
 def _apply_deliveries(spark: SparkSession, source_dir: str, warehouse: Warehouse, staging: WardStaging) -> DataFrame:
     boundaries = read_input(spark, source_dir, "ward_boundaries").where(F.col("edition") == staging.edition)
     table = warehouse.table(staging.table)
-    for day in pending_days(boundaries, "delivered_on", table):
+    for day in pending_loads(boundaries, "delivered_on", table):
         apply_delivery(warehouse, staging, boundaries.where(F.col("delivered_on") == day), day)
     return table.read(if_missing=staging.rows(usable_wards(boundaries, staging.edition)))

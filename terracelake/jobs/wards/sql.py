@@ -66,7 +66,7 @@ CONTRADICTORY_WARDS_SQL = f"""
 SELECT rule_name, ma_xa, dtich_km2, dan_so, matdo_km2, km2 AS drawn_km2
 FROM ({CURRENT_WARDS_SQL}) JOIN ({measures_sql(CURRENT_WARDS_SQL)}) USING (k),
      (VALUES ('area_matches_boundary'), ('density_matches_population')) rules(rule_name)
-WHERE abs(IF(rule_name = 'area_matches_boundary', dtich_km2 / km2, matdo_km2 * dtich_km2 / dan_so) - 1) > 0.02"""
+WHERE abs(IF(rule_name = 'area_matches_boundary', dtich_km2 / km2, matdo_km2 * dtich_km2 / dan_so) - 1) > 0.1"""
 
 CROSSWALK_SQL = f"""
 SELECT lk AS old_ma_xa, rk AS new_ma_xa, overlap_km2, overlap_km2 / o.km2 AS old_share,

@@ -1,5 +1,6 @@
 """Gridded reanalysis weather averaged over localities: landing, catching up, and the fact table."""
 
+from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,14 +91,14 @@ def locality_weather_fact(staged: DataFrame, divisions: DataFrame) -> DataFrame:
 
 
 def read_fact_inputs(
-    spark: SparkSession, source_dir: str, start: date | None = None, wards: Tiles | None = None
+    spark: SparkSession, source_dir: str, get_ward_tiles: Callable[[], Tiles], start: date | None = None
 ) -> list[DataFrame]:
     """The staged weather from ``start`` on and the localities' part of the division dimension."""
     localities = localities_of(read_divisions(spark, source_dir, current_only=True))
     return side_by_side(
         spark,
         lambda: stage_locality_weather(locality_weather(read_cells(spark, source_dir), localities, start)),
-        lambda: division_dimension(localities, wards or ward_tiles(read_wards(spark, source_dir))),
+        lambda: division_dimension(localities, get_ward_tiles()),
     )
 
 
@@ -155,15 +156,14 @@ def fact_locality_weather(spark: SparkSession, source_dir: str, warehouse_dir: s
     """Build the daily locality weather fact, or extend a stored one from its latest day on."""
     fact = Warehouse(spark, warehouse_dir).table(FACT_LOCALITY_WEATHER)
     since = watermark(fact, "observation_date")
-    weather, dimension = read_fact_inputs(spark, source_dir, since)
+    wards = read_wards(spark, source_dir)
+    weather, dimension = read_fact_inputs(spark, source_dir, lambda: ward_tiles(wards), since)
     staged, divisions = side_by_side(
         spark,
         lambda: materialize(weather, "locality-weather"),
         lambda: materialize(dimension.select("division_area_id", "sk_division_area", "sk_ward"), "localities"),
     )
-    test_keys = FACT_LOCALITY_WEATHER.audit(
-        dim_ward=read_wards(spark, source_dir), dim_date=date_dimension(spark), dim_division_area=divisions
-    )
+    test_keys = FACT_LOCALITY_WEATHER.audit(dim_ward=wards, dim_date=date_dimension(spark), dim_division_area=divisions)
     is_refreshed = at_or_after("observation_date", since)
 
     def audit(table: DataFrame) -> None:

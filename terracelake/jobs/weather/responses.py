@@ -9,7 +9,7 @@ from terracelake.functions.numbers import two_places, zero_to_null
 from terracelake.jobs import job
 from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards
 from terracelake.operators.dedup import latest_per_key
-from terracelake.operators.incremental import land_day_by_day, refresh_from_landing, upsert_from_watermark
+from terracelake.operators.incremental import land_pending_loads, refresh_from_landing, upsert_from_watermark
 from terracelake.operators.partitioning import spread
 from terracelake.quality.gates import DataQualityError
 from terracelake.scratch import materialize_measured
@@ -96,13 +96,13 @@ def ward_weather_staging(
     landing = warehouse.landing(LANDED_WEATHER)
     raw, staging = warehouse.table(WEATHER_RAW), warehouse.table(WEATHER_STAGING)
     extract = _extract(spark, source_dir)
-    days = land_day_by_day(landing, extract, staging)
+    loads = land_pending_loads(landing, extract, staging)
     if full_refresh:
-        last_load = max(days, default=None)
+        last_load = max(loads, default=None)
         return staging.overwrite(stage_weather(raw.overwrite(landing.read(with_filename=True), last_load)), last_load)
-    raw_versions = ((day, refresh_from_landing(raw, landing, [*WARD_DAY, "_filename"], day)) for day in days)
-    for day, loaded in one_ahead(spark, raw_versions):
-        upsert_from_watermark(staging, stage_weather(loaded.where(run_date() <= day)), "date", WARD_DAY, day)
+    raw_versions = ((load, refresh_from_landing(raw, landing, [*WARD_DAY, "_filename"], load)) for load in loads)
+    for load, loaded in one_ahead(spark, raw_versions):
+        upsert_from_watermark(staging, stage_weather(loaded.where(run_date() <= load.date())), "date", WARD_DAY, load)
     return staging.read(if_missing=stage_weather(extract))
 
 

@@ -5,7 +5,7 @@ from terracelake.jobs.wards.sql import CURRENT_WARDS_SQL, WARD_DIMENSION_SQL
 from terracelake.spatial.sql import points_within_sql
 
 _MEASURES = "COLUMNS('^(temperature|precipitation|rain|sunshine|shortwave|wind|et0)_.*')"
-_STEPS = f"""
+RESPONSE_STEPS_SQL = f"""
 SELECT response_id, step_no::INT AS step_no, ma_xa, loaded_at,
        make_timestamp((time_start + step_no * interval_s) * 1000000)::DATE AS date,
        round(weather_code[step_no + 1])::INT AS weather_code, {_MEASURES}[step_no + 1] AS '\\0'
@@ -16,7 +16,7 @@ LANDED_WEATHER_SQL = f"""
 SELECT response_id, step_no, date, ma_xa, ten_xa, ma_tinh, ten_tinh, centroid_lat AS lat, centroid_long AS long,
        weather_code, {_MEASURES},
        year(loaded_at)::INT AS year, month(loaded_at)::INT AS month, day(loaded_at)::INT AS day
-FROM ({_STEPS}) JOIN ({WARD_DIMENSION_SQL}) USING (ma_xa)"""
+FROM ({RESPONSE_STEPS_SQL}) JOIN ({WARD_DIMENSION_SQL}) USING (ma_xa)"""
 
 # A row arrives if its date reaches the latest date of all earlier loads.
 STAGED_WEATHER_SQL = f"""
@@ -27,11 +27,9 @@ SELECT response_id, date, ma_xa, ten_xa, ma_tinh, ten_tinh, lat, long, year, mon
        (round(sunshine_duration / 36)::BIGINT * 0.01)::DECIMAL(18,2) AS sunshine_duration_hours
 FROM landed w WHERE date >= (SELECT coalesce(max(date), '-infinity') FROM landed WHERE loaded < w.loaded)"""
 
-NEWEST_WEATHER_SQL = f"""
-SELECT DISTINCT ON (ma_xa, date) ma_xa, date, response_id, loaded_at, weather_code, {_MEASURES}
-FROM ({_STEPS}) WHERE ma_xa IS NOT NULL ORDER BY loaded_at DESC, response_id DESC, step_no DESC"""
-
-WARD_DAYS_SQL = f"FROM ({NEWEST_WEATHER_SQL}) SEMI JOIN ({CURRENT_WARDS_SQL}) USING (ma_xa)"
+WARD_DAYS_SQL = f"""
+SELECT DISTINCT ON (ma_xa, date) * FROM ({RESPONSE_STEPS_SQL}) SEMI JOIN ({CURRENT_WARDS_SQL}) USING (ma_xa)
+ORDER BY loaded_at DESC, response_id DESC, step_no DESC"""
 
 CROP_WEATHER_SQL = f"""
 WITH days AS (SELECT *, date_trunc('month', date)::DATE AS month_start FROM ({WARD_DAYS_SQL})),
@@ -54,7 +52,7 @@ WITH wanted AS (
          (SELECT max(loaded_at)::DATE - unnest(range(1, 366))::INT AS date FROM weather_responses)),
 missing AS (
     SELECT *, date - row_number() OVER (PARTITION BY ma_xa ORDER BY date)::INT AS gap
-    FROM wanted ANTI JOIN (FROM ({_STEPS}) WHERE temperature_2m_mean IS NOT NULL) USING (ma_xa, date))
+    FROM wanted ANTI JOIN (FROM ({RESPONSE_STEPS_SQL}) WHERE temperature_2m_mean IS NOT NULL) USING (ma_xa, date))
 SELECT ma_xa, centroid_lat AS lat, centroid_long AS long, min(date) AS start_date, max(date) AS end_date,
        count(*)::INT AS day_count
 FROM missing WHERE date IS NOT NULL GROUP BY ma_xa, lat, long, gap"""
@@ -99,7 +97,7 @@ WHERE ma_xa IS NOT NULL AND time_end > time_start"""
 
 STALE_WARDS_SQL = f"""
 SELECT ma_xa, max(date) AS latest_date, today - 7 AS threshold_date, (today - latest_date)::INT AS days_behind
-FROM ({CURRENT_WARDS_SQL}) LEFT JOIN ({_STEPS}) USING (ma_xa),
+FROM ({CURRENT_WARDS_SQL}) LEFT JOIN ({RESPONSE_STEPS_SQL}) USING (ma_xa),
      (SELECT max(loaded_at)::DATE AS today FROM weather_responses)
 GROUP BY ma_xa, today HAVING latest_date IS NULL OR days_behind > 7"""
 

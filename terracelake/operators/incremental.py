@@ -1,4 +1,8 @@
-"""Watermarks, load windows and change detection for incremental refreshes."""
+"""Loads, watermarks and change detection for incremental refreshes.
+
+A load is the rows delivered on one date, and is named by the latest of their delivery times. A table remembers
+the last load it has taken, so a refresh that is started again neither repeats nor misses one.
+"""
 
 from collections.abc import Iterator, Sequence
 from datetime import date, datetime, timedelta
@@ -12,61 +16,64 @@ from pyspark.sql import functions as F
 from terracelake.functions import ColumnOrName, as_column
 from terracelake.operators.statistics import single_value
 from terracelake.sources.landing import Landing, run_date
-from terracelake.sources.table import Table
+from terracelake.sources.table import Load, Table
 
 EMPTY_WATERMARK = date(1900, 1, 1)
 
 
-def distinct_dates(rows: DataFrame, when: ColumnOrName) -> list[date]:
-    """The dates that occur in a column, oldest first. The calendar bounds their number."""
-    days = rows.select(as_column(when).cast("date")).dropna().distinct()
-    return sorted(day for (day,) in days.collect())
-
-
 def latest_date(rows: DataFrame, when: ColumnOrName) -> date | None:
     """The last date that occurs in a column."""
     return single_value(rows, F.max(when).cast("date"))
 
 
-def pending_days(rows: DataFrame, when: ColumnOrName, table: Table) -> list[date]:
-    """The dates of a column that ``table`` has not been loaded up to yet, oldest first.
+def watermark(table: Table, column: ColumnOrName, default: Any = None) -> Any:
+    """The highest stored value of a column, or ``default`` if the table is missing or empty."""
+    return single_value(table.read(), F.max(column), default) if table.exists() else default
+
 
-    A date is loaded once, so all of its rows must have been delivered by then.
-    """
-    done = table.loaded_until()
-    return distinct_dates(rows if done is None else rows.where(as_column(when).cast("date") > done), when)
+def at_or_after(column: ColumnOrName, mark: Load | None) -> Column:
+    """Whether a date or time has reached ``mark``; without a mark every row has."""
+    return F.lit(True) if mark is None else as_column(column) >= _literal(mark)
 
 
-def land_day_by_day(landing: Landing, rows: DataFrame, table: Table) -> Iterator[date]:
-    """Land the rows of each run date that ``table`` lacks, and yield the date for the caller to refresh.
+def up_to(column: ColumnOrName, mark: Load | None) -> Column:
+    """Whether a date or time is not past ``mark``; without a mark every row is past it."""
+    return F.lit(False) if mark is None else as_column(column) <= _literal(mark)
 
-    A day that a stopped run has already landed is not landed again.
-    """
-    for day in pending_days(rows, run_date(), table):
-        if not landing.holds(day):
-            landing.write(rows.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}"))
-        yield day
 
+def pending_loads(rows: DataFrame, delivered: str, table: Table) -> list[Load]:
+    """The loads by the column ``delivered`` that ``table`` has not taken, oldest first; one per date at most."""
+    waiting = rows.where(~up_to(delivered, table.last_load()))
+    return sorted(load for _, load in waiting.groupBy(F.to_date(delivered)).agg(F.max(delivered)).collect())
 
-def watermark(table: Table, column: ColumnOrName, default: Any = None) -> Any:
-    """The highest stored value of a column, or ``default`` if the table is missing or empty."""
-    return single_value(table.read(), F.max(column), default) if table.exists() else default
 
+def land_pending_loads(landing: Landing, rows: DataFrame, table: Table) -> Iterator[Load]:
+    """Land each load by ``loaded_at`` that ``table`` has not taken, and yield it for the caller to refresh."""
+    for load in pending_loads(rows, "loaded_at", table):
+        landing.complete_day(rows.where(up_to("loaded_at", load)), load.date())
+        yield load
 
-def at_or_after(column: ColumnOrName, mark: Any) -> Column:
-    """Whether a value has reached a watermark; without a watermark every row has."""
-    return F.lit(True) if mark is None else as_column(column) >= _literal(mark)
+
+def refresh_from_landing(table: Table, landing: Landing, keys: Sequence[str], load: Load | None = None) -> DataFrame:
+    """Delete and insert the landed partitions from the table's latest run date on; return the table.
+
+    That day is read again because it may have gained files. Each row names its file in ``_filename``.
+    """
+    if table.has_taken(load):
+        return table.read()
+    since = watermark(table, run_date(), EMPTY_WATERMARK)
+    clashes = run_date() == since if "_filename" in keys else None
+    return table.upsert(landing.read(since, with_filename=True), keys, load, clashes=clashes)
 
 
 def upsert_from_watermark(
-    table: Table, source: DataFrame, column: str, keys: Sequence[str], load_date: date | None = None
+    table: Table, source: DataFrame, column: str, keys: Sequence[str], load: Load | None = None
 ) -> DataFrame:
     """Delete and insert the source rows at or after the table's latest ``column``; return the table.
 
-    Rows carry their run date, and rows with the same key agree in ``column``. A table that is already loaded up
-    to ``load_date`` is left as it is.
+    Rows carry their run date, and rows with the same key agree in ``column``.
     """
-    if table.has_loaded(load_date):
+    if table.has_taken(load):
         return table.read()
     if table.exists():
         first_run = F.max_by(run_date(), F.struct(column, -F.unix_date(run_date())))
@@ -75,23 +82,8 @@ def upsert_from_watermark(
             # Runs before the one that reached the watermark hold nothing newer, so they are not read. And as
             # stored rows end at the watermark and new rows start there, only rows exactly on it can share a key.
             batch = source.where(at_or_after(column, mark) & at_or_after(run_date(), reached_on))
-            return table.upsert(batch, keys, load_date, clashes=F.col(column) == _literal(mark))
-    return table.overwrite(source, load_date)
-
-
-def refresh_from_landing(
-    table: Table, landing: Landing, keys: Sequence[str], load_date: date | None = None
-) -> DataFrame:
-    """Delete and insert the landed partitions from the table's latest run date on; return the table.
-
-    That day is read again because it may have gained files. Each row names its file in ``_filename``.
-    A table that is already loaded up to ``load_date`` is left as it is.
-    """
-    if table.has_loaded(load_date):
-        return table.read()
-    since = watermark(table, run_date(), EMPTY_WATERMARK)
-    clashes = run_date() == since if "_filename" in keys else F.lit(True)
-    return table.upsert(landing.read(since, with_filename=True), keys, load_date, clashes=clashes)
+            return table.upsert(batch, keys, load, clashes=F.col(column) == _literal(mark))
+    return table.overwrite(source, load)
 
 
 def next_window(stored_until: date | None, first: date, last: date, max_days: int) -> tuple[date, date] | None:
@@ -100,9 +92,7 @@ def next_window(stored_until: date | None, first: date, last: date, max_days: in
     return (start, min(last, start + timedelta(days=max_days - 1))) if start <= last else None
 
 
-def new_or_changed(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
+def new_or_changed(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored, or is stored with other tracked values; null equals null."""
     known = stored.select(*keys, F.struct(*tracked).alias("_stored"))
     changes = (~F.col(name).eqNullSafe(F.col("_stored")[name]) for name in tracked)
@@ -110,6 +100,6 @@ def new_or_changed(
     return compared.where(reduce(or_, changes, F.col("_stored").isNull())).select(*incoming.columns)
 
 
-def _literal(mark: Any) -> Column:
+def _literal(mark: Load) -> Column:
     # A Python datetime would be read in the local time zone, so it is passed as wall-clock text.
     return F.lit(mark.isoformat()).cast("timestamp_ntz") if isinstance(mark, datetime) else F.lit(mark)

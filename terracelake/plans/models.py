@@ -14,13 +14,16 @@ from terracelake.jobs.maps.extracts import current_versions
 from terracelake.jobs.maps.ingest import DIVISIONS, LAND, MAP_LAYERS, PLACES
 from terracelake.jobs.rasters import vegetation
 from terracelake.jobs.trips import cleaning, gold
-from terracelake.jobs.trips.ingest import TRIPS_RAW
 from terracelake.jobs.trips.layers import TRIPS_SILVER, TRIPS_STAGING
 from terracelake.jobs.wards.boundaries import DIM_WARD, read_wards, ward_tiles
 from terracelake.jobs.weather import localities
 from terracelake.sources.inputs import read_input
+from terracelake.sources.landing import RUN_DATE_COLUMNS
 from terracelake.sources.warehouse import TableSpec
 
+# The build reads the source directly, so it keeps its raw trips apart from those loaded from landed files.
+TRIPS_SNAPSHOT = TableSpec("raw", "trips_snapshot", RUN_DATE_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Model:
@@ -57,8 +60,8 @@ def warehouse_models(spark: SparkSession, source_dir: str, build_date: date | No
         Model(calendar.DIM_MONTH, partial(calendar.month_dimension, spark, build_date)),
         Model(calendar.DIM_DATE, partial(calendar.date_dimension, spark, build_date)),
         Model(DIM_WARD, partial(read_wards, spark, source_dir)),
-        Model(TRIPS_RAW, lambda: cleaning.clean_trips(cleaning.read_trips(spark, source_dir))),
-        Model(TRIPS_STAGING, cleaning.stage_trips, (TRIPS_RAW,)),
+        Model(TRIPS_SNAPSHOT, lambda: cleaning.clean_trips(cleaning.read_trips(spark, source_dir))),
+        Model(TRIPS_STAGING, cleaning.stage_trips, (TRIPS_SNAPSHOT,)),
         Model(TRIPS_SILVER, cleaning.conform_trips, (TRIPS_STAGING,)),
         Model(gold.DAILY_SUMMARY, gold.summarize_days, (TRIPS_SILVER,)),
         Model(gold.ZONE_STATS, gold.summarize_zones, (TRIPS_SILVER,)),

@@ -62,13 +62,22 @@ class Landing:
     folder: str
     dataset: Dataset
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame, may_be_empty: bool = False) -> int:
         """Check and add one run's rows in a single pass, keeping earlier files; return the row count."""
-        names = self.dataset.schema.names
-        require_columns(rows, self.dataset.name, names)
-        return checked_write(
-            rows.select(*names), self.dataset.name, self._append, self.dataset.rules, self.dataset.may_be_empty
-        )
+        dataset = self.dataset
+        require_columns(rows, dataset.name, dataset.schema.names)
+        declared = rows.select(*dataset.schema.names)
+        return checked_write(declared, dataset.name, self._append, dataset.rules, may_be_empty or dataset.may_be_empty)
+
+    def complete_day(self, rows: DataFrame, day: date) -> None:
+        """Add those ``rows`` of a run date that its folder lacks, so that doing it twice lands nothing twice."""
+        partition = [f"year={day.year}", f"month={day.month}", f"day={day.day}"]
+        of_day = rows.where(" AND ".join(partition))
+        if files.exists(self.spark, "/".join([self.folder, *partition])):
+            landed = self.read().where(" AND ".join(partition))
+            self.write(of_day.select(*landed.columns).exceptAll(landed), may_be_empty=True)
+        else:
+            self.write(of_day)
 
     def read(self, since: date | None = None, with_filename: bool = False) -> DataFrame:
         """Read the landed rows with the declared schema, leaving partitions before ``since`` unread."""
@@ -93,10 +102,6 @@ class Landing:
         """Tell whether any run has written to the folder."""
         return files.exists(self.spark, self.folder)
 
-    def holds(self, day: date) -> bool:
-        """Tell whether a run of ``day`` has landed rows."""
-        return files.exists(self.spark, f"{self.folder}/year={day.year}/month={day.month}/day={day.day}")
-
     def _append(self, rows: DataFrame) -> None:
         if self.dataset.file_format == "csv":
             write_delimited(rows, self.folder, RUN_DATE_COLUMNS)

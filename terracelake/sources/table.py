@@ -10,7 +10,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from terracelake.operators.joins import lookup
 from terracelake.sources import files
 
 Audit = Callable[[DataFrame], None]
+Load = date | datetime
 
 _FOLDER_PREFIX = "/write="
 _FILE = "_stored_file"
@@ -37,7 +38,7 @@ class _Version:
     schema_json: dict | None = None
     folders: list[str] = field(default_factory=list)
     replaced_files: list[str] = field(default_factory=list)
-    loaded_until: str | None = None
+    last_load: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -54,9 +55,9 @@ class _Version:
 class Table:
     """The table stored at ``path``.
 
-    A change can name the ``load_date`` that it brings the table up to. The date is published together with
-    the rows, so a restarted job knows exactly which loads are in. An ``audit`` is called with the table as it
-    would be after the change; by raising it keeps the change from being published.
+    A change can name the ``load``, a date or time, that it brings the table up to. This is published together
+    with the rows, so a restarted job knows exactly which loads are in. An ``audit`` is called with the table as
+    it would be after the change; by raising it keeps the change from being published.
     """
 
     spark: SparkSession
@@ -67,14 +68,14 @@ class Table:
         """Tell whether any version has been published."""
         return self._latest_version_name() is not None
 
-    def loaded_until(self) -> date | None:
-        """The last ``load_date`` that a change has named."""
-        day = self._current().loaded_until
-        return date.fromisoformat(day) if day else None
+    def last_load(self) -> Load | None:
+        """The last load that a change has named."""
+        text = self._current().last_load
+        return text and (datetime if "T" in text else date).fromisoformat(text)
 
-    def has_loaded(self, load_date: date | None) -> bool:
-        """Tell whether the table has been brought up to ``load_date`` or beyond."""
-        return load_date is not None and load_date <= (self.loaded_until() or date.min)
+    def has_taken(self, load: Load | None) -> bool:
+        """Tell whether the table has been brought up to ``load`` or beyond."""
+        return load is not None and load.isoformat() <= (self._current().last_load or "")
 
     def read(self, if_missing: DataFrame | None = None) -> DataFrame:
         """Read the current version; later changes do not affect the returned rows.
@@ -89,25 +90,25 @@ class Table:
         return if_missing.limit(0)
 
     def overwrite(
-        self, rows: DataFrame, load_date: date | None = None, audit: Audit | None = None, keep_schema: bool = False
+        self, rows: DataFrame, load: Load | None = None, audit: Audit | None = None, keep_schema: bool = False
     ) -> DataFrame:
         """Replace the whole table and return it as stored; ``keep_schema`` refuses a change of columns."""
         current = self._current()
         if keep_schema:
             self._require_schema(current, rows)
-        return self._publish(self._written(current, rows), load_date, audit)
+        return self._publish(self._written(current, rows), load, audit)
 
-    def append(self, rows: DataFrame, load_date: date | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Add rows of the table's schema and return the table."""
         current = self._current()
         self._require_schema(current, rows)
-        return self._publish(self._written(current, rows).after(current.folders, current.replaced_files), load_date)
+        return self._publish(self._written(current, rows).after(current.folders, current.replaced_files), load)
 
     def upsert(
         self,
         batch: DataFrame,
         keys: Sequence[str],
-        load_date: date | None = None,
+        load: Load | None = None,
         audit: Audit | None = None,
         clashes: Column | None = None,
     ) -> DataFrame:
@@ -121,7 +122,7 @@ class Table:
         current = self._current()
         inserted = self._written(current, batch)
         if not current.folders:
-            return self._publish(inserted, load_date, audit)
+            return self._publish(inserted, load, audit)
         stored, new = self._scan(current), self._scan(inserted)
         batch_keys = (new if clashes is None else new.where(clashes)).select(*keys).distinct()
         if current.accepts(batch.schema):
@@ -132,7 +133,7 @@ class Table:
             folders, replaced, to_rewrite = [], [], stored
         if to_rewrite is not None:
             folders.append(self._write(lookup(conform(to_rewrite, batch.schema), batch_keys, keys, "left_anti")))
-        return self._publish(inserted.after(folders, replaced), load_date, audit)
+        return self._publish(inserted.after(folders, replaced), load, audit)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped runs, which may be removed once nothing uses the table."""
@@ -174,12 +175,12 @@ class Table:
         # Spark applies a filter on the file path while listing, so replaced files are never opened.
         return rows.where(~F.col(_FILE).isin(version.replaced_files)) if version.replaced_files else rows
 
-    def _publish(self, version: _Version, load_date: date | None, audit: Audit | None = None) -> DataFrame:
+    def _publish(self, version: _Version, load: Load | None, audit: Audit | None = None) -> DataFrame:
         rows = self._scan(version).drop(_FILE)
         if audit:
             audit(rows)
-        loaded_until = load_date.isoformat() if load_date else version.loaded_until
-        published = replace(version, number=version.number + 1, loaded_until=loaded_until)
+        last_load = load.isoformat() if load else version.last_load
+        published = replace(version, number=version.number + 1, last_load=last_load)
         location = f"{self.path}/_versions/{published.number:010d}.json"
         files.publish_text(self.spark, location, json.dumps(asdict(published)))
         return rows

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.operators.dedup import latest_per_key
-from terracelake.operators.incremental import distinct_dates
 from terracelake.scratch import materialize
 from terracelake.sources.table import Table
 
@@ -40,6 +39,6 @@ def summarize_distinct(
         summary.overwrite(summarize(ledger.append(batch.distinct().sortWithinPartitions(day))))
         return
     rows = materialize(batch.distinct(), "batch")
-    is_touched = F.col(day).isin(distinct_dates(rows, day))
+    is_touched = F.col(day).isin([touched for (touched,) in rows.select(day).distinct().collect()])
     unseen = rows.join(ledger.read().where(is_touched), rows.columns, "left_anti")
     summary.upsert(summarize(ledger.append(unseen.sortWithinPartitions(day)).where(is_touched)), [day])

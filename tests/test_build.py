@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from terracelake import cli
+from terracelake.jobs.star.reports import ward_cross_fact_top
+from terracelake.jobs.star.sql import TOP_WARDS_SQL
 from terracelake.plans.build import BuildError, warehouse_build, warehouse_declared_tests
 from terracelake.plans.sql import ROW_COUNTS_SQL, TABLES_SQL, TEST_FAILURES_SQL
 from terracelake.scratch import scratch_folder
@@ -20,6 +22,7 @@ def test_the_build_stores_every_table_and_tests_it(spark, sample, warehouse_dir,
     for name, statement in TABLES_SQL.items():
         assert_matches_sql(spark.table(name), statement, sample, ["geometry_wkt"] if name == "dim_ward" else [])
     assert_matches_sql(warehouse_declared_tests(spark, sample, warehouse_dir), TEST_FAILURES_SQL, sample)
+    assert_matches_sql(ward_cross_fact_top(spark, "no source is needed", warehouse_dir), TOP_WARDS_SQL, sample)
 
 
 def test_declared_tests_build_a_missing_warehouse(spark, tmp_path):
@@ -34,7 +37,7 @@ def test_a_failed_table_skips_its_dependants_and_the_build_can_be_started_again(
         warehouse_build(spark, source, warehouse_dir, chosen)
     assert (failure.value.failed, failure.value.skipped) == (["places_staging"], ["dim_place_category"])
     stored = Warehouse(spark, warehouse_dir).register_views()
-    assert stored == ["trips_raw", "trips_staging", "trips_silver", "trips_zone_stats"]
+    assert stored == ["trips_snapshot", "trips_staging", "trips_silver", "trips_zone_stats"]
 
     add_files(tmp_path / "source", map_places=awkward.PLACES)
     assert ("silver", "dim_place_category", 2) in rows_of(warehouse_build(spark, source, warehouse_dir, chosen))

@@ -14,6 +14,7 @@ from terracelake.jobs.trips import sql as trips
 from terracelake.jobs.vectors import sql as vectors
 from terracelake.jobs.wards import sql as wards
 from terracelake.jobs.weather import sql as weather
+from terracelake.streaming import sql as streaming
 from tests import awkward
 from tests.comparing import assert_matches_sql, physical_plan
 from tests.making import add_files
@@ -40,7 +41,6 @@ EXPECTED = {
     "check_row_counts": trips.LAYER_COUNTS_SQL,
     "check_incremental_equality": trips.REFRESH_DIFFERENCES_SQL,
     "check_zone_cardinality": trips.UNBALANCED_ZONES_SQL,
-    "stream_trips_daily": trips.DISTINCT_TRIP_DAYS_SQL,
     "dim_ward": wards.WARD_DIMENSION_SQL,
     "new_ward_upsert": wards.STAGED_NEW_WARDS_SQL,
     "old_ward_upsert": wards.STAGED_OLD_WARDS_SQL,
@@ -72,10 +72,8 @@ EXPECTED = {
     "forest_patches": maps.FOREST_PATCHES_SQL,
     "check_place_column_health": maps.UNHEALTHY_COLUMNS_SQL,
     "fact_drop_audit": maps.FACT_OUTCOMES_SQL,
-    "stream_places_upsert": maps.NEWEST_PLACES_SQL,
     "ward_weather_ingest": weather.LANDED_WEATHER_SQL,
     "ward_weather_staging": weather.STAGED_WEATHER_SQL,
-    "stream_weather_upsert": weather.NEWEST_WEATHER_SQL,
     "ward_weather_request_plan": weather.MISSING_RANGES_SQL,
     "ward_crop_weather": weather.CROP_WEATHER_SQL,
     "locality_weather_ingest": weather.LOCALITY_WEATHER_SQL,
@@ -88,7 +86,6 @@ EXPECTED = {
     "ndvi_zonal_ingest": rasters.NDVI_STATISTICS_SQL,
     "fact_ndvi": rasters.NDVI_FACT_SQL,
     "ndvi_incremental_refresh": rasters.REFRESHED_NDVI_FACT_SQL,
-    "stream_ndvi_zonal": rasters.UNROUNDED_NDVI_SQL,
     "ndvi_with_prior_weather": rasters.NDVI_WITH_WEATHER_SQL,
     "land_cover_zonal_ingest": rasters.LAND_COVER_SHARES_SQL,
     "land_cover_change": rasters.LAND_COVER_TRANSITIONS_SQL,
@@ -106,6 +103,10 @@ EXPECTED = {
     "ward_land_area_by_class": star.WARD_LAND_CLASSES_SQL,
     "ward_cross_fact_top": star.TOP_WARDS_SQL,
     "province_monthly_weather": star.PROVINCE_WEATHER_SQL,
+    "stream_trips_daily": streaming.DISTINCT_TRIP_DAYS_SQL,
+    "stream_places_upsert": streaming.NEWEST_PLACES_SQL,
+    "stream_weather_upsert": streaming.NEWEST_WEATHER_SQL,
+    "stream_ndvi_zonal": streaming.UNROUNDED_NDVI_SQL,
 }
 # Columns whose spelling is free; other tests cover them.
 FREE_COLUMNS = {"trips_raw_incremental": ["_filename"], "dim_ward": ["geometry_wkt"]}

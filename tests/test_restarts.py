@@ -14,7 +14,7 @@ from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.comparing import assert_matches_sql, rows_of
-from tests.making import add_files
+from tests.making import add_files, trip
 from tests.test_jobs_against_sql import EXPECTED, FREE_COLUMNS
 
 
@@ -62,12 +62,20 @@ def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(spark, tmp_pat
         assert_matches_sql(result, EXPECTED[name], source, FREE_COLUMNS.get(name, ()))
 
 
+def test_a_second_delivery_on_the_same_day_is_taken_in(spark, tmp_path, warehouse_dir):
+    for hour, total in (("02", 1), ("19", 2)):
+        source = add_files(tmp_path / "source", taxi_trips=[trip("2025-02-10 08:00", f"2025-03-06 {hour}:00")])
+        assert rows_of(all_jobs()["trips_lake_append"](spark, source, warehouse_dir), "row_count") == [(total,)]
+        assert all_jobs()["trips_raw_incremental"](spark, source, warehouse_dir).count() == total
+        assert all_jobs()["trips_incremental_refresh"](spark, source, warehouse_dir).count() == total
+
+
 @pytest.mark.parametrize("staging", [NEW_WARDS, OLD_WARDS], ids=["new", "old"])
 def test_applying_the_last_delivery_again_changes_nothing(spark, sample, warehouse_dir, staging):
     name, warehouse = f"{staging.edition}_ward_upsert", Warehouse(spark, warehouse_dir)
     all_jobs()[name](spark, sample, warehouse_dir)
     table, boundaries = warehouse.table(staging.table), read_input(spark, sample, "ward_boundaries")
-    apply_delivery(warehouse, staging, boundaries.where(boundaries.delivered_on == table.loaded_until()))
+    apply_delivery(warehouse, staging, boundaries.where(boundaries.delivered_on == table.last_load()))
     assert_matches_sql(table.read(), EXPECTED[name], sample)
 
 

@@ -63,7 +63,7 @@ def test_a_failed_or_refused_change_leaves_the_previous_version(spark, table, ro
         table.overwrite(spark.createDataFrame([], "k bigint, v string"), keep_schema=True)
     with pytest.raises(SchemaMismatchError):
         table.append(rows().withColumn("more", F.lit(1)))
-    assert (rows_of(table.read()), table.loaded_until()) == ([(1, "a")], date(2025, 1, 1))
+    assert (rows_of(table.read()), table.last_load()) == ([(1, "a")], date(2025, 1, 1))
     assert rows_of(table.overwrite(table.read().withColumn("k", F.lit(5)))) == [(5, "a")]
     assert rows_of(before) == [(1, "a")]
     unused = {Path(folder).name for folder in table.unused_folders()}
