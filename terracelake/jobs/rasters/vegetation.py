@@ -1,24 +1,25 @@
 """Vegetation index (NDVI) statistics per ward and image, from pixels to the fact table."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracelake.concurrency import side_by_side
 from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import rounded_ratio
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
 from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards, ward_tiles
-from terracelake.operators.incremental import pending_loads, watermark
+from terracelake.operators.incremental import EMPTY_WATERMARK, pending_loads, up_to, watermark
 from terracelake.quality.declared import foreign_keys, not_null, primary_key
 from terracelake.scratch import materialize
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, with_run_date
 from terracelake.sources.warehouse import TableSpec, Warehouse
-from terracelake.spatial.joins import join_points
+from terracelake.spatial.joins import POSITION, locate_grid
 from terracelake.spatial.shapes import parse_shapes
-from terracelake.spatial.tiles import Tiles, cut_tiles
+from terracelake.spatial.tiles import cut_tiles
 
 # The image product, the first date taken from it, the factor on its stored index, and its worst usable quality.
 SOURCE = "MODIS/061/MOD13Q1"
@@ -54,16 +55,20 @@ def as_index(raw: Column) -> Column:
     return raw / INDEX_SCALE
 
 
-def ndvi_statistics(
-    pixels: DataFrame, wards: DataFrame, start: date = FIRST_IMAGE, end: date = date.max, tiles: Tiles | None = None
-) -> DataFrame:
-    """Exact statistics of the usable pixels per image and ward, for images from ``start`` to ``end``.
+def read_images(spark: SparkSession, source_dir: str, start: date = FIRST_IMAGE, end: date = date.max) -> DataFrame:
+    """The pixels of the images from ``start`` to ``end``."""
+    return read_input(spark, source_dir, "ndvi_pixels").where(F.col("image_date").between(start, end))
+
+
+def ndvi_statistics(pixels: DataFrame, wards: DataFrame, grid: DataFrame) -> DataFrame:
+    """Exact statistics of the usable pixels per image and ward; ``grid`` gives the wards of each position.
 
     The quartiles are taken from counts per pixel value, so a group's memory is bounded by the value range.
     """
-    chosen = usable_pixels(pixels.where(F.col("image_date").between(start, end))).distinct()
     totals = (
-        join_points(chosen, tiles or ward_tiles(wards), "lon", "lat")
+        usable_pixels(pixels)
+        .distinct()
+        .join(grid, POSITION)
         .groupBy(*WARD_IMAGE)
         .agg(
             rounded_ratio(F.sum("ndvi_raw"), F.count("*") * INDEX_SCALE, 6).alias("ndvi_mean"),
@@ -78,6 +83,14 @@ def ndvi_statistics(
     return labelled.select("image_date", *WARD_LABELS, *STATISTICS, "pixel_count", F.lit(SOURCE).alias("source"))
 
 
+def read_ndvi_statistics(
+    spark: SparkSession, source_dir: str, start: date = FIRST_IMAGE, end: date = date.max
+) -> DataFrame:
+    """The statistics of the images from ``start`` to ``end`` over the current wards."""
+    pixels, wards = read_images(spark, source_dir, start, end), read_wards(spark, source_dir)
+    return ndvi_statistics(pixels, wards, locate_grid(pixels, ward_tiles(wards)))
+
+
 def stage_ndvi(statistics: DataFrame) -> DataFrame:
     """Keep the statistics that name an image and a ward."""
     return statistics.drop(*RUN_DATE_COLUMNS).dropna(subset=list(WARD_IMAGE))
@@ -106,8 +119,7 @@ def ndvi_zonal_ingest(
     run_date: date | None = None,
 ) -> DataFrame:
     """Land quality-masked vegetation statistics per ward and image date. Returns the landing folder."""
-    pixels = read_input(spark, source_dir, "ndvi_pixels")
-    statistics = ndvi_statistics(pixels, read_wards(spark, source_dir), start_date, end_date)
+    statistics = read_ndvi_statistics(spark, source_dir, start_date, end_date)
     landed = Warehouse(spark, warehouse_dir).land(LANDED_NDVI, with_run_date(statistics, run_date))
     return landed.drop(*RUN_DATE_COLUMNS)
 
@@ -117,7 +129,7 @@ def fact_ndvi(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     """Land the statistics of all images and rebuild the vegetation fact from the last landing of each."""
     warehouse, wards = Warehouse(spark, warehouse_dir), read_wards(spark, source_dir)
     landing = warehouse.landing(LANDED_NDVI)
-    landing.write(with_run_date(ndvi_statistics(read_input(spark, source_dir, "ndvi_pixels"), wards), None))
+    landing.write(with_run_date(read_ndvi_statistics(spark, source_dir), None))
     fact = ndvi_fact(stage_ndvi(landing.read_latest(WARD_IMAGE)))
     return warehouse.rebuild(FACT_NDVI, fact, dim_ward=wards, dim_date=date_dimension(spark))
 
@@ -130,18 +142,27 @@ def ndvi_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
     """
     warehouse, wards = Warehouse(spark, warehouse_dir), read_wards(spark, source_dir)
     landing, staging, fact = warehouse.landing(LANDED_NDVI), warehouse.table(NDVI_STAGING), warehouse.table(FACT_NDVI)
-    pixels, tiles = read_input(spark, source_dir, "ndvi_pixels"), ward_tiles(wards)
-    labels = materialize(wards.select(*WARD_LABELS), "ward-labels")
-    last_days = {(day.year, day.month): day for day in pending_loads(pixels, "published_on", fact)}
-    for day in last_days.values():
-        start = watermark(fact, "image_date", FIRST_IMAGE - timedelta(days=1)) + timedelta(days=1)
-        published = pixels.where(F.col("published_on") <= day)
-        statistics = materialize(ndvi_statistics(published, labels, start, tiles=tiles), "ndvi")
+
+    def is_new() -> Column:
+        return F.col("image_date") > watermark(fact, "image_date", EMPTY_WATERMARK)
+
+    pixels = read_images(spark, source_dir).where(is_new())
+    grid, labels, days = side_by_side(
+        spark,
+        lambda: locate_grid(pixels, ward_tiles(wards)),
+        lambda: materialize(wards.select(*WARD_LABELS), "ward-labels"),
+        lambda: pending_loads(pixels, "published_on", fact),
+    )
+    last_of_month = {(day.year, day.month): day for day in days}
+    for day in last_of_month.values():
+        new = is_new()
+        published = pixels.where(new & up_to("published_on", day))
+        statistics = materialize(ndvi_statistics(published, labels, grid), "ndvi")
         if landing.write(with_run_date(statistics, day)):
             # The fact holds the watermark and is changed last, so a stopped run is repeated whole.
-            staging.upsert(stage_ndvi(statistics), WARD_IMAGE, clashes=F.col("image_date") >= start)
-            fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], day, clashes=F.col("image_date") >= start)
-    return fact.read(if_missing=ndvi_fact(ndvi_statistics(pixels, labels, tiles=tiles)))
+            staging.upsert(stage_ndvi(statistics), WARD_IMAGE, clashes=new)
+            fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], day, clashes=new)
+    return fact.read(if_missing=ndvi_fact(ndvi_statistics(pixels, labels, grid)))
 
 
 @job
@@ -149,7 +170,7 @@ def approx_ndvi_quartiles(spark: SparkSession, source_dir: str, rank_error: floa
     """Approximate vegetation quartiles per province and image, each off by at most ``rank_error`` in rank."""
     pixels = usable_pixels(read_input(spark, source_dir, "ndvi_pixels"))
     wards = cut_tiles(parse_shapes(read_wards(spark, source_dir), ["ma_xa", "ma_tinh"]))
-    in_provinces = join_points(pixels, wards, "lon", "lat").drop("ma_xa").distinct()
+    in_provinces = pixels.distinct().join(locate_grid(pixels, wards).drop("ma_xa").distinct(), POSITION)
     quartiles = F.percentile_approx("ndvi_raw", [0.25, 0.5, 0.75], round(1 / rank_error))
     return in_provinces.groupBy("ma_tinh", "image_date").agg(
         F.count("*").alias("pixel_count"),

@@ -23,7 +23,7 @@ from terracelake.scratch import materialize
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, with_run_date
 from terracelake.sources.warehouse import TableSpec, Warehouse
-from terracelake.spatial.joins import join_points
+from terracelake.spatial.joins import POSITION, locate_grid
 from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import Tiles, cut_tiles
 
@@ -67,8 +67,9 @@ def locality_weather(
     cells: DataFrame, localities: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """One row per locality and day, by default from the first to the last observed day."""
-    (first, last), tiles = side_by_side(cells.sparkSession, lambda: _observed_span(cells), lambda: _tiles(localities))
-    return _average_over_localities(cells, localities, tiles, start or first, end or last)
+    cells = cells.where(F.col("observation_date").between(start or FIRST_OBSERVATION, end or date.max))
+    (first, last), grid = _span_and_grid(cells, localities)
+    return _average_over_localities(cells, localities, grid, start or first, end or last)
 
 
 def stage_locality_weather(landed: DataFrame) -> DataFrame:
@@ -134,16 +135,16 @@ def locality_weather_catch_up(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     landing, staging = warehouse.landing(LANDED_LOCALITY_WEATHER), warehouse.table(LOCALITY_WEATHER_STAGING)
-    cells = read_cells(spark, source_dir)
+    cells = read_cells(spark, source_dir).where(at_or_after("observation_date", watermark(staging, "observation_date")))
     localities = localities_of(read_divisions(spark, source_dir, current_only=True))
-    (first, last), tiles = side_by_side(spark, lambda: _observed_span(cells), lambda: _tiles(localities))
+    (first, last), grid = _span_and_grid(cells, localities)
     today = today or last
     runs = []
     while first:
         window = next_window(watermark(staging, "observation_date"), first, today - timedelta(lag_days), max_days)
         if not window:
             break
-        weather = materialize(_average_over_localities(cells, localities, tiles, *window), "locality-weather")
+        weather = materialize(_average_over_localities(cells, localities, grid, *window), "locality-weather")
         if not landing.write(with_run_date(weather, today)):
             break
         staging.upsert(stage_locality_weather(weather), LOCALITY_DAY, clashes=F.col("observation_date") >= window[0])
@@ -173,20 +174,22 @@ def fact_locality_weather(spark: SparkSession, source_dir: str, warehouse_dir: s
     return fact.upsert(locality_weather_fact(staged, divisions), ["sk_weather"], audit=audit, clashes=is_refreshed)
 
 
-def _observed_span(cells: DataFrame) -> tuple[date | None, date | None]:
-    return tuple(cells.agg(F.min("observation_date"), F.max("observation_date")).first())
-
-
-def _tiles(localities: DataFrame) -> Tiles:
-    return cut_tiles(parse_shapes(localities.withColumnRenamed("id", "location_id"), ["location_id"]))
+def _span_and_grid(cells: DataFrame, localities: DataFrame) -> list:
+    """The first and last observed day, and the locality that holds each cell position."""
+    areas = localities.withColumnRenamed("id", "location_id")
+    return side_by_side(
+        cells.sparkSession,
+        cells.agg(F.min("observation_date"), F.max("observation_date")).first,
+        lambda: locate_grid(cells, cut_tiles(parse_shapes(areas, ["location_id"]))),
+    )
 
 
 def _average_over_localities(
-    cells: DataFrame, localities: DataFrame, tiles: Tiles, start: date | None, end: date | None
+    cells: DataFrame, localities: DataFrame, grid: DataFrame, start: date | None, end: date | None
 ) -> DataFrame:
     observed = cells.where(F.col("observation_date").between(start, end)).distinct()
     measures = (F.expr(measure).alias(name) for name, measure in MEASURES.items())
-    means = join_points(observed, tiles, "lon", "lat").groupBy(*LOCALITY_DAY).agg(*measures)
+    means = observed.join(grid, POSITION).groupBy(*LOCALITY_DAY).agg(*measures)
     days = localities.select(
         F.col("id").alias("location_id"), "location_name", "subtype", date_spine(start, end).alias("observation_date")
     )

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terracelake.sources import files
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly to all cores if they come from fewer files than there are cores.
@@ -9,7 +11,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input has many files and is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if files.count_inputs(rows) < cores else rows
 
 
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:

@@ -17,9 +17,9 @@ from terracelake.jobs.trips import cleaning, gold
 from terracelake.jobs.trips.layers import TRIPS_SILVER, TRIPS_STAGING
 from terracelake.jobs.wards.boundaries import DIM_WARD, read_wards, ward_tiles
 from terracelake.jobs.weather import localities
-from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import RUN_DATE_COLUMNS
 from terracelake.sources.warehouse import TableSpec
+from terracelake.spatial.joins import locate_grid
 
 # The build reads the source directly, so it keeps its raw trips apart from those loaded from landed files.
 TRIPS_SNAPSHOT = TableSpec("raw", "trips_snapshot", RUN_DATE_COLUMNS)
@@ -39,7 +39,8 @@ def warehouse_models(spark: SparkSession, source_dir: str, build_date: date | No
     tiles_of = shared(ward_tiles)
 
     def ndvi_raw(wards: DataFrame) -> DataFrame:
-        return vegetation.ndvi_statistics(read_input(spark, source_dir, "ndvi_pixels"), wards, tiles=tiles_of(wards))
+        pixels = vegetation.read_images(spark, source_dir)
+        return vegetation.ndvi_statistics(pixels, wards, locate_grid(pixels, tiles_of(wards)))
 
     def weather_staging(divisions: DataFrame) -> DataFrame:
         areas = localities.localities_of(current_versions(divisions))

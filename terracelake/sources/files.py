@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -30,6 +30,11 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return found[len(found) - 1].getPath().getName() if found else None
 
 
+def count_inputs(rows: DataFrame) -> int:
+    """The number of files that ``rows`` come from, without fetching their names one by one."""
+    return len(rows._jdf.inputFiles())
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """Read a small text file."""
     system, path = resolve(spark, location)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terracelake.operators.columns import conform
+from terracelake.operators.columns import conform, quoted
 from terracelake.operators.joins import lookup
 from terracelake.sources import files
 
@@ -47,8 +47,8 @@ class _Version:
     def accepts(self, schema: StructType) -> bool:
         return self.schema_json is None or _types(self.schema) == _types(schema)
 
-    def after(self, folders: list[str], replaced_files: list[str]) -> "_Version":
-        return replace(self, folders=folders + self.folders, replaced_files=replaced_files)
+    def added_to(self, earlier: "_Version") -> "_Version":
+        return replace(self, folders=earlier.folders + self.folders, replaced_files=earlier.replaced_files)
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class Table:
         """Add rows of the table's schema and return the table."""
         current = self._current()
         self._require_schema(current, rows)
-        return self._publish(self._written(current, rows).after(current.folders, current.replaced_files), load)
+        return self._publish(self._written(current, rows).added_to(current), load)
 
     def upsert(
         self,
@@ -121,25 +121,43 @@ class Table:
         """
         current = self._current()
         inserted = self._written(current, batch)
-        if not current.folders:
-            return self._publish(inserted, load, audit)
-        stored, new = self._scan(current), self._scan(inserted)
-        batch_keys = (new if clashes is None else new.where(clashes)).select(*keys).distinct()
-        if current.accepts(batch.schema):
-            touched = _files_of(_rows_with(batch_keys, stored) if clashes is None else stored.where(clashes))
-            folders, replaced = _still_needed(stored.inputFiles(), [*current.replaced_files, *touched])
-            to_rewrite = stored.where(F.col(_FILE).isin(touched)) if touched else None
-        else:
-            folders, replaced, to_rewrite = [], [], stored
-        if to_rewrite is not None:
-            folders.append(self._write(lookup(conform(to_rewrite, batch.schema), batch_keys, keys, "left_anti")))
-        return self._publish(inserted.after(folders, replaced), load, audit)
+        if current.folders:
+            new = self._scan(inserted) if clashes is None else self._scan(inserted).where(clashes)
+            inserted = inserted.added_to(self._without(current, new.select(*keys).distinct(), batch.schema, clashes))
+        return self._publish(inserted, load, audit)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped runs, which may be removed once nothing uses the table."""
-        live = {f"{self.path}{_FOLDER_PREFIX}{folder}" for folder in self._current().folders}
-        names = files.matching_names(self.spark, f"{self.path}{_FOLDER_PREFIX}*")
-        return sorted({f"{self.path}/{name}" for name in names} - live)
+        found = {f"{self.path}/{name}" for name in files.matching_names(self.spark, self._location("*"))}
+        return sorted(found - set(map(self._location, self._current().folders)))
+
+    def _without(self, version: _Version, keys: DataFrame, schema: StructType, clashes: Column | None) -> _Version:
+        """Describe ``version`` less the rows with one of ``keys``, in ``schema``, rewriting as little as possible."""
+        stored = self._scan(version)
+        if version.accepts(schema):
+            clashing = lookup(stored, keys, keys.columns, "left_semi") if clashes is None else stored.where(clashes)
+            touched = [name for (name,) in clashing.select(_FILE).distinct().collect()]
+            if not touched:
+                return version
+            stored, untouched = stored.where(F.col(_FILE).isin(touched)), self._retire(version, touched)
+        else:
+            stored, untouched = conform(stored, schema), _Version()
+        survivors = self._write(lookup(stored, keys, keys.columns, "left_anti").drop(_FILE))
+        return replace(untouched, folders=[*untouched.folders, survivors])
+
+    def _retire(self, version: _Version, touched: list[str]) -> _Version:
+        """Take files out of a version, and with them the folders that have no other file left."""
+        replaced = {name: name.partition("/")[0] for name in [*version.replaced_files, *touched]}
+        emptied = {
+            folder
+            for folder, count in Counter(replaced.values()).items()
+            if count == files.count_inputs(self._read_folders([folder], version.schema))
+        }
+        return replace(
+            version,
+            folders=[folder for folder in version.folders if folder not in emptied],
+            replaced_files=[name for name, folder in replaced.items() if folder not in emptied],
+        )
 
     def _require_schema(self, version: _Version, rows: DataFrame) -> None:
         if not version.accepts(rows.schema):
@@ -162,14 +180,18 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"w{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}{_FOLDER_PREFIX}{folder}")
+        rows.write.partitionBy(*self.partition_by).parquet(self._location(folder))
         return folder
 
+    def _location(self, folder: str) -> str:
+        return f"{self.path}{_FOLDER_PREFIX}{folder}"
+
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._location, folders))
+
     def _scan(self, version: _Version) -> DataFrame:
-        reader = self.spark.read.schema(version.schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}{_FOLDER_PREFIX}{folder}" for folder in version.folders))
-        rows = rows.selectExpr(
-            *(f"`{name}`" for name in version.schema.names),
+        rows = self._read_folders(version.folders, version.schema).selectExpr(
+            *map(quoted, version.schema.names),
             f"substring_index(_metadata.file_path, '{_FOLDER_PREFIX}', -1) AS {_FILE}",
         )
         # Spark applies a filter on the file path while listing, so replaced files are never opened.
@@ -188,21 +210,3 @@ class Table:
 
 def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
-
-
-def _rows_with(keys: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup(stored, keys, keys.columns, "left_semi")
-
-
-def _files_of(stored: DataFrame) -> list[str]:
-    return [name for (name,) in stored.select(_FILE).distinct().collect()]
-
-
-def _still_needed(paths: list[str], replaced_files: list[str]) -> tuple[list[str], list[str]]:
-    """Return the folders that still hold a live file, and the replaced files within those."""
-
-    def folder_of(path: str) -> str:
-        return path.rpartition(_FOLDER_PREFIX)[2].partition("/")[0]
-
-    live = Counter(map(folder_of, paths)) - Counter(map(folder_of, replaced_files))
-    return sorted(live), [path for path in replaced_files if folder_of(path) in live]

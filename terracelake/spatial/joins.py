@@ -14,6 +14,7 @@ from terracelake.spatial.predicates import inside_sql, meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
 from terracelake.spatial.tiles import CELL, Tiles, tile_rows, with_fields
 
+POSITION = ["lon", "lat"]
 POINT_FIELDS = ("corner", "edges")
 MEET_FIELDS = (*POINT_FIELDS, "anchors")
 # A common area below a square centimetre is rounding noise from shapes that only touch.
@@ -42,6 +43,14 @@ def join_points(
     return located.join(tiles, F.expr(holds), how).drop("_x", "_y", "_col", "_row", "_tile")
 
 
+def locate_grid(raster: DataFrame, polygons: Tiles) -> DataFrame:
+    """The distinct ``lon`` and ``lat`` of a raster with the keys of the polygons that hold them.
+
+    A raster repeats its positions on every date, so joining it to this table tests each position only once.
+    """
+    return materialize(join_points(raster.select(*POSITION).distinct(), polygons, *POSITION), "grid")
+
+
 def meeting_pairs(left: Shapes, right: Tiles) -> DataFrame:
     """The keys of every left and right shape that share at least one point."""
     pairs, _ = _tile_pairs(left, right, MEET_FIELDS)

@@ -45,6 +45,14 @@ def test_upsert_rewrites_only_files_that_hold_a_key(table, rows):
     assert len(list(Path(table.path).glob("*/v=untouched/*.parquet"))) == 1
 
 
+def test_a_folder_is_released_once_all_its_files_are_replaced(table, rows):
+    table.overwrite(rows((1, "a"), (2, "b")))
+    table.upsert(rows((1, "a")), ["k"], clashes=F.col("k") <= 1)
+    assert table.unused_folders() == []
+    assert rows_of(table.upsert(rows((2, "c")), ["k"])) == [(1, "a"), (2, "c")]
+    assert len(table.unused_folders()) == 1
+
+
 def test_upsert_follows_the_schema_of_the_batch(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path))
     table.overwrite(rows((1, "a"), (2, "b")))
