@@ -1,26 +1,24 @@
-"""A Spark session with the settings that suit the warehouse jobs."""
+"""A Spark session with the settings that suit the warehouse jobs. Results never depend on them."""
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings, and values given to spark-submit win over them.
-DEFAULT_SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.sql.ui.retainedExecutions": "20",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spatial joins do much work per byte, so crowded partitions are split earlier than Spark would.
+SKEW_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session, or start one with the defaults overlaid by ``settings``."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for name, value in {"spark.app.name": "terracelake", **DEFAULT_SETTINGS}.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Return the running session or start one. ``settings`` always win, and so do the cluster's skew settings."""
+    spark = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in SKEW_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
