@@ -15,7 +15,7 @@ from terracelake.jobs.maps.dimensions import land_class_dimension, place_categor
 from terracelake.jobs.maps.extracts import current_versions, read_land, read_places
 from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
 from terracelake.operators.dedup import first_per_key
-from terracelake.operators.incremental import at_or_after, latest_date, pending_loads, up_to
+from terracelake.operators.incremental import backlog, latest_date, loaded_by
 from terracelake.operators.joins import lookup
 from terracelake.quality.declared import foreign_keys, primary_key
 from terracelake.scratch import materialize
@@ -81,16 +81,12 @@ def place_fact(places: DataFrame, wards: Tiles) -> DataFrame:
     )
 
 
-def land_in_wards(land: DataFrame, wards: Tiles) -> DataFrame:
-    """The newest version of each classified land feature, once per ward that it meets, with both areas."""
+def land_fact(land: DataFrame, wards: Tiles) -> DataFrame:
+    """The area of the newest version of each classified land feature within each ward that it meets."""
     current = current_versions(land).where(has_land_class() & in_calendar("loaded_at"))
     shapes = parse_shapes(current, ["id"])
-    return lookup(overlaps(shapes, wards), current.join(shapes.areas("area_km2_total"), "id"), ["id"])
-
-
-def land_fact(land: DataFrame, wards: Tiles) -> DataFrame:
-    """The area of each land feature within each ward that it meets, keyed to the dimensions."""
-    return land_in_wards(land, wards).select(
+    features = current.join(shapes.areas("area_km2_total"), "id")
+    return lookup(overlaps(shapes, wards), features, ["id"]).select(
         surrogate_key("id", "ma_xa").alias("sk_land_feature"),
         surrogate_key("ma_xa").alias("sk_ward"),
         surrogate_key("subtype", "land_class").alias("sk_land_class"),
@@ -156,10 +152,10 @@ def _rebuild(
 
 def _refresh(fact: Table, key: str, feed: DataFrame, to_fact: Callable[[DataFrame], DataFrame]) -> DataFrame:
     calendar = date_dimension(fact.spark).selectExpr("sk_date AS sk_date_ingested", "date_day")
-    for load in pending_loads(feed, "loaded_at", fact):
+    loads, feed = backlog(feed, fact)
+    for load in loads:
         since = None
         if fact.exists():
             since = latest_date(fact.read().join(F.broadcast(calendar), "sk_date_ingested"), "date_day")
-        batch = feed.where(at_or_after(F.to_date("loaded_at"), since) & up_to("loaded_at", load))
-        fact.upsert(to_fact(batch), [key], load)
+        fact.upsert(to_fact(feed.where(loaded_by(load, since))), [key], load)
     return fact.read() if fact.exists() else to_fact(feed)

@@ -19,7 +19,7 @@ from terracelake.quality import rules
 from terracelake.quality.comparison import counts_side_by_side, differing_rows, unequal_cardinality
 from terracelake.quality.gates import require_columns, require_rows
 from terracelake.sources.inputs import read_as_delivered
-from terracelake.sources.landing import RUN_DATE_COLUMNS, run_date, with_run_date
+from terracelake.sources.landing import RUN_DATE_COLUMNS, run_date
 
 REQUIRED_FIELDS = ("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id")
 REQUIRED_COLUMNS = (
@@ -69,11 +69,7 @@ def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile source, landing and staging row counts per taxi type and load date."""
     trips = read_trips(spark, source_dir)
     landed = clean_trips(trips)
-    layers = {
-        "source_rows": with_run_date(trips, F.col("loaded_at")),
-        "landed_rows": landed,
-        "staged_rows": stage_trips(landed),
-    }
+    layers = {"source_rows": trips, "landed_rows": landed, "staged_rows": stage_trips(landed)}
     return counts_side_by_side(layers, ["taxi_type", *RUN_DATE_COLUMNS]).select(
         "taxi_type",
         run_date().alias("load_date"),

@@ -43,20 +43,20 @@ def read_staged_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def with_trip_times(source: DataFrame) -> DataFrame:
-    """Add pickup_datetime and dropoff_datetime from the columns of the row's taxi type; null for others."""
+    """Add the run date of the load, and the pickup and dropoff times of the row's taxi type; null for others."""
     times = {}
     for name in ("pickup_datetime", "dropoff_datetime"):
         choices = " ".join(f"WHEN '{kind}' THEN {prefix}_{name}" for kind, prefix in TIME_PREFIXES.items())
         times[name] = F.expr(f"CASE taxi_type {choices} END")
-    return source.withColumns(times)
+    return with_run_date(source.withColumns(times), F.col("loaded_at"))
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
-    """Drop impossible trips and give the rest the landed columns, dated by their load."""
+    """Drop impossible trips and give the rest the landed columns and their load time."""
     possible = trips.where("""
         pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
         AND dropoff_datetime > pickup_datetime AND trip_distance > 0 AND fare_amount > 0""")
-    return with_run_date(possible, F.col("loaded_at")).selectExpr(*LANDED_TRIPS.schema.names, "loaded_at")
+    return possible.selectExpr(*LANDED_TRIPS.schema.names, "loaded_at")
 
 
 def stage_trips(landed: DataFrame) -> DataFrame:

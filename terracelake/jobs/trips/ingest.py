@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from terracelake.functions.numbers import exact_sum, two_places
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import LANDED_TRIPS, TIME_PREFIXES, clean_trips, read_trips
-from terracelake.operators.incremental import land_pending_loads, pending_loads, refresh_from_landing, up_to
+from terracelake.operators.incremental import backlog, land_pending_loads, loaded_by, refresh_from_landing, up_to
 from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
-from terracelake.sources.landing import RUN_DATE_COLUMNS
+from terracelake.sources.landing import RUN_DATE_COLUMNS, with_run_date
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
 TRIPS_LAKE = TableSpec("lake", "trips_lake", ("taxi_type", "year", "month"))
@@ -50,12 +50,17 @@ def trips_lake_append(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     A load that was appended before is skipped, so a stopped run can be started again without doubling rows.
     """
-    trips = read_input(spark, source_dir, "taxi_trips").selectExpr("*", "file_year AS year", "file_month AS month")
+
+    def by_file_month(rows: DataFrame) -> DataFrame:
+        return rows.drop(*RUN_DATE_COLUMNS).selectExpr("*", "file_year AS year", "file_month AS month")
+
     lake = Warehouse(spark, warehouse_dir).table(TRIPS_LAKE)
-    for load in pending_loads(trips, "loaded_at", lake):
-        lake.append(spread(trips.where(up_to("loaded_at", load) & ~up_to("loaded_at", lake.last_load()))), load)
+    loads, trips = backlog(with_run_date(read_input(spark, source_dir, "taxi_trips"), F.col("loaded_at")), lake)
+    for load in loads:
+        new = trips.where(loaded_by(load, since=load.date()) & ~up_to("loaded_at", lake.last_load()))
+        lake.append(by_file_month(spread(new)), load)
     # The taxi type is never null, but a partition value of empty text is read back as null.
-    stored = lake.read(if_missing=trips).fillna("", ["taxi_type"])
+    stored = lake.read(if_missing=by_file_month(trips)).fillna("", ["taxi_type"])
     return stored.groupBy(*TRIPS_LAKE.partition_by).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("loaded_at").alias("load_count"),

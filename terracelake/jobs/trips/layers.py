@@ -15,11 +15,12 @@ from terracelake.jobs.trips.cleaning import (
     read_trips,
     stage_trips,
 )
-from terracelake.operators.incremental import pending_loads, up_to, upsert_from_watermark
+from terracelake.operators.incremental import backlog, loaded_by, upsert_from_watermark
 from terracelake.operators.partitioning import spread
 from terracelake.operators.statistics import single_value
 from terracelake.quality.declared import not_null, unique
 from terracelake.sources.landing import RUN_DATE_COLUMNS
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
 TRIPS_STAGING = TableSpec(
@@ -57,21 +58,13 @@ def trips_incremental_refresh(
     """
     warehouse = Warehouse(spark, warehouse_dir)
     staging, silver = warehouse.table(TRIPS_STAGING), warehouse.table(TRIPS_SILVER)
-    trips = read_trips(spark, source_dir)
-
-    def refresh_staging(load: datetime) -> DataFrame:
-        loaded = stage_trips(spread(clean_trips(trips.where(up_to("loaded_at", load)))))
-        return upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, load)
-
+    trips = clean_trips(read_trips(spark, source_dir))
     if full_refresh:
         last_load = single_value(trips, F.max("loaded_at"))
-        silver.overwrite(conform_trips(staging.overwrite(stage_trips(clean_trips(trips)), last_load)), last_load)
+        silver.overwrite(conform_trips(staging.overwrite(stage_trips(trips), last_load)), last_load)
     else:
-        loads = pending_loads(trips, "loaded_at", silver)
-        # Each version of staging stays readable, so silver can follow one load behind.
-        for load, staged in zip(loads, one_ahead(spark, map(refresh_staging, loads))):
-            upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], load)
-    return silver.read(if_missing=conform_trips(stage_trips(clean_trips(trips)))).select(
+        _take_pending_loads(read_trips(spark, source_dir), staging, silver)
+    return silver.read(if_missing=conform_trips(stage_trips(trips))).select(
         "trip_id",
         "taxi_type",
         "vendor_id",
@@ -84,3 +77,15 @@ def trips_incremental_refresh(
         "total_amount",
         *RUN_DATE_COLUMNS,
     )
+
+
+def _take_pending_loads(source: DataFrame, staging: Table, silver: Table) -> None:
+    loads, trips = backlog(source, silver)
+
+    def refresh_staging(load: datetime) -> DataFrame:
+        loaded = stage_trips(spread(clean_trips(trips.where(loaded_by(load)))))
+        return upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, load)
+
+    # Each version of staging stays readable, so silver can follow one load behind.
+    for load, staged in zip(loads, one_ahead(source.sparkSession, map(refresh_staging, loads))):
+        upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], load)

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName, as_column
 from terracelake.operators.statistics import single_value
-from terracelake.sources.landing import Landing, run_date
+from terracelake.scratch import materialize
+from terracelake.sources.landing import RUN_DATE_COLUMNS, Landing, run_date
 from terracelake.sources.table import Load, Table
 
 EMPTY_WATERMARK = date(1900, 1, 1)
+# Up to this many scans of a source cost less than rewriting it by date.
+MAX_SOURCE_SCANS = 8
 
 
 def latest_date(rows: DataFrame, when: ColumnOrName) -> date | None:
@@ -47,10 +50,26 @@ def pending_loads(rows: DataFrame, delivered: str, table: Table) -> list[Load]:
     return sorted(load for _, load in waiting.groupBy(F.to_date(delivered)).agg(F.max(delivered)).collect())
 
 
-def land_pending_loads(landing: Landing, rows: DataFrame, table: Table) -> Iterator[Load]:
-    """Land each load by ``loaded_at`` that ``table`` has not taken, and yield it for the caller to refresh."""
-    for load in pending_loads(rows, "loaded_at", table):
-        landing.complete_day(rows.where(up_to("loaded_at", load)), load.date())
+def backlog(rows: DataFrame, table: Table) -> tuple[list[datetime], DataFrame]:
+    """The pending loads of rows that carry ``loaded_at`` and their run date, and the rows to take them from.
+
+    Spark skips no Parquet files by a timestamp without zone, so each load would scan the whole source. A long
+    backlog is therefore filed by run date first.
+    """
+    loads = pending_loads(rows, "loaded_at", table)
+    return loads, materialize(rows, "backlog", RUN_DATE_COLUMNS) if len(loads) > MAX_SOURCE_SCANS else rows
+
+
+def loaded_by(load: datetime, since: date | None = None) -> Column:
+    """Whether a row of a ``backlog`` came no later than ``load``, and not before the run date ``since``."""
+    return up_to("loaded_at", load) & up_to(run_date(), load.date()) & at_or_after(run_date(), since)
+
+
+def land_pending_loads(landing: Landing, rows: DataFrame, table: Table) -> Iterator[datetime]:
+    """Land each load of the ``backlog`` of ``table``, and yield it for the caller to refresh the table."""
+    loads, rows = backlog(rows, table)
+    for load in loads:
+        landing.complete_day(rows.where(loaded_by(load)), load.date())
         yield load
 
 
@@ -81,8 +100,8 @@ def upsert_from_watermark(
         if mark is not None:
             # Runs before the one that reached the watermark hold nothing newer, so they are not read. And as
             # stored rows end at the watermark and new rows start there, only rows exactly on it can share a key.
-            batch = source.where(at_or_after(column, mark) & at_or_after(run_date(), reached_on))
-            return table.upsert(batch, keys, load, clashes=F.col(column) == _literal(mark))
+            is_due = at_or_after(column, mark) & at_or_after(run_date(), reached_on)
+            return table.upsert(source.where(is_due), keys, load, clashes=is_due & up_to(column, mark))
     return table.overwrite(source, load)
 
 

@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -27,10 +28,10 @@ def discard_scratch(spark: SparkSession) -> None:
         system.delete(path, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts lineage and tells Spark their true size."""
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,19 +1,23 @@
 """Incremental and streaming jobs that are stopped, started again and given new files."""
 
 import random
+import re
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from terracelake.cli import all_jobs
+from terracelake.jobs.trips.cleaning import read_trips
+from terracelake.jobs.trips.ingest import TRIPS_RAW
 from terracelake.jobs.wards.deliveries import NEW_WARDS, OLD_WARDS, apply_delivery
 from terracelake.jobs.weather.localities import LOCALITY_WEATHER_STAGING, locality_weather_catch_up
+from terracelake.operators import incremental
 from terracelake.sources import files
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import Warehouse
 from tests import awkward
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, physical_plan, rows_of
 from tests.making import add_files, trip
 from tests.test_jobs_against_sql import EXPECTED, FREE_COLUMNS
 
@@ -62,6 +66,23 @@ def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(spark, tmp_pat
         assert_matches_sql(result, EXPECTED[name], source, FREE_COLUMNS.get(name, ()))
 
 
+@pytest.mark.parametrize(
+    "name", ["trips_lake_append", "trips_incremental_refresh", "ward_weather_staging", "fact_place_incremental"]
+)
+def test_a_long_backlog_gives_the_same_table(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(incremental, "MAX_SOURCE_SCANS", 1)
+    source = add_files(tmp_path, **awkward.INPUTS)
+    assert_matches_sql(all_jobs()[name](spark, source), EXPECTED[name], source)
+
+
+def test_a_load_of_a_long_backlog_reads_only_its_own_partition(spark, tmp_path):
+    source = add_files(tmp_path, taxi_trips=[trip("2025-01-01 08:00", f"2025-02-{day}") for day in range(10, 20)])
+    loads, rows = incremental.backlog(read_trips(spark, source), Warehouse(spark).table(TRIPS_RAW))
+    one_load = rows.where(incremental.loaded_by(loads[3], since=loads[3].date()))
+    assert re.search(r"PartitionFilters: .*make_date.*2025-02-13", physical_plan(one_load))
+    assert rows_of(one_load, "day") == [(13,)]
+
+
 def test_a_second_delivery_on_the_same_day_is_taken_in(spark, tmp_path, warehouse_dir):
     for hour, total in (("02", 1), ("19", 2)):
         source = add_files(tmp_path / "source", taxi_trips=[trip("2025-02-10 08:00", f"2025-03-06 {hour}:00")])
