@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName, as_column, geometry
 from terracelake.operators.dedup import first_per_key
-from terracelake.operators.joins import with_group_aggregates
+from terracelake.operators.joins import lookup, with_group_aggregates
 from terracelake.operators.partitioning import spread
 from terracelake.scratch import materialize
 from terracelake.spatial.predicates import inside_sql, meet_sql
@@ -69,7 +69,7 @@ def rows_meeting(rows: DataFrame, keys: Sequence[str], region: Tiles, wkt: str =
     )
     undecided = materialize(undecided, "undecided")
     reaching_in = meeting_pairs(parse_shapes(undecided.select(*keys, wkt).distinct(), keys, wkt), region)
-    return starting_inside.unionByName(undecided.join(reaching_in, list(keys), "left_semi"))
+    return starting_inside.unionByName(lookup(undecided, reaching_in, keys, "left_semi"))
 
 
 def overlaps(left: Shapes, right: Tiles) -> DataFrame:
@@ -81,9 +81,9 @@ def overlaps(left: Shapes, right: Tiles) -> DataFrame:
     keys = [*left.keys, *right.keys]
     pairs, size = _tile_pairs(left, right, (*MEET_FIELDS, "bands"))
     bands = (
-        pairs.selectExpr(*keys, "cell_y", f"{meet_sql('a', 'b')} AS meet", "a.bands AS ps", "b.bands AS qs")
-        .selectExpr(*keys, "cell_y", "meet", "qs", "posexplode_outer(ps) AS (p_no, p)")
-        .selectExpr(*keys, "cell_y", "meet", "p_no", "p", "posexplode_outer(qs) AS (q_no, q)")
+        pairs.selectExpr(*keys, "cell_y", f"{meet_sql('a', 'b')} AS meet", "a.bands AS of_a", "b.bands AS of_b")
+        .selectExpr(*keys, "cell_y", "meet", "of_b", "posexplode_outer(of_a) AS (p_no, p)")
+        .selectExpr(*keys, "cell_y", "meet", "p_no", "p", "posexplode_outer(of_b) AS (q_no, q)")
         .selectExpr("*", "greatest(p.south, q.south) AS south", "least(p.north, q.north) AS north")
         .where("north > south OR (meet AND nvl(p_no, 0) = 0 AND nvl(q_no, 0) = 0)")
     )
