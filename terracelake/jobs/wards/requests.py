@@ -6,7 +6,7 @@ from terracelake.functions import geometry
 from terracelake.jobs import job
 from terracelake.jobs.wards.boundaries import read_wards
 from terracelake.operators.ordering import with_batch_number
-from terracelake.spatial.simplify import simplified_rings
+from terracelake.spatial.simplify import simplify_rings
 
 
 @job
@@ -22,14 +22,11 @@ def ward_request_batches(
 @job
 def ward_boundary_simplify(spark: SparkSession, source_dir: str, tolerance_m: float = 10.0) -> DataFrame:
     """Thin out ward boundaries so that no dropped corner is more than ``tolerance_m`` from the new line."""
-    return (
-        read_wards(spark, source_dir)
-        .withColumn("rings", geometry.wkt_rings("geometry_wkt"))
-        .withColumn("simplified", simplified_rings("rings", tolerance_m))
-        .select(
-            "ma_xa",
-            geometry.rings_to_multipolygon_wkt("simplified").alias("simplified_wkt"),
-            geometry.position_count("rings").alias("positions_before"),
-            geometry.position_count("simplified").alias("positions_after"),
-        )
+    wards = read_wards(spark, source_dir).select("ma_xa", geometry.wkt_rings("geometry_wkt").alias("rings"))
+    counted = wards.withColumn("positions_before", geometry.position_count("rings"))
+    return simplify_rings(counted, "rings", tolerance_m).select(
+        "ma_xa",
+        geometry.rings_to_multipolygon_wkt("rings").alias("simplified_wkt"),
+        "positions_before",
+        geometry.position_count("rings").alias("positions_after"),
     )

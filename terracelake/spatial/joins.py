@@ -12,11 +12,10 @@ from terracelake.operators.partitioning import spread
 from terracelake.scratch import materialize
 from terracelake.spatial.predicates import inside_sql, meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
-from terracelake.spatial.tiles import CELL, Tiles, tile_rows, with_fields
+from terracelake.spatial.strips import in_strips
+from terracelake.spatial.tiles import CELL, MEET_FIELDS, OVERLAP_FIELDS, POINT_FIELDS, Tiles, tile_rows, with_fields
 
 POSITION = ["lon", "lat"]
-POINT_FIELDS = ("corner", "edges")
-MEET_FIELDS = (*POINT_FIELDS, "anchors")
 # A common area below a square centimetre is rounding noise from shapes that only touch.
 NOISE_KM2 = 1e-10
 
@@ -34,13 +33,17 @@ def join_points(
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. A point on a border is outside unless
     ``border_counts``. Each point lies in one cell, so a pair is found once and repeated points all stay.
     """
+    tiles = polygons.for_points
+    hint = tiles.join_hint(POINT_FIELDS)
     # A broadcast join runs in the tasks that produce the points, so there must be enough of these.
-    located = (spread(points) if polygons.fits_broadcast(POINT_FIELDS) else points).withColumns(
-        {"_x": as_column(longitude) / polygons.cell_size, "_y": as_column(latitude) / polygons.cell_size}
+    located = (spread(points) if hint == "broadcast" else points).withColumns(
+        {"_x": as_column(longitude) / tiles.cell_size, "_y": as_column(latitude) / tiles.cell_size}
     )
-    tiles = polygons.join_side("_tile", POINT_FIELDS).withColumnsRenamed({"cell_x": "_col", "cell_y": "_row"})
-    holds = f"_col = floor(_x) AND _row = floor(_y) AND {inside_sql('_tile', '_x', '_y', border_counts)}"
-    return located.join(tiles, F.expr(holds), how).drop("_x", "_y", "_col", "_row", "_tile")
+    cells = tiles.rows.withColumnsRenamed({"cell_x": "_col", "cell_y": "_row"}).hint(hint)
+    holds = f"""
+        _col = floor(_x) AND _row = floor(_y) AND _y >= _row + strip_south AND _y < _row + strip_north
+        AND {inside_sql("tile", "_x", "_y", border_counts)}"""
+    return located.join(cells, F.expr(holds), how).drop("_x", "_y", *cells.drop(*tiles.keys).columns)
 
 
 def locate_grid(raster: DataFrame, polygons: Tiles) -> DataFrame:
@@ -79,12 +82,14 @@ def overlaps(left: Shapes, right: Tiles) -> DataFrame:
     bands, so their common area is the weighted sum of what each two bands have in common.
     """
     keys = [*left.keys, *right.keys]
-    pairs, size = _tile_pairs(left, right, (*MEET_FIELDS, "bands"))
+    pairs, size = _tile_pairs(left, right, OVERLAP_FIELDS)
+    carried = [*keys, "cell_y", "strip_south", "strip_north"]
     bands = (
-        pairs.selectExpr(*keys, "cell_y", f"{meet_sql('a', 'b')} AS meet", "a.bands AS of_a", "b.bands AS of_b")
-        .selectExpr(*keys, "cell_y", "meet", "of_b", "posexplode_outer(of_a) AS (p_no, p)")
-        .selectExpr(*keys, "cell_y", "meet", "p_no", "p", "posexplode_outer(of_b) AS (q_no, q)")
-        .selectExpr("*", "greatest(p.south, q.south) AS south", "least(p.north, q.north) AS north")
+        pairs.selectExpr(*carried, f"{meet_sql('a', 'b')} AS meet", "a.bands AS of_a", "b.bands AS of_b")
+        .selectExpr(*carried, "meet", "of_b", "posexplode_outer(of_a) AS (p_no, p)")
+        .selectExpr(*carried, "meet", "p_no", "p", "posexplode_outer(of_b) AS (q_no, q)")
+        .withColumn("south", F.greatest("p.south", "q.south", "strip_south"))
+        .withColumn("north", F.least("p.north", "q.north", "strip_north"))
         .where("north > south OR (meet AND nvl(p_no, 0) = 0 AND nvl(q_no, 0) = 0)")
     )
     totals = _with_common_km2(bands, size).groupBy(*keys).agg(F.max("meet").alias("meet"), F.sum("km2").alias("km2"))
@@ -109,7 +114,8 @@ def _tile_pairs(left: Shapes, right: Tiles, fields: Sequence[str]) -> tuple[Data
     """
     right = right.coarse_enough_for(left)
     probing = with_fields(tile_rows(left, right.cell_size), "a", fields)
-    return probing.join(right.join_side("b", fields), CELL), right.cell_size
+    pairs = probing.join(with_fields(right.rows, "b", fields).hint(right.join_hint(fields)), CELL)
+    return in_strips(pairs, ["a", "b"], fields, right.most_edges), right.cell_size
 
 
 def _with_common_km2(bands: DataFrame, size: float) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from terracelake.operators.components import label_components
 from terracelake.operators.joins import lookup, with_group_aggregates
 from terracelake.scratch import materialize, materialize_measured
-from terracelake.spatial.joins import MEET_FIELDS
 from terracelake.spatial.predicates import meet_sql
 from terracelake.spatial.shapes import Shapes, parse_shapes
-from terracelake.spatial.tiles import CELL, choose_cell_size, tile_rows, with_fields
+from terracelake.spatial.tiles import CELL, MEET_FIELDS, choose_cell_size, tile_rows, with_fields
 
 # Up to this many shapes in one place are all compared with each other; more are dealt into small blocks.
 BLOCK_SIZE = 48

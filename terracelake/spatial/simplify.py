@@ -1,34 +1,40 @@
 """Dropping polygon corners that hardly change the outline."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from terracelake.functions.geometry import ECCENTRICITY_SQUARED, EQUATORIAL_RADIUS_KM
 
-_RINGS_TYPE = "array<struct<part: int, role: int, x: array<double>, y: array<double>>>"
 _MIN_POSITIONS = 4
 
 
-def simplified_rings(rings: str, tolerance_m: float) -> Column:
-    """The same rings with fewer corners, each dropped one within ``tolerance_m`` of the edge replacing it.
+def simplify_rings(rows: DataFrame, rings: str, tolerance_m: float) -> DataFrame:
+    """Thin out the column ``rings``, leaving each dropped corner within ``tolerance_m`` of the edge replacing it.
 
     A ring keeps its first position and at least three corners, and no other corner could be dropped too.
     """
+    index = rows.columns.index(rings)
+
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(index, rings, _thinned(batch[rings], tolerance_m))
+
+    return rows.mapInArrow(simplify, rows.schema)
 
-    def simplify(shapes: pa.Array) -> pa.Array:
-        part, role, x, y = shapes.flatten().flatten()
-        lon, lat = x.flatten().to_numpy(), y.flatten().to_numpy()
-        ring_of = np.repeat(np.arange(len(x)), x.value_lengths().to_numpy())
-        kept = _corners_to_keep(lon, lat, ring_of, tolerance_m)
-        offsets = np.searchsorted(ring_of[kept], np.arange(len(x) + 1)).astype(np.int32)
-        thinned = [pa.ListArray.from_arrays(offsets, axis[kept]) for axis in (lon, lat)]
-        result = pa.StructArray.from_arrays([part, role, *thinned], ["part", "role", "x", "y"])
-        starts = shapes.offsets.to_numpy()
-        return pa.ListArray.from_arrays(starts - starts[0], result, mask=shapes.is_null())
 
-    return F.arrow_udf(simplify, _RINGS_TYPE)(rings)
+def _thinned(shapes: pa.ListArray, tolerance_m: float) -> pa.ListArray:
+    part, role, x, y = shapes.flatten().flatten()
+    lon, lat = x.flatten().to_numpy(), y.flatten().to_numpy()
+    ring_of = np.repeat(np.arange(len(x)), x.value_lengths().to_numpy())
+    kept = _corners_to_keep(lon, lat, ring_of, tolerance_m)
+    offsets = np.searchsorted(ring_of[kept], np.arange(len(x) + 1)).astype(np.int32)
+    axes = [pa.ListArray.from_arrays(offsets, axis[kept]) for axis in (lon, lat)]
+    rings = pa.StructArray.from_arrays([part, role, *axes], ["part", "role", "x", "y"])
+    starts = shapes.offsets.to_numpy()
+    return pa.ListArray.from_arrays(starts - starts[0], rings, mask=shapes.is_null())
 
 
 def _corners_to_keep(lon: np.ndarray, lat: np.ndarray, ring_of: np.ndarray, tolerance_m: float) -> np.ndarray:
@@ -55,9 +61,9 @@ def _largest_offset_m(lon: np.ndarray, lat: np.ndarray, starts: np.ndarray, ends
     start, end = starts[shortcut], ends[shortcut]
     skipped = start + 1 + _rank_in_run(shortcut)
     latitude = np.radians(lat[skipped])
-    flattening = 1 - ECCENTRICITY_SQUARED * np.sin(latitude) ** 2
-    metres = np.radians(EQUATORIAL_RADIUS_KM * 1000) / np.sqrt(flattening)
-    east, north = metres * np.cos(latitude), metres * (1 - ECCENTRICITY_SQUARED) / flattening
+    squeeze = 1 - ECCENTRICITY_SQUARED * np.sin(latitude) ** 2
+    metres = np.radians(EQUATORIAL_RADIUS_KM * 1000) / np.sqrt(squeeze)
+    east, north = metres * np.cos(latitude), metres * (1 - ECCENTRICITY_SQUARED) / squeeze
     corner, edge = ((lon[to] - lon[start]) * east + 1j * (lat[to] - lat[start]) * north for to in (skipped, end))
     along = np.clip(np.divide(corner, edge, out=np.zeros_like(corner), where=edge != 0).real, 0, 1)
     largest = np.zeros(len(starts))

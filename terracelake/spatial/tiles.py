@@ -10,16 +10,23 @@ Cell sizes are powers of two, so the change of units is exact and shared borders
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracelake.operators.partitioning import task_count
 from terracelake.scratch import materialize_measured
+from terracelake.spatial import strips
 from terracelake.spatial.shapes import Shapes
 
 CELL = ["cell_x", "cell_y"]
+# The fields of a tile that it takes to locate a point, to tell whether shapes meet, and to measure their overlap.
+POINT_FIELDS = ("corner", "edges")
+MEET_FIELDS = (*POINT_FIELDS, "anchors")
+OVERLAP_FIELDS = (*MEET_FIELDS, "bands")
+
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 # A grid is chosen to give at most this many tiles per position of its shapes, which leaves a few edges in each.
 TILES_PER_POSITION = 0.6
@@ -37,28 +44,34 @@ _MARGIN = "1e-6"
 
 @dataclass(frozen=True)
 class Tiles:
-    """The stored ``tile_rows`` of ``shapes``, with the measured bytes of the keys and of each field."""
+    """The stored ``tile_rows`` of ``shapes``, with their measured bytes by field and the most edges in one."""
 
     rows: DataFrame
     shapes: Shapes
     cell_size: float
     sizes: dict[str, int]
+    most_edges: int
 
     @property
     def keys(self) -> tuple[str, ...]:
         """The columns that identify a tile's shape."""
         return self.shapes.keys
 
-    def fits_broadcast(self, fields: Sequence[str]) -> bool:
-        """Whether the tiles with these fields were measured to be small enough to broadcast."""
-        return sum(self.sizes.get(field, 0) for field in ("keys", *fields)) <= BROADCAST_LIMIT_BYTES
-
-    def join_side(self, name: str, fields: Sequence[str]) -> DataFrame:
-        """The tiles ``with_fields``, to be broadcast if they fit.
+    def join_hint(self, fields: Sequence[str]) -> str:
+        """Broadcast if the tiles with these fields were measured to be small.
 
         Larger tables are joined by sort-merge, where adaptive execution splits crowded cells.
         """
-        return with_fields(self.rows, name, fields).hint("broadcast" if self.fits_broadcast(fields) else "merge")
+        size = sum(self.sizes.get(field, 0) for field in ("keys", *fields))
+        return "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
+
+    @cached_property
+    def for_points(self) -> "Tiles":
+        """The tiles ``in_strips`` with only the fields that point joins need, measured anew if any was split."""
+        rows = strips.in_strips(with_fields(self.rows, "tile", POINT_FIELDS), ["tile"], POINT_FIELDS, self.most_edges)
+        if self.most_edges <= strips.MAX_EDGES:
+            return replace(self, rows=rows)
+        return _store(rows, POINT_FIELDS, self.shapes, self.cell_size)
 
     def coarse_enough_for(self, others: Shapes) -> "Tiles":
         """These tiles, or the same shapes on a coarser grid if this one would shred ``others``."""
@@ -77,13 +90,7 @@ def choose_cell_size(*tables: Shapes) -> float:
 def cut_tiles(shapes: Shapes, cell_size: float | None = None) -> Tiles:
     """Cut shapes into tiles, and store and measure these for use in any number of joins."""
     size = cell_size or choose_cell_size(shapes)
-    rows, sizes = materialize_measured(
-        tile_rows(shapes, size),
-        "tiles",
-        keys=F.sum(F.octet_length(F.concat_ws("", *shapes.keys)) + _TILE_BYTES),
-        **{field: F.expr(f"{each} * sum(size(tile.{field}))") for field, each in _ELEMENT_BYTES.items()},
-    )
-    return Tiles(rows, shapes, size, {name: total or 0 for name, total in sizes.items()})
+    return _store(tile_rows(shapes, size), OVERLAP_FIELDS, shapes, size)
 
 
 def tile_rows(shapes: Shapes, cell_size: float) -> DataFrame:
@@ -112,6 +119,18 @@ def with_fields(tiles: DataFrame, name: str, fields: Sequence[str]) -> DataFrame
     return tiles.selectExpr("* EXCEPT (tile)", f"named_struct({chosen}) AS {name}")
 
 
+def _store(tiles: DataFrame, fields: Sequence[str], shapes: Shapes, cell_size: float) -> Tiles:
+    rows, measured = materialize_measured(
+        tiles,
+        "tiles",
+        most_edges=F.expr("max(size(tile.edges))"),
+        keys=F.sum(F.octet_length(F.concat_ws("", *shapes.keys)) + _TILE_BYTES),
+        **{name: F.expr(f"{each} * sum(size(tile.{name}))") for name, each in _ELEMENT_BYTES.items() if name in fields},
+    )
+    most_edges = measured.pop("most_edges") or 0
+    return Tiles(rows, shapes, cell_size, {name: total or 0 for name, total in measured.items()}, most_edges)
+
+
 def _edges_by_row(shapes: Shapes, size: float) -> DataFrame:
     """One row per edge and grid row that it reaches. A point is an edge of no length."""
     count = "greatest(size(ring.x) - 1, 1)"

@@ -149,6 +149,6 @@ def test_simplified_boundaries_stay_within_ten_metres_and_keep_few_spare_corners
 
 def test_a_tiny_ring_keeps_three_distinct_corners(spark, tmp_path):
     doubled = [corner for corner in box(105, 10, 105.00001, 10.00001) for _ in range(2)]
-    result = ward_boundary_simplify(spark, add_files(tmp_path, ward_boundaries=[ward(1, "01", doubled)])).first()
-    ((ring,),) = polygons_of(result.simplified_wkt)
+    result = ward_boundary_simplify(spark, add_files(tmp_path, ward_boundaries=[ward(1, "01", doubled)]))
+    ((ring,),) = polygons_of(result.select("simplified_wkt").first()[0])
     assert len(ring) == 4 and len(set(map(tuple, ring))) == 3

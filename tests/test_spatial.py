@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from terracelake.spatial import joins, sql, tiles
+from terracelake.spatial import joins, sql, strips, tiles
 from terracelake.spatial.patches import label_patches
 from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import cut_tiles
@@ -75,6 +75,17 @@ def test_overlaps_whatever_the_grid(folder, zones, features, cell_size):
     assert_matches_sql(common, sql.overlaps_sql("FROM features", "FROM zones"), folder)
 
 
+@pytest.mark.parametrize("cell_size", [4 * UNIT, 16 * UNIT])
+def test_splitting_tiles_into_strips_changes_no_result(folder, zones, features, points, monkeypatch, cell_size):
+    monkeypatch.setattr(strips, "MAX_EDGES", 1)
+    zone_tiles = cut_tiles(zones, cell_size)
+    assert zone_tiles.for_points.rows.count() > zone_tiles.rows.count()
+    inside = joins.join_points(points, zone_tiles, "x", "y")
+    assert_matches_sql(inside.toDF("x", "y", "k"), sql.points_within_sql("FROM points", "FROM zones"), folder)
+    common = joins.overlaps(parse_shapes(features, ["lk"], "geometry"), zone_tiles)
+    assert_matches_sql(common, sql.overlaps_sql("FROM features", "FROM zones"), folder)
+
+
 def test_rows_meeting_keeps_repeats_and_never_multiplies(folder, zones, features):
     kept = joins.rows_meeting(features.union(features), ["lk"], cut_tiles(zones), "geometry")
     expected = f"SELECT DISTINCT lk, 2::BIGINT AS count FROM ({sql.meeting_sql('FROM features', 'FROM zones')})"
