@@ -44,7 +44,7 @@ def geojson_to_wkt(geojson: ColumnOrName) -> Column:
     for json_text, wkt_text in ((",", " "), ("] [", ","), ("[", "("), ("]", ")")):
         body = F.replace(body, F.lit(json_text), F.lit(wkt_text))
     # WKT has one level of brackets less, except around a single point.
-    unwrapped = F.regexp_extract(body, r"\A\((.*)\)\z", 1)
+    unwrapped = F.regexp_extract(F.replace(body, F.lit("()"), F.lit("( EMPTY)")), r"\A\((.*)\)\z", 1)
     return F.concat(keyword, F.when(keyword == "POINT", body).otherwise(unwrapped))
 
 

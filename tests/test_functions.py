@@ -105,6 +105,7 @@ def test_geojson_becomes_wkt(evaluate):
         '{"type":"MultiPolygon","coordinates":[[[[0,0],[9,0],[0,9],[0,0]],[[1,1],[2,1],[1,2],[1,1]]],[[[7,7]]]]}': (
             "MULTIPOLYGON(((0 0,9 0,0 9,0 0),(1 1,2 1,1 2,1 1)),((7 7)))"
         ),
+        '{"type": "MultiPolygon", "coordinates": []}': "MULTIPOLYGON EMPTY",
         None: None,
     }
     assert evaluate(geometry.geojson_to_wkt("v"), "string", geometries) == list(geometries.values())
