@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from importlib import import_module
 from types import NoneType
@@ -20,9 +20,9 @@ from terracelake.sources.warehouse import Warehouse
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> int:
     """Run the command in ``argv`` and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     run, output, show, expect_empty = (options.pop(name) for name in ("run", "output", "show", "expect_empty"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("terracelake").setLevel(logging.INFO)
@@ -53,11 +53,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(jobs.JOBS)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
+def build_parser(offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> argparse.ArgumentParser:
+    """The parser for the ``offered`` jobs, by default all of the warehouse."""
     parser = argparse.ArgumentParser(prog="terracelake", description="Run a job of the layered warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in sorted({**all_jobs(), "sql": sql}.items()):
+    for name, run in sorted((offered or {**all_jobs(), "sql": sql}).items()):
         description = inspect.getdoc(run).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=run)

@@ -1,61 +1,62 @@
-"""Connected components by repeated contraction."""
+"""Connected components by repeated contraction, in joins and aggregates only.
 
-from collections.abc import Iterator
+In each round every node merges into the first of itself and its neighbours, and links within a merged node vanish.
+Hubs cost no more than other nodes, because the choice is an aggregate that is combined before the shuffle.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.operators.joins import with_group_aggregates
-from terracelake.scratch import materialize, materialize_measured
+from terracelake.scratch import Sized, materialize_sized
 
-# Contraction goes on until no more links than this are left; one task then joins up the rest.
-LINKS_PER_TASK = 500_000
+# A star needs two rounds in one order to collapse. Chains shrink by a constant factor in each new random order.
+_ROUNDS_PER_ORDER = 2
 
 
-def label_components(
-    nodes: DataFrame, node: str, links: DataFrame, name: str, links_per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def label_components(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
     """Add to ``nodes`` the smallest node that each is connected to through ``links``, a two-column table."""
-    roots = _roots(links.toDF("a", "b"), links_per_task, depth=0)
-    labels = with_group_aggregates(roots, ["root"], F.min("node").alias(name)).select(F.col("node").alias(node), name)
-    return nodes.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
-
-
-def _roots(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
-    """Map every linked node to one member of its component.
-
-    Each node merges into whichever of itself and its neighbours hashes lowest. That shrinks any graph, long
-    chains included, by a constant factor, so the depth is logarithmic. Hubs cost no more than other nodes,
-    because the choice is an aggregate that is combined before the shuffle.
-    """
-    links = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    links, measured = materialize_measured(links, "links", count=F.count("*"))
-    if measured["count"] <= links_per_task:
-        return materialize(links.coalesce(1).mapInArrow(_join_up, links.schema).toDF("node", "root"), "roots")
-
-    neighbours = links.selectExpr(
-        "explode(array(a, b)) AS node", f"IF(xxhash64({depth}, a) < xxhash64({depth}, b), a, b) AS other"
-    )
-    leader = F.expr(f"min_by(other, struct(xxhash64({depth}, other), other)) AS leader")
-    leaders = materialize(neighbours.groupBy("node").agg(leader), "leaders")
-    contracted = links.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-    leader_roots = _roots(contracted.selectExpr("new_a AS a", "new_b AS b"), links_per_task, depth + 1)
-    merged = leaders.join(leader_roots.toDF("leader", "root"), "leader", "left")
-    return materialize(merged.selectExpr("node", "coalesce(root, leader) AS root"), "roots")
-
-
-def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over a bounded set of links, giving each node and its root."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches]).dictionary_encode()
-    left, right = ends.indices.to_numpy().reshape(2, -1)
-    parent = np.arange(len(ends.dictionary))
-    while (parent[left] != parent[right]).any():
-        np.minimum.at(parent, np.maximum(parent[left], parent[right]), np.minimum(parent[left], parent[right]))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    yield pa.RecordBatch.from_arrays([ends.dictionary, ends.dictionary.take(parent)], ["a", "b"])
+    return with_labels(nodes, node, component_labels(links), name)
+
+
+def with_labels(nodes: DataFrame, node: str, labels: Sized, name: str) -> DataFrame:
+    """Add to ``nodes`` their ``component_labels``; a node without links is its own label."""
+    return nodes.join(labels.for_join().toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))
+
+
+def component_labels(links: DataFrame) -> Sized:
+    """Each ``node`` that is linked to another, with the smallest node of its component as ``label``."""
+    remaining = _distinct_links(links)
+    if not remaining.count:
+        return Sized(remaining.rows.toDF("node", "label"), 0, 0)
+    rounds: list[Sized] = []
+    while remaining.count:
+        leaders = _leaders(remaining.rows, len(rounds) // _ROUNDS_PER_ORDER)
+        rounds.append(leaders)
+        merged = remaining.rows.join(leaders.for_join().toDF("a", "new_a"), "a")
+        remaining = _distinct_links(merged.join(leaders.for_join().toDF("b", "new_b"), "b").select("new_a", "new_b"))
+    roots = reduce(_follow, (leaders.rows for leaders in reversed(rounds)))
+    labels = with_group_aggregates(roots, ["leader"], F.min("node").alias("label"))
+    return materialize_sized(labels.select("node", "label"), "components")
+
+
+def _distinct_links(links: DataFrame) -> Sized:
+    ordered = links.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return materialize_sized(ordered.distinct(), "links")
+
+
+def _leaders(links: DataFrame, order: int) -> Sized:
+    def place(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(order), name), F.col(name).alias("node")) if order else F.col(name)
+
+    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("other"))
+    return materialize_sized(ends.groupBy("node").agg(F.min_by("other", place("other")).alias("leader")), "leaders")
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give the nodes of one round the final leader of their own leader."""
+    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
+    return followed.selectExpr("node", "coalesce(final, leader) AS leader")

@@ -2,18 +2,37 @@
 
 import tempfile
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
+from terracelake.operators.columns import quoted
 from terracelake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 32 << 20
 
+_FIELD_BYTES = 16
 _own_folders: list[str] = []
 
 
+@dataclass(frozen=True)
+class Sized:
+    """Stored rows, their number, and about how many bytes they take in memory."""
+
+    rows: DataFrame
+    count: int
+    bytes: int
+
+    def for_join(self) -> DataFrame:
+        """The rows as the lookup side of a join: broadcast if they are small, and shuffled otherwise."""
+        return F.broadcast(self.rows) if self.bytes <= MAX_BROADCAST_BYTES else self.rows
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a fresh folder under the session's checkpoint folder."""
     folder = f"{_checkpoint_root(spark).rstrip('/')}/terracelake/{label}-{uuid4().hex}"
@@ -42,12 +61,28 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return materialize(observed, label), observation.get
 
 
+def materialize_sized(rows: DataFrame, label: str) -> Sized:
+    """Materialize ``rows`` and measure them in the same pass."""
+    width = sum(map(_variable_bytes, rows.schema), F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint"))
+    stored, measured = materialize_measured(rows, label, count=F.count("*"), bytes=F.sum(width))
+    return Sized(stored, measured.get("count", 0), measured.get("bytes") or 0)
+
+
+def _variable_bytes(column: StructField) -> Column:
+    value = F.col(quoted(column.name))
+    if isinstance(column.dataType, ArrayType | MapType | StructType):
+        value = F.to_json(value)
+    elif not isinstance(column.dataType, StringType | BinaryType):
+        return F.lit(0)
+    return F.coalesce(F.octet_length(value), F.lit(0))
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="terracelake-"))
     return context.getCheckpointDir()

@@ -13,6 +13,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and authority, so that it means the same to other libraries as to Spark."""
+    system, path = resolve(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
     system, path = resolve(spark, location)

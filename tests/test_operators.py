@@ -54,9 +54,10 @@ def test_upper_median_is_a_value_that_occurs(spark, many_partitions):
     assert (2500.0, 5.0, None) in rows_of(statistics.impute_median(rows, rows.columns))
 
 
-@pytest.mark.parametrize("links_per_task", [20, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_loner(spark, links_per_task):
-    chain = random.Random(3).sample(range(200), 200)
+@pytest.mark.parametrize(("shuffled", "broadcast_bytes"), [(True, 0), (False, 1 << 20)])
+def test_components_of_a_long_chain_a_hub_and_a_loner(spark, cluster_scale, monkeypatch, shuffled, broadcast_bytes):
+    monkeypatch.setattr("terracelake.scratch.MAX_BROADCAST_BYTES", broadcast_bytes)
+    chain = random.Random(3).sample(range(200), 200) if shuffled else list(range(200))
     links = [*zip(chain, chain[1:]), *((350, spoke) for spoke in range(300, 400)), (500, 500)]
     nodes = [*range(200), *range(300, 400), 500, 501]
     labelled = label_components(
@@ -64,7 +65,6 @@ def test_components_of_a_long_chain_a_hub_and_a_loner(spark, links_per_task):
         "id",
         spark.createDataFrame(links, "x int, y int"),
         "component",
-        links_per_task,
     )
     assert rows_of(labelled) == [(node, 0 if node < 200 else 300 if node < 400 else node) for node in nodes]
 
