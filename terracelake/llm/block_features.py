@@ -27,6 +27,7 @@ _PARAGRAPH_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split(
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s*none""", re.IGNORECASE)
+_MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", '"', "”")
 
 
@@ -34,20 +35,20 @@ def block_features(page: Page) -> list[list[str]]:
     """The features of each block of a page."""
     if not page.blocks:
         return []
-    names = {element: _name_words(element) for element in page.elements}
-    inherited = _ancestry(page, names)
-    prose = [0 if FURNITURE in inherited[block.element] else len(block.text) - block.link_chars for block in page.blocks]
+    inherited = _ancestry(page)
+    prose = [_prose_chars(block, inherited[block.element]) for block in page.blocks]
     headline = next((n for n, block in enumerate(page.blocks) if block.element.tag == "h1" and prose[n]), None)
     before = [0, *accumulate(prose)]
-    landmark = _landmark(page, names, before, headline)
-    regions = {"core": _densest(page, prose, headline), "story": _around_headline(page, before, headline)}
+    regions = {
+        "landmark": _landmark(page, before, headline),
+        "core": _densest(page, prose, headline),
+        "story": _around_headline(page, before, headline),
+    }
     features = []
     for number, block in enumerate(page.blocks):
-        own = ["bias:", f"leaf:{block.element.tag}", *inherited[block.element], *_text_features(block)]
-        if landmark:
-            own.append(IN_LANDMARK if landmark.holds(number) else OUTSIDE_LANDMARK)
-        own += [f"{name}:{'inside' if region.holds(number) else 'outside'}" for name, region in regions.items() if region]
-        features.append(own)
+        ancestry = inherited[block.element]
+        places = [f"{name}:{'inside' if at.holds(number) else 'outside'}" for name, at in regions.items() if at]
+        features.append(["bias:", f"leaf:{block.element.tag}", *ancestry, *places, *_text_features(block, ancestry)])
     return features
 
 
@@ -56,33 +57,35 @@ def _name_words(element: Element) -> set[str]:
     return {element.tag, *(word.lower() for value in values for word in _NAME_WORD.findall(value))}
 
 
-def _ancestry(page: Page, names: dict[Element, set[str]]) -> dict[Element, frozenset[str]]:
+def _ancestry(page: Page) -> dict[Element, frozenset[str]]:
     """The tags and roles of each element and its ancestors.
 
-    An element with a headline and most of the page's text wraps the article, even if it is named "with-sidebar".
+    An element that has a headline, and most of the page's text or a name for content, wraps the article even if it
+    is also named "with-sidebar".
     """
     text_before = [0, *accumulate(len(block.text) for block in page.blocks)]
     headlines_before = [0, *accumulate(block.element.tag == "h1" for block in page.blocks)]
     inherited = {page.elements[0]: frozenset()}
     for element in page.elements[1:]:
-        above, words, own = inherited[element.parent], names[element], [f"ancestor:{element.tag}"]
-        is_page_header = "role:content" not in above and not HEADER_WORDS.isdisjoint(words)
+        above, words, own = inherited[element.parent], _name_words(element), [f"ancestor:{element.tag}"]
+        is_content = not CONTENT_WORDS.isdisjoint(words)
+        is_page_header = not (is_content or "role:content" in above or HEADER_WORDS.isdisjoint(words))
         is_marked = element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-        if is_marked or is_page_header and CONTENT_WORDS.isdisjoint(words) or _HIDDEN.search(element.attributes):
-            has_headline = headlines_before[element.stop] > headlines_before[element.first]
-            if not (has_headline and 2 * (text_before[element.stop] - text_before[element.first]) > text_before[-1]):
-                own.append(FURNITURE)
-        elif not CONTENT_WORDS.isdisjoint(words):
+        has_most_text = 2 * (text_before[element.stop] - text_before[element.first]) > text_before[-1]
+        wraps = headlines_before[element.stop] > headlines_before[element.first] and (has_most_text or is_content)
+        if not wraps and (is_marked or is_page_header or _HIDDEN.search(element.attributes)):
+            own.append(FURNITURE)
+        elif is_content:
             own.append("role:content")
         inherited[element] = above.union(own)
     return inherited
 
 
-def _landmark(page: Page, names: dict[Element, set[str]], before: list[int], headline: int | None) -> Element | None:
+def _landmark(page: Page, before: list[int], headline: int | None) -> Element | None:
     """The element that the page itself declares to be its article, or else its main part."""
     filled = [element for element in page.elements if before[element.stop] > before[element.first]]
     articles = [element for element in filled if element.tag == "article"]
-    mains = [element for element in filled if element.tag == "main" or "main" in names[element] and "role" in element.attributes]
+    mains = [element for element in filled if element.tag == "main" or _MAIN_ROLE.search(element.attributes)]
 
     def strength(element: Element) -> tuple[bool, int]:
         return headline is not None and element.holds(headline), before[element.stop] - before[element.first]
@@ -91,14 +94,16 @@ def _landmark(page: Page, names: dict[Element, set[str]], before: list[int], hea
 
 
 def _densest(page: Page, prose: list[int], headline: int | None) -> Element | None:
-    """The element with the most prose in its own paragraphs, counting those of its children half."""
+    """The element with the most prose in its own paragraphs, counting its children's half and a headline double."""
     scores: Counter[Element] = Counter()
     for block, chars in zip(page.blocks, prose):
         holder = block.element.parent if block.element.tag in _PARAGRAPH_TAGS else block.element
         if chars:
             scores[holder] += 2 * chars
             scores[holder.parent or holder] += chars if holder.parent else 0
-    return max(scores, key=lambda element: scores[element] * (2 if element.holds(headline or -1) else 1), default=None)
+    for element in scores:
+        scores[element] *= 2 if headline is not None and element.holds(headline) else 1
+    return max(scores, key=scores.get, default=None)
 
 
 def _around_headline(page: Page, before: list[int], headline: int | None) -> Element | None:
@@ -111,10 +116,19 @@ def _around_headline(page: Page, before: list[int], headline: int | None) -> Ele
     return element
 
 
-def _text_features(block: Block) -> list[str]:
+def _link_chars(block: Block, ancestry: frozenset[str]) -> int:
+    """An article's headline often links to the article itself, which does not count."""
+    return 0 if block.element.tag == "h1" and "role:content" in ancestry else block.link_chars
+
+
+def _prose_chars(block: Block, ancestry: frozenset[str]) -> int:
+    return 0 if FURNITURE in ancestry else len(block.text) - _link_chars(block, ancestry)
+
+
+def _text_features(block: Block, ancestry: frozenset[str]) -> list[str]:
     features = [
         f"text:length-{min(len(block.text).bit_length(), 10) // 2}",
-        f"links:{round(3 * block.link_chars / len(block.text))}-thirds",
+        f"links:{round(3 * _link_chars(block, ancestry) / len(block.text))}-thirds",
         "text:sentence" if block.text.endswith(_SENTENCE_ENDS) else "text:fragment",
     ]
     return [*features, "text:copyright"] if "©" in block.text else features

@@ -30,7 +30,8 @@ ONE_IN = 20
 BITS_PER_FINGERPRINT, MAX_FILTER_BITS = 4_096, 1 << 27
 
 _SEED_FIELDS = ["span", "gram", "fingerprint", "position", "before", "after"]
-_SEEDS = "array<struct<span: int, gram: int, fingerprint: long, position: long, before: array<long>, after: array<long>>>"
+_SEEDS = """array<struct<
+    span: int, gram: int, fingerprint: bigint, position: bigint, before: array<bigint>, after: array<bigint>>>"""
 # What stands for the words beyond either end of a text. The two sides differ, so that an extension stops there.
 _ITEM_EDGE, _DOCUMENT_EDGE = 0, 1
 
@@ -46,7 +47,8 @@ def benchmark_overlap(
     repeated; an item without ``item_id`` hits words but is not listed. Other columns are ignored.
     """
     scanned, hits = _scan(documents, benchmark, window)
-    return scanned.drop("seeds").join(hits.for_join().drop("n_words"), "text_key", "left").select(
+    joined = scanned.drop("seeds").join(hits.for_join().drop("n_words"), "text_key", "left")
+    return joined.select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -104,7 +106,7 @@ def _equal_words(ours: str, theirs: str) -> Column:
 
 
 def _merged(spans: str) -> Column:
-    """The union of spans. With starts and ends sorted separately, a gap lies wherever an end precedes the next start."""
+    """The union of spans. With starts and ends sorted apart, a gap is where an end precedes the next start."""
 
     def union(pairs: Column) -> Column:
         opening = F.filter(pairs, lambda pair, i: F.coalesce(F.get(pairs, i - 1)["end"] < pair["start"], F.lit(True)))
@@ -139,7 +141,9 @@ def _winnow_items(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield batch.drop_columns("text").append_column("seeds", _seeds(words, chosen, _ITEM_EDGE))
 
 
-def _winnow_documents(spans: Sequence[int], bit_map: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _winnow_documents(
+    spans: Sequence[int], bit_map: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     cells = bit_map.value
     for batch in small_batches(batches):
         words = Words(batch["text"], NOT_ALPHANUMERIC)

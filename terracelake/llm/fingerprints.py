@@ -68,11 +68,14 @@ def _numbered(kmers: Column) -> Column:
 def _tuple_hash(ring: Column, origin: Column, picks: int) -> Column:
     def picked(first: Column) -> Column:
         entries = [F.get(ring, (first + step) % F.size(ring)) for step in range(picks)]
-        unpacked = [F.struct(entry.bitwiseAND(_POSITION), entry.bitwiseAND(~_POSITION).alias("kmer")) for entry in entries]
-        return F.hash(origin, F.sort_array(F.array(*unpacked))["kmer"])
+        return F.hash(origin, F.sort_array(F.array(*map(_unpacked, entries)))["kmer"])
 
     return let(count_below(ring, origin.bitwiseAND(~_POSITION)), picked)
 
 
 def _packed(hashed: Column, position: Column) -> Column:
     return hashed.bitwiseAND(~_POSITION).bitwiseOR(position)
+
+
+def _unpacked(entry: Column) -> Column:
+    return F.struct(entry.bitwiseAND(_POSITION).alias("position"), entry.bitwiseAND(~_POSITION).alias("kmer"))

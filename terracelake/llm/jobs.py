@@ -59,7 +59,8 @@ def secret_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and list the secrets of every document as ``kind:start:end``; the digest covers those found by pattern."""
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda one: one["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
@@ -88,10 +89,16 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how much of every document is benchmark text, and from which items."""
-    overlap = benchmark_overlap(read_corpus(spark, source_dir, "documents"), read_corpus(spark, source_dir, "benchmark"))
+    documents, benchmark = (read_corpus(spark, source_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("bigint").alias("n_items")
-    return overlap.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    return benchmark_overlap(documents, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+    )
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,13 +66,16 @@ def mix(documents: DataFrame, tokens: ColumnOrName, mixture: Mixture, epoch: str
     sizes, corpus = materialize_measured(counted, "token-counts", tokens=F.sum("tokens"))
     total = (corpus["tokens"] or 0) if mixture.total_tokens is None else mixture.total_tokens
     budgets = leaf_budgets(sizes.groupBy("path").agg(F.sum("tokens").alias("supply")), mixture, total)
-    split = budgets.where("budget > 0").selectExpr("path", "budget div supply AS whole_epochs", "budget % supply AS rest")
+    split = budgets.where("budget > 0").selectExpr(
+        "path", "budget div supply AS whole_epochs", "budget % supply AS rest"
+    )
     leaves = materialize_sized(split, "leaf-budgets")
 
     # The last epoch is cut at a place in its order, so that documents are chosen by a filter instead of a sort.
     place = F.xxhash64(F.lit(mixture.seed), "whole_epochs", "doc_id")
     placed = sizes.join(leaves.for_join().where("rest > 0"), "path").groupBy("path", "rest", place.alias("place"))
-    running = with_running_total(placed.agg(F.sum("tokens").alias("tokens")), "read", F.col("tokens"), ["place"], ["path"])
+    per_place = placed.agg(F.sum("tokens").alias("tokens"))
+    running = with_running_total(per_place, "read", F.col("tokens"), ["place"], ["path"])
     cuts = running.where("read - tokens < rest").groupBy("path").agg(F.max("place").alias("last_place"))
     plan = materialize_sized(leaves.rows.join(cuts, "path", "left"), "leaf-cuts")
 
@@ -93,8 +96,10 @@ def leaf_budgets(supplies: DataFrame, mixture: Mixture, total: int) -> DataFrame
     for depth, (level, path) in enumerate(zip(mixture.levels, paths)):
         nodes = leaves.where("capacity > 0").groupBy(path.alias("path")).agg(F.sum("capacity").alias("capacity"))
         nodes = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight(F.col("path"))})
-        funded = nodes.join(budgets.toDF("parent", "pool"), "parent") if depth else nodes.withColumn("pool", F.lit(total))
-        budgets = _share_among_siblings(funded)
+        if depth:
+            budgets = _share_among_siblings(nodes.join(budgets.toDF("parent", "pool"), "parent"))
+        else:
+            budgets = _share_among_siblings(nodes.withColumn("pool", F.lit(total)))
     return leaves.select("path", "supply").join(budgets, "path", "left").fillna({"budget": 0})
 
 

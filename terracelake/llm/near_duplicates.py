@@ -25,7 +25,7 @@ from terracelake.operators.components import component_labels, with_labels
 from terracelake.operators.dedup import first_per_key
 from terracelake.operators.joins import lookup
 from terracelake.operators.partitioning import spread
-from terracelake.scratch import Sized, materialize, materialize_sized
+from terracelake.scratch import materialize, materialize_sized
 
 SHINGLE_WORDS = 5
 # A block of candidates holds about this many texts, or fewer if they are long.
@@ -87,17 +87,19 @@ def _confirmed_groups(candidates: DataFrame, compare: partial) -> DataFrame:
     members = candidates.join(large.for_join(), "group", "left").fillna({"size": 1, "blocks": 1})
     is_anchor = f"pmod(xxhash64('anchor', id), size) < least({ANCHORS}, size div blocks)"
     blocks = f"explode(IF({is_anchor}, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))) AS block"
-    tiles = members.selectExpr("*", blocks).selectExpr("xxhash64(group, block) AS tile", "id", "text", "false AS settled")
-    links = links_within_tiles(tiles, compare)
+    anchored = members.selectExpr("*", blocks).withColumn("tile", F.xxhash64("group", "block"))
+    links = links_within_tiles(anchored.selectExpr("tile", "id", "text", "false AS settled"), compare)
     if not large.count:
         return links
 
     parts = component_labels(links)
     split = with_labels(members.where("blocks > 1"), "id", parts, "part")
     main = split.groupBy("group", "part").count().groupBy("group").agg(F.expr("max(struct(count, part)).part AS main"))
-    split = materialize(lookup(split, main, ["group"]).selectExpr("group", "id", "text", "part = main AS settled"), "split")
-    settled = F.col("settled")
-    layout = split.groupBy("group").agg(_blocks(~settled).alias("open_blocks"), _blocks(settled).alias("settled_blocks"))
+    split = lookup(split, main, ["group"]).selectExpr("group", "id", "text", "part = main AS settled")
+    split = materialize(split, "split-clusters")
+    layout = split.groupBy("group").agg(
+        _blocks(~F.col("settled")).alias("open_blocks"), _blocks(F.col("settled")).alias("settled_blocks")
+    )
     tiles = covering_tiles(lookup(split, layout, ["group"])).select("tile", "id", "text", "settled")
     return parts.rows.union(links_within_tiles(tiles, compare))
 

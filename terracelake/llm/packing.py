@@ -29,7 +29,8 @@ from terracelake.sources import files
 SEQUENCE_LENGTH = 2_048
 POOL_TOKENS = 8 << 20
 
-_INDEX = "shard string, row_no int, n_tokens int, cu_seqlens array<int>, doc_ids array<bigint>, doc_offsets array<bigint>"
+_INDEX = """shard string, row_no int, n_tokens int, cu_seqlens array<int>,
+    doc_ids array<bigint>, doc_offsets array<bigint>"""
 
 
 class _Segment(NamedTuple):

@@ -80,7 +80,8 @@ def _battery(token: Column, encoding: Column) -> Column:
 
 def _symbol_uniformity(values: Column, size: Column) -> Column:
     length = F.size(values)
-    squares = F.transform(F.array_distinct(values), lambda value: F.pow(length - F.size(F.array_remove(values, value)), 2))
+    counts = F.transform(F.array_distinct(values), lambda value: length - F.size(F.array_remove(values, value)))
+    squares = F.transform(counts, lambda count: F.pow(count, 2))
     return _chi_squared_tail(total(squares) * size / length - length, size - 1)
 
 

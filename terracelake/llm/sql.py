@@ -4,13 +4,15 @@ _LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcd
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 DUPLICATE_GROUPS_SQL = rf"""
-WITH RECURSIVE worded AS (SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
         unnest([array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
     FROM worded WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY ALL),
-shared AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * n >= 80 * (x.size + y.size - n)),
@@ -23,13 +25,16 @@ CONTAMINATION_SQL = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 13) AS span FROM benchmark WHERE span > 0),
 windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)]) AS phrase
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)]) AS phrase
     FROM items),
 phrases AS (
     SELECT doc_id, span, unnest(range(1, len(words) - span + 2)) AS start,
         unnest([array_to_string(words[i:i + span - 1], ' ') FOR i IN range(1, len(words) - span + 2)]) AS phrase
     FROM texts, (SELECT DISTINCT span FROM items)),
-hit AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + span)) AS word FROM phrases JOIN windows USING (phrase)),
+hit AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + span)) AS word
+    FROM phrases JOIN windows USING (phrase)),
 lengths AS (SELECT doc_id, len(words) AS n_words FROM texts)
 SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
@@ -43,8 +48,9 @@ WITH payloads AS (
         max(page_id) OVER (PARTITION BY coalesce(html, '')) AS holder
     FROM pages)
 SELECT page_id, strlen(payload) AS payload_bytes,
-    array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)], '')
-        AS payload_digest,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[i:i + 4])::INT + 1] FOR i IN range(1, 160, 5)], ''
+    ) AS payload_digest,
     IF(page_id = holder, 'response', 'revisit') AS record_type, nullif(holder, page_id) AS refers_to
 FROM payloads
 """

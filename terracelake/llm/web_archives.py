@@ -37,6 +37,7 @@ TASK_BYTES = 1 << 20, 128 << 20
 _WARC_NAME = "data.warc.gz"
 _PACKAGES = "package string, n_records bigint"
 _MEMBERS = "package string, name string, method int, start bigint, size bigint"
+_LINES = "package string, line string"
 _RECORD_FIELDS = {
     "record_type": "warc-type",
     "record_id": "warc-record-id",
@@ -101,16 +102,17 @@ def read_entries(packages: DataFrame) -> DataFrame:
     outside an uncompressed member, is an error.
     """
     spark = packages.sparkSession
-    member_schema, line_schema = arrow_schema(_MEMBERS), arrow_schema("package string, line string")
+    member_schema, line_schema = arrow_schema(_MEMBERS), arrow_schema(_LINES)
     distinct = packages.select("package").dropna().distinct().repartition(spark.sparkContext.defaultParallelism)
     listed = distinct.mapInArrow(lambda batches: batches_of_rows(_members(batches), member_schema), _MEMBERS)
     is_index = F.col("name").rlike(r"\.cdxj?(\.gz)?$")
     members, indexes = materialize_measured(listed, "members", bytes=F.sum(F.when(is_index, F.col("size"))))
     lines = members.where(is_index).repartition(task_count(spark, indexes["bytes"] or 0, 1, TASK_BYTES[1]))
-    lines = lines.mapInArrow(lambda batches: batches_of_rows(_lines(batches), line_schema), "package string, line string")
+    lines = lines.mapInArrow(lambda batches: batches_of_rows(_lines(batches), line_schema), _LINES)
     names = "filename", "offset", "length", "url", "mime", "digest"
     parsed = lines.select("package", F.json_tuple(F.regexp_extract("line", r"(?s) (\{.*)", 1), *names).alias(*names))
-    located = parsed.join(members.withColumn("filename", F.substring_index("name", "/", -1)), ["package", "filename"], "left")
+    by_filename = members.withColumn("filename", F.substring_index("name", "/", -1))
+    located = parsed.join(by_filename, ["package", "filename"], "left")
     offset, length = F.col("offset").cast("bigint"), F.col("length").cast("bigint")
     is_readable = (F.col("method") == STORED) & (offset >= 0) & (offset + length <= F.col("size"))
     problem = F.concat(F.lit("an index points outside the uncompressed members of "), "package")
@@ -171,7 +173,8 @@ def _add_member(package: ZipFile, path: str, chunks: Iterable[bytes], method: in
         for chunk in chunks:
             member.write(chunk)
             digest.update(chunk)
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": info.file_size}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": info.file_size}
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

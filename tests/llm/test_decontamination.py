@@ -34,12 +34,16 @@ def test_every_shared_window_is_found_and_nothing_else(spark, cluster_scale, mon
         monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", 64)
     draw = random.Random(1)
     item = prose(1, 40).split()
-    items = [(10, " ".join(item)), (9, " ".join(item[20:])), (9, " ".join(item[20:])), (None, "No id"), (1, None), (2, "?!")]
+    items = [
+        (10, " ".join(item)), (9, " ".join(item[20:])), (9, " ".join(item[20:])), (None, "No id"), (1, None), (2, "?!")
+    ]
     items += [(3, "Straße"), (4, "la " * 20), *((20 + n, " ".join(draw.choices("xy", k=n))) for n in range(6, 30, 2))]
     texts = [None, "", "no ID", "STRAßE, straSSe", "la " * 12, "la " * 3_000, f"{prose(2, 30_000)} {' '.join(item)}"]
     texts += [f"{prose(n, 247)} {'-'.join(item[n : n + 12 + n % 2]).upper()} {'z' * (n % 3)}" for n in range(3, 28)]
     texts += [" ".join(draw.choices("xy", k=draw.randint(1, 400))) for _ in range(40)]
-    overlap = benchmark_overlap(documents_of(spark, enumerate(texts)), with_clashes(spark.createDataFrame(items, ITEMS)))
+    overlap = benchmark_overlap(
+        documents_of(spark, enumerate(texts)), with_clashes(spark.createDataFrame(items, ITEMS))
+    )
     rows = overlap.orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
         hit = [word for start, end in row.spans for word in range(start, end)]

@@ -39,7 +39,9 @@ def test_slots_agree_as_often_as_the_definition_says(spark):
 
 def test_likeness_falls_with_edits_and_with_moved_passages(spark):
     words, other = prose(1, 40_000).split(), prose(2, 40_000).split()
-    versions = [words, words[:38_000] + other[:2_000], words[20_000:] + words[:20_000], words[:20_000] + other[:20_000], other]
+    versions = [
+        words, words[:38_000] + other[:2_000], words[20_000:] + words[:20_000], words[:20_000] + other[:20_000], other
+    ]
     found = likenesses(spark, [(" ".join(words), " ".join(version)) for version in versions])
     assert found == sorted(set(found), reverse=True) and (found[0], found[-1]) == (1.0, 0.0)
     unspaced = prose(3, 100).replace(" ", "")

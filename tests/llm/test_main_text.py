@@ -11,15 +11,17 @@ from terracelake.llm.main_text import CONVENTIONS, main_text, train_extractor
 from tests.llm.making import pages_of, prose
 
 SEMANTIC = """<header><p>{brand}</p><nav>{menu}</nav></header><div class="cookie-bar">{notice}</div><main><article>
-    <header><h1>{title}</h1></header>{opening}<div class="advert">{advert}</div>{closing}<footer>{brand}</footer></article>
-    <section id="comments"><article><p>{comment}</p></article></section></main><aside><p>{advert}</p></aside>
+    <header><h1>{title}</h1></header>{opening}<div class="advert">{advert}</div>{closing}<footer>{brand}</footer>
+    </article><section id="comments"><article><p>{comment}</p></article></section></main><aside><p>{advert}</p></aside>
     <form><label>{brand}</label></form><footer><p>&copy; {notice}</p></footer>"""
-CLASSED = """<div id="topBar">{menu}</div><div class="page with-sidebar"><div class="post"><h1>{title}</h1>
+CLASSED = """<div id="topBar">{menu}</div><div class="page with-sidebar"><div class="post">
+    <h1><a href="/self">{title}</a></h1>
     <div class="post-body">{opening}<div class="promo"><p>{advert}</p></div>{closing}</div></div>
     <div class="comment"><div class="content"><p>{comment}</p></div></div><div class="sidebar">{notice}</div></div>"""
-ANONYMOUS = """<div class="x1">{menu}</div><div class="x2">{notice}</div><div class="x3"><h1>{title}</h1>{opening}{closing}
-    </div><div class="x4"><div><p>{comment}</p></div></div><div class="x5">&copy; {brand}</div>"""
-TABULAR = """<form><table><tr><td>{menu}<td><h1>{title}</h1>{opening}{closing}<td>{advert}<tr><td>&copy; {brand}</table></form>"""
+ANONYMOUS = """<div class="x1">{menu}</div><div class="x2">{notice}</div><div class="x3"><h1>{title}</h1>
+    {opening}{closing}</div><div class="x4"><div><p>{comment}</p></div></div><div class="x5">&copy; {brand}</div>"""
+TABULAR = """<form><table><tr><td>{menu}<td><h1>{title}</h1>{opening}{closing}<td>{advert}
+    <tr><td>&copy; {brand}</table></form>"""
 
 
 def made_up_page(seed: int, layout: str) -> tuple[str, str]:
@@ -36,7 +38,9 @@ def made_up_page(seed: int, layout: str) -> tuple[str, str]:
         opening="".join(f"<p>{text}</p>" for text in opening),
         closing=f"<h2>{heading}</h2><ul><li>{point}</ul>" + "".join(f"<p>{text}" for text in closing),
         menu="<ul>" + "".join(f'<li><a href="/">{words(1, 2)}</a>' for _ in range(5)) + "</ul>",
-        **{name: f"{words(2, most)}." for name, most in {"brand": 3, "notice": 25, "advert": 15, "comment": 50}.items()},
+        **{
+            name: f"{words(2, most)}." for name, most in {"brand": 3, "notice": 25, "advert": 15, "comment": 50}.items()
+        },
     )
     return html, "\n".join([title, *opening, heading, point, *closing])
 
@@ -51,7 +55,10 @@ def extracted(spark, model: ChainModel, sources: list[str | None]) -> list[str]:
     [
         ("<P>a <b>b</b>c\n&amp;lt; &#233;&nbsp;d<p>e<br>f<br> <br>g", ["a bc &lt; é d", "e f", "g"]),
         ('<title>t</title><script>var p="</p>";</script><!-- <p>x --><style>p{}</style><svg/>1 < 2', ["1 < 2"]),
-        ('<div title="a>b">one<div>two</div>three</span></p></div></div>four<a href="', ["one", "two", "three", "four"]),
+        (
+            '<div title="a>b">one<div>two</div>three</span></p></div></div>four<a href="',
+            ["one", "two", "three", "four"],
+        ),
         (f"&#{'0' * 5_000}65;<!-- never closed <p>x", ["A"]),
     ],
     ids=["inline", "inert", "broken", "extreme"],
@@ -66,7 +73,9 @@ def test_viterbi_finds_the_best_of_all_labellings():
         weights = {str(item): draw.gauss(0, 1) for item in range(length)}
         moves = [[draw.gauss(0, 1) for _ in range(2)] for _ in range(2)]
         scores = {
-            labels: sum(w for w, on in zip(weights.values(), labels) if on) + sum(moves[a][b] for a, b in zip(labels, labels[1:]))
+            labels: sum(
+                w for w, on in zip(weights.values(), labels) if on
+            ) + sum(moves[a][b] for a, b in zip(labels, labels[1:]))
             for labels in product([False, True], repeat=length)
         }
         assert tuple(ChainModel(weights, moves).decode([[name] for name in weights])) == max(scores, key=scores.get)
@@ -79,7 +88,9 @@ def test_training_learns_what_only_the_transitions_tell():
 
 
 def test_articles_of_unseen_layouts_are_extracted(spark):
-    model = train_extractor(pages_of(spark, [(n, None, made_up_page(n, SEMANTIC)[0]) for n in range(60)] + [(0, None, None)]))
+    model = train_extractor(
+        pages_of(spark, [(n, None, made_up_page(n, SEMANTIC)[0]) for n in range(60)] + [(0, None, None)])
+    )
     for layout in (SEMANTIC, CLASSED, ANONYMOUS, TABULAR):
         sources, articles = zip(*(made_up_page(seed, layout) for seed in range(100, 150)))
         assert sum(map(str.__eq__, extracted(spark, model, sources), articles)) >= 45, layout
@@ -88,7 +99,9 @@ def test_articles_of_unseen_layouts_are_extracted(spark):
 def test_given_labels_overrule_the_markup(spark):
     pages = [made_up_page(seed, SEMANTIC) for seed in range(40)]
     without_title = [(html, article.partition("\n")[2]) for html, article in pages]
-    model = train_extractor(spark.createDataFrame(without_title[1:], "html string, wanted string"), "wanted", stiffness=1e-4)
+    model = train_extractor(
+        spark.createDataFrame(without_title[1:], "html string, wanted string"), "wanted", stiffness=1e-4
+    )
     assert extracted(spark, model, [pages[0][0]]) == [without_title[0][1]]
 
 

@@ -17,12 +17,18 @@ WEIGHTS = {"a": 5, "b": 3, "c": 1, "d": 0}
 def brute_force(capacities: dict[tuple, int], budget: Fraction, depth: int = 0) -> dict[tuple, Fraction]:
     if depth == 3:
         return dict.fromkeys(capacities, budget)
-    subtrees = {path[depth]: {other: n for other, n in capacities.items() if other[depth] == path[depth]} for path in capacities}
+    subtrees = {
+        path[depth]: {other: n for other, n in capacities.items() if other[depth] == path[depth]} for path in capacities
+    }
     shares = dict.fromkeys(subtrees, Fraction(0))
-    while (able := [name for name in shares if shares[name] < sum(subtrees[name].values())]) and sum(shares.values()) < budget:
+    while (
+        able := [name for name in shares if shares[name] < sum(subtrees[name].values())]
+    ) and sum(shares.values()) < budget:
         rate = (budget - sum(shares.values())) / sum(WEIGHTS[name] for name in able)
         shares |= {name: min(sum(subtrees[name].values()), shares[name] + rate * WEIGHTS[name]) for name in able}
-    return {path: n for name in shares for path, n in brute_force(subtrees[name], Fraction(shares[name]), depth + 1).items()}
+    return {
+        path: n for name in shares for path, n in brute_force(subtrees[name], Fraction(shares[name]), depth + 1).items()
+    }
 
 
 @pytest.mark.parametrize("total", [1_001, 150_000, 10**12])
@@ -30,7 +36,9 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total):
     draw = random.Random(1)
     supplies = {tuple(draw.choices("abcd", k=3)): draw.choice([0, 3, 200, 9_000]) for _ in range(80)}
     mixture = Mixture([Level(name, WEIGHTS) for name in "xyz"], max_epochs=2.5)
-    table = spark.createDataFrame([(list(path), n) for path, n in supplies.items()], "path array<string>, supply bigint")
+    table = spark.createDataFrame(
+        [(list(path), n) for path, n in supplies.items()], "path array<string>, supply bigint"
+    )
     budgets = {tuple(row.path): row.budget for row in leaf_budgets(table, mixture, total).collect()}
     capacities = {path: 0 if "d" in path else int(2.5 * supply) for path, supply in supplies.items()}
     assert sum(budgets.values()) == min(total, sum(capacities.values()))
@@ -49,7 +57,9 @@ def test_leaves_read_whole_epochs_and_then_a_seeded_prefix(spark, many_partition
     read = Counter((source, epoch) for source, epoch, *_ in chosen)
     assert read == {("tiny", 0): 6, ("tiny", 1): 6, ("big", 0): 43, (None, 0): 40, (None, 1): 11}
     again, reseeded = (mix(documents.repartition(7), "size", Mixture(levels, 1_010, seed=seed)) for seed in (0, 1))
-    assert rows_of(again, "source", "epoch", "doc_id", "path") == chosen != rows_of(reseeded, "source", "epoch", "doc_id", "path")
+    assert rows_of(again, "source", "epoch", "doc_id", "path") == chosen != rows_of(
+        reseeded, "source", "epoch", "doc_id", "path"
+    )
 
 
 def test_negative_weights_are_refused():

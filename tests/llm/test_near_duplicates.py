@@ -35,8 +35,24 @@ def edited(text: str, changes: int, seed: int) -> str:
 
 def test_odd_texts_and_the_exact_threshold(spark):
     words, long = prose(1, 200).split(), prose(2, 30_000)
-    texts = [None, None, "", " \n", "One two", "one\tTWO", "one two three", "É", "é", "a\u00a0b", "a b", "la " * 50, "la " * 9]
-    texts += [" ".join(words[:103]), " ".join(words[:83]), " ".join(words[21:103]), long, long[:-20_000], long[:100_000]]
+    texts = [
+        None,
+        None,
+        "",
+        " \n",
+        "One two",
+        "one\tTWO",
+        "one two three",
+        "É",
+        "é",
+        "a\u00a0b",
+        "a b",
+        "la " * 50,
+        "la " * 9,
+    ]
+    texts += [
+        " ".join(words[:103]), " ".join(words[:83]), " ".join(words[21:103]), long, long[:-20_000], long[:100_000]
+    ]
     chain = prose(3, 300).split()
     rows = list(enumerate([*texts, *(" ".join(chain[at : at + 100]) for at in range(0, 200, 9))], -5))
     assert rows_of(near_duplicate_groups(documents_of(spark, rows), 4).drop("n_rows")) == brute_force(rows, 4)
@@ -58,7 +74,16 @@ def test_crowded_nodes_and_large_clusters_lose_no_link(spark, cluster_scale, mon
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second = prose(1, 60), prose(2, 60)
-    rows = [(3, first), (2, first + " x"), (2, first + " x"), (5, second), (6, None), (7, None), (None, first), (None, first)]
+    rows = [
+        (3, first),
+        (2, first + " x"),
+        (2, first + " x"),
+        (5, second),
+        (6, None),
+        (7, None),
+        (None, first),
+        (None, first),
+    ]
     documents = documents_of(spark, rows)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns

@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from terracelake.llm.lexicon import Lexicon, folded
@@ -27,7 +26,11 @@ def test_automata_find_the_same_distances_as_brute_force():
     draw = random.Random(1)
     terms = sorted({"".join(draw.choices(["ab", "ba", "cé"], k=draw.randint(1, 6))) for _ in range(40)})
     words = ["", "ab" * 40, *("".join(draw.choices("abcé", k=draw.randint(1, 9))) for _ in range(300))]
-    words += [term[:at] + extra + term[at + cut :] for term in terms for at, cut, extra in [(0, 1, ""), (3, 2, "c"), (9, 0, "aa")]]
+    words += [
+        term[:at] + extra + term[at + cut :]
+        for term in terms
+        for at, cut, extra in [(0, 1, ""), (3, 2, "c"), (9, 0, "aa")]
+    ]
     nearest, edits = Lexicon(dict.fromkeys(terms, 1.0)).nearest(words)
     for word, term, found in zip(words, nearest, edits):
         within = [d for other in terms if (d := edit_distance(word, other)) <= (len(other) >= 5) + (len(other) >= 9)]
@@ -36,14 +39,20 @@ def test_automata_find_the_same_distances_as_brute_force():
 
 
 def test_disguises_are_undone_and_common_words_are_no_misspellings():
-    assert folded([word.encode() for word in ["1D10T", "idiooooot", "id\u200biot", "ｉｄｉｏｔ", "idiot***"]]) == ["idiot"] * 5
+    assert folded(
+        [word.encode() for word in ["1D10T", "idiooooot", "id\u200biot", "ｉｄｉｏｔ", "idiot***"]]
+    ) == ["idiot"] * 5
     weights, _ = Lexicon({"clown": 1.0}, ["crown"]).weigh(["clown", "crown", "klown", "cloud"])
     assert weights.tolist() == [1.0, 0.0, 0.5, 0.0]
 
 
 def test_context_separates_abuse_from_quotation(spark):
-    toxic = ["You are an idiot.", "you st*pid imbecille", "¡M0ron! What a basterd", f"{prose(1, 40_000)} {'you idiot ' * 5}"]
-    clean = ['They wrote "you are an idiot" on the wall.', "The word “moron” is an insult.", prose(2, 50), "", None, "*"]
+    toxic = [
+        "You are an idiot.", "you st*pid imbecille", "¡M0ron! What a basterd", f"{prose(1, 40_000)} {'you idiot ' * 5}"
+    ]
+    clean = [
+        'They wrote "you are an idiot" on the wall.', "The word “moron” is an insult.", prose(2, 50), "", None, "*"
+    ]
     documents = documents_of(spark, [*((1, text) for text in toxic), *((None, text) for text in clean * 2)])
     kept = drop_toxic(documents, UNTRAINED)
     assert kept.columns == documents.columns

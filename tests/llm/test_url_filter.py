@@ -17,15 +17,33 @@ RULES = "verdict string, host string, path string"
 def brute_force(url: str | None) -> tuple:
     parts = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [(at + under, verdict) for verdict, at, under in URL_RULES if f".{host}".endswith(f".{at}") and path.startswith(under)]
+    fitting = [
+        (at + under, verdict)
+        for verdict, at, under in URL_RULES
+        if f".{host}".endswith(f".{at}") and path.startswith(under)
+    ]
     return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
 
 
 def test_the_longest_fitting_rule_wins(spark):
-    hosts = ["example.com", "A.WWW.Example.com", "notexample.com", "com", "xcom", "É.net", "a.net:80", "", "a." * 5_000 + "net"]
+    hosts = [
+        "example.com",
+        "A.WWW.Example.com",
+        "notexample.com",
+        "com",
+        "xcom",
+        "É.net",
+        "a.net:80",
+        "",
+        "a." * 5_000 + "net",
+    ]
     paths = ["", "/", "/en/", "/en", "/EN/x", "/es/1?a=/fr/", "?/en/", "/fr/#x://y/"]
-    urls = [None, "", "example.com/en/", "x?y=http://example.com/en/", *(f"https://{h}{p}" for h in hosts for p in paths)]
-    pages = pages_of(spark, [*((number, url, None) for number, url in enumerate(urls)), (None, None, None), (0, None, "")])
+    urls = [
+        None, "", "example.com/en/", "x?y=http://example.com/en/", *(f"https://{h}{p}" for h in hosts for p in paths)
+    ]
+    pages = pages_of(
+        spark, [*((number, url, None) for number, url in enumerate(urls)), (None, None, None), (0, None, "")]
+    )
     judged = judge_urls(pages, spark.createDataFrame(URL_RULES, RULES), alias_links(pages))
     expected = [(number, *brute_force(url)) for number, url in [(None, None), (0, None), *enumerate(urls)]]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == expected
@@ -45,11 +63,15 @@ def test_blocks_spread_over_redirects_and_canonical_links_but_not_to_allowed_pag
     ]
     pages = pages_of(spark, [(number, url, html) for number, (url, html, _) in enumerate(cases)])
     hops = [(f"http://hop{n}.test/", f"http://hop{(n + 1) % 6}.test/") for n in range(6)]
-    log = spark.createDataFrame([*hops, ("http://hop4.test/", "http://a.test/dir/2"), (None, "x")], "url string, target string")
+    log = spark.createDataFrame(
+        [*hops, ("http://hop4.test/", "http://a.test/dir/2"), (None, "x")], "url string, target string"
+    )
     rules = [("block", "bad.test", "/"), ("allow", "good.test", "/"), ("block", None, "/")]
     rules += [("block", "tie.test", "/"), ("allow", "tie.test", "/")]
     judged = judge_urls(pages, spark.createDataFrame(rules, RULES), alias_links(pages).union(log))
-    expected = [(n, verdict, "http://bad.test/x" if verdict == "block" else None) for n, (*_, verdict) in enumerate(cases)]
+    expected = [
+        (n, verdict, "http://bad.test/x" if verdict == "block" else None) for n, (*_, verdict) in enumerate(cases)
+    ]
     assert rows_of(judged, "page_id", "verdict", "blocked_by") == expected
 
 
@@ -57,4 +79,6 @@ def test_references_resolve_as_in_the_standard_library(spark):
     references = ["x", "./x", "../x?a=../b", "../../../x", "/x/../y", "..", "?q=1", "//b.test/x", "ftp://c.test/"]
     pairs = [(base, reference) for base in ("http://a.test", "https://a.test/p/q/r?s") for reference in references]
     rows = spark.createDataFrame(pairs, "base string, reference string")
-    assert [url for (url,) in rows.select(resolved(F.col("base"), F.col("reference"))).collect()] == [urljoin(*p) for p in pairs]
+    assert [
+        url for (url,) in rows.select(resolved(F.col("base"), F.col("reference"))).collect()
+    ] == [urljoin(*p) for p in pairs]

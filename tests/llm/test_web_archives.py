@@ -59,12 +59,19 @@ def test_only_the_chosen_ranges_of_a_foreign_package_are_read(spark, tmp_path):
     body = gzip.compress(b"wanted")
     http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
     http += b"5\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (body[:5], len(body) - 5, body[5:])
-    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(http) + http
+    record = b"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(
+        http
+    ) + http
     # The first record is deliberately damaged for the test, and the last lies beyond its file.
     ranges = {"damaged": (0, 7), "wanted": (7, len(record)), "beyond": (7, 10_000)}
-    lines = [json.dumps({"url": url, "offset": str(at), "length": str(n), "filename": "a.warc"}) for url, (at, n) in ranges.items()]
+    lines = [
+        json.dumps({"url": url, "offset": str(at), "length": str(n), "filename": "a.warc"})
+        for url, (at, n) in ranges.items()
+    ]
     with zipfile.ZipFile(tmp_path / "foreign.wacz", "w") as archive:
-        archive.writestr("indexes/index.cdx.gz", gzip.compress("".join(f"key 2024 {line}\n" for line in lines).encode()))
+        archive.writestr(
+            "indexes/index.cdx.gz", gzip.compress("".join(f"key 2024 {line}\n" for line in lines).encode())
+        )
         archive.writestr("archive/a.warc", b"garbage" + record)
     entries = read_entries(spark.createDataFrame([(str(tmp_path / "foreign.wacz"),), (None,)], "package string"))
     assert rows_of(read_records(entries.where("url = 'wanted'")), "payload") == [(b"wanted",)]
