@@ -44,11 +44,12 @@ def exact_sum(value: ColumnOrName) -> Column:
     The result does not depend on row order. Casting every row to a decimal would cost far more than the
     scan, so hundredths are summed as integers and only the rare finer remainder passes through a decimal.
     Remainders are summed in units of 1e-8, which makes them whole numbers too for up to 8 places.
-    Values that no amount can have (NaN, infinite, or beyond 9e16) are skipped like nulls.
+    A value that the result cannot hold (NaN, infinite, or 1e16 and beyond) is an error.
     """
     value = as_column(value)
     nearest = F.rint(value * 100)
-    hundredths = nearest.try_cast("bigint")
+    refusal = F.raise_error(F.concat(F.lit("cannot sum an amount of "), value.cast("string")))
+    hundredths = F.when(F.abs(value) >= 1e16, refusal).otherwise(nearest.cast("bigint"))
     remainder = F.when(
         (nearest / 100 != value) | (F.abs(value) >= 1e13),
         ((value.try_cast(_AS_PRINTED) * 100 - hundredths).cast("decimal(24,18)") * 1_000_000).cast("double"),
