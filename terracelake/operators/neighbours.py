@@ -5,23 +5,21 @@ multiplies one block with another and passes on only the best few candidates per
 Both searches take the columns ``id`` and ``vector`` as ``usable_vectors`` gives them.
 """
 
-import math
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terracelake.scratch import materialize_measured
+from terracelake.operators.dedup import first_per_key
+from terracelake.operators.joins import with_group_aggregates
+from terracelake.scratch import materialize, materialize_measured
 
 QUERY_BLOCK = 8_192
 CANDIDATE_BLOCK = 16_384
 MAX_PARTITIONS = 200_000
-# The approximate search compares fewer vectors than this exactly.
-MIN_APPROXIMATED = 256
-# Bounds on what the approximate search collects to choose its cells and tune itself.
-MAX_CELLS = 4_096
+# The approximate search tunes itself on this many queries, and this many times as many neighbours as are wanted.
 TRIAL_QUERIES = 256
 TRIAL_DEPTH = 20
 
@@ -48,22 +46,32 @@ def exact_neighbours(
 def approximate_neighbours(vectors: DataFrame, k: int, max_loss: float) -> DataFrame:
     """Like ``exact_neighbours``, but each vector is compared only with the cells nearest to it.
 
-    Cells gather around sampled vectors, so dense regions get more of them. A trial on sampled queries finds
-    how many cells to visit for the mean similarity to fall at most ``max_loss`` below the exact one.
+    Cells gather around sampled vectors, so dense regions get more of them, and their number grows with the root of
+    the rows. The centres stay a table, in which the same blocked search finds each vector's nearest. A trial on
+    sampled queries finds how many cells to visit for the mean similarity to fall at most ``max_loss`` below the exact.
     """
-    lengths = vectors.groupBy(F.size("vector")).count().where(F.col("count") >= MIN_APPROXIMATED)
-    counts = dict(lengths.collect())
-    rare = vectors.where(~F.size("vector").isin(*counts))
-    queries, candidates = [_in_one_cell(rare)], [_in_one_cell(rare)]
-    for length, count in counts.items():
-        alike = vectors.where(F.size("vector") == length)
-        cell_count = min(math.isqrt(count) // 4, MAX_CELLS)
-        sample = alike.orderBy(F.xxhash64("id"), "id").limit(cell_count + TRIAL_QUERIES).toArrow()
-        centres = np.unique(_unit_rows(sample["vector"][:cell_count]), axis=0)
-        visits = _visits_needed(alike, sample[cell_count:], centres, k, max_loss)
-        queries.append(_in_cells(alike, _nearest_cells(centres, visits)))
-        candidates.append(_in_cells(_candidates(alike, k), _nearest_cells(centres, 1)))
-    return _search(reduce(DataFrame.union, queries), reduce(DataFrame.union, candidates), k)
+    counted = with_group_aggregates(
+        vectors.withColumn(
+            "length", F.size("vector")
+        ), ["length"], F.count("*").alias("rows"), F.min("id").alias("first")
+    )
+    sampled = counted.where("id = first OR pmod(xxhash64('centre', id), rows) + 2 <= sqrt(rows) / 4")
+    distinct = first_per_key(sampled.select("id", "vector"), ["vector"], ["id"])
+    centres, found = materialize_measured(distinct, "centres", cells=F.count("*"))
+
+    def nearest_cells(queries: DataFrame, count: int) -> DataFrame:
+        nearest = _search(_in_one_cell(queries), _in_one_cell(centres), count, others_only=False)
+        return nearest.selectExpr("id", "neighbour_id AS cell", "neighbour_rank AS visit")
+
+    trial = materialize(vectors.orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES), "trial")
+    depth = k * TRIAL_DEPTH
+    truth = materialize(_search(_in_one_cell(trial), _in_one_cell(_candidates(vectors, depth)), depth), "truth")
+    neighbours = vectors.join(F.broadcast(truth.selectExpr("neighbour_id AS id")), "id", "left_semi")
+    homes = nearest_cells(neighbours, 1).selectExpr("id AS neighbour_id", "cell")
+    reached = truth.join(homes, "neighbour_id").join(nearest_cells(trial, found.get("cells") or 1), ["id", "cell"])
+    visited = materialize(nearest_cells(vectors, _visits_needed(reached.toArrow(), k, max_loss)), "visits")
+    queries = _in_cells(vectors.join(visited, "id"), F.col("cell"))
+    return _search(queries, _in_cells(_candidates(vectors, k).join(visited.where("visit = 1"), "id"), F.col("cell")), k)
 
 
 def _candidates(vectors: DataFrame, k: int) -> DataFrame:
@@ -72,38 +80,32 @@ def _candidates(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1).drop("copy_no")
 
 
-def _in_cells(vectors: DataFrame, cells: Column) -> DataFrame:
-    return vectors.select("id", "vector", F.size("vector").alias("length"), F.explode(cells).alias("cell"))
+def _in_cells(vectors: DataFrame, cell: Column) -> DataFrame:
+    return vectors.select("id", "vector", F.size("vector").alias("length"), cell.alias("cell"))
 
 
 def _in_one_cell(vectors: DataFrame) -> DataFrame:
-    return _in_cells(vectors, F.array(F.lit(0)))
+    return _in_cells(vectors, F.lit(0))
 
 
-def _nearest_cells(centres: np.ndarray, count: int) -> Column:
-    def nearest(vectors: pa.Array) -> pa.Array:
-        cells = np.argpartition(-_unit_rows(vectors) @ centres.T, count - 1, axis=1)[:, :count].astype(np.int32)
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1, dtype=np.int32) * count, cells.ravel())
+def _visits_needed(reached: pa.Table, k: int, max_loss: float) -> int:
+    """The fewest cells per query with which the trial queries lose no neighbour, and at most ``max_loss`` on average.
 
-    return F.arrow_udf(nearest, "array<int>")("vector")
+    ``reached`` has the trial's true neighbours, each with the ``visit`` that would find it.
+    """
+    ranked = reached.sort_by([("id", "ascending"), ("neighbour_rank", "ascending")])
+    query, similarity, visit = (ranked[name].to_numpy() for name in ("id", "similarity", "visit"))
 
+    def best_within(visits: int) -> np.ndarray:
+        owners = query[visit <= visits]
+        return similarity[visit <= visits][np.arange(len(owners)) - np.searchsorted(owners, owners) < k]
 
-def _visits_needed(vectors: DataFrame, trial: pa.Table, centres: np.ndarray, k: int, max_loss: float) -> int:
-    """The fewest cells per query with which the trial queries lose at most ``max_loss`` on average."""
-    depth = k * TRIAL_DEPTH
-    queries = vectors.sparkSession.createDataFrame(trial, vectors.schema)
-    truth = _search(_in_one_cell(queries), _in_one_cell(_candidates(vectors, depth)), depth)
-    found = vectors.withColumnRenamed("id", "neighbour_id").join(F.broadcast(truth), "neighbour_id").toArrow()
-    found, trial = found.sort_by([("id", "ascending"), ("neighbour_rank", "ascending")]), trial.sort_by("id")
-    similarity = found["similarity"].to_numpy().reshape(len(trial), -1)
-    home_cell = (_unit_rows(found["vector"]) @ centres.T).argmax(axis=1).reshape(similarity.shape)
-    visit_order = np.argsort(np.argsort(-_unit_rows(trial["vector"]) @ centres.T, axis=1), axis=1)
-    reached_at = np.take_along_axis(visit_order, home_cell, axis=1)
-    for visits in range(2, len(centres)):
-        reached = np.sort(np.where(reached_at < visits, similarity, -1), axis=1)[:, -k:]
-        if similarity[:, :k].mean() - reached.mean() <= max_loss:
+    most = int(visit.max(initial=2))
+    exact = best_within(most)
+    for visits in np.unique(visit.clip(2)).tolist():
+        if len(found := best_within(visits)) == len(exact) and exact.mean() - found.mean() <= max_loss:
             return visits
-    return len(centres)
+    return most
 
 
 def _search(
@@ -112,8 +114,9 @@ def _search(
     k: int,
     query_block: int = QUERY_BLOCK,
     candidate_block: int = CANDIDATE_BLOCK,
+    others_only: bool = True,
 ) -> DataFrame:
-    """Rank for each query the ``k`` best candidates in any of its cells."""
+    """Rank for each query the ``k`` best candidates in any of its cells, by default except that of its own id."""
     both = queries.withColumn("is_query", F.lit(True)).union(candidates.withColumn("is_query", F.lit(False)))
     cells = both.groupBy(*_CELL).agg(
         F.expr(f"ceil(count_if(is_query) / {query_block}) AS query_blocks"),
@@ -138,17 +141,18 @@ def _search(
     product = [*_CELL, "query_block", "candidate_block"]
     blocks = placed.repartition(min(total["products"] or 1, MAX_PARTITIONS), *product).groupBy(*product)
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour_id"))
-    ranked = blocks.applyInArrow(lambda rows: _best_in_block(rows, k), _MATCHES).withColumn("neighbour_rank", rank)
+    matches = blocks.applyInArrow(lambda rows: _best_in_block(rows, k, others_only), _MATCHES)
+    ranked = matches.withColumn("neighbour_rank", rank)
     return ranked.where(F.col("neighbour_rank") <= k).select("id", "neighbour_rank", "neighbour_id", "similarity")
 
 
-def _best_in_block(rows: pa.Table, k: int) -> pa.Table:
+def _best_in_block(rows: pa.Table, k: int, others_only: bool) -> pa.Table:
     ids, units = rows["id"].to_numpy(), _unit_rows(rows["vector"])
     is_query = rows["is_query"].to_numpy()
     queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
     best = partial(_best_for_queries, ids[candidates], units[candidates], units[candidates].astype(np.float32), k)
     chunks = np.array_split(queries, len(queries) // _ROWS_PER_PRODUCT + 1)
-    columns = zip(*(best(ids[chunk], units[chunk]) for chunk in chunks))
+    columns = zip(*(best(ids[chunk], units[chunk], others_only) for chunk in chunks))
     return pa.table([np.concatenate(column) for column in columns], ["id", "neighbour_id", "similarity"])
 
 
@@ -171,13 +175,15 @@ def _best_for_queries(
     k: int,
     query_ids: np.ndarray,
     queries: np.ndarray,
+    others_only: bool,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shortlist in single precision unless that is too blunt, then score so that equal vectors tie exactly."""
     query, candidate = _shortlist(queries.astype(np.float32), rough_candidates, k)
     if len(query) > 10 * (k + 1) * len(queries):
         query, candidate = _shortlist(queries, candidates, k)
-    is_other = query_ids[query] != candidate_ids[candidate]
-    query, candidate = query[is_other], candidate[is_other]
+    if others_only:
+        is_other = query_ids[query] != candidate_ids[candidate]
+        query, candidate = query[is_other], candidate[is_other]
     similarity = np.empty(len(query))
     for start in range(0, len(query), CANDIDATE_BLOCK):
         part = slice(start, start + CANDIDATE_BLOCK)
