@@ -1,9 +1,12 @@
 """Patches: groups of shapes that are connected by touching or overlapping.
 
 A patch needs only enough links to connect it, not every pair that meets. So where shapes pile up they are
-compared in small blocks, and only shapes that this leaves apart are compared with the rest of the pile.
+compared in small blocks. The groups that this leaves apart are cut along ever finer grids, and are compared
+only in the cells that they still share.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from terracelake.spatial.tiles import CELL, MEET_FIELDS, choose_cell_size, tile_
 # Up to this many shapes in one place are all compared with each other; more are dealt into small blocks.
 BLOCK_SIZE = 48
 PILE_BLOCK_SIZE = 8
+# Cutting a tile costs about as much as this many comparisons. Grids end at about a centimetre.
+TILE_COST = 2
+FINEST_CELL = 2.0**-23
 
 _BOXES_MEET = "l.west <= r.east AND r.west <= l.east AND l.south <= r.north AND r.south <= l.north"
 
@@ -27,20 +33,21 @@ def label_patches(features: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
     originals = drawn.groupBy("drawing").agg(F.min("id").alias("id"), F.first("geometry_wkt").alias("geometry_wkt"))
     copies = with_group_aggregates(drawn, ["drawing"], F.min("id").alias("original")).select("id", "original")
 
-    tiles = _boxed_tiles(parse_shapes(originals, ["id"]))
+    shapes = parse_shapes(originals, ["id"])
+    size = choose_cell_size(shapes)
+    tiles = _boxed_tiles(shapes, size)
     extent = F.expr("sqrt(avg(pow(greatest(east - west, north - south), 2)))").alias("extent")
     cells = tiles.groupBy(*CELL).agg(F.count("*").alias("tiles"), extent)
     crowded, found = materialize_measured(cells.where(F.col("tiles") > block_size), "crowded", cells=F.count("*"))
     sparse = tiles.join(crowded, CELL, "left_anti") if found["cells"] else tiles
     links = copies.union(_links(sparse, sparse, CELL, "l.id < r.id"))
     if found["cells"]:
-        links = links.union(_crowded_links(_into_buckets(tiles.join(crowded, CELL), block_size)))
+        links = links.union(_crowded_links(_into_buckets(tiles.join(crowded, CELL), block_size), originals, size))
     return label_components(drawn.select("id"), "id", links, "patch_id")
 
 
-def _boxed_tiles(shapes: Shapes) -> DataFrame:
+def _boxed_tiles(shapes: Shapes, size: float) -> DataFrame:
     """Tiles with the part of their shape's bounding box that lies in the cell, in grid units."""
-    size = choose_cell_size(shapes)
     bounds = (
         F.expr(f"{end}(array_{end}(ring.{axis})) / {size}D AS {end}_{axis}")
         for end in ("min", "max")
@@ -73,19 +80,49 @@ def _into_buckets(tiles: DataFrame, block_size: int) -> DataFrame:
     return materialize(with_group_aggregates(buckets, ["bucket"], F.expr(blocks)), "buckets")
 
 
-def _crowded_links(buckets: DataFrame) -> DataFrame:
+def _crowded_links(buckets: DataFrame, features: DataFrame, size: float) -> DataFrame:
     """Enough links to connect all shapes that meet within a bucket."""
     # Dealing the shapes into blocks twice chains the blocks of a pile together.
     deals = buckets.selectExpr("*", "explode(sequence(0, int(blocks > 1))) AS deal")
     dealt = deals.selectExpr("*", "pmod(xxhash64(id, bucket, deal), blocks) AS block")
     sampled = _links(dealt, dealt, ["bucket", "deal", "block"], "l.id < r.id")
     groups = materialize(label_components(buckets.select("id").distinct(), "id", sampled, "group"), "groups")
-    members = dealt.where("deal = 0 AND blocks > 1").join(groups, "id")
-    sizes = members.groupBy("bucket", "group").count()
-    piles = sizes.groupBy("bucket").agg(F.max(F.struct("count", "group"))["group"].alias("pile"))
-    outsiders = lookup(members, piles, ["bucket"]).where("group != pile")
-    visiting = outsiders.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
-    return groups.union(_links(visiting, members, ["bucket", "block"], "l.group != r.group"))
+    members = buckets.where("blocks > 1").drop("blocks").join(groups, "id")
+    links = [groups]
+    while True:
+        mixed, cost = _mixed_buckets(members)
+        is_costly = F.col("outsiders") > PILE_BLOCK_SIZE
+        if cost:
+            contested = parse_shapes(features.join(mixed.where(is_costly), "id", "left_semi"), ["id"])
+            size = min(size, choose_cell_size(contested)) / 4
+        if not cost or TILE_COST * contested.cells_covered(size) >= cost or size < FINEST_CELL:
+            return reduce(DataFrame.union, links, _outsider_links(mixed))
+        links.append(_outsider_links(mixed.where(~is_costly)))
+        members = _boxed_tiles(contested, size).withColumn("bucket", F.xxhash64(*CELL)).join(groups, "id")
+
+
+def _mixed_buckets(members: DataFrame) -> tuple[DataFrame, int]:
+    """The members of buckets that hold ``outsiders`` besides their largest group, the ``pile``.
+
+    Also gives the number of comparisons that the buckets with many outsiders would take.
+    """
+    sizes = members.groupBy("bucket", "group").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "group"))["group"].alias("pile"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / PILE_BLOCK_SIZE).alias("blocks"),
+    )
+    cost = F.expr(f"sum(IF(outsiders > {PILE_BLOCK_SIZE}, outsiders, 0))")
+    mixed, measured = materialize_measured(
+        lookup(members, sizes.where("outsiders > 0"), ["bucket"]), "mixed", cost=cost
+    )
+    return mixed, measured.get("cost") or 0
+
+
+def _outsider_links(mixed: DataFrame) -> DataFrame:
+    """Compare each outsider with every block of its bucket."""
+    visiting = mixed.where("group != pile").withColumn("block", F.expr("explode(sequence(0L, blocks - 1))"))
+    hosts = mixed.withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+    return _links(visiting, hosts, ["bucket", "block"], "l.group != r.group")
 
 
 def _links(left: DataFrame, right: DataFrame, on: list[str], condition: str) -> DataFrame:

@@ -4,8 +4,7 @@ import random
 
 import pytest
 
-from terracelake.spatial import joins, sql, strips, tiles
-from terracelake.spatial.patches import label_patches
+from terracelake.spatial import joins, patches, sql, strips, tiles
 from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import cut_tiles
 from tests.comparing import assert_matches_sql, physical_plan, rows_of
@@ -123,4 +122,20 @@ def test_patches_of_scattered_piled_and_copied_shapes(spark, tmp_path, block_siz
     geometries += [f"POINT({position(chance, 40)})" for _ in range(150)] + [geometries[0]] * 40
     shapes = store(spark, tmp_path, "shapes", geometries).toDF("id", "geometry_wkt")
     expected = sql.components_sql("SELECT k FROM shapes", sql.meeting_sql("FROM shapes", "FROM shapes"))
-    assert_matches_sql(label_patches(shapes, block_size).toDF("node", "smallest"), expected, str(tmp_path))
+    assert_matches_sql(patches.label_patches(shapes, block_size).toDF("node", "smallest"), expected, str(tmp_path))
+
+
+def test_two_nearby_piles_are_not_compared_shape_by_shape(spark, monkeypatch):
+    compared, links = [], patches._links
+
+    def counted_links(left, right, on, condition):
+        compared.append(left.alias("l").join(right.alias("r"), on).where(condition).count())
+        return links(left, right, on, condition)
+
+    monkeypatch.setattr(patches, "_links", counted_links)
+    # Two heaps of triangles on either side of a diagonal, so that all their bounding boxes overlap.
+    halves = [[(0.1, 0.1), (0.8, 0.1), (0.1, 0.8), (0.1, 0.1)], [(0.9, 0.9), (0.2, 0.9), (0.9, 0.2), (0.9, 0.9)]]
+    drawn = [(n, polygon_wkt([(x + n / 1e5, y) for x, y in halves[n % 2]])) for n in range(1_200)]
+    labelled = patches.label_patches(spark.createDataFrame(drawn, "id int, geometry_wkt string"))
+    assert rows_of(labelled) == [(n, n % 2) for n in range(len(drawn))]
+    assert sum(compared) < 60 * len(drawn)
