@@ -49,7 +49,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name."""
     for package in (jobs, plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            import_module(module.name)
+            if not module.name.endswith(".sql"):
+                import_module(module.name)
     return dict(jobs.JOBS)
 
 
@@ -77,5 +78,5 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if parameter.default is inspect.Parameter.empty:
         command.add_argument(parameter.name, **settings)
     else:
-        hint = f"default: {parameter.default}" if parameter.default else None
+        hint = f"default: {parameter.default}".replace("%", "%%") if parameter.default else None
         command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=hint, **settings)

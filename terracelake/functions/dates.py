@@ -1,5 +1,7 @@
 """Calendar and wall-clock expressions. None of them depends on the session's time zone."""
 
+import re
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -10,6 +12,9 @@ from terracelake.functions import ColumnOrName, as_column
 LOCAL_OFFSET_HOURS = 7
 RUN_ID_COLUMNS = ("year_month_id", "date_id", "timestamp_id")
 SECONDS_PER_DAY = 86_400
+YEAR_MONTH_DAY, DAY_MONTH_YEAR = "%Y-%m-%d", "%d/%m/%Y"
+
+_DATE_FIELDS = {"%Y": "((?!0000)[0-9]{4})", "%m": "([0-9]{1,2})", "%d": "([0-9]{1,2})"}
 
 
 def weekday_from_sunday(day: ColumnOrName) -> Column:
@@ -46,7 +51,32 @@ def local_run_ids(utc_time: ColumnOrName, offset_hours: int = LOCAL_OFFSET_HOURS
     return dict(zip(RUN_ID_COLUMNS, parts))
 
 
-def parse_day_month_year(text: ColumnOrName) -> Column:
-    """The date in text like '7/1/2025' or '07/01/2025'; null for other forms and impossible dates."""
-    form = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
-    return F.when(as_column(text).rlike(form), F.regexp_replace(text, form, "$3-$2-$1").try_cast("date"))
+def parse_date(text: ColumnOrName, patterns: Sequence[str] = (YEAR_MONTH_DAY,)) -> Column:
+    """The date by the first pattern that fits the whole text; null for other forms and impossible dates.
+
+    A pattern has ``%Y`` for four digits from 0001, and ``%m`` and ``%d`` for one or two, each once.
+    """
+    return F.coalesce(*(_parsed(as_column(text), pattern) for pattern in patterns))
+
+
+def format_date(day: ColumnOrName, pattern: str = YEAR_MONTH_DAY) -> Column:
+    """A date as text, with ``%Y``, ``%m`` and ``%d`` of the pattern padded with zeros."""
+    fields = {"%Y": (F.year(day), 4), "%m": (F.month(day), 2), "%d": (F.dayofmonth(day), 2)}
+    padded = {field: F.lpad(value.cast("string"), width, "0") for field, (value, width) in fields.items()}
+    return F.concat(*(padded.get(piece, F.lit(piece)) for piece in _pieces(pattern)))
+
+
+def _parsed(text: Column, pattern: str) -> Column:
+    pieces = _pieces(pattern)
+    if sorted(pieces[1::2]) != sorted(_DATE_FIELDS):
+        raise ValueError(f"{pattern!r} must have each of {tuple(_DATE_FIELDS)} once")
+    form = r"\A" + "".join(_DATE_FIELDS.get(piece, re.escape(piece)) for piece in pieces) + r"\z"
+    in_order = "-".join(f"${pieces[1::2].index(field) + 1}" for field in _DATE_FIELDS)
+    return F.when(text.rlike(form), F.regexp_replace(text, form, in_order).try_cast("date"))
+
+
+def _pieces(pattern: str) -> list[str]:
+    pieces = re.split("(%.?)", pattern)
+    if unknown := set(pieces[1::2]) - set(_DATE_FIELDS):
+        raise ValueError(f"{pattern!r} has the unknown fields {sorted(unknown)}")
+    return pieces

@@ -31,6 +31,11 @@ def price_change_parts(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.translate(text, "()|%", ""), F.lit(r"(?U)\S+"), 0)
 
 
+def plain_decimal(text: ColumnOrName) -> Column:
+    """The number in text like '-0.22'; null for any other form, exponents included."""
+    return F.when(as_column(text).rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), as_column(text).try_cast("double"))
+
+
 def slug(value: object) -> str:
     """Turn a value into a column name: 'Credit Card' becomes 'credit_card'."""
     name = re.sub(r"[^a-z0-9_]", "", re.sub(r"[ -]+", "_", str(value).lower()))

@@ -7,9 +7,12 @@ session's checkpoint folder. Next to the jobs are the DataFrame transformations
 """
 
 from collections.abc import Callable
-from typing import TypeVar
+from functools import wraps
+from typing import Any, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from terracelake.session import with_skew_defaults
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -17,6 +20,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line under its own name."""
-    JOBS[function.__name__] = function
-    return function
+    """Offer a function on the command line under its own name, and give any session it runs in the skew defaults."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        return function(with_skew_defaults(spark), *arguments, **options)
+
+    JOBS[function.__name__] = run
+    return run

@@ -1,13 +1,22 @@
-"""Yearly income statements and balance sheets: export, strict text loads and text cleanup."""
+"""Yearly income statements and balance sheets: export, strict text loads, text cleanup and share quotes."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracelake.functions.dates import RUN_ID_COLUMNS, local_run_ids, parse_day_month_year
-from terracelake.functions.text import clean_label, first_number, price_change_parts
+from terracelake.functions.dates import (
+    DAY_MONTH_YEAR,
+    RUN_ID_COLUMNS,
+    YEAR_MONTH_DAY,
+    format_date,
+    local_run_ids,
+    parse_date,
+)
+from terracelake.functions.text import clean_label, first_number, plain_decimal, price_change_parts
 from terracelake.jobs import job
+from terracelake.operators.dedup import latest_per_key
 from terracelake.operators.partitioning import spread
 from terracelake.sources.delimited import read_delimited, write_delimited
 from terracelake.sources.inputs import read_input
@@ -53,13 +62,15 @@ def append_delimited_statements(
 ) -> DataFrame:
     """Append a folder of headerless, pipe-delimited statement lines to the lake table, and return the table.
 
-    One malformed record fails the load, and nothing of it is appended. A load that names a date which the
-    table has already reached is skipped.
+    One malformed record fails the load, and nothing of it is appended. A folder that was appended before
+    under the same ``load_date`` is skipped.
     """
     lake = Warehouse(spark, warehouse_dir).table(STATEMENTS_LAKE)
-    if lake.has_taken(load_date):
+    taken, load = lake.state().get("taken", []), f"{load_date} {source_dir}"
+    if load in taken:
         return lake.read()
-    return lake.append(read_delimited(spark, source_dir, DELIMITED_COLUMNS, delimiter="|", header=False), load_date)
+    state = {"taken": [*taken, load]} if load_date else None
+    return lake.append(read_delimited(spark, source_dir, DELIMITED_COLUMNS, delimiter="|", header=False), state)
 
 
 @job
@@ -74,5 +85,36 @@ def statement_text_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
         first_number("chi_tieu").alias("line_number"),
         F.get(change, 0).alias("change_amount"),
         F.get(change, 1).alias("change_percent"),
-        parse_day_month_year("quote_date_text").cast("string").alias("quote_date"),
+        parse_date("quote_date_text", [DAY_MONTH_YEAR]).cast("string").alias("quote_date"),
     )
+
+
+@job
+def share_quotes(
+    spark: SparkSession,
+    source_dir: str,
+    read_patterns: Sequence[str] = (YEAR_MONTH_DAY,),
+    write_pattern: str = YEAR_MONTH_DAY,
+) -> DataFrame:
+    """The latest scraped quote per firm and day, of those whose date fits one of ``read_patterns``.
+
+    ``date_id`` is the date in ``write_pattern``. A change that is not a plain decimal is null.
+    """
+    statements = spread(read_input(spark, source_dir, "financial_statements"))
+    dated = statements.withColumn("quote_date", parse_date("quote_date_text", read_patterns))
+    quotes = dated.dropna(subset=["quote_date"])
+    change = price_change_parts("quote_change_text")
+    return latest_per_key(quotes, ["symbol", "quote_date"], ["loaded_at", "quote_change_text"]).select(
+        "symbol",
+        "quote_date",
+        format_date("quote_date", write_pattern).alias("date_id"),
+        plain_decimal(F.get(change, 0)).alias("change_amount"),
+        plain_decimal(F.get(change, 1)).alias("change_percent"),
+        "loaded_at",
+    )
+
+
+@job
+def share_quote_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The share quotes in both date forms that the scraped pages use, with date ids like '20250107'."""
+    return share_quotes(spark, source_dir, [DAY_MONTH_YEAR, YEAR_MONTH_DAY], "%Y%m%d")

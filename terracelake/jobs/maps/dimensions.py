@@ -7,7 +7,7 @@ from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import safe_divide
 from terracelake.jobs import job
 from terracelake.jobs.maps.extracts import read_divisions, read_land, read_places
-from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
+from terracelake.jobs.wards.boundaries import linked_wards
 from terracelake.quality.declared import foreign_keys, not_null, primary_key, unique
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import largest_overlaps
@@ -69,9 +69,10 @@ def land_class_dimension(land: DataFrame) -> DataFrame:
 @job
 def dim_division_area(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the division dimension, with each administrative polygon assigned to one ward."""
-    wards = read_wards(spark, source_dir)
-    divisions = division_dimension(read_divisions(spark, source_dir, current_only=True), ward_tiles(wards))
-    return Warehouse(spark, warehouse_dir).rebuild(DIM_DIVISION_AREA, divisions, dim_ward=wards)
+    warehouse = Warehouse(spark, warehouse_dir)
+    wards = linked_wards(warehouse, source_dir)
+    divisions = division_dimension(read_divisions(spark, source_dir, current_only=True), wards.tiles())
+    return warehouse.rebuild(DIM_DIVISION_AREA, divisions, dim_ward=wards.rows)
 
 
 @job

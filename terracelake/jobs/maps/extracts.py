@@ -50,41 +50,57 @@ def flatten_places(places: DataFrame) -> DataFrame:
     )
 
 
-def read_country(spark: SparkSession, source_dir: str) -> Tiles:
+def country_tiles(divisions: DataFrame) -> Tiles:
     """Every distinct land mass and sea zone that any extract has drawn for the home country."""
-    outlines = _home_divisions(spark, source_dir).where("subtype = 'country'").select("geometry_wkt").distinct()
+    outlines = _at_home(divisions).where("subtype = 'country'").select("geometry_wkt").distinct()
     return cut_tiles(parse_shapes(outlines.withColumn("outline", F.md5("geometry_wkt")), ["outline"]))
 
 
-def read_divisions(spark: SparkSession, source_dir: str, current_only: bool = False) -> DataFrame:
+def extract_divisions(divisions: DataFrame, current_only: bool = False) -> DataFrame:
     """The home country's administrative polygons with their centroids, on request the latest of each only."""
-    divisions = _home_divisions(spark, source_dir).selectExpr(
-        "*", "names.primary AS location_name", "region_code AS region"
-    )
-    chosen = current_versions(divisions) if current_only else spread(divisions)
+    flat = _at_home(divisions).selectExpr("*", "names.primary AS location_name", "region_code AS region")
+    chosen = current_versions(flat) if current_only else spread(flat)
     return _as_landed(with_centroid(chosen, "latitude", "longitude"), LANDED_DIVISIONS)
 
 
-def read_places(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_places(places: DataFrame, country: Tiles) -> DataFrame:
     """The named places within or on the border of the home country."""
     longitude, latitude = first_position("geometry_wkt")
-    named = flatten_places(read_input(spark, source_dir, "map_places")).where("place_name IS NOT NULL")
+    named = flatten_places(places).where("place_name IS NOT NULL")
     located = named.withColumns({"latitude": latitude, "longitude": longitude})
-    country = read_country(spark, source_dir)
     at_home = join_points(located, country, "longitude", "latitude", "left_semi", border_counts=True)
     return _as_landed(at_home, LANDED_PLACES)
 
 
-def read_land(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_land(features: DataFrame, country: Tiles) -> DataFrame:
     """The land features that share a point with the home country, uncut, with their centroids."""
-    features = read_input(spark, source_dir, "land_features").where("geometry_wkt IS NOT NULL")
-    at_home = rows_meeting(features, ["id", "loaded_at"], read_country(spark, source_dir))
+    at_home = rows_meeting(features.where("geometry_wkt IS NOT NULL"), ["id", "loaded_at"], country)
     located = with_centroid(at_home.withColumn("land_name", F.col("names.primary")), "latitude", "longitude")
     return _as_landed(located, LANDED_LAND)
 
 
-def _home_divisions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_input(spark, source_dir, "division_areas").where(F.col("country") == HOME_COUNTRY)
+def read_country(spark: SparkSession, source_dir: str) -> Tiles:
+    """The ``country_tiles`` of the source."""
+    return country_tiles(read_input(spark, source_dir, "division_areas"))
+
+
+def read_divisions(spark: SparkSession, source_dir: str, current_only: bool = False) -> DataFrame:
+    """The ``extract_divisions`` of the source."""
+    return extract_divisions(read_input(spark, source_dir, "division_areas"), current_only)
+
+
+def read_places(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``extract_places`` of the source."""
+    return extract_places(read_input(spark, source_dir, "map_places"), read_country(spark, source_dir))
+
+
+def read_land(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``extract_land`` of the source."""
+    return extract_land(read_input(spark, source_dir, "land_features"), read_country(spark, source_dir))
+
+
+def _at_home(divisions: DataFrame) -> DataFrame:
+    return divisions.where(F.col("country") == HOME_COUNTRY)
 
 
 def _as_landed(rows: DataFrame, dataset: Dataset) -> DataFrame:

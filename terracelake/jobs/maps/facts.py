@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +12,22 @@ from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import safe_divide
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
-from terracelake.jobs.maps.dimensions import land_class_dimension, place_category_dimension
+from terracelake.jobs.maps.dimensions import (
+    DIM_LAND_CLASS,
+    DIM_PLACE_CATEGORY,
+    land_class_dimension,
+    place_category_dimension,
+)
 from terracelake.jobs.maps.extracts import current_versions, read_land, read_places
-from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
+from terracelake.jobs.maps.ingest import LAND, PLACES, MapLayer, land_layers, refresh_staging
+from terracelake.jobs.wards.boundaries import linked_wards
 from terracelake.operators.dedup import first_per_key
-from terracelake.operators.incremental import backlog, latest_date, loaded_by
+from terracelake.operators.incremental import EMPTY_WATERMARK, latest_date, pending_loads
 from terracelake.operators.joins import lookup
-from terracelake.quality.declared import foreign_keys, primary_key
+from terracelake.quality.declared import foreign_keys, not_null, primary_key
 from terracelake.scratch import materialize
-from terracelake.sources.table import Table
+from terracelake.sources.landing import run_date
+from terracelake.sources.table import Audit, Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import join_points, overlaps
 from terracelake.spatial.shapes import parse_shapes
@@ -27,19 +35,56 @@ from terracelake.spatial.tiles import Tiles
 
 logger = logging.getLogger(__name__)
 
-_SHARED_KEYS = foreign_keys(sk_ward="dim_ward", sk_date_ingested="dim_date.sk_date")
+_BY_LOAD = ("sk_date_ingested",)
+_SHARED_KEYS = {"sk_ward": "dim_ward", "sk_date_ingested": "dim_date.sk_date"}
 FACT_PLACE = TableSpec(
     "silver",
     "fact_place",
-    tests=primary_key("sk_place") + _SHARED_KEYS + foreign_keys(sk_place_category="dim_place_category"),
+    _BY_LOAD,
+    primary_key("sk_place")
+    + not_null("sk_place_category", "sk_date_ingested")
+    + foreign_keys(**_SHARED_KEYS, sk_place_category="dim_place_category"),
 )
 FACT_LAND_FEATURE = TableSpec(
     "silver",
     "fact_land_feature",
-    tests=primary_key("sk_land_feature") + _SHARED_KEYS + foreign_keys(sk_land_class="dim_land_class"),
+    _BY_LOAD,
+    primary_key("sk_land_feature")
+    + not_null("sk_ward", "sk_land_class", "sk_date_ingested")
+    + foreign_keys(**_SHARED_KEYS, sk_land_class="dim_land_class"),
 )
 
 
+@dataclass(frozen=True)
+class MapFact:
+    """A fact table, its key, the map layer that it follows, and how that layer gives the fact and its classes."""
+
+    table: TableSpec
+    key: str
+    layer: MapLayer
+    rows: Callable[[DataFrame, Tiles], DataFrame]
+    dimension: TableSpec
+    dimension_rows: Callable[[DataFrame], DataFrame]
+
+    def refresh(
+        self, fact: Table, staging: Table, feed: Table, tiles: Callable[[], Tiles], audit: Audit | None = None
+    ) -> None:
+        """Once per pending load, delete and insert the rows from the fact's latest ingestion date on.
+
+        They are read from staging. As that keeps only an id's recent versions, the earlier loads of a backlog come
+        from the feed.
+        """
+        loads = pending_loads(fact, staging)
+        for load in loads:
+            mark = None
+            if fact.exists():
+                calendar = date_dimension(fact.spark).selectExpr("sk_date AS sk_date_ingested", "date_day")
+                mark = latest_date(fact.read().join(F.broadcast(calendar), "sk_date_ingested"), "date_day")
+            is_due = run_date().between(min(mark or EMPTY_WATERMARK, load.first), load.day)
+            batch = (staging if load is loads[-1] else feed).read().where(is_due)
+            fact.upsert(self.rows(batch, tiles()), [self.key], load.state, audit)
+
+
 def has_category() -> Column:
     """Whether a place can be linked to the category dimension."""
     return F.expr("primary_category IS NOT NULL")
@@ -60,12 +105,17 @@ def stored_land(spark: SparkSession, source_dir: str) -> DataFrame:
     return materialize(read_land(spark, source_dir).drop("latitude", "longitude"), "land")
 
 
+def with_ward(places: DataFrame, key: str, wards: Tiles) -> DataFrame:
+    """Add ``ma_xa`` and ``sk_ward`` of the ward that holds each place; on disputed ground the smallest key wins."""
+    located = join_points(places, wards, "longitude", "latitude", "left")
+    keyed = located.withColumn("sk_ward", F.when(F.col("ma_xa").isNotNull(), surrogate_key("ma_xa")))
+    return first_per_key(keyed, [key], ["sk_ward"])
+
+
 def place_fact(places: DataFrame, wards: Tiles) -> DataFrame:
-    """The newest version of each place with the ward that holds it; on disputed ground the smallest key wins."""
+    """The newest version of each place with the ward that holds it."""
     current = current_versions(places).where(has_category() & in_calendar("loaded_at"))
-    located = join_points(current, wards, "longitude", "latitude", "left")
-    keyed = located.withColumn("sk_ward", F.when(F.col("ma_xa").isNotNull(), surrogate_key("ma_xa")))
-    return first_per_key(keyed, ["id"], ["sk_ward"]).select(
+    return with_ward(current, "id", wards).select(
         surrogate_key("id").alias("sk_place"),
         "sk_ward",
         surrogate_key("primary_category").alias("sk_place_category"),
@@ -99,44 +149,42 @@ def land_fact(land: DataFrame, wards: Tiles) -> DataFrame:
     )
 
 
+PLACE_FACT = MapFact(FACT_PLACE, "sk_place", PLACES, place_fact, DIM_PLACE_CATEGORY, place_category_dimension)
+LAND_FACT = MapFact(FACT_LAND_FEATURE, "sk_land_feature", LAND, land_fact, DIM_LAND_CLASS, land_class_dimension)
+
+
 @job
 def fact_place(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the place fact: each place's newest version, its ward, and keys to category and calendar."""
-    wards = read_wards(spark, source_dir)
-    places, tiles = side_by_side(spark, lambda: stored_places(spark, source_dir), lambda: ward_tiles(wards))
-    parents = {"dim_ward": wards, "dim_place_category": place_category_dimension(places)}
+    warehouse = Warehouse(spark, warehouse_dir)
+    wards = linked_wards(warehouse, source_dir)
+    places, tiles = side_by_side(spark, lambda: stored_places(spark, source_dir), wards.tiles)
+    parents = {"dim_ward": wards.rows, "dim_place_category": place_category_dimension(places)}
     unclassified = current_versions(places).where(~has_category())
-    return _rebuild(Warehouse(spark, warehouse_dir), FACT_PLACE, place_fact(places, tiles), parents, unclassified)
+    return _rebuild(warehouse, FACT_PLACE, place_fact(places, tiles), parents, unclassified)
 
 
 @job
 def fact_land_feature(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the land fact: the area of each land feature within each ward that it meets."""
-    wards = read_wards(spark, source_dir)
-    land, tiles = side_by_side(spark, lambda: stored_land(spark, source_dir), lambda: ward_tiles(wards))
-    parents = {"dim_ward": wards, "dim_land_class": land_class_dimension(land)}
+    warehouse = Warehouse(spark, warehouse_dir)
+    wards = linked_wards(warehouse, source_dir)
+    land, tiles = side_by_side(spark, lambda: stored_land(spark, source_dir), wards.tiles)
+    parents = {"dim_ward": wards.rows, "dim_land_class": land_class_dimension(land)}
     unclassified = current_versions(land).where(~has_land_class())
-    return _rebuild(Warehouse(spark, warehouse_dir), FACT_LAND_FEATURE, land_fact(land, tiles), parents, unclassified)
+    return _rebuild(warehouse, FACT_LAND_FEATURE, land_fact(land, tiles), parents, unclassified)
 
 
 @job
 def fact_place_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the place fact once per new load date. A place that loses its category keeps its earlier row."""
-    places, tiles = side_by_side(
-        spark, lambda: stored_places(spark, source_dir), lambda: ward_tiles(read_wards(spark, source_dir))
-    )
-    fact = Warehouse(spark, warehouse_dir).table(FACT_PLACE)
-    return _refresh(fact, "sk_place", places, lambda batch: place_fact(batch, tiles))
+    return _refresh(Warehouse(spark, warehouse_dir), source_dir, PLACE_FACT)
 
 
 @job
 def fact_land_feature_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the land fact once per new load date. Rows of wards that a feature has left stay as they were."""
-    land, tiles = side_by_side(
-        spark, lambda: stored_land(spark, source_dir), lambda: ward_tiles(read_wards(spark, source_dir))
-    )
-    fact = Warehouse(spark, warehouse_dir).table(FACT_LAND_FEATURE)
-    return _refresh(fact, "sk_land_feature", land, lambda batch: land_fact(batch, tiles))
+    return _refresh(Warehouse(spark, warehouse_dir), source_dir, LAND_FACT)
 
 
 def _rebuild(
@@ -150,12 +198,16 @@ def _rebuild(
     return stored
 
 
-def _refresh(fact: Table, key: str, feed: DataFrame, to_fact: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    calendar = date_dimension(fact.spark).selectExpr("sk_date AS sk_date_ingested", "date_day")
-    loads, feed = backlog(feed, fact)
-    for load in loads:
-        since = None
-        if fact.exists():
-            since = latest_date(fact.read().join(F.broadcast(calendar), "sk_date_ingested"), "date_day")
-        fact.upsert(to_fact(feed.where(loaded_by(load, since))), [key], load)
-    return fact.read() if fact.exists() else to_fact(feed)
+def _refresh(warehouse: Warehouse, source_dir: str, kind: MapFact) -> DataFrame:
+    """Carry a layer's new files through its feed and staging table into its fact, and its classes if stored."""
+    feed, staging, fact = map(warehouse.table, (kind.layer.feed.table, kind.layer.staging, kind.table))
+    wards, _ = side_by_side(
+        warehouse.spark,
+        lambda: linked_wards(warehouse, source_dir, landed=True),
+        lambda: land_layers(warehouse, source_dir, kind.layer),
+    )
+    refresh_staging(staging, feed)
+    if (classes := warehouse.table(kind.dimension)).exists() and pending_loads(fact, staging):
+        classes.overwrite(kind.dimension_rows(feed.read()))
+    kind.refresh(fact, staging, feed, wards.tiles, warehouse.audit(kind.table))
+    return fact.read() if fact.exists() else kind.rows(feed.read(), wards.tiles())

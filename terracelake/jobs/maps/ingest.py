@@ -5,69 +5,147 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from terracelake.concurrency import side_by_side
+from terracelake.concurrency import shared, side_by_side
 from terracelake.jobs import job
 from terracelake.jobs.maps import extracts
-from terracelake.operators.incremental import land_pending_loads, refresh_from_landing
-from terracelake.quality.declared import not_null
+from terracelake.operators.incremental import EMPTY_WATERMARK, pending_loads, stored_days
+from terracelake.operators.joins import with_group_aggregates
+from terracelake.quality.declared import not_null, unique
 from terracelake.scratch import materialize
-from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset
+from terracelake.sources.feeds import Feed
+from terracelake.sources.inputs import read_input
+from terracelake.sources.landing import FILENAME, RUN_DATE_COLUMNS, Dataset, run_date
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
+from terracelake.spatial.tiles import Tiles, kept_tiles
+
+_VIEW_REPORT = """layer string, landed_on date, row_count bigint, id_count bigint, named_rows bigint,
+    partition_count bigint"""
 
 
 @dataclass(frozen=True)
 class MapLayer:
-    """A map layer: how it is extracted, where it lands, and which column names its features."""
+    """A map layer: how its source rows are cut to the country, how they land, and which column names them."""
 
     name: str
-    extract: Callable[[SparkSession, str], DataFrame]
+    extract: Callable[[DataFrame, Callable[[], Tiles]], DataFrame]
     dataset: Dataset
     name_column: str
 
     @property
-    def staging(self) -> TableSpec:
-        """The layer's staging table."""
-        return TableSpec("staging", f"{self.name}_staging", RUN_DATE_COLUMNS, not_null("id", "latitude", "longitude"))
+    def feed(self) -> Feed:
+        """The layer's landing table."""
+        return Feed(self.dataset.name, dataset=self.dataset)
 
+    @property
+    def raw(self) -> TableSpec:
+        """The layer's raw model, which is a view of all landed rows."""
+        return TableSpec("raw", f"{self.name}_raw")
 
-PLACES = MapLayer("places", extracts.read_places, extracts.LANDED_PLACES, "place_name")
-LAND = MapLayer("land", extracts.read_land, extracts.LANDED_LAND, "land_name")
-DIVISIONS = MapLayer("divisions", extracts.read_divisions, extracts.LANDED_DIVISIONS, "location_name")
+    @property
+    def staging(self) -> TableSpec:
+        """The layer's staging table. Versions of an id within one batch all stay, and are reported."""
+        tests = not_null("id", "geometry_wkt", "latitude", "longitude") + unique("id", blocking=False)
+        return TableSpec("staging", f"{self.name}_staging", RUN_DATE_COLUMNS, tests)
+
+    def land(
+        self, warehouse: Warehouse, source_dir: str, country: Callable[[], Tiles], full_refresh: bool = False
+    ) -> Table:
+        """Extract the layer's new source files into its feed."""
+        return self.feed.land(warehouse, source_dir, lambda new: self.extract(new, country), full_refresh)
+
+
+PLACES = MapLayer(
+    "places", lambda rows, country: extracts.extract_places(rows, country()), extracts.LANDED_PLACES, "place_name"
+)
+LAND = MapLayer("land", lambda rows, country: extracts.extract_land(rows, country()), extracts.LANDED_LAND, "land_name")
+DIVISIONS = MapLayer(
+    "divisions", lambda rows, _: extracts.extract_divisions(rows), extracts.LANDED_DIVISIONS, "location_name"
+)
 MAP_LAYERS = (PLACES, LAND, DIVISIONS)
 
 
+def stored_country(warehouse: Warehouse) -> Tiles:
+    """The tiles of the home country, which are kept beside the landed divisions."""
+    return kept_tiles(warehouse.table(DIVISIONS.feed.table), extracts.country_tiles)
+
+
+def land_layers(warehouse: Warehouse, source_dir: str, *layers: MapLayer) -> None:
+    """Land the new files of the divisions, and then those of ``layers`` within the country as now drawn."""
+    country = shared(partial(stored_country, warehouse))
+    DIVISIONS.land(warehouse, source_dir, country)
+    side_by_side(warehouse.spark, *(partial(layer.land, warehouse, source_dir, country) for layer in layers))
+
+
+def refresh_staging(staging: Table, feed: Table) -> None:
+    """Once per pending load, delete and insert by id the landed rows from the latest staged date on."""
+    for load in pending_loads(staging, feed):
+        if any(load.first <= day <= load.day for day in stored_days(feed)):
+            since = min(max(stored_days(staging), default=EMPTY_WATERMARK), load.first)
+            staging.upsert(feed.read(FILENAME).where(run_date().between(since, load.day)), ["id"], load.state)
+
+
+def staged_in_full(feed: Table) -> DataFrame:
+    """What ``refresh_staging`` leaves after all loads: the last two load dates, and of other ids their latest."""
+    last_batch_from = min(stored_days(feed)[-2:], default=EMPTY_WATERMARK)
+    landed = with_group_aggregates(feed.read(FILENAME), ["id"], F.max(run_date()).alias("_latest"))
+    return landed.where(run_date() >= F.least("_latest", F.lit(last_batch_from))).drop("_latest")
+
+
 @job
 def division_areas_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the home country's administrative polygons, with flat names and centroids."""
-    return Warehouse(spark, warehouse_dir).land(DIVISIONS.dataset, DIVISIONS.extract(spark, source_dir))
+    return Warehouse(spark, warehouse_dir).land(DIVISIONS.dataset, extracts.read_divisions(spark, source_dir))
 
 
 @job
 def places_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the named places within the home country, with their nested fields flattened."""
-    return Warehouse(spark, warehouse_dir).land(PLACES.dataset, PLACES.extract(spark, source_dir))
+    return Warehouse(spark, warehouse_dir).land(PLACES.dataset, extracts.read_places(spark, source_dir))
 
 
 @job
 def land_features_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the land features that meet the home country, with their centroids."""
-    return Warehouse(spark, warehouse_dir).land(LAND.dataset, LAND.extract(spark, source_dir))
+    return Warehouse(spark, warehouse_dir).land(LAND.dataset, extracts.read_land(spark, source_dir))
 
 
 @job
 def map_staging_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land each map layer day by day and refresh its staging table by id; return the three tables stacked."""
+    """Land the new files of each map layer and refresh its staging table by id; return the three tables stacked."""
     warehouse = Warehouse(spark, warehouse_dir)
-    refreshes = (partial(_refresh_staging, layer, source_dir, warehouse) for layer in MAP_LAYERS)
-    return reduce(DataFrame.union, side_by_side(spark, *refreshes))
-
-
-def _refresh_staging(layer: MapLayer, source_dir: str, warehouse: Warehouse) -> DataFrame:
-    feed = materialize(layer.extract(warehouse.spark, source_dir), layer.name)
-    landing, staging = warehouse.landing(layer.dataset), warehouse.table(layer.staging)
-    for load in land_pending_loads(landing, feed, staging):
-        refresh_from_landing(staging, landing, ["id"], load)
-    return staging.read(if_missing=feed).selectExpr(
-        f"'{layer.name}' AS layer", "id", f"{layer.name_column} AS feature_name", "latitude", "longitude", "loaded_at"
-    )
+
+    def refreshed(layer: MapLayer) -> DataFrame:
+        feed, staging = warehouse.table(layer.feed.table), warehouse.table(layer.staging)
+        refresh_staging(staging, feed)
+        named = staging.read(if_missing=feed.read()).withColumnRenamed(layer.name_column, "feature_name")
+        return named.selectExpr(f"'{layer.name}' AS layer", "id", "feature_name", "latitude", "longitude", "loaded_at")
+
+    land_layers(warehouse, source_dir, PLACES, LAND)
+    return reduce(DataFrame.union, side_by_side(spark, *(partial(refreshed, layer) for layer in MAP_LAYERS)))
+
+
+@job
+def map_raw_views(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Land each map layer day by day under a view, ``raw.<layer>``, and describe the view after each landing.
+
+    A view is defined once and shows files that are landed later, by this job or by the ingest jobs. Rows that are
+    already landed are not landed again, and a day that gains none is not described.
+    """
+    warehouse, country = Warehouse(spark, warehouse_dir), shared(partial(extracts.read_country, spark, source_dir))
+
+    def landings(layer: MapLayer) -> list[tuple]:
+        rows = materialize(layer.extract(read_input(spark, source_dir, layer.dataset.name), country), layer.name)
+        landing, view, described = warehouse.landing(layer.dataset), None, []
+        counts = f"count(*), count(DISTINCT id), count({layer.name_column}), count(DISTINCT year, month, day)"
+        for (day,) in sorted(rows.select(run_date()).distinct().collect()):
+            gained = landing.complete_day(rows, day)
+            view = view or warehouse.define_view(layer.raw.layer, layer.name, landing)
+            if gained:
+                described.append((layer.name, day, *spark.sql(f"SELECT {counts} FROM {view}").first()))
+        return described
+
+    reports = side_by_side(spark, *(partial(landings, layer) for layer in MAP_LAYERS))
+    return spark.createDataFrame([row for report in reports for row in report], _VIEW_REPORT)

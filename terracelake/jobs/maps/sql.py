@@ -1,7 +1,7 @@
 """The results of the map jobs in DuckDB SQL, for the tests to compare with."""
 
 from terracelake.functions.keys import NULL_MARKER
-from terracelake.jobs.wards.sql import CURRENT_WARDS_SQL
+from terracelake.jobs.wards.sql import CURRENT_WARDS_SQL, DELIVERED_WARDS_SQL
 from terracelake.spatial.sql import components_sql, measures_sql, meeting_sql, overlaps_sql, points_within_sql
 
 _LOADED = """geometry_wkt, loaded_at,
@@ -45,17 +45,29 @@ SELECT id, subtype, land_class, names.primary AS land_name, y AS latitude, x AS
 FROM land_features JOIN ({measures_sql(_shapes("land_features"))}) ON k = {_VERSION}
 WHERE k IN (SELECT lk FROM ({meeting_sql(_shapes("land_features"), _COUNTRY)}))"""
 
+_LAYERS = (
+    ("places", "place_name", LANDED_PLACES_SQL),
+    ("land", "land_name", LANDED_LAND_SQL),
+    ("divisions", "location_name", LANDED_DIVISIONS_SQL),
+)
+
+RAW_VIEWS_SQL = " UNION ALL ".join(
+    f"""(
+    WITH landed AS MATERIALIZED ({landed})
+    SELECT '{layer}' AS layer, landed_on, count(*) AS row_count, count(DISTINCT id) AS id_count,
+           count({name}) AS named_rows, count(DISTINCT loaded_at::DATE) AS partition_count
+    FROM landed JOIN (SELECT DISTINCT loaded_at::DATE AS landed_on FROM landed) ON loaded_at::DATE <= landed_on
+    GROUP BY landed_on)"""
+    for layer, name, landed in _LAYERS
+)
+
 # An id keeps the rows of the last batch that held it, and a batch is a load date and the one before.
 STAGED_LAYERS_SQL = " UNION ALL ".join(
     f"""(
     SELECT '{layer}' AS layer, id, {name} AS feature_name, latitude, longitude, loaded_at
     FROM (SELECT *, dense_rank() OVER (ORDER BY loaded_at::DATE DESC) AS age FROM ({landed}))
     QUALIFY age <= greatest(min(age) OVER (PARTITION BY id), 2))"""
-    for layer, name, landed in (
-        ("places", "place_name", LANDED_PLACES_SQL),
-        ("land", "land_name", LANDED_LAND_SQL),
-        ("divisions", "location_name", LANDED_DIVISIONS_SQL),
-    )
+    for layer, name, landed in _LAYERS
 )
 
 DIVISION_DIMENSION_SQL = f"""
@@ -92,7 +104,7 @@ def _place_fact(newest_per: str) -> str:
     ORDER BY loaded_at DESC, sk_ward"""
 
 
-def _land_fact(newest_per: str) -> str:
+def _land_fact(newest_per: str, more_columns: str = "") -> str:
     return f"""
     WITH land AS MATERIALIZED (
         FROM ({_newest(LANDED_LAND_SQL, newest_per)})
@@ -100,7 +112,7 @@ def _land_fact(newest_per: str) -> str:
     SELECT DISTINCT ON (id, rk) md5(id || '-' || rk) AS sk_land_feature, md5(rk) AS sk_ward,
            md5(subtype || '-' || land_class) AS sk_land_class, md5(loaded_at::DATE::VARCHAR) AS sk_date_ingested,
            id AS land_feature_id, land_name, overlap_km2 AS area_km2_in_ward, km2 AS area_km2_total,
-           overlap_km2 / nullif(km2, 0) AS overlap_ratio
+           overlap_km2 / nullif(km2, 0) AS overlap_ratio {more_columns}
     FROM land JOIN ({measures_sql(_shapes("land"))}) ON k = {_VERSION}
     JOIN ({overlaps_sql(_shapes("land"), CURRENT_WARDS_SQL)}) ON lk = k
     ORDER BY loaded_at DESC"""
@@ -108,10 +120,28 @@ def _land_fact(newest_per: str) -> str:
 
 PLACE_FACT_SQL = _place_fact("id")
 LAND_FACT_SQL = _land_fact("id")
+CLASSIFIED_LAND_SQL = _land_fact("id", ", subtype, land_class")
 # A refresh sees each day's newest version, and a row stays until a later version gives one with its key.
 REFRESHED_PLACE_FACT_SQL = _place_fact("id, loaded_at::DATE")
 REFRESHED_LAND_FACT_SQL = _land_fact("id, loaded_at::DATE")
 
+PLACE_MOVES_SQL = f"""
+WITH places AS MATERIALIZED ({PLACE_FACT_SQL}),
+versions AS MATERIALIZED (
+    SELECT feature_id::VARCHAR AS k, geometry, ma_xa, delivered_on AS valid_from,
+           lead(delivered_on, 1, 'infinity') OVER (PARTITION BY ma_xa ORDER BY delivered_on) AS valid_until
+    FROM ({DELIVERED_WARDS_SQL})),
+holding AS (
+    FROM ({points_within_sql("SELECT longitude, latitude FROM places", "FROM versions")}) JOIN versions USING (k)),
+assigned AS (
+    SELECT place_id, delivered_on, arg_min(ma_xa, md5(ma_xa)) AS to_ma_xa
+    FROM places CROSS JOIN (SELECT DISTINCT valid_from AS delivered_on FROM versions)
+    LEFT JOIN holding ON x = longitude AND y = latitude AND delivered_on >= valid_from AND delivered_on < valid_until
+    GROUP BY ALL)
+SELECT place_id, delivered_on, lag(to_ma_xa) OVER history AS from_ma_xa, to_ma_xa FROM assigned
+WINDOW history AS (PARTITION BY place_id ORDER BY delivered_on)
+QUALIFY row_number() OVER history > 1 AND from_ma_xa IS DISTINCT FROM to_ma_xa"""
+
 STACKED_LAYERS_SQL = """
 SELECT source_relation, id, subtype, land_class, country, region_code, geometry_wkt, loaded_at::DATE AS loaded_at
 FROM (SELECT 'map_places' AS source_relation, * FROM map_places

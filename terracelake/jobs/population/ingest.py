@@ -41,7 +41,7 @@ def population_lake_overwrite(
     warehouse = Warehouse(spark, warehouse_dir)
     folder, lake = _filled_landing_folder(warehouse, source_dir), warehouse.table(POPULATION_LAKE)
     days = [_local_day(run_time)] if run_time else _landed_days(spark, folder)
-    versions = [lake.overwrite(_read_landed(spark, folder, day), day, keep_schema=True) for day in days]
+    versions = [lake.overwrite(_read_landed(spark, folder, day), keep_schema=True) for day in days]
     return reduce(DataFrame.union, map(_describe, versions or [_read_landed(spark, folder)]))
 
 

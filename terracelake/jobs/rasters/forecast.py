@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from terracelake.jobs import job
 from terracelake.jobs.rasters.vegetation import read_ndvi_statistics
+from terracelake.jobs.wards.boundaries import linked_wards
 from terracelake.jobs.weather.responses import WARD_DAY, read_ward_days
 from terracelake.operators.incremental import latest_date
 from terracelake.operators.reshape import date_spine
 from terracelake.scratch import materialize
+from terracelake.sources.warehouse import Warehouse
 
 DAYS_BETWEEN_IMAGES = 16
 MIN_INDEX, MAX_INDEX = -0.2, 1.0
@@ -29,7 +31,7 @@ _FEATURES = {
 @job
 def ndvi_with_prior_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ward's vegetation index with its previous value and the weather of the 16 days before the image."""
-    statistics = read_ndvi_statistics(spark, source_dir)
+    statistics = read_ndvi_statistics(linked_wards(Warehouse(spark), source_dir), source_dir)
     previous = F.lag("ndvi_mean").over(Window.partitionBy("ma_xa").orderBy("image_date"))
     images = statistics.select("ma_xa", "image_date", "ndvi_mean", previous.alias("previous_ndvi_mean"))
     # Listing the days turns the range condition into an equi-join whose size is linear in the images.

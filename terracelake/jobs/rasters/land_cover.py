@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terracelake.functions.numbers import rounded_ratio
 from terracelake.jobs import job
-from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards, ward_tiles
+from terracelake.jobs.wards.boundaries import WARD_LABELS, linked_wards, read_wards, ward_tiles
 from terracelake.operators.statistics import single_value
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, with_run_date
@@ -25,6 +25,7 @@ LANDED_LAND_COVER = Dataset(
     pixel_count bigint, area_km2 double, pct_area double, source string""",
     rules=["pct_area BETWEEN 0 AND 100"],
     may_be_empty=True,
+    period="image_year",
 )
 
 
@@ -37,23 +38,24 @@ def land_cover_zonal_ingest(
     end_year: int | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Land the area and share of each land cover class per ward and year. Returns the landing folder.
+    """Land the area and share of each land cover class per ward and year. Returns each year's last landing.
 
     Without a start year a run resumes at the latest landed year, whose map may since have been completed.
     """
-    landing = Warehouse(spark, warehouse_dir).landing(LANDED_LAND_COVER)
+    warehouse = Warehouse(spark, warehouse_dir)
+    landing = warehouse.landing(LANDED_LAND_COVER)
     if start_year is None:
         start_year = single_value(landing.read(), F.max("image_year"), FIRST_YEAR) if landing.exists() else FIRST_YEAR
     pixels = _classified_pixels(spark, source_dir).where(F.col("image_year") >= start_year)
     if end_year is not None:
         pixels = pixels.where(F.col("image_year") <= end_year)
-    wards = read_wards(spark, source_dir)
-    classes = join_points(pixels, ward_tiles(wards), "lon", "lat").groupBy("image_year", "ma_xa", "class_code")
+    wards = linked_wards(warehouse, source_dir)
+    classes = join_points(pixels, wards.tiles(), "lon", "lat").groupBy("image_year", "ma_xa", "class_code")
     ward_pixels = F.sum("pixel_count").over(Window.partitionBy("image_year", "ma_xa"))
     shares = classes.agg(*_pixels_and_area()).withColumns(
         {"pct_area": rounded_ratio(F.col("pixel_count") * 100, ward_pixels, 4), "source": F.lit(SOURCE)}
     )
-    landing.write(with_run_date(shares.join(wards.select(*WARD_LABELS), "ma_xa"), run_date))
+    landing.write(with_run_date(shares.join(wards.rows.select(*WARD_LABELS), "ma_xa"), run_date))
     return landing.read().drop(*RUN_DATE_COLUMNS)
 
 

@@ -10,14 +10,16 @@ from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import rounded_ratio
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
-from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards, ward_tiles
-from terracelake.operators.incremental import EMPTY_WATERMARK, pending_loads, up_to, watermark
+from terracelake.jobs.wards.boundaries import WARD_LABELS, Wards, linked_wards, read_wards
+from terracelake.operators.incremental import EMPTY_WATERMARK, watermark
 from terracelake.quality.declared import foreign_keys, not_null, primary_key
 from terracelake.scratch import materialize
+from terracelake.sources.feeds import Feed
 from terracelake.sources.inputs import read_input
-from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, with_run_date
+from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, new_run_id, run_date, with_run_date
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
-from terracelake.spatial.joins import POSITION, locate_grid
+from terracelake.spatial.joins import distinct_on_grid, locate_grid
 from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import cut_tiles
 
@@ -36,7 +38,9 @@ LANDED_NDVI = Dataset(
     {", ".join(f"{name} double" for name in STATISTICS)}, pixel_count bigint, source string""",
     rules=["ndvi_mean BETWEEN -0.3 AND 1.01"],
     may_be_empty=True,
+    period="image_date",
 )
+PIXEL_FEED = Feed("ndvi_pixels", "image_date")
 NDVI_RAW = TableSpec("raw", "ndvi_raw")
 NDVI_STAGING = TableSpec("staging", "ndvi_staging", tests=not_null(*WARD_IMAGE))
 FACT_NDVI = TableSpec(
@@ -60,15 +64,18 @@ def read_images(spark: SparkSession, source_dir: str, start: date = FIRST_IMAGE,
     return read_input(spark, source_dir, "ndvi_pixels").where(F.col("image_date").between(start, end))
 
 
+def landed_images(feed: Table, since: date | None) -> DataFrame:
+    """The pixels in their feed, leaving the partitions before ``since`` unread."""
+    return feed.read().where(run_date() >= (since or FIRST_IMAGE))
+
+
 def ndvi_statistics(pixels: DataFrame, wards: DataFrame, grid: DataFrame) -> DataFrame:
     """Exact statistics of the usable pixels per image and ward; ``grid`` gives the wards of each position.
 
     The quartiles are taken from counts per pixel value, so a group's memory is bounded by the value range.
     """
     totals = (
-        usable_pixels(pixels)
-        .distinct()
-        .join(grid, POSITION)
+        distinct_on_grid(usable_pixels(pixels), grid)
         .groupBy(*WARD_IMAGE)
         .agg(
             rounded_ratio(F.sum("ndvi_raw"), F.count("*") * INDEX_SCALE, 6).alias("ndvi_mean"),
@@ -83,12 +90,10 @@ def ndvi_statistics(pixels: DataFrame, wards: DataFrame, grid: DataFrame) -> Dat
     return labelled.select("image_date", *WARD_LABELS, *STATISTICS, "pixel_count", F.lit(SOURCE).alias("source"))
 
 
-def read_ndvi_statistics(
-    spark: SparkSession, source_dir: str, start: date = FIRST_IMAGE, end: date = date.max
-) -> DataFrame:
-    """The statistics of the images from ``start`` to ``end`` over the current wards."""
-    pixels, wards = read_images(spark, source_dir, start, end), read_wards(spark, source_dir)
-    return ndvi_statistics(pixels, wards, locate_grid(pixels, ward_tiles(wards)))
+def read_ndvi_statistics(wards: Wards, source_dir: str, start: date = FIRST_IMAGE, end: date = date.max) -> DataFrame:
+    """The statistics of the images from ``start`` to ``end``."""
+    pixels = read_images(wards.rows.sparkSession, source_dir, start, end)
+    return ndvi_statistics(pixels, wards.rows, locate_grid(pixels, wards.tiles()))
 
 
 def stage_ndvi(statistics: DataFrame) -> DataFrame:
@@ -118,20 +123,20 @@ def ndvi_zonal_ingest(
     end_date: date = date.max,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Land quality-masked vegetation statistics per ward and image date. Returns the landing folder."""
-    statistics = read_ndvi_statistics(spark, source_dir, start_date, end_date)
-    landed = Warehouse(spark, warehouse_dir).land(LANDED_NDVI, with_run_date(statistics, run_date))
-    return landed.drop(*RUN_DATE_COLUMNS)
+    """Land quality-masked vegetation statistics per ward and image date. Returns each date's last landing."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    statistics = read_ndvi_statistics(linked_wards(warehouse, source_dir), source_dir, start_date, end_date)
+    return warehouse.land(LANDED_NDVI, with_run_date(statistics, run_date)).drop(*RUN_DATE_COLUMNS)
 
 
 @job
 def fact_ndvi(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Land the statistics of all images and rebuild the vegetation fact from the last landing of each."""
-    warehouse, wards = Warehouse(spark, warehouse_dir), read_wards(spark, source_dir)
-    landing = warehouse.landing(LANDED_NDVI)
-    landing.write(with_run_date(read_ndvi_statistics(spark, source_dir), None))
-    fact = ndvi_fact(stage_ndvi(landing.read_latest(WARD_IMAGE)))
-    return warehouse.rebuild(FACT_NDVI, fact, dim_ward=wards, dim_date=date_dimension(spark))
+    """Land the statistics of all images, and rebuild the vegetation fact from the files of this run."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    wards, landing, run_id = linked_wards(warehouse, source_dir), warehouse.landing(LANDED_NDVI), new_run_id()
+    landing.write(with_run_date(read_ndvi_statistics(wards, source_dir), None), run_id=run_id)
+    fact = ndvi_fact(stage_ndvi(landing.read_run(run_id)))
+    return warehouse.rebuild(FACT_NDVI, fact, dim_ward=wards.rows, dim_date=date_dimension(spark))
 
 
 @job
@@ -140,28 +145,31 @@ def ndvi_incremental_refresh(spark: SparkSession, source_dir: str, warehouse_dir
 
     A stored image is never computed again, so it misses tiles that are published in a later month.
     """
-    warehouse, wards = Warehouse(spark, warehouse_dir), read_wards(spark, source_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     landing, staging, fact = warehouse.landing(LANDED_NDVI), warehouse.table(NDVI_STAGING), warehouse.table(FACT_NDVI)
 
     def is_new() -> Column:
         return F.col("image_date") > watermark(fact, "image_date", EMPTY_WATERMARK)
 
     pixels = read_images(spark, source_dir).where(is_new())
-    grid, labels, days = side_by_side(
+    months = pixels.groupBy(F.trunc("published_on", "month")).agg(F.max("published_on")).collect()
+    if not months and fact.exists():
+        return fact.read()
+    wards = linked_wards(warehouse, source_dir)
+    grid, labels = side_by_side(
         spark,
-        lambda: locate_grid(pixels, ward_tiles(wards)),
-        lambda: materialize(wards.select(*WARD_LABELS), "ward-labels"),
-        lambda: pending_loads(pixels, "published_on", fact),
+        lambda: locate_grid(pixels, wards.tiles()),
+        lambda: materialize(wards.rows.select(*WARD_LABELS), "ward-labels"),
     )
-    last_of_month = {(day.year, day.month): day for day in days}
-    for day in last_of_month.values():
+    for _, day in sorted(months):
         new = is_new()
-        published = pixels.where(new & up_to("published_on", day))
+        published = pixels.where(new & (F.col("published_on") <= day))
         statistics = materialize(ndvi_statistics(published, labels, grid), "ndvi")
-        if landing.write(with_run_date(statistics, day)):
+        if not statistics.isEmpty():
             # The fact holds the watermark and is changed last, so a stopped run is repeated whole.
+            landing.complete_periods(with_run_date(statistics, day), new)
             staging.upsert(stage_ndvi(statistics), WARD_IMAGE, clashes=new)
-            fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], day, clashes=new)
+            fact.upsert(ndvi_fact(stage_ndvi(statistics)), ["sk_ndvi"], clashes=new)
     return fact.read(if_missing=ndvi_fact(ndvi_statistics(pixels, labels, grid)))
 
 
@@ -170,7 +178,7 @@ def approx_ndvi_quartiles(spark: SparkSession, source_dir: str, rank_error: floa
     """Approximate vegetation quartiles per province and image, each off by at most ``rank_error`` in rank."""
     pixels = usable_pixels(read_input(spark, source_dir, "ndvi_pixels"))
     wards = cut_tiles(parse_shapes(read_wards(spark, source_dir), ["ma_xa", "ma_tinh"]))
-    in_provinces = pixels.distinct().join(locate_grid(pixels, wards).drop("ma_xa").distinct(), POSITION)
+    in_provinces = distinct_on_grid(pixels, locate_grid(pixels, wards).drop("ma_xa").distinct())
     quartiles = F.percentile_approx("ndvi_raw", [0.25, 0.5, 0.75], round(1 / rank_error))
     return in_provinces.groupBy("ma_tinh", "image_date").agg(
         F.count("*").alias("pixel_count"),

@@ -49,10 +49,9 @@ def ward_land_area_by_class(spark: SparkSession, source_dir: str, warehouse_dir:
     """The mapped area of each land class per ward, and its share of the ward's declared area."""
     star = StarSchema(spark, source_dir, warehouse_dir)
     totals = (
-        star.fact_land_feature()
-        .groupBy("sk_ward", "sk_land_class")
+        star.classified_land()
+        .groupBy("sk_ward", "subtype", "land_class")
         .agg(F.count("*").alias("feature_count"), F.sum("area_km2_in_ward").alias("area_km2"))
-        .join(star.dim_land_class(), "sk_land_class")
         .join(star.dim_ward(), "sk_ward")
     )
     share = safe_divide("area_km2", "dtich_km2").alias("ward_share")

@@ -4,11 +4,16 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terracelake.concurrency import shared, side_by_side
+from terracelake.jobs.calendar.dimensions import date_key
 from terracelake.jobs.maps import dimensions, facts
-from terracelake.jobs.wards.boundaries import DIM_WARD, read_wards, ward_tiles
+from terracelake.jobs.maps.ingest import LAND
+from terracelake.jobs.wards.boundaries import linked_wards
 from terracelake.jobs.weather.localities import FACT_LOCALITY_WEATHER, locality_weather_fact, read_fact_inputs
+from terracelake.operators.dedup import latest_per_key
+from terracelake.operators.joins import with_group_aggregates
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
 
@@ -16,15 +21,14 @@ class StarSchema:
     """Gives each table as stored in the warehouse, or computed from the source if it is not stored."""
 
     def __init__(self, spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> None:
-        self._spark, self._source_dir = spark, source_dir
-        self._warehouse = Warehouse(spark, warehouse_dir)
-        self._tiles = shared(lambda: ward_tiles(self.dim_ward()))
+        self._source_dir, self._warehouse = source_dir, Warehouse(spark, warehouse_dir)
+        self._wards = linked_wards(self._warehouse, source_dir)
         self._places = shared(partial(facts.stored_places, spark, source_dir))
         self._land = shared(partial(facts.stored_land, spark, source_dir))
 
     def dim_ward(self) -> DataFrame:
         """The ward dimension."""
-        return self._table(DIM_WARD, partial(read_wards, self._spark, self._source_dir))
+        return self._wards.rows
 
     def dim_place_category(self) -> DataFrame:
         """The dimension of place categories."""
@@ -36,17 +40,34 @@ class StarSchema:
 
     def fact_place(self) -> DataFrame:
         """The place fact."""
-        return self._table(facts.FACT_PLACE, facts.place_fact, self._places, self._tiles)
+        return self._table(facts.FACT_PLACE, facts.place_fact, self._places, self._wards.tiles)
 
     def fact_land_feature(self) -> DataFrame:
         """The land fact."""
-        return self._table(facts.FACT_LAND_FEATURE, facts.land_fact, self._land, self._tiles)
+        return self._table(facts.FACT_LAND_FEATURE, facts.land_fact, self._land, self._wards.tiles)
+
+    def classified_land(self) -> DataFrame:
+        """The land fact with the ``subtype`` and ``land_class`` of each row.
+
+        Hyphens can give two classes one key. For such keys the class is looked up in the feature's own version.
+        """
+        fact = self.fact_land_feature()
+        classes = with_group_aggregates(self.dim_land_class(), ["sk_land_class"], F.count("*").alias("_classes"))
+        plain = fact.join(classes.where("_classes = 1").drop("_classes"), "sk_land_class")
+        ambiguous = classes.where("_classes > 1").drop("_classes")
+        if ambiguous.isEmpty():
+            return plain
+        follows_feed = "loads" in self._warehouse.table(facts.FACT_LAND_FEATURE).state()
+        land = self._warehouse.table(LAND.feed.table).read() if follows_feed else self._land()
+        versions = land.join(ambiguous, ["subtype", "land_class"]).withColumnRenamed("id", "land_feature_id")
+        keys = ["land_feature_id", "sk_land_class", "sk_date_ingested"]
+        newest = latest_per_key(versions.withColumn("sk_date_ingested", date_key("loaded_at")), keys, ["loaded_at"])
+        return plain.unionByName(fact.join(newest.select(*keys, "subtype", "land_class"), keys))
 
     def fact_locality_weather(self) -> DataFrame:
         """The locality weather fact."""
-        inputs = partial(read_fact_inputs, self._spark, self._source_dir, self._tiles)
+        inputs = partial(read_fact_inputs, self._warehouse, self._source_dir, self._wards.tiles)
         return self._table(FACT_LOCALITY_WEATHER, lambda: locality_weather_fact(*inputs()))
 
     def _table(self, spec: TableSpec, compute: Callable[..., DataFrame], *inputs: Callable[[], object]) -> DataFrame:
-        table = self._warehouse.table(spec)
-        return table.read() if table.exists() else compute(*side_by_side(self._spark, *inputs))
+        return self._warehouse.stored_or(spec, lambda: compute(*side_by_side(self._warehouse.spark, *inputs)))

@@ -1,6 +1,6 @@
 """The ward and province reports in DuckDB SQL, for the tests to compare with."""
 
-from terracelake.jobs.maps.sql import LAND_CLASSES_SQL, LAND_FACT_SQL, PLACE_CATEGORIES_SQL, PLACE_FACT_SQL
+from terracelake.jobs.maps.sql import CLASSIFIED_LAND_SQL, LAND_FACT_SQL, PLACE_CATEGORIES_SQL, PLACE_FACT_SQL
 from terracelake.jobs.wards.sql import WARD_DIMENSION_SQL
 from terracelake.jobs.weather.sql import WEATHER_FACT_SQL
 
@@ -22,7 +22,7 @@ GROUP BY ma_xa, ma_tinh, category_group, dan_so"""
 WARD_LAND_CLASSES_SQL = f"""
 SELECT ma_xa, ma_tinh, subtype, land_class, count(*) AS feature_count, sum(area_km2_in_ward) AS area_km2,
        sum(area_km2_in_ward) / dtich_km2 AS ward_share
-FROM ({LAND_FACT_SQL}) JOIN ({WARD_DIMENSION_SQL}) USING (sk_ward) JOIN ({LAND_CLASSES_SQL}) USING (sk_land_class)
+FROM ({CLASSIFIED_LAND_SQL}) JOIN ({WARD_DIMENSION_SQL}) USING (sk_ward)
 GROUP BY ma_xa, ma_tinh, subtype, land_class, dtich_km2"""
 
 TOP_WARDS_SQL = f"""

@@ -8,11 +8,12 @@ from terracelake.functions.numbers import exact_sum, safe_divide, two_places
 from terracelake.jobs import job
 from terracelake.jobs.trips.cleaning import conform_trips, read_staged_trips
 from terracelake.operators.statistics import most_frequent
+from terracelake.quality.declared import not_null
 from terracelake.sources.landing import RUN_DATE_COLUMNS
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
-DAILY_SUMMARY = TableSpec("gold", "trips_daily_summary")
-ZONE_STATS = TableSpec("gold", "trips_zone_stats")
+DAILY_SUMMARY = TableSpec("gold", "trips_daily_summary", tests=not_null("trip_date", "taxi_type"))
+ZONE_STATS = TableSpec("gold", "trips_zone_stats", tests=not_null("year", "month", "taxi_type", "pu_location_id"))
 
 
 def summarize_days(silver: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Bringing trip files into the landing area, the lake and the raw layer."""
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,18 +8,51 @@ from pyspark.sql import functions as F
 
 from terracelake.functions.numbers import exact_sum, two_places
 from terracelake.jobs import job
-from terracelake.jobs.trips.cleaning import LANDED_TRIPS, TIME_PREFIXES, clean_trips, read_trips
-from terracelake.operators.incremental import backlog, land_pending_loads, loaded_by, refresh_from_landing, up_to
-from terracelake.operators.partitioning import spread
+from terracelake.jobs.trips.cleaning import LANDED_TRIPS, TIME_PREFIXES, clean_trips, read_trips, with_trip_times
+from terracelake.operators.incremental import (
+    EMPTY_WATERMARK,
+    all_loads,
+    mirror_changed_days,
+    pending_loads,
+    stored_days,
+)
+from terracelake.scratch import materialize
+from terracelake.sources.feeds import Feed, append_new_files
 from terracelake.sources.inputs import read_input
-from terracelake.sources.landing import RUN_DATE_COLUMNS, with_run_date
+from terracelake.sources.landing import FILENAME, RUN_DATE_COLUMNS, run_date
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
+TRIP_FEED = Feed("taxi_trips", dataset=LANDED_TRIPS)
 TRIPS_LAKE = TableSpec("lake", "trips_lake", ("taxi_type", "year", "month"))
 TRIPS_RAW = TableSpec("raw", "trips_raw", RUN_DATE_COLUMNS)
 RAW_KEY = ("vendor_id", "pickup_datetime", "_filename")
 
 
+def land_trips(warehouse: Warehouse, source_dir: str, full_refresh: bool = False) -> Table:
+    """Clean the new trip files and add them to the feed."""
+    return TRIP_FEED.land(warehouse, source_dir, lambda new: clean_trips(with_trip_times(new)), full_refresh)
+
+
+def raw_trips(feed: Table) -> DataFrame:
+    """The landed trips with their files. ``_reread`` marks the rows that a later refresh has stored again."""
+    return feed.read(FILENAME, "false AS _reread")
+
+
+def each_landed_once(raw: DataFrame) -> DataFrame:
+    """Leave out the second copies of rows without a vendor, which match no key and so replace nothing."""
+    return raw.where("vendor_id IS NOT NULL OR NOT _reread")
+
+
+def refresh_raw_trips(warehouse: Warehouse, source_dir: str, full_refresh: bool = False) -> Table:
+    """Bring the feed and the raw table up to date, with all new files in one step."""
+    feed, raw = land_trips(warehouse, source_dir, full_refresh), warehouse.table(TRIPS_RAW)
+    if full_refresh:
+        raw.overwrite(raw_trips(feed), all_loads(feed))
+    mirror_changed_days(raw, feed, raw_trips)
+    return raw
+
+
 @job
 def trips_landing_ingest(
     spark: SparkSession,
@@ -48,19 +82,23 @@ def trips_landing_ingest(
 def trips_lake_append(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each day's load of uncleaned trips to the lake, and describe the lake's partitions.
 
-    A load that was appended before is skipped, so a stopped run can be started again without doubling rows.
+    Every file is appended exactly once, however late it comes and however often the run is stopped.
     """
 
     def by_file_month(rows: DataFrame) -> DataFrame:
-        return rows.drop(*RUN_DATE_COLUMNS).selectExpr("*", "file_year AS year", "file_month AS month")
+        return rows.drop("load_date").selectExpr("*", "file_year AS year", "file_month AS month")
 
-    lake = Warehouse(spark, warehouse_dir).table(TRIPS_LAKE)
-    loads, trips = backlog(with_run_date(read_input(spark, source_dir, "taxi_trips"), F.col("loaded_at")), lake)
-    for load in loads:
-        new = trips.where(loaded_by(load, since=load.date()) & ~up_to("loaded_at", lake.last_load()))
-        lake.append(by_file_month(spread(new)), load)
+    def daily_loads(new: DataFrame, _: dict) -> Iterator[tuple[DataFrame, dict]]:
+        # Spark skips no Parquet files by a timestamp without zone, so the rows are filed by date first.
+        filed = materialize(new.withColumn("load_date", F.to_date("loaded_at")), "trip-loads", ["load_date"])
+        for (day,) in sorted(filed.select("load_date").distinct().collect()):
+            yield by_file_month(filed.where(F.col("load_date") == day)), {}
+
+    warehouse = Warehouse(spark, warehouse_dir)
+    lake = warehouse.table(TRIPS_LAKE)
+    append_new_files(warehouse, lake, source_dir, "taxi_trips", daily_loads)
     # The taxi type is never null, but a partition value of empty text is read back as null.
-    stored = lake.read(if_missing=by_file_month(trips)).fillna("", ["taxi_type"])
+    stored = lake.read(if_missing=by_file_month(read_input(spark, source_dir, "taxi_trips"))).fillna("", ["taxi_type"])
     return stored.groupBy(*TRIPS_LAKE.partition_by).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("loaded_at").alias("load_count"),
@@ -73,17 +111,21 @@ def trips_lake_append(spark: SparkSession, source_dir: str, warehouse_dir: str |
 def trips_raw_incremental(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
-    """Land the trips day by day and refresh the raw table from its partition watermark after each day.
+    """Land the new trip files and refresh the raw table from its partition watermark, once per new day.
 
     A refresh reads the last stored day again. Rows without a vendor match no key, so they are then stored a
-    second time; a full refresh rebuilds the table from all landed files instead.
+    second time; a full refresh rebuilds the table instead. Stored days that gain a late file are replaced whole.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    landing, raw = warehouse.landing(LANDED_TRIPS), warehouse.table(TRIPS_RAW)
-    loads = land_pending_loads(landing, spread(clean_trips(read_trips(spark, source_dir))), raw)
     if full_refresh:
-        last_load = max(loads, default=None)
-        return raw.overwrite(landing.read(with_filename=True), last_load)
-    for load in loads:
-        refresh_from_landing(raw, landing, RAW_KEY, load)
-    return raw.read(if_missing=landing.read(with_filename=True))
+        return refresh_raw_trips(warehouse, source_dir, full_refresh).read().drop("_reread")
+    feed, raw = land_trips(warehouse, source_dir), warehouse.table(TRIPS_RAW)
+    landed = raw_trips(feed)
+    for load in pending_loads(raw, feed):
+        mark = max(stored_days(raw), default=EMPTY_WATERMARK)
+        if load.first > mark and load.day in stored_days(feed):
+            batch = landed.where(run_date().between(mark, load.day)).withColumn("_reread", run_date() == mark)
+            raw.upsert(batch, RAW_KEY, load.state, clashes=run_date() == mark)
+        else:
+            raw.replace_partitions(landed.where(run_date().between(load.first, load.day)), load.state)
+    return raw.read(if_missing=landed).drop("_reread")

@@ -1,25 +1,18 @@
-"""The staging and silver trip tables, rebuilt in full or refreshed load by load."""
+"""The staging and silver trip tables, rebuilt in full or refreshed load by load, and their filter values."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from terracelake.concurrency import one_ahead
 from terracelake.jobs import job
-from terracelake.jobs.trips.cleaning import (
-    TRIP_KEY,
-    clean_trips,
-    conform_trips,
-    read_staged_trips,
-    read_trips,
-    stage_trips,
-)
-from terracelake.operators.incremental import backlog, loaded_by, upsert_from_watermark
-from terracelake.operators.partitioning import spread
-from terracelake.operators.statistics import single_value
+from terracelake.jobs.monitoring.tables import column_values
+from terracelake.jobs.trips.cleaning import TRIP_KEY, conform_trips, read_staged_trips, stage_trips
+from terracelake.jobs.trips.ingest import each_landed_once, refresh_raw_trips
+from terracelake.operators.incremental import all_loads, pending_loads, upsert_from_watermark
 from terracelake.quality.declared import not_null, unique
-from terracelake.sources.landing import RUN_DATE_COLUMNS
+from terracelake.sources.landing import RUN_DATE_COLUMNS, run_date
 from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
@@ -30,8 +23,31 @@ TRIPS_STAGING = TableSpec(
     not_null("pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id"),
 )
 TRIPS_SILVER = TableSpec(
-    "silver", "trips_silver", RUN_DATE_COLUMNS, not_null("trip_id") + unique("trip_id", blocking=False)
+    "silver",
+    "trips_silver",
+    RUN_DATE_COLUMNS,
+    not_null("trip_id", "taxi_type", "pu_location_id", "do_location_id") + unique("trip_id", blocking=False),
 )
+# What the payment filter offers until a table of payment methods has been built.
+DEFAULT_PAYMENT_METHODS = ("bank_transfer", "coupon", "credit_card")
+
+
+def staged_from_raw(raw: Table) -> DataFrame:
+    """The staging rows of all raw trips."""
+    return stage_trips(each_landed_once(raw.read()))
+
+
+def staging_refreshes(staging: Table, raw: Table) -> Iterator[DataFrame]:
+    """Take one pending load of the raw table after the other, and yield the staging table after each."""
+    for load in pending_loads(staging, raw):
+        loaded = staged_from_raw(raw).where(run_date() <= load.day)
+        yield upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, load)
+
+
+def refresh_silver(silver: Table, staging: Table) -> None:
+    """Take the pending loads of the staging table."""
+    for load in pending_loads(silver, staging):
+        upsert_from_watermark(silver, conform_trips(staging.read()), "pickup_datetime", ["trip_id"], load)
 
 
 @job
@@ -51,20 +67,21 @@ def trips_silver(spark: SparkSession, source_dir: str, warehouse_dir: str | None
 def trips_incremental_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
-    """Refresh the staging and silver trip tables once per new load date, each from its latest pickup.
+    """Carry new trip files through landing and raw, then refresh staging and silver once per load date.
 
-    Trips that are delivered after later pickups were stored never arrive this way; a full refresh takes them
-    in. Returns the identifying columns and amounts of the silver table.
+    Both take only trips from their latest pickup on. Trips that are delivered after later pickups were stored never
+    arrive this way; a full refresh takes them in. Returns the identifying columns and amounts of the silver table.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    raw = refresh_raw_trips(warehouse, source_dir, full_refresh)
     staging, silver = warehouse.table(TRIPS_STAGING), warehouse.table(TRIPS_SILVER)
-    trips = clean_trips(read_trips(spark, source_dir))
     if full_refresh:
-        last_load = single_value(trips, F.max("loaded_at"))
-        silver.overwrite(conform_trips(staging.overwrite(stage_trips(trips), last_load)), last_load)
-    else:
-        _take_pending_loads(read_trips(spark, source_dir), staging, silver)
-    return silver.read(if_missing=conform_trips(stage_trips(trips))).select(
+        silver.overwrite(conform_trips(staging.overwrite(staged_from_raw(raw), all_loads(raw))), all_loads(raw))
+    refresh_silver(silver, staging)
+    # Each version of staging stays readable, so silver can follow while staging takes the next load.
+    for _ in one_ahead(spark, staging_refreshes(staging, raw)):
+        refresh_silver(silver, staging)
+    return silver.read(if_missing=conform_trips(staged_from_raw(raw))).select(
         "trip_id",
         "taxi_type",
         "vendor_id",
@@ -79,13 +96,18 @@ def trips_incremental_refresh(
     )
 
 
-def _take_pending_loads(source: DataFrame, staging: Table, silver: Table) -> None:
-    loads, trips = backlog(source, silver)
-
-    def refresh_staging(load: datetime) -> DataFrame:
-        loaded = stage_trips(spread(clean_trips(trips.where(loaded_by(load)))))
-        return upsert_from_watermark(staging, loaded, "pickup_datetime", TRIP_KEY, load)
-
-    # Each version of staging stays readable, so silver can follow one load behind.
-    for load, staged in zip(loads, one_ahead(source.sparkSession, map(refresh_staging, loads))):
-        upsert_from_watermark(silver, conform_trips(staged), "pickup_datetime", ["trip_id"], load)
+@job
+def column_value_lists(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The ordered values for the filters of trip reports, from the staging table, which is built if it is missing."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table(TRIPS_STAGING).exists():
+        trips_staging(spark, source_dir, warehouse.root)
+    values = partial(column_values, spark, warehouse.root)
+    staged = partial(values, TRIPS_STAGING.name)
+    lists = {
+        "alphabetical": staged("payment_type_name", "taxi_type = 'green'", "min(payment_type_name)", ascending=True),
+        "first_seen": staged("vendor_id", order_by="min(pickup_datetime)", ascending=True),
+        "last_seen": staged("pu_location_id", order_by="max(pickup_datetime)", limit=50),
+        "not_built": values("payment_methods", "payment_method", default=DEFAULT_PAYMENT_METHODS),
+    }
+    return reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS list_name", "*") for name, rows in lists.items()))

@@ -216,3 +216,18 @@ SELECT location_id, coalesce(p.n, 0) AS pickup_rows, coalesce(d.n, 0) AS dropoff
 FROM (SELECT pu_location_id AS location_id, count(*) AS n FROM taxi_trips GROUP BY ALL) p
 FULL JOIN (SELECT do_location_id AS location_id, count(*) AS n FROM taxi_trips GROUP BY ALL) d USING (location_id)
 WHERE location_id IS NOT NULL AND pickup_rows != dropoff_rows"""
+
+VALUE_LISTS_SQL = f"""
+WITH staged AS ({STAGED_TRIPS_SQL})
+SELECT 'alphabetical' AS list_name, row_number() OVER (ORDER BY payment_type_name)::INT AS value_rank,
+       payment_type_name AS value
+FROM staged WHERE taxi_type = 'green' GROUP BY payment_type_name
+UNION ALL
+SELECT 'first_seen', row_number() OVER (ORDER BY min(pickup_datetime), vendor_id NULLS LAST)::INT, vendor_id::VARCHAR
+FROM staged GROUP BY vendor_id
+UNION ALL
+SELECT 'last_seen', row_number() OVER (ORDER BY max(pickup_datetime) DESC, pu_location_id)::INT AS position,
+       pu_location_id::VARCHAR
+FROM staged GROUP BY pu_location_id QUALIFY position <= 50
+UNION ALL
+VALUES ('not_built', 1, 'bank_transfer'), ('not_built', 2, 'coupon'), ('not_built', 3, 'credit_card')"""

@@ -1,7 +1,11 @@
 """The current wards, the ward dimension, and the wards as tiles for spatial joins."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from terracelake.concurrency import shared
 from terracelake.functions.geometry import geojson_to_wkt
 from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import zero_to_null
@@ -9,10 +13,11 @@ from terracelake.functions.text import label_codes
 from terracelake.jobs import job
 from terracelake.operators.dedup import latest_per_key
 from terracelake.quality.declared import not_null, primary_key
+from terracelake.sources.feeds import Feed
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.shapes import parse_shapes, with_centroid
-from terracelake.spatial.tiles import Tiles, cut_tiles
+from terracelake.spatial.tiles import Tiles, cut_tiles, kept_tiles
 
 EDITIONS = ("old", "new")
 # The English names of the administrative unit types.
@@ -22,6 +27,7 @@ DECLARED_MEASURES = ("dtich_km2", "dan_so", "matdo_km2")
 # The code and name of a ward and of its province.
 WARD_LABELS = ("ma_xa", "ten_xa", "ma_tinh", "ten_tinh")
 
+BOUNDARY_FEED = Feed("ward_boundaries", "delivered_on")
 DIM_WARD = TableSpec(
     "silver",
     "dim_ward",
@@ -29,6 +35,25 @@ DIM_WARD = TableSpec(
 )
 
 
+@dataclass(frozen=True)
+class Wards:
+    """The rows of the wards that a job links to, and their tiles, which are cut when first asked for."""
+
+    rows: DataFrame
+    tiles: Callable[[], Tiles]
+
+
+def linked_wards(warehouse: Warehouse, source_dir: str, landed: bool = False) -> Wards:
+    """The stored ward dimension. Without one, the wards come from the source, on request by way of their feed."""
+    if (dimension := warehouse.table(DIM_WARD)).exists():
+        return Wards(dimension.read(), shared(lambda: stored_ward_tiles(warehouse)))
+    if landed:
+        rows = ward_dimension(BOUNDARY_FEED.land(warehouse, source_dir).read())
+    else:
+        rows = read_wards(warehouse.spark, source_dir)
+    return Wards(rows, shared(lambda: ward_tiles(rows)))
+
+
 def read_wards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows of the ward dimension, straight from the source; unused columns are never computed."""
     return ward_dimension(read_input(spark, source_dir, "ward_boundaries"))
@@ -66,6 +91,11 @@ def ward_tiles(wards: DataFrame) -> Tiles:
     return cut_tiles(parse_shapes(wards, ["ma_xa"]))
 
 
+def stored_ward_tiles(warehouse: Warehouse) -> Tiles:
+    """The tiles of the stored ward dimension, which are kept beside it."""
+    return kept_tiles(warehouse.table(DIM_WARD), ward_tiles)
+
+
 @job
 def dim_ward(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the ward dimension from the latest delivery of each ward."""

@@ -1,20 +1,23 @@
 """Boundary deliveries: reading their files, keeping the staging tables current, and listing changes."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terracelake.functions import geometry
 from terracelake.jobs import job
-from terracelake.jobs.wards.boundaries import DECLARED_MEASURES, EDITIONS, usable_wards
+from terracelake.jobs.monitoring.tables import table_extract
+from terracelake.jobs.wards.boundaries import BOUNDARY_FEED, DECLARED_MEASURES, EDITIONS, WARD_LABELS, usable_wards
 from terracelake.operators.dedup import latest_per_key
-from terracelake.operators.incremental import new_or_changed, pending_loads
-from terracelake.quality.declared import primary_key
+from terracelake.operators.incremental import loads_to_replay, new_or_changed
+from terracelake.quality.declared import audit, not_null, primary_key
+from terracelake.quality.gates import require_columns, require_rows
 from terracelake.scratch import materialize
 from terracelake.sources.geojson import read_features
 from terracelake.sources.inputs import WARD_PROPERTIES, read_input
+from terracelake.sources.landing import run_date
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.shapes import with_centroid
 
@@ -32,7 +35,8 @@ class WardStaging:
     @property
     def table(self) -> TableSpec:
         """Where the table is stored and how it is tested."""
-        return TableSpec("staging", f"{self.edition}_wards_staging", tests=primary_key("ma_xa"))
+        tests = primary_key("ma_xa") + not_null("ten_xa", "ma_tinh", blocking=False)
+        return TableSpec("staging", f"{self.edition}_wards_staging", tests=tests)
 
     def rows(self, wards: DataFrame) -> DataFrame:
         """Usable wards in the layout of the table."""
@@ -40,6 +44,20 @@ class WardStaging:
         located = with_centroid(drawn, "lat", "long")
         return located.select("ma_xa", "feature_id", "delivered_on", *self.attributes, "geometry_json", "lat", "long")
 
+    def apply(self, table: Table, delivery: DataFrame, state: dict | None = None) -> None:
+        """Upsert the new and changed wards of one delivery. Applying it again changes nothing."""
+        wards = latest_per_key(usable_wards(delivery, self.edition), ["ma_xa"], ["feature_id"])
+        if table.exists():
+            wards = new_or_changed(wards, table.read(), ["ma_xa"], self.tracked)
+        table.upsert(self.rows(wards), ["ma_xa"], state, audit(self.table.name, self.table.tests))
+
+    def refresh(self, table: Table, feed: Table) -> None:
+        """Apply the pending deliveries in order. A late file replays the deliveries from its own date on."""
+        for load in loads_to_replay(table, feed):
+            self.apply(table, feed.read().where(run_date() == load.day), load.state)
+        if not table.exists():
+            self.apply(table, feed.read())
+
 
 _SHARED_ATTRIBUTES = ("ma_tinh", "ten_tinh", "loai", "loai_en", "cap", "stt")
 NEW_WARDS = WardStaging(
@@ -52,15 +70,6 @@ OLD_WARDS = WardStaging(
 )
 
 
-def apply_delivery(warehouse: Warehouse, staging: WardStaging, delivery: DataFrame, day: date | None = None) -> None:
-    """Upsert the new and changed wards of one delivery. Applying it again changes nothing."""
-    table = warehouse.table(staging.table)
-    wards = latest_per_key(usable_wards(delivery, staging.edition), ["ma_xa"], ["feature_id"])
-    if table.exists():
-        wards = new_or_changed(wards, table.read(), ["ma_xa"], staging.tracked)
-    table.upsert(staging.rows(wards), ["ma_xa"], day, staging.table.audit())
-
-
 @job
 def load_boundary_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the raw ward table of each edition from a folder of GeoJSON files.
@@ -78,13 +87,29 @@ def load_boundary_files(spark: SparkSession, source_dir: str, warehouse_dir: str
 @job
 def new_ward_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply deliveries of new wards, replacing a ward only if its boundary, population or mergers changed."""
-    return _apply_deliveries(spark, source_dir, Warehouse(spark, warehouse_dir), NEW_WARDS)
+    return _apply_deliveries(source_dir, Warehouse(spark, warehouse_dir), NEW_WARDS)
 
 
 @job
 def old_ward_upsert(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Apply deliveries of pre-reform wards, replacing a ward only if its boundary or unit type changed."""
-    return _apply_deliveries(spark, source_dir, Warehouse(spark, warehouse_dir), OLD_WARDS)
+    return _apply_deliveries(source_dir, Warehouse(spark, warehouse_dir), OLD_WARDS)
+
+
+@job
+def ward_boundary_extract(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The staged boundaries that raster runs start from, numbered in the order of province and ward.
+
+    The staging table is read as stored; if it is missing, the deliveries are applied first. No wards is an error.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not warehouse.table(NEW_WARDS.table).exists():
+        _apply_deliveries(source_dir, warehouse, NEW_WARDS)
+    columns, drawn = [*WARD_LABELS, "geometry_json"], "ma_xa IS NOT NULL AND geometry_json IS NOT NULL"
+    extract = table_extract(spark, warehouse.root, NEW_WARDS.table.name, columns, drawn, ["ma_tinh", "ma_xa"])
+    require_columns(extract, "the boundary extract", ["ma_xa", "ma_tinh", "geometry_json"])
+    require_rows(extract, "the boundary extract")
+    return extract
 
 
 @job
@@ -109,9 +134,7 @@ def ward_change_detect(spark: SparkSession, source_dir: str) -> DataFrame:
     return compared.where(" OR ".join(["change_type = 'new'", *flags]))
 
 
-def _apply_deliveries(spark: SparkSession, source_dir: str, warehouse: Warehouse, staging: WardStaging) -> DataFrame:
-    boundaries = read_input(spark, source_dir, "ward_boundaries").where(F.col("edition") == staging.edition)
+def _apply_deliveries(source_dir: str, warehouse: Warehouse, staging: WardStaging) -> DataFrame:
     table = warehouse.table(staging.table)
-    for day in pending_loads(boundaries, "delivered_on", table):
-        apply_delivery(warehouse, staging, boundaries.where(F.col("delivered_on") == day), day)
-    return table.read(if_missing=staging.rows(usable_wards(boundaries, staging.edition)))
+    staging.refresh(table, BOUNDARY_FEED.land(warehouse, source_dir))
+    return table.read()

@@ -30,6 +30,7 @@ def _staged(edition: str, columns: str, tracked: str) -> str:
     FROM kept JOIN ({measures_sql("FROM kept")}) USING (k)"""
 
 
+DELIVERED_WARDS_SQL = _delivered("new")
 CURRENT_WARDS_SQL = _latest(_delivered("new"))
 _OLD_WARDS = _latest(_delivered("old"))
 
@@ -83,3 +84,7 @@ SELECT edition, ma_xa, smallest AS group_id,
        count(*) FILTER (edition = 'old') OVER (PARTITION BY smallest) AS old_wards,
        count(*) FILTER (edition = 'new') OVER (PARTITION BY smallest) AS new_wards
 FROM wards JOIN ({components_sql("SELECT node FROM wards", _REFORM_LINKS)}) USING (node)"""
+
+BOUNDARY_EXTRACT_SQL = f"""
+SELECT row_number() OVER (ORDER BY ma_tinh, ma_xa) AS row_no, ma_xa, ten_xa, ma_tinh, ten_tinh, geometry_json
+FROM ({STAGED_NEW_WARDS_SQL})"""

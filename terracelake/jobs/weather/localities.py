@@ -11,19 +11,21 @@ from terracelake.functions.keys import surrogate_key
 from terracelake.functions.numbers import zero_to_null
 from terracelake.jobs import job
 from terracelake.jobs.calendar.dimensions import date_dimension, date_key, in_calendar
-from terracelake.jobs.maps.dimensions import division_dimension
+from terracelake.jobs.maps.dimensions import DIM_DIVISION_AREA, division_dimension
 from terracelake.jobs.maps.extracts import read_divisions
-from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
+from terracelake.jobs.wards.boundaries import linked_wards
 from terracelake.operators.incremental import at_or_after, next_window, watermark
 from terracelake.operators.reshape import date_spine
 from terracelake.quality.comparison import unequal_row_counts
 from terracelake.quality.declared import foreign_keys, not_null, primary_key
 from terracelake.quality.gates import DataQualityError
 from terracelake.scratch import materialize
+from terracelake.sources.feeds import Feed
 from terracelake.sources.inputs import read_input
-from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, with_run_date
+from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, run_date, with_run_date
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
-from terracelake.spatial.joins import POSITION, locate_grid
+from terracelake.spatial.joins import distinct_on_grid, locate_grid
 from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import Tiles, cut_tiles
 
@@ -43,12 +45,15 @@ LANDED_LOCALITY_WEATHER = Dataset(
     f"""location_id string, location_name string, subtype string, observation_date date,
     {", ".join(f"{name} double" for name in MEASURES)}""",
     may_be_empty=True,
+    period="observation_date",
 )
+CELL_FEED = Feed("reanalysis_cells", "trunc(observation_date, 'month')")
 LOCALITY_WEATHER_STAGING = TableSpec("staging", "locality_weather_staging", tests=not_null(*LOCALITY_DAY))
 FACT_LOCALITY_WEATHER = TableSpec(
     "silver",
     "fact_locality_weather",
     tests=primary_key("sk_weather")
+    + not_null("sk_date", "sk_division_area", "sk_ward")
     + foreign_keys(sk_ward="dim_ward", sk_date="dim_date", sk_division_area="dim_division_area"),
 )
 
@@ -58,6 +63,11 @@ def read_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "reanalysis_cells").where(F.col("observation_date") >= FIRST_OBSERVATION)
 
 
+def landed_cells(feed: Table, since: date | None) -> DataFrame:
+    """The cells in their feed, leaving the months before that of ``since`` unread."""
+    return feed.read().where(run_date() >= (since or FIRST_OBSERVATION).replace(day=1)).drop(*RUN_DATE_COLUMNS)
+
+
 def localities_of(divisions: DataFrame) -> DataFrame:
     """The localities among the current divisions."""
     return divisions.where("subtype = 'locality'")
@@ -92,14 +102,15 @@ def locality_weather_fact(staged: DataFrame, divisions: DataFrame) -> DataFrame:
 
 
 def read_fact_inputs(
-    spark: SparkSession, source_dir: str, get_ward_tiles: Callable[[], Tiles], start: date | None = None
+    warehouse: Warehouse, source_dir: str, ward_tiles: Callable[[], Tiles], start: date | None = None
 ) -> list[DataFrame]:
-    """The staged weather from ``start`` on and the localities' part of the division dimension."""
+    """The staged weather from ``start`` on, and the stored division dimension or else its localities' part."""
+    spark = warehouse.spark
     localities = localities_of(read_divisions(spark, source_dir, current_only=True))
     return side_by_side(
         spark,
         lambda: stage_locality_weather(locality_weather(read_cells(spark, source_dir), localities, start)),
-        lambda: division_dimension(localities, get_ward_tiles()),
+        lambda: warehouse.stored_or(DIM_DIVISION_AREA, lambda: division_dimension(localities, ward_tiles())),
     )
 
 
@@ -112,7 +123,10 @@ def locality_weather_ingest(
     end_date: date | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Land the daily mean weather of each locality; days and localities without cells get nulls."""
+    """Land the daily mean weather of each locality; days and localities without cells get nulls.
+
+    Returns each day's last landing.
+    """
     localities = localities_of(read_divisions(spark, source_dir, current_only=True))
     weather = locality_weather(read_cells(spark, source_dir), localities, start_date, end_date)
     landed = Warehouse(spark, warehouse_dir).land(LANDED_LOCALITY_WEATHER, with_run_date(weather, run_date))
@@ -145,9 +159,11 @@ def locality_weather_catch_up(
         if not window:
             break
         weather = materialize(_average_over_localities(cells, localities, grid, *window), "locality-weather")
-        if not landing.write(with_run_date(weather, today)):
+        if weather.isEmpty():
             break
-        staging.upsert(stage_locality_weather(weather), LOCALITY_DAY, clashes=F.col("observation_date") >= window[0])
+        is_new = F.col("observation_date") >= window[0]
+        landing.complete_periods(with_run_date(weather, today), is_new)
+        staging.upsert(stage_locality_weather(weather), LOCALITY_DAY, clashes=is_new)
         runs.append(window)
     return _describe_runs(staging.read(if_missing=cells.selectExpr("observation_date", "0D AS avg_temp_c")), runs)
 
@@ -155,20 +171,20 @@ def locality_weather_catch_up(
 @job
 def fact_locality_weather(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the daily locality weather fact, or extend a stored one from its latest day on."""
-    fact = Warehouse(spark, warehouse_dir).table(FACT_LOCALITY_WEATHER)
+    warehouse = Warehouse(spark, warehouse_dir)
+    fact, wards = warehouse.table(FACT_LOCALITY_WEATHER), linked_wards(warehouse, source_dir)
     since = watermark(fact, "observation_date")
-    wards = read_wards(spark, source_dir)
-    weather, dimension = read_fact_inputs(spark, source_dir, lambda: ward_tiles(wards), since)
+    weather, dimension = read_fact_inputs(warehouse, source_dir, wards.tiles, since)
     staged, divisions = side_by_side(
         spark,
         lambda: materialize(weather, "locality-weather"),
         lambda: materialize(dimension.select("division_area_id", "sk_division_area", "sk_ward"), "localities"),
     )
-    test_keys = FACT_LOCALITY_WEATHER.audit(dim_ward=wards, dim_date=date_dimension(spark), dim_division_area=divisions)
+    stand_ins = {"dim_ward": wards.rows, "dim_date": date_dimension(spark), "dim_division_area": divisions}
+    test_keys = warehouse.audit(FACT_LOCALITY_WEATHER, **stand_ins)
     is_refreshed = at_or_after("observation_date", since)
 
-    def audit(table: DataFrame) -> None:
-        refreshed = table.where(is_refreshed)
+    def audit(refreshed: DataFrame) -> None:
         side_by_side(spark, lambda: test_keys(refreshed), lambda: _require_joinable_rows(refreshed, staged, divisions))
 
     return fact.upsert(locality_weather_fact(staged, divisions), ["sk_weather"], audit=audit, clashes=is_refreshed)
@@ -187,9 +203,9 @@ def _span_and_grid(cells: DataFrame, localities: DataFrame) -> list:
 def _average_over_localities(
     cells: DataFrame, localities: DataFrame, grid: DataFrame, start: date | None, end: date | None
 ) -> DataFrame:
-    observed = cells.where(F.col("observation_date").between(start, end)).distinct()
+    observed = cells.where(F.col("observation_date").between(start, end))
     measures = (F.expr(measure).alias(name) for name, measure in MEASURES.items())
-    means = observed.join(grid, POSITION).groupBy(*LOCALITY_DAY).agg(*measures)
+    means = distinct_on_grid(observed, grid).groupBy(*LOCALITY_DAY).agg(*measures)
     days = localities.select(
         F.col("id").alias("location_id"), "location_name", "subtype", date_spine(start, end).alias("observation_date")
     )

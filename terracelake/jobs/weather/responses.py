@@ -1,20 +1,24 @@
 """Weather archive responses: flattening their daily arrays, landing them and staging them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terracelake.concurrency import one_ahead
 from terracelake.functions.dates import utc_date
 from terracelake.functions.numbers import two_places, zero_to_null
 from terracelake.jobs import job
-from terracelake.jobs.wards.boundaries import WARD_LABELS, read_wards
+from terracelake.jobs.wards.boundaries import WARD_LABELS, linked_wards, read_wards
 from terracelake.operators.dedup import latest_per_key
-from terracelake.operators.incremental import land_pending_loads, refresh_from_landing, upsert_from_watermark
+from terracelake.operators.incremental import all_loads, mirror_changed_days, pending_loads, upsert_from_watermark
 from terracelake.operators.partitioning import spread
+from terracelake.quality.declared import not_null
 from terracelake.quality.gates import DataQualityError
-from terracelake.scratch import materialize_measured
+from terracelake.scratch import materialize
+from terracelake.sources.feeds import Feed
 from terracelake.sources.inputs import read_input
-from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, run_date, with_run_date
+from terracelake.sources.landing import FILENAME, RUN_DATE_COLUMNS, Dataset, run_date, with_run_date
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 
 # The daily variables of a response besides the weather code.
@@ -39,8 +43,9 @@ LANDED_WEATHER = Dataset(
     lat double, long double, weather_code int, {", ".join(f"{name} double" for name in MEASURES)}""",
     rules=["ma_xa IS NOT NULL", "date IS NOT NULL"],
 )
+WEATHER_FEED = Feed("weather_responses", dataset=LANDED_WEATHER)
 WEATHER_RAW = TableSpec("raw", "ward_weather_raw", RUN_DATE_COLUMNS)
-WEATHER_STAGING = TableSpec("staging", "ward_weather_staging")
+WEATHER_STAGING = TableSpec("staging", "ward_weather_staging", RUN_DATE_COLUMNS, not_null(*WARD_DAY))
 
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
@@ -78,38 +83,58 @@ def stage_weather(raw: DataFrame) -> DataFrame:
     )
 
 
+def land_weather(
+    warehouse: Warehouse, source_dir: str, wards: Callable[[], DataFrame], full_refresh: bool = False
+) -> Table:
+    """Flatten the new responses of known wards into the feed."""
+    return WEATHER_FEED.land(warehouse, source_dir, lambda new: _ward_days(new, _centres(wards())), full_refresh)
+
+
+def raw_weather(feed: Table) -> DataFrame:
+    """The landed weather with its files."""
+    return feed.read(FILENAME)
+
+
+def refresh_staging(staging: Table, raw: Table) -> None:
+    """Once per pending load, delete and insert the days from the latest staged one on."""
+    for load in pending_loads(staging, raw):
+        upsert_from_watermark(staging, stage_weather(raw.read().where(run_date() <= load.day)), "date", WARD_DAY, load)
+    if not staging.exists():
+        staging.overwrite(stage_weather(raw.read()), all_loads(raw))
+
+
 @job
 def ward_weather_ingest(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Land the responses of current wards as one row per response and day, with the ward's attributes."""
-    return Warehouse(spark, warehouse_dir).land(LANDED_WEATHER, _extract(spark, source_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    centres = _centres(linked_wards(warehouse, source_dir).rows)
+    if centres.dropna(subset=["lat", "long"]).isEmpty():
+        raise DataQualityError("there are no wards with coordinates")
+    return warehouse.land(LANDED_WEATHER, _ward_days(read_input(spark, source_dir, "weather_responses"), centres))
 
 
 @job
 def ward_weather_staging(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
-    """Land the weather day by day and refresh the raw and staging tables from their watermarks.
+    """Carry new responses through landing and raw, then refresh staging from its watermark once per load date.
 
     Staging takes only dates from its latest one on, so revisions of earlier dates need a full refresh.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    landing = warehouse.landing(LANDED_WEATHER)
     raw, staging = warehouse.table(WEATHER_RAW), warehouse.table(WEATHER_STAGING)
-    extract = _extract(spark, source_dir)
-    loads = land_pending_loads(landing, extract, staging)
+    wards = linked_wards(warehouse, source_dir, landed=True)
+    feed = land_weather(warehouse, source_dir, lambda: wards.rows, full_refresh)
     if full_refresh:
-        last_load = max(loads, default=None)
-        return staging.overwrite(stage_weather(raw.overwrite(landing.read(with_filename=True), last_load)), last_load)
-    raw_versions = ((load, refresh_from_landing(raw, landing, [*WARD_DAY, "_filename"], load)) for load in loads)
-    for load, loaded in one_ahead(spark, raw_versions):
-        upsert_from_watermark(staging, stage_weather(loaded.where(run_date() <= load.date())), "date", WARD_DAY, load)
-    return staging.read(if_missing=stage_weather(extract))
-
-
-def _extract(spark: SparkSession, source_dir: str) -> DataFrame:
-    centres = read_wards(spark, source_dir).selectExpr(*WARD_LABELS, "centroid_lat AS lat", "centroid_long AS long")
-    wards, found = materialize_measured(centres, "ward-centres", located=F.expr("count(lat, long)"))
-    if not found["located"]:
-        raise DataQualityError("there are no wards with coordinates")
-    responses = with_run_date(spread(read_input(spark, source_dir, "weather_responses")), F.col("loaded_at"))
-    return flatten_responses(responses.join(wards, "ma_xa"))
+        staging.overwrite(stage_weather(raw.overwrite(raw_weather(feed), all_loads(feed))), all_loads(feed))
+    mirror_changed_days(raw, feed, raw_weather)
+    refresh_staging(staging, raw)
+    return staging.read()
+
+
+def _centres(wards: DataFrame) -> DataFrame:
+    return materialize(wards.selectExpr(*WARD_LABELS, "centroid_lat AS lat", "centroid_long AS long"), "ward-centres")
+
+
+def _ward_days(responses: DataFrame, centres: DataFrame) -> DataFrame:
+    return flatten_responses(with_run_date(spread(responses), F.col("loaded_at")).join(centres, "ma_xa"))

@@ -1,108 +1,131 @@
-"""Loads, watermarks and change detection for incremental refreshes.
+"""Loads, watermarks and change detection for tables that follow another stored table.
 
-A load is the rows delivered on one date, and is named by the latest of their delivery times. A table remembers
-the last load it has taken, so a refresh that is started again neither repeats nor misses one.
+A load is the rows delivered on one date. Each table publishes with its rows which loads it has taken, so what is
+pending follows from two version files. A refresh with nothing new reads no rows and writes nothing, and one that
+is started again neither repeats nor misses a load.
 """
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import reduce
 from operator import or_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName, as_column
 from terracelake.operators.statistics import single_value
-from terracelake.scratch import materialize
-from terracelake.sources.landing import RUN_DATE_COLUMNS, Landing, run_date
-from terracelake.sources.table import Load, Table
+from terracelake.sources.landing import run_date
+from terracelake.sources.table import Table
 
 EMPTY_WATERMARK = date(1900, 1, 1)
-# Up to this many scans of a source cost less than rewriting it by date.
-MAX_SOURCE_SCANS = 8
 
 
-def latest_date(rows: DataFrame, when: ColumnOrName) -> date | None:
-    """The last date that occurs in a column."""
-    return single_value(rows, F.max(when).cast("date"))
+@dataclass(frozen=True)
+class Load:
+    """One refresh. It reaches up to ``day``, nothing before ``first`` has changed, and it leaves the ``state``."""
 
+    first: date
+    day: date
+    state: dict
 
-def watermark(table: Table, column: ColumnOrName, default: Any = None) -> Any:
-    """The highest stored value of a column, or ``default`` if the table is missing or empty."""
-    return single_value(table.read(), F.max(column), default) if table.exists() else default
 
+def changed_days(table: Table, upstream: Table, progress: str = "loads") -> list[date]:
+    """The load dates that are new to ``table`` or have gained a file since it took them, oldest first."""
+    offered, taken = upstream.state().get("loads", {}), table.state().get(progress, {})
+    return sorted(date.fromisoformat(day) for day, mark in offered.items() if taken.get(day) != mark)
 
-def at_or_after(column: ColumnOrName, mark: Load | None) -> Column:
-    """Whether a date or time has reached ``mark``; without a mark every row has."""
-    return F.lit(True) if mark is None else as_column(column) >= _literal(mark)
 
+def pending_loads(table: Table, upstream: Table) -> list[Load]:
+    """The refreshes that ``table`` needs: one for all late files of dates it has reached, then one per new date.
 
-def up_to(column: ColumnOrName, mark: Load | None) -> Column:
-    """Whether a date or time is not past ``mark``; without a mark every row is past it."""
-    return F.lit(False) if mark is None else as_column(column) <= _literal(mark)
-
+    A table that was built in full from elsewhere has recorded no loads, and counts as having reached them all.
+    """
+    changed, offered = changed_days(table, upstream), upstream.state().get("loads", {})
+    taken = table.state().get("loads", offered if table.exists() else {})
+    reached = date.fromisoformat(max(taken, default=date.min.isoformat()))
+    spans = [(day, reached) for day in changed[:1] if day <= reached] + [(day, day) for day in changed if day > reached]
+    return [Load(first, day, {"loads": _up_to_day(offered, day)}) for first, day in spans]
 
-def pending_loads(rows: DataFrame, delivered: str, table: Table) -> list[Load]:
-    """The loads by the column ``delivered`` that ``table`` has not taken, oldest first; one per date at most."""
-    waiting = rows.where(~up_to(delivered, table.last_load()))
-    return sorted(load for _, load in waiting.groupBy(F.to_date(delivered)).agg(F.max(delivered)).collect())
 
+def loads_to_replay(table: Table, upstream: Table, progress: str = "loads") -> list[Load]:
+    """One refresh per load date from the first changed one on, for tables in which the order of loads matters."""
+    changed, offered = changed_days(table, upstream, progress), upstream.state().get("loads", {})
+    days = (day for day in sorted(map(date.fromisoformat, offered)) if changed and day >= changed[0])
+    return [Load(day, day, {progress: _up_to_day(offered, day)}) for day in days]
 
-def backlog(rows: DataFrame, table: Table) -> tuple[list[datetime], DataFrame]:
-    """The pending loads of rows that carry ``loaded_at`` and their run date, and the rows to take them from.
 
-    Spark skips no Parquet files by a timestamp without zone, so each load would scan the whole source. A long
-    backlog is therefore filed by run date first.
-    """
-    loads = pending_loads(rows, "loaded_at", table)
-    return loads, materialize(rows, "backlog", RUN_DATE_COLUMNS) if len(loads) > MAX_SOURCE_SCANS else rows
+def all_loads(upstream: Table) -> dict:
+    """The state of a table that has taken all of ``upstream``."""
+    return {"loads": upstream.state().get("loads", {})}
 
 
-def loaded_by(load: datetime, since: date | None = None) -> Column:
-    """Whether a row of a ``backlog`` came no later than ``load``, and not before the run date ``since``."""
-    return up_to("loaded_at", load) & up_to(run_date(), load.date()) & at_or_after(run_date(), since)
+def stored_days(table: Table) -> list[date]:
+    """The run dates that have rows in a table which is partitioned by them, oldest first. No rows are read."""
+    return sorted(date(*(int(level.partition("=")[2]) for level in name.split("/"))) for name in table.partitions())
 
 
-def land_pending_loads(landing: Landing, rows: DataFrame, table: Table) -> Iterator[datetime]:
-    """Land each load of the ``backlog`` of ``table``, and yield it for the caller to refresh the table."""
-    loads, rows = backlog(rows, table)
-    for load in loads:
-        landing.complete_day(rows.where(loaded_by(load)), load.date())
-        yield load
+def mirror_changed_days(table: Table, upstream: Table, rows: Callable[[Table], DataFrame]) -> None:
+    """Replace the run dates of ``table`` that have changed upstream by those of ``rows(upstream)``."""
+    days = changed_days(table, upstream)
+    if days or not table.exists():
+        table.replace_partitions(rows(upstream).where(run_date().isin(days)), all_loads(upstream))
 
 
-def refresh_from_landing(table: Table, landing: Landing, keys: Sequence[str], load: Load | None = None) -> DataFrame:
-    """Delete and insert the landed partitions from the table's latest run date on; return the table.
+def upsert_from_watermark(table: Table, source: DataFrame, column: str, keys: Sequence[str], load: Load) -> DataFrame:
+    """Delete and insert the source rows at or after the table's latest ``column``; return the table.
 
-    That day is read again because it may have gained files. Each row names its file in ``_filename``.
+    Rows carry their run date, and rows with the same key agree in ``column``. The new watermark is measured while
+    the batch is written and is published with it, so the table is searched for it only after a full build.
+    """
+    first_run = F.max_by(run_date(), F.struct(column, -F.unix_date(run_date())))
+    measures = F.max(column).cast("string").alias("watermark"), first_run.cast("string").alias("reached_on")
+    known = table.state()
+    if "watermark" not in known and table.exists():
+        known = table.read().agg(*measures).first().asDict()
+    mark = F.lit(known.get("watermark")).cast(source.schema[column].dataType)
+    is_due = F.lit(True)
+    if known.get("watermark"):
+        # Unchanged runs before the one that reached the watermark hold nothing newer, so they are not read. And as
+        # stored rows end at the watermark and new rows start there, only rows exactly on it can share a key.
+        is_due = (F.col(column) >= mark) & (run_date() >= min(date.fromisoformat(known["reached_on"]), load.first))
+    written = Observation()
+
+    def state() -> dict:
+        return load.state | {name: value for name, value in written.get.items() if value}
+
+    batch = source.where(is_due).observe(written, *measures)
+    return table.upsert(batch, keys, state, clashes=is_due & (F.col(column) <= mark))
+
+
+def upsert_changed_span(
+    table: Table, upstream: Table, column: str, keys: Sequence[str], rows_from: Callable[[date | None], DataFrame]
+) -> None:
+    """Refresh a table whose loads go by the date in ``column``, from the first changed or missing date on.
+
+    ``rows_from`` gives the rows from a date on, or all rows for None.
     """
-    if table.has_taken(load):
-        return table.read()
-    since = watermark(table, run_date(), EMPTY_WATERMARK)
-    clashes = run_date() == since if "_filename" in keys else None
-    return table.upsert(landing.read(since, with_filename=True), keys, load, clashes=clashes)
+    if days := changed_days(table, upstream):
+        first, last = table.read().agg(F.min(column), F.max(column)).first()
+        since = min(days[0], last + timedelta(days=1)) if first and first < days[0] else None
+        table.upsert(rows_from(since), keys, all_loads(upstream), clashes=at_or_after(column, since))
 
 
-def upsert_from_watermark(
-    table: Table, source: DataFrame, column: str, keys: Sequence[str], load: Load | None = None
-) -> DataFrame:
-    """Delete and insert the source rows at or after the table's latest ``column``; return the table.
+def latest_date(rows: DataFrame, when: ColumnOrName) -> date | None:
+    """The last date that occurs in a column."""
+    return single_value(rows, F.max(when).cast("date"))
 
-    Rows carry their run date, and rows with the same key agree in ``column``.
-    """
-    if table.has_taken(load):
-        return table.read()
-    if table.exists():
-        first_run = F.max_by(run_date(), F.struct(column, -F.unix_date(run_date())))
-        mark, reached_on = table.read().agg(F.max(column), first_run).first()
-        if mark is not None:
-            # Runs before the one that reached the watermark hold nothing newer, so they are not read. And as
-            # stored rows end at the watermark and new rows start there, only rows exactly on it can share a key.
-            is_due = at_or_after(column, mark) & at_or_after(run_date(), reached_on)
-            return table.upsert(source.where(is_due), keys, load, clashes=is_due & up_to(column, mark))
-    return table.overwrite(source, load)
+
+def watermark(table: Table, column: ColumnOrName, default: Any = None) -> Any:
+    """The highest stored value of a column, or ``default`` if the table is missing or empty."""
+    return single_value(table.read(), F.max(column), default) if table.exists() else default
+
+
+def at_or_after(column: ColumnOrName, mark: date | None) -> Column:
+    """Whether a date has reached ``mark``; without a mark every row has."""
+    return F.lit(True) if mark is None else as_column(column) >= mark
 
 
 def next_window(stored_until: date | None, first: date, last: date, max_days: int) -> tuple[date, date] | None:
@@ -119,6 +142,5 @@ def new_or_changed(incoming: DataFrame, stored: DataFrame, keys: Sequence[str],
     return compared.where(reduce(or_, changes, F.col("_stored").isNull())).select(*incoming.columns)
 
 
-def _literal(mark: Load) -> Column:
-    # A Python datetime would be read in the local time zone, so it is passed as wall-clock text.
-    return F.lit(mark.isoformat()).cast("timestamp_ntz") if isinstance(mark, datetime) else F.lit(mark)
+def _up_to_day(loads: dict[str, str], last: date) -> dict[str, str]:
+    return {day: mark for day, mark in loads.items() if day <= last.isoformat()}

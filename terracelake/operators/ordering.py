@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from terracelake.functions import ColumnOrName
 from terracelake.scratch import materialize
 
 _HELPERS = ("_block", "_group", "_carried")
 
 
 def with_running_total(
-    rows: DataFrame, name: str, amount: Column, order: Sequence[str], by: Sequence[str] = ()
+    rows: DataFrame, name: str, amount: Column, order: Sequence[ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of ``amount`` over each row and all rows before it in its group."""
     blocks = _ordered_blocks(rows, order, by)
@@ -27,7 +28,7 @@ def with_running_total(
     return carried.withColumn(name, F.sum(amount).over(so_far) + F.coalesce("_carried", F.lit(0))).drop(*_HELPERS)
 
 
-def with_position(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_position(rows: DataFrame, name: str, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, without gaps."""
     return with_running_total(rows, name, F.lit(1), order, by)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName, as_column
-from terracelake.operators.ordering import with_running_total
+from terracelake.operators.ordering import with_position, with_running_total
 from terracelake.scratch import materialize_measured
 
 
@@ -48,6 +48,20 @@ def frequent_values(rows: DataFrame, column: str, limit: int, *measures: Column)
     return top_ranked(counts, limit, [F.desc("row_count"), column], "value_rank")
 
 
+def ranked_values(
+    rows: DataFrame, column: str, aggregate: Column, descending: bool = False, limit: int | None = None
+) -> DataFrame:
+    """Each distinct ``value`` of a column, null included, with its ``value_rank`` by an aggregate of its rows.
+
+    Ties go to the smaller value, and null comes last in both.
+    """
+    values = rows.groupBy(F.col(column).alias("value")).agg(aggregate.alias("measure"))
+    order = [(F.desc_nulls_last if descending else F.asc_nulls_last)("measure"), F.asc_nulls_last("value")]
+    if limit is None:
+        return with_position(values, "position", order).selectExpr("int(position) AS value_rank", "value")
+    return top_ranked(values, limit, order, "value_rank").drop("measure")
+
+
 def histogram(rows: DataFrame, column: str, low: float, high: float, buckets: int, by: Sequence[str] = ()) -> DataFrame:
     """Count rows per group in equal buckets from ``low`` up to ``high``, numbered from 1, empty ones included.
 

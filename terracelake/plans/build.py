@@ -1,37 +1,29 @@
-"""Building the warehouse in one run, and testing what was built."""
+"""Building or refreshing the whole warehouse in one run, and testing what is stored."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from functools import reduce
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from terracelake.functions.numbers import exact_sum, two_places
 from terracelake.jobs import job
-from terracelake.jobs.calendar.dimensions import default_build_date
-from terracelake.jobs.maps.facts import FACT_LAND_FEATURE, FACT_PLACE
-from terracelake.jobs.rasters.vegetation import FACT_NDVI
+from terracelake.operators.incremental import all_loads
 from terracelake.plans.models import Model, warehouse_models
-from terracelake.quality.declared import foreign_keys, not_null, primary_key, report_failures, run_tests
+from terracelake.plans.suites import LAYER_TESTS, REPORTED_NAMES, STAR_SCHEMA_TESTS
+from terracelake.quality.declared import ColumnTest, report_failures, run_tests
+from terracelake.sources.table import Table
 from terracelake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 PUBLISHED_LAYERS = ("silver", "gold")
 
-# The tests that hold the star schema together: each table's key and its links to the dimensions.
-STAR_SCHEMA_TESTS = {
-    "trips_silver": primary_key("trip_id"),
-    "dim_ward": primary_key("sk_ward") + not_null("ten_xa"),
-    "dim_division_area": primary_key("sk_division_area") + foreign_keys(sk_ward="dim_ward"),
-    "fact_place": FACT_PLACE.tests,
-    "fact_land_feature": FACT_LAND_FEATURE.tests,
-    "fact_ndvi": FACT_NDVI.tests,
-    "fact_locality_weather": primary_key("sk_weather") + foreign_keys(sk_ward="dim_ward", sk_date="dim_date"),
-}
-
 
 class BuildError(RuntimeError):
     """Some tables could not be built. All that do not depend on them were."""
@@ -41,11 +33,14 @@ class BuildError(RuntimeError):
         self.failed, self.skipped = list(failed), list(skipped)
 
 
-def choose_models(models: Sequence[Model], tables: Sequence[str]) -> list[Model]:
-    """The models of ``tables``, of all they are made from, and of the dimensions that their keys point to."""
+def choose_models(models: Sequence[Model], tables: Sequence[str] = ()) -> list[Model]:
+    """The models of ``tables``, of all they are made from, and of the dimensions that their keys point to.
+
+    By default the tables are those of the published layers.
+    """
     if unknown := set(tables) - {model.table.name for model in models}:
         raise ValueError(f"unknown tables: {sorted(unknown)}")
-    needed = set(tables)
+    needed = set(tables) or {model.table.name for model in models if model.table.layer in PUBLISHED_LAYERS}
     for model in reversed(models):
         if model.table.name in needed:
             needed.update(spec.name for spec in model.inputs)
@@ -53,28 +48,27 @@ def choose_models(models: Sequence[Model], tables: Sequence[str]) -> list[Model]
     return [model for model in models if model.table.name in needed]
 
 
-def build_tables(warehouse: Warehouse, models: Sequence[Model]) -> dict[str, DataFrame]:
-    """Rebuild each table as soon as its inputs are stored, register it as a view, and return all by name."""
-    builds: dict[str, Future] = {}
+def update_tables(warehouse: Warehouse, models: Sequence[Model], full_refresh: bool) -> dict[str, DataFrame]:
+    """Update each table as soon as its inputs are ready, register it as a view, and return all by name."""
+    updates: dict[str, Future] = {}
+    stored: dict[str, DataFrame] = {}
 
-    def build(model: Model) -> DataFrame | None:
-        inputs = [builds[spec.name] for spec in model.inputs]
+    def update(model: Model) -> Table | None:
+        inputs = [updates[spec.name] for spec in model.inputs]
         if any(done.exception() or done.result() is None for done in inputs):
             return None
-        stored = warehouse.table(model.table).overwrite(model.rows(*(done.result() for done in inputs)))
-        stored.createOrReplaceTempView(model.table.name)
-        logger.info("built %s.%s", model.table.layer, model.table.name)
-        return stored
+        table = _update(warehouse.table(model.table), model, [done.result() for done in inputs], full_refresh)
+        stored[model.table.name] = table.read()
+        stored[model.table.name].createOrReplaceTempView(model.table.name)
+        return table
 
     with ThreadPoolExecutor(len(models)) as pool:
         for model in models:
-            builds[model.table.name] = pool.submit(inheritable_thread_target(warehouse.spark)(build), model)
-    errors = {name: done.exception() for name, done in builds.items() if done.exception()}
-    tables = {name: done.result() for name, done in builds.items() if name not in errors}
-    if errors:
-        skipped = [name for name, rows in tables.items() if rows is None]
+            updates[model.table.name] = pool.submit(inheritable_thread_target(warehouse.spark)(update), model)
+    if errors := {name: done.exception() for name, done in updates.items() if done.exception()}:
+        skipped = [name for name in updates if name not in errors and name not in stored]
         raise BuildError(list(errors), skipped) from ExceptionGroup("failed tables", list(errors.values()))
-    return tables
+    return stored
 
 
 @job
@@ -85,34 +79,108 @@ def warehouse_build(
     tables: Sequence[str] = (),
     build_date: date | None = None,
 ) -> DataFrame:
-    """Build the star schema and gold tables, or the chosen ``tables`` with all they depend on.
+    """Build the star schema and gold tables in full, or the chosen ``tables`` with all they depend on.
 
     Afterwards the tables can be queried by name in ``spark.sql``, and failures of their declared tests are
     logged. Returns the row count of every silver, gold or chosen table.
     """
-    models = warehouse_models(spark, source_dir, build_date or default_build_date(spark, source_dir))
-    models = choose_models(models, tables) if tables else models
-    built = build_tables(Warehouse(spark, warehouse_dir), models)
-    specs = [model.table for model in models]
-    report_failures({spec.name: spec.tests for spec in specs}, built)
+    models, built = _run(Warehouse(spark, warehouse_dir), source_dir, tables, True, build_date)
     counts = (
         built[spec.name].selectExpr(f"'{spec.layer}' AS layer", f"'{spec.name}' AS table_name", "count(*) AS row_count")
-        for spec in specs
+        for spec in (model.table for model in models)
         if spec.layer in PUBLISHED_LAYERS or spec.name in tables
     )
     return reduce(DataFrame.union, counts)
 
 
+@job
+def warehouse_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, full_refresh: bool = False
+) -> DataFrame:
+    """Carry the new source files through every layer, and log the failing tests if anything has changed.
+
+    Staging tables and facts take only the new loads, unless a dimension that they are built on has changed.
+    Dimensions and gold tables are rebuilt if their inputs have changed, and missing tables are built in full.
+    Returns each silver and gold table's rows, a fact's latest date and a trip table's revenue.
+    """
+    models, stored = _run(Warehouse(spark, warehouse_dir), source_dir, (), full_refresh)
+    published = (model.table.name for model in models if model.table.layer in PUBLISHED_LAYERS)
+    return reduce(DataFrame.union, (_describe(name, stored[name], stored["dim_date"]) for name in published))
+
+
 @job
 def warehouse_declared_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Report the failures of each not-null, uniqueness and foreign-key test of the star schema.
 
-    The tables are tested as stored in the warehouse; if any is missing, they are built first.
+    The tables are tested as stored in the warehouse; if any is missing, they are brought up to date first.
+    """
+    return _test_stored(Warehouse(spark, warehouse_dir), source_dir, STAR_SCHEMA_TESTS).drop("rows_tested")
+
+
+@job
+def warehouse_layer_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Report the failures of the tests on staging and gold tables, required trip columns and the facts' keys.
+
+    The tables are tested as stored in the warehouse; if any is missing, they are brought up to date first.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    models = warehouse_models(spark, source_dir, default_build_date(spark, source_dir))
-    models = choose_models(models, list(STAR_SCHEMA_TESTS))
-    tables = {model.table.name: warehouse.table(model.table) for model in models}
-    if all(table.exists() for table in tables.values()):
-        return run_tests(STAR_SCHEMA_TESTS, {name: table.read() for name, table in tables.items()})
-    return run_tests(STAR_SCHEMA_TESTS, build_tables(warehouse, models))
+    report = _test_stored(Warehouse(spark, warehouse_dir), source_dir, LAYER_TESTS)
+    return report.replace(REPORTED_NAMES, subset=["table_name"])
+
+
+def _run(
+    warehouse: Warehouse, source_dir: str, tables: Sequence[str], full_refresh: bool, build_date: date | None = None
+) -> tuple[list[Model], dict[str, DataFrame]]:
+    def versions() -> list[int]:
+        return [warehouse.table(model.table).version() for model in models]
+
+    models = choose_models(warehouse_models(warehouse, source_dir, full_refresh, build_date), tables)
+    before, stored = versions(), update_tables(warehouse, models, full_refresh)
+    if versions() != before:
+        report_failures({model.table.name: model.table.tests for model in models}, stored)
+    return models, stored
+
+
+def _update(table: Table, model: Model, inputs: Sequence[Table], full_refresh: bool) -> Table:
+    """Advance a table while its basis holds, and rebuild it otherwise. Returns where its rows are stored.
+
+    The basis is the versions of the inputs. Of the input that a table follows, only a rebuild counts.
+    """
+    if not (model.rows or model.advance):
+        return inputs[0]
+    basis = [upstream.version() for upstream in inputs]
+    if model.advance and inputs:
+        basis[0] = inputs[0].state().get("build")
+    recorded = table.state().get("basis", [None])
+    if model.rows and (full_refresh or not table.exists() or recorded != basis):
+        table.overwrite(model.rows(*inputs), all_loads(inputs[0]) | {"basis": basis, "build": uuid4().hex})
+        logger.info("built %s.%s", model.table.layer, model.table.name)
+    elif model.advance:
+        model.advance(table, *inputs)
+    return table
+
+
+def _describe(name: str, rows: DataFrame, days: DataFrame) -> DataFrame:
+    latest, revenue = F.lit(None), F.lit(None)
+    if name.startswith("fact_"):
+        (key,) = (column for column in rows.columns if column.startswith("sk_date"))
+        rows = rows.join(F.broadcast(days.selectExpr(f"sk_date AS {key}", "date_day")), key, "left")
+        latest = F.max("date_day")
+    elif "total_amount" in rows.columns:
+        revenue = exact_sum("total_amount")
+    elif summed := [column for column in rows.columns if column.endswith("total_revenue")]:
+        revenue = F.sum(*summed)
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        latest.cast("date").alias("latest_date"),
+        two_places(revenue).alias("revenue"),
+    )
+
+
+def _test_stored(warehouse: Warehouse, source_dir: str, tests: Mapping[str, Sequence[ColumnTest]]) -> DataFrame:
+    names = {*tests, *(test.parent for of_table in tests.values() for test in of_table if test.parent)}
+    tables = {name: warehouse.find(name) for name in names}
+    if all(tables.values()):
+        return run_tests(tests, {name: table.read() for name, table in tables.items()})
+    models = choose_models(warehouse_models(warehouse, source_dir, full_refresh=False), list(names))
+    return run_tests(tests, update_tables(warehouse, models, full_refresh=False))

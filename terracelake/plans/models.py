@@ -1,84 +1,166 @@
-"""How each table of the star schema is made from the raw inputs and from other tables."""
+"""How each table of the warehouse is made from the stored tables before it. Only feeds read the source."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from terracelake.concurrency import shared
 from terracelake.jobs.calendar import dimensions as calendar
 from terracelake.jobs.maps import dimensions, facts
+from terracelake.jobs.maps import ingest as maps
 from terracelake.jobs.maps.extracts import current_versions
-from terracelake.jobs.maps.ingest import DIVISIONS, LAND, MAP_LAYERS, PLACES
 from terracelake.jobs.rasters import vegetation
-from terracelake.jobs.trips import cleaning, gold
-from terracelake.jobs.trips.layers import TRIPS_SILVER, TRIPS_STAGING
-from terracelake.jobs.wards.boundaries import DIM_WARD, read_wards, ward_tiles
-from terracelake.jobs.weather import localities
-from terracelake.sources.landing import RUN_DATE_COLUMNS
-from terracelake.sources.warehouse import TableSpec
+from terracelake.jobs.trips import gold, layers
+from terracelake.jobs.trips.cleaning import conform_trips
+from terracelake.jobs.trips.ingest import TRIP_FEED, TRIPS_RAW, land_trips, raw_trips
+from terracelake.jobs.wards.boundaries import BOUNDARY_FEED, DIM_WARD, stored_ward_tiles, ward_dimension
+from terracelake.jobs.wards.deliveries import NEW_WARDS, OLD_WARDS
+from terracelake.jobs.weather import localities, responses
+from terracelake.operators.incremental import at_or_after, mirror_changed_days, upsert_changed_span
+from terracelake.sources.feeds import Feed
+from terracelake.sources.table import Table
+from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import locate_grid
-
-# The build reads the source directly, so it keeps its raw trips apart from those loaded from landed files.
-TRIPS_SNAPSHOT = TableSpec("raw", "trips_snapshot", RUN_DATE_COLUMNS)
+from terracelake.spatial.tiles import Tiles
 
 
 @dataclass(frozen=True)
 class Model:
-    """A table, and the function that makes its rows from the stored ``inputs``, passed in that order."""
+    """A table and how it follows from the stored ``inputs``.
+
+    ``rows`` is given the input tables and makes all rows. ``advance`` is given the table and its inputs, and adds
+    what is new in the first input. A model with neither is a view of its input, and stores nothing.
+    """
 
     table: TableSpec
-    rows: Callable[..., DataFrame]
     inputs: tuple[TableSpec, ...] = ()
+    rows: Callable[..., DataFrame] | None = None
+    advance: Callable[..., object] | None = None
 
 
-def warehouse_models(spark: SparkSession, source_dir: str, build_date: date | None) -> list[Model]:
-    """All models, each listed after its inputs."""
-    tiles_of = shared(ward_tiles)
+def warehouse_models(
+    warehouse: Warehouse, source_dir: str, full_refresh: bool, build_date: date | None = None
+) -> list[Model]:
+    """All models, each listed after its inputs and after the dimensions that its keys point to."""
+    tiles, country = shared(partial(stored_ward_tiles, warehouse)), shared(partial(maps.stored_country, warehouse))
 
-    def ndvi_raw(wards: DataFrame) -> DataFrame:
-        pixels = vegetation.read_images(spark, source_dir)
-        return vegetation.ndvi_statistics(pixels, wards, locate_grid(pixels, tiles_of(wards)))
+    def feed(of: Feed, land: Callable[..., Table], *inputs: TableSpec) -> Model:
+        return Model(of.table, inputs, advance=lambda *_: land(warehouse, source_dir, full_refresh=full_refresh))
+
+    def periods(dimension: Callable[..., DataFrame], trips: Table) -> DataFrame:
+        last_load = max(map(date.fromisoformat, trips.state()["loads"]), default=None)
+        return dimension(warehouse.spark, build_date or last_load)
+
+    def plain(make: Callable[..., DataFrame], table: TableSpec, *inputs: TableSpec) -> Model:
+        return Model(table, inputs, lambda *stored: make(*(one.read() for one in stored)))
+
+    return [
+        feed(TRIP_FEED, land_trips),
+        Model(calendar.DIM_YEAR, (TRIP_FEED.table,), partial(periods, calendar.year_dimension)),
+        Model(calendar.DIM_MONTH, (TRIP_FEED.table,), partial(periods, calendar.month_dimension)),
+        Model(calendar.DIM_DATE, (TRIP_FEED.table,), partial(periods, calendar.date_dimension)),
+        *_trip_layers(),
+        plain(gold.summarize_days, gold.DAILY_SUMMARY, layers.TRIPS_SILVER),
+        plain(gold.summarize_zones, gold.ZONE_STATS, layers.TRIPS_SILVER),
+        feed(BOUNDARY_FEED, BOUNDARY_FEED.land),
+        plain(ward_dimension, DIM_WARD, BOUNDARY_FEED.table),
+        *(Model(wards.table, (BOUNDARY_FEED.table,), advance=wards.refresh) for wards in (NEW_WARDS, OLD_WARDS)),
+        feed(maps.DIVISIONS.feed, partial(maps.DIVISIONS.land, country=country)),
+        feed(maps.PLACES.feed, partial(maps.PLACES.land, country=country), maps.DIVISIONS.feed.table),
+        feed(maps.LAND.feed, partial(maps.LAND.land, country=country), maps.DIVISIONS.feed.table),
+        *(Model(layer.raw, (layer.feed.table,)) for layer in maps.MAP_LAYERS),
+        *(Model(layer.staging, (layer.raw,), maps.staged_in_full, maps.refresh_staging) for layer in maps.MAP_LAYERS),
+        plain(dimensions.place_category_dimension, dimensions.DIM_PLACE_CATEGORY, maps.PLACES.raw),
+        plain(dimensions.land_class_dimension, dimensions.DIM_LAND_CLASS, maps.LAND.raw),
+        *_tables_by_ward(warehouse, tiles),
+        feed(vegetation.PIXEL_FEED, vegetation.PIXEL_FEED.land),
+        *_vegetation_layers(tiles),
+        feed(localities.CELL_FEED, localities.CELL_FEED.land),
+        *_locality_weather_layers(),
+        feed(responses.WEATHER_FEED, partial(responses.land_weather, wards=warehouse.table(DIM_WARD).read), DIM_WARD),
+        _mirror(responses.WEATHER_RAW, responses.WEATHER_FEED, responses.raw_weather),
+        Model(responses.WEATHER_STAGING, (responses.WEATHER_RAW,), advance=responses.refresh_staging),
+    ]
 
-    def weather_staging(divisions: DataFrame) -> DataFrame:
-        areas = localities.localities_of(current_versions(divisions))
-        weather = localities.locality_weather(localities.read_cells(spark, source_dir), areas)
-        return localities.stage_locality_weather(weather)
 
-    def division_dimension(divisions: DataFrame, wards: DataFrame) -> DataFrame:
-        return dimensions.division_dimension(current_versions(divisions), tiles_of(wards))
+def _mirror(table: TableSpec, feed: Feed, rows: Callable[[Table], DataFrame]) -> Model:
+    return Model(table, (feed.table,), rows, partial(mirror_changed_days, rows=rows))
 
-    def place_fact(places: DataFrame, wards: DataFrame) -> DataFrame:
-        return facts.place_fact(places, tiles_of(wards))
 
-    def land_fact(land: DataFrame, wards: DataFrame) -> DataFrame:
-        return facts.land_fact(land, tiles_of(wards))
+def _dated(table: TableSpec, inputs: tuple[TableSpec, ...], column: str, keys: list[str], make: Callable) -> Model:
+    """A model whose function takes a first date, or None for all, before its inputs."""
+
+    def advance(stored: Table, *upstream: Table) -> None:
+        upsert_changed_span(stored, upstream[0], column, keys, lambda since: make(since, *upstream))
+
+    return Model(table, inputs, partial(make, None), advance)
+
+
+def _trip_layers() -> list[Model]:
+    def refresh_staging(staging: Table, raw: Table) -> None:
+        list(layers.staging_refreshes(staging, raw))
+
+    def silver_rows(staging: Table) -> DataFrame:
+        return conform_trips(staging.read())
+
+    return [
+        _mirror(TRIPS_RAW, TRIP_FEED, raw_trips),
+        Model(layers.TRIPS_STAGING, (TRIPS_RAW,), layers.staged_from_raw, refresh_staging),
+        Model(layers.TRIPS_SILVER, (layers.TRIPS_STAGING,), silver_rows, layers.refresh_silver),
+    ]
+
+
+def _tables_by_ward(warehouse: Warehouse, tiles: Callable[[], Tiles]) -> list[Model]:
+    def divisions(staging: Table, _: Table) -> DataFrame:
+        return dimensions.division_dimension(current_versions(staging.read()), tiles())
+
+    def model(fact: facts.MapFact) -> Model:
+        return Model(
+            fact.table,
+            (fact.layer.staging, DIM_WARD),
+            lambda staging, _: fact.rows(staging.read(), tiles()),
+            lambda stored, staging, _: fact.refresh(stored, staging, warehouse.table(fact.layer.feed.table), tiles),
+        )
+
+    by_division = Model(dimensions.DIM_DIVISION_AREA, (maps.DIVISIONS.staging, DIM_WARD), divisions)
+    return [by_division, model(facts.PLACE_FACT), model(facts.LAND_FACT)]
+
+
+def _vegetation_layers(tiles: Callable[[], Tiles]) -> list[Model]:
+    def raw(since: date | None, feed: Table, wards: Table) -> DataFrame:
+        pixels = vegetation.landed_images(feed, since)
+        return vegetation.ndvi_statistics(pixels, wards.read(), locate_grid(pixels, tiles()))
+
+    def staging(since: date | None, stored: Table) -> DataFrame:
+        return vegetation.stage_ndvi(stored.read().where(at_or_after("image_date", since)))
+
+    def fact(since: date | None, stored: Table) -> DataFrame:
+        return vegetation.ndvi_fact(stored.read().where(at_or_after("image_date", since)))
+
+    keys = list(vegetation.WARD_IMAGE)
+    return [
+        _dated(vegetation.NDVI_RAW, (vegetation.PIXEL_FEED.table, DIM_WARD), "image_date", keys, raw),
+        _dated(vegetation.NDVI_STAGING, (vegetation.NDVI_RAW,), "image_date", keys, staging),
+        _dated(vegetation.FACT_NDVI, (vegetation.NDVI_STAGING,), "image_date", ["sk_ndvi"], fact),
+    ]
+
+
+def _locality_weather_layers() -> list[Model]:
+    def staging(since: date | None, feed: Table, divisions: Table) -> DataFrame:
+        areas = localities.localities_of(current_versions(divisions.read()))
+        weather = localities.locality_weather(localities.landed_cells(feed, since), areas, since)
+        return localities.stage_locality_weather(weather)
+
+    def fact(since: date | None, stored: Table, divisions: Table) -> DataFrame:
+        staged = stored.read().where(at_or_after("observation_date", since))
+        return localities.locality_weather_fact(staged, divisions.read())
 
+    staged_from = localities.CELL_FEED.table, maps.DIVISIONS.staging
+    fact_from = localities.LOCALITY_WEATHER_STAGING, dimensions.DIM_DIVISION_AREA
     return [
-        Model(calendar.DIM_YEAR, partial(calendar.year_dimension, spark, build_date)),
-        Model(calendar.DIM_MONTH, partial(calendar.month_dimension, spark, build_date)),
-        Model(calendar.DIM_DATE, partial(calendar.date_dimension, spark, build_date)),
-        Model(DIM_WARD, partial(read_wards, spark, source_dir)),
-        Model(TRIPS_SNAPSHOT, lambda: cleaning.clean_trips(cleaning.read_trips(spark, source_dir))),
-        Model(TRIPS_STAGING, cleaning.stage_trips, (TRIPS_SNAPSHOT,)),
-        Model(TRIPS_SILVER, cleaning.conform_trips, (TRIPS_STAGING,)),
-        Model(gold.DAILY_SUMMARY, gold.summarize_days, (TRIPS_SILVER,)),
-        Model(gold.ZONE_STATS, gold.summarize_zones, (TRIPS_SILVER,)),
-        *(Model(layer.staging, partial(layer.extract, spark, source_dir)) for layer in MAP_LAYERS),
-        Model(dimensions.DIM_DIVISION_AREA, division_dimension, (DIVISIONS.staging, DIM_WARD)),
-        Model(dimensions.DIM_PLACE_CATEGORY, dimensions.place_category_dimension, (PLACES.staging,)),
-        Model(dimensions.DIM_LAND_CLASS, dimensions.land_class_dimension, (LAND.staging,)),
-        Model(facts.FACT_PLACE, place_fact, (PLACES.staging, DIM_WARD)),
-        Model(facts.FACT_LAND_FEATURE, land_fact, (LAND.staging, DIM_WARD)),
-        Model(vegetation.NDVI_RAW, ndvi_raw, (DIM_WARD,)),
-        Model(vegetation.NDVI_STAGING, vegetation.stage_ndvi, (vegetation.NDVI_RAW,)),
-        Model(vegetation.FACT_NDVI, vegetation.ndvi_fact, (vegetation.NDVI_STAGING,)),
-        Model(localities.LOCALITY_WEATHER_STAGING, weather_staging, (DIVISIONS.staging,)),
-        Model(
-            localities.FACT_LOCALITY_WEATHER,
-            localities.locality_weather_fact,
-            (localities.LOCALITY_WEATHER_STAGING, dimensions.DIM_DIVISION_AREA),
-        ),
+        _dated(localities.LOCALITY_WEATHER_STAGING, staged_from, "observation_date", localities.LOCALITY_DAY, staging),
+        _dated(localities.FACT_LOCALITY_WEATHER, fact_from, "observation_date", ["sk_weather"], fact),
     ]

@@ -4,8 +4,8 @@ from terracelake.jobs.calendar import sql as calendar
 from terracelake.jobs.maps import sql as maps
 from terracelake.jobs.rasters.sql import NDVI_FACT_SQL
 from terracelake.jobs.trips import sql as trips
-from terracelake.jobs.wards.sql import WARD_DIMENSION_SQL
-from terracelake.jobs.weather.sql import WEATHER_FACT_SQL
+from terracelake.jobs.wards.sql import STAGED_NEW_WARDS_SQL, STAGED_OLD_WARDS_SQL, WARD_DIMENSION_SQL
+from terracelake.jobs.weather.sql import STAGED_WEATHER_SQL, WEATHER_FACT_SQL
 
 TABLES_SQL = {
     "dim_year": calendar.YEAR_DIMENSION_SQL,
@@ -33,6 +33,27 @@ ROW_COUNTS_SQL = _WITH_TABLES + " UNION ALL ".join(
     for name in TABLES_SQL
 )
 
+_REVENUES = {
+    "trips_silver": "total_amount",
+    "trips_daily_summary": "total_revenue",
+    "trips_zone_stats": "pickup_total_revenue",
+}
+
+
+def descriptions_sql(tables: dict[str, str]) -> str:
+    """The rows, latest date and revenue of each of the tables, given as statements."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS table_name, count(*) AS row_count, max(calendar.day) AS latest_date,
+               sum({_REVENUES.get(name, "NULL")}::DECIMAL(24,6))::DECIMAL(18,2) AS revenue
+        FROM (SELECT *, {"COLUMNS('^sk_date')" if name.startswith("fact_") else "NULL"} AS dated FROM ({rows}))
+        LEFT JOIN (SELECT sk_date, date_day FROM ({calendar.DATE_DIMENSION_SQL})) calendar(dated, day) USING (dated)"""
+        for name, rows in tables.items()
+    )
+
+
+TABLE_DESCRIPTIONS_SQL = descriptions_sql(TABLES_SQL)
+
 _KEYS = [
     ("trips_silver", "trip_id"),
     ("dim_ward", "sk_ward"),
@@ -65,3 +86,39 @@ TEST_FAILURES_SQL = _WITH_TABLES + " UNION ALL ".join(
     FROM (SELECT 1 FROM {table} {failing})"""
     for table, column, test, failing in _FAILING
 )
+
+_STAGED_LAYER = f"SELECT *, '' AS geometry_wkt FROM ({maps.STAGED_LAYERS_SQL}) WHERE layer = "
+# Per table: its rows, its unique column if any, and its other required columns.
+_LAYERS = {
+    "places_staging": (f"{_STAGED_LAYER} 'places'", "id", "geometry_wkt latitude longitude"),
+    "land_staging": (f"{_STAGED_LAYER} 'land'", "id", "geometry_wkt"),
+    "divisions_staging": (f"{_STAGED_LAYER} 'divisions'", "id", "geometry_wkt"),
+    "new_ward_upsert": (STAGED_NEW_WARDS_SQL, "ma_xa", "ten_xa ma_tinh"),
+    "old_ward_upsert": (STAGED_OLD_WARDS_SQL, "ma_xa", "ten_xa ma_tinh"),
+    "ward_weather_staging": (STAGED_WEATHER_SQL, "", "date ma_xa"),
+    "trips_staging": (trips.STAGED_TRIPS_SQL, "", "pickup_datetime dropoff_datetime pu_location_id do_location_id"),
+    "trips_silver": (trips.SILVER_TRIPS_SQL, "", "taxi_type pu_location_id do_location_id"),
+    "fact_place": (maps.PLACE_FACT_SQL, "", "sk_place_category sk_date_ingested"),
+    "fact_land_feature": (maps.LAND_FACT_SQL, "", "sk_ward sk_land_class sk_date_ingested"),
+    "fact_locality_weather": (WEATHER_FACT_SQL, "", "sk_date sk_division_area sk_ward"),
+    "trips_daily_summary": (trips.DAILY_SUMMARY_SQL, "", "trip_date taxi_type"),
+    "trips_zone_stats": (trips.ZONE_STATS_SQL, "", "year month taxi_type pu_location_id"),
+}
+_FAILURES = {"not_null": "count(*) - count({0})", "unique": "count(DISTINCT {0}) FILTER (copies > 1)"}
+
+
+def _layer_tests(table: str, rows: str, key: str, required: str) -> str:
+    tests = [*((key, kind) for kind in _FAILURES if key), *((column, "not_null") for column in required.split())]
+    results = ", ".join(
+        f"{{column_name: '{column}', test_name: '{kind}', rows_tested: count(*), "
+        f"failures: {_FAILURES[kind].format(column)}}}"
+        for column, kind in tests
+    )
+    return f"""
+    SELECT '{table}' AS table_name, unnest([{results}], recursive := true)
+    FROM (SELECT *, count(*) OVER (PARTITION BY {key or "NULL"}) AS copies FROM ({rows}))"""
+
+
+LAYER_TEST_FAILURES_SQL = f"""
+SELECT *, failures = 0 AS passed
+FROM ({" UNION ALL ".join(_layer_tests(table, *about) for table, about in _LAYERS.items())})"""

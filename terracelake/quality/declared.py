@@ -56,7 +56,7 @@ def foreign_keys(**targets: str) -> tuple[ColumnTest, ...]:
 
 
 def run_tests(tests: Mapping[str, Sequence[ColumnTest]], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Report table_name, column_name, test_name, failures and passed for every test, passing or not.
+    """Report table_name, column_name, test_name, rows_tested, failures and passed for every test, passing or not.
 
     All tests share one scan per table and one aggregation by value. Parent keys go through the same
     aggregation instead of a join, so a frequent value is counted before the shuffle.
@@ -73,6 +73,7 @@ def run_tests(tests: Mapping[str, Sequence[ColumnTest]], tables: Mapping[str, Da
     counted = values.agg(F.expr("sum(holders) AS holders"), F.expr("min(holders) = 0 AS in_parent"))
     results = ", ".join(
         f"""named_struct('table_name', '{table}', 'column_name', '{test.column}', 'test_name', '{test.kind}',
+                         'rows_tested', nvl(sum(IF(test_no = {number}, holders, 0)), 0),
                          'failures', nvl(sum(IF(test_no = {number}, {_FAILURES[test.kind]}, 0)), 0))"""
         for number, (table, test) in enumerate(listed)
     )
@@ -86,7 +87,7 @@ def report_failures(tests: Mapping[str, Sequence[ColumnTest]], tables: Mapping[s
         return []
     blocking = {(table, test.column, test.kind) for table in tests for test in tests[table] if test.blocking}
     refusals = []
-    for table, column, kind, failures, _ in run_tests(tests, tables).where("NOT passed").collect():
+    for table, column, kind, _, failures, _ in run_tests(tests, tables).where("NOT passed").collect():
         message = f"{table}.{column} fails the {kind} test {failures} times"
         logger.warning(message)
         if (table, column, kind) in blocking:

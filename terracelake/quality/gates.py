@@ -27,6 +27,14 @@ def require_rows(rows: DataFrame, subject: str) -> None:
         raise DataQualityError(f"{subject} is empty")
 
 
+def guarded(rows: DataFrame, subject: str, rules: Sequence[str]) -> DataFrame:
+    """The same rows, except that computing one which breaks any of the SQL ``rules`` fails the job."""
+    first = F.col(rows.columns[0])
+    for rule in rules:
+        first = F.when(F.expr(rule), first).otherwise(F.raise_error(_complaint(subject, rule)))
+    return rows.withColumn(rows.columns[0], first)
+
+
 def checked_write(
     rows: DataFrame,
     subject: str,
@@ -38,19 +46,19 @@ def checked_write(
 
     The checks cost no extra pass: a row that breaks a rule fails the write job, which then commits no file.
     """
-    complaints = [f"{subject} has a row that breaks the rule [{rule}]" for rule in rules]
-    guarded = F.col(rows.columns[0])
-    for rule, complaint in zip(rules, complaints):
-        guarded = F.when(F.expr(rule), guarded).otherwise(F.raise_error(complaint))
     written = Observation()
     try:
-        write(rows.withColumn(rows.columns[0], guarded).observe(written, F.count("*").alias("rows")))
+        write(guarded(rows, subject, rules).observe(written, F.count("*").alias("rows")))
     except (PySparkException, Py4JJavaError) as error:
-        for complaint in complaints:
+        for complaint in (_complaint(subject, rule) for rule in rules):
             if f"[USER_RAISED_EXCEPTION] {complaint}" in str(error):
                 raise DataQualityError(complaint) from error
         raise
-    count = written.get["rows"]
+    count = written.get.get("rows", 0)
     if not count and not may_be_empty:
         raise DataQualityError(f"{subject} is empty")
     return count
+
+
+def _complaint(subject: str, rule: str) -> str:
+    return f"{subject} has a row that breaks the rule [{rule}]"

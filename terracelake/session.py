@@ -18,7 +18,11 @@ SKEW_DEFAULTS = {
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session or start one. ``settings`` always win, and so do the cluster's skew settings."""
-    spark = SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    return with_skew_defaults(SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def with_skew_defaults(spark: SparkSession) -> SparkSession:
+    """Make those of the ``SKEW_DEFAULTS`` that nobody has set."""
     for name, value in SKEW_DEFAULTS.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark

@@ -30,6 +30,19 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in _glob(spark, pattern)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """List everything below ``folder`` that matches a relative glob, by its relative path."""
+    depth = pattern.count("/") + 1
+    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in _glob(spark, f"{folder}/{pattern}")]
+
+
+def file_stamp(spark: SparkSession, location: str) -> str:
+    """The size and modification time of a file; empty for a folder."""
+    system, path = resolve(spark, location)
+    status = system.getFileStatus(path)
+    return "" if status.isDirectory() else f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     """Return the last of ``matching_names`` without fetching the others."""
     found = _glob(spark, pattern)

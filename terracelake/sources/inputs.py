@@ -1,5 +1,7 @@
 """The raw inputs of the warehouse: ``<source_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terracelake.sources import files
@@ -70,13 +72,26 @@ def stream_input(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input's files as a stream, with its declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default a stream ignores files that were modified over a week before the newest one it has seen.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The braces make the path a glob, which a file stream accepts for one file as well as for a folder.
     return reader.parquet(f"{source_dir}/{{{name}{_SUFFIX}}}")
 
 
+def drain(stream: DataFrame, progress_folder: str, sink: Callable[[DataFrame, int], None]) -> None:
+    """Pass every file that has not been processed yet to ``sink``, in numbered batches, and then stop."""
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress_folder)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def input_identity(spark: SparkSession, source_dir: str, name: str) -> str:
+    """What stays the same while an input only gains files."""
+    location = f"{source_dir}/{name}{_SUFFIX}"
+    return f"{files.full_uri(spark, location)} {files.file_stamp(spark, location)}"
+
+
 def input_names(spark: SparkSession, source_dir: str) -> list[str]:
     """Name every table that lies in ``source_dir``."""
     return [name.removesuffix(_SUFFIX) for name in files.matching_names(spark, f"{source_dir}/*{_SUFFIX}")]

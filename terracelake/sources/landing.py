@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from terracelake.operators.dedup import latest_per_key
+from terracelake.operators.columns import conform
 from terracelake.quality.gates import checked_write, require_columns
 from terracelake.sources import files
 from terracelake.sources.delimited import read_delimited, write_delimited
 
 RUN_DATE_COLUMNS = ("year", "month", "day")
 FILE_FORMATS = ("parquet", "csv")
+FILENAME = "_metadata.file_path AS _filename"
 
 
 def with_run_date(rows: DataFrame, when: Column | date | None) -> DataFrame:
@@ -29,11 +30,17 @@ def run_date() -> Column:
     return F.make_date(*RUN_DATE_COLUMNS)
 
 
+def new_run_id() -> str:
+    """The name of a run that starts now. Later runs have greater names."""
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """What a landed dataset looks like.
 
     ``columns`` declares all columns but the run date. ``rules`` are SQL conditions that every row must meet.
+    If it has a ``period`` column, a date or year, each run lands whole periods and supersedes earlier runs of them.
     """
 
     name: str
@@ -41,6 +48,7 @@ class Dataset:
     rules: Sequence[str] = ()
     may_be_empty: bool = False
     file_format: str = "parquet"
+    period: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name or not self.name.strip():
@@ -62,46 +70,55 @@ class Landing:
     folder: str
     dataset: Dataset
 
-    def write(self, rows: DataFrame, may_be_empty: bool = False) -> int:
+    def write(self, rows: DataFrame, may_be_empty: bool = False, run_id: str | None = None) -> int:
         """Check and add one run's rows in a single pass, keeping earlier files; return the row count."""
         dataset = self.dataset
         require_columns(rows, dataset.name, dataset.schema.names)
         declared = rows.select(*dataset.schema.names)
+        if dataset.period:
+            declared = declared.withColumn("run_id", F.lit(run_id or new_run_id()))
         return checked_write(declared, dataset.name, self._append, dataset.rules, may_be_empty or dataset.may_be_empty)
 
-    def complete_day(self, rows: DataFrame, day: date) -> None:
+    def complete_day(self, rows: DataFrame, day: date) -> int:
         """Add those ``rows`` of a run date that its folder lacks, so that doing it twice lands nothing twice."""
-        partition = [f"year={day.year}", f"month={day.month}", f"day={day.day}"]
-        of_day = rows.where(" AND ".join(partition))
-        if files.exists(self.spark, "/".join([self.folder, *partition])):
-            landed = self.read().where(" AND ".join(partition))
-            self.write(of_day.select(*landed.columns).exceptAll(landed), may_be_empty=True)
-        else:
-            self.write(of_day)
+        of_day = rows.where(run_date() == day).select(*self.dataset.schema.names)
+        if files.exists(self.spark, f"{self.folder}/year={day.year}/month={day.month}/day={day.day}"):
+            of_day = of_day.exceptAll(self.read().where(run_date() == day))
+        return self.write(of_day, may_be_empty=True)
+
+    def complete_periods(self, rows: DataFrame, among: Column) -> None:
+        """Add the ``rows`` of periods that no run has landed, all of which meet the condition ``among``."""
+        landed = self._scan().where(among).select(self.dataset.period).distinct()
+        self.write(rows.join(F.broadcast(landed), self.dataset.period, "left_anti"), may_be_empty=True)
 
     def read(self, since: date | None = None, with_filename: bool = False) -> DataFrame:
-        """Read the landed rows with the declared schema, leaving partitions before ``since`` unread."""
-        schema = self.dataset.schema
-        if not self.exists():
-            nothing = self.spark.createDataFrame([], schema)
-            return nothing.withColumn("_filename", F.lit("")) if with_filename else nothing
-        if self.dataset.file_format == "csv":
-            rows = read_delimited(self.spark, self.folder, schema, RUN_DATE_COLUMNS)
-        else:
-            rows = self.spark.read.schema(schema).parquet(self.folder)
-        provenance = ["_metadata.file_path AS _filename"] if with_filename else []
-        rows = rows.selectExpr(*schema.names, *provenance)
-        return rows if since is None else rows.where(run_date() >= since)
+        """Read the rows that are not superseded, leaving partitions before ``since`` unread."""
+        rows = self._scan() if since is None else self._scan().where(run_date() >= since)
+        if period := self.dataset.period:
+            newest = rows.groupBy(period).agg(F.max("run_id").alias("run_id"))
+            rows = rows.join(F.broadcast(newest), [period, "run_id"])
+        return rows.select(*self.dataset.schema.names, *(["_filename"] if with_filename else []))
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """Read the most recently landed row of each key."""
-        rows = self.read().selectExpr("*", "_metadata.file_modification_time AS _landed_at")
-        return latest_per_key(rows, keys, ["_landed_at"]).drop("_landed_at")
+    def read_run(self, run_id: str) -> DataFrame:
+        """Read what one run has landed of a dataset with periods."""
+        return self._scan().where(F.col("run_id") == run_id).select(*self.dataset.schema.names)
 
     def exists(self) -> bool:
         """Tell whether any run has written to the folder."""
         return files.exists(self.spark, self.folder)
 
+    def _scan(self) -> DataFrame:
+        schema = StructType(list(self.dataset.schema))
+        if self.dataset.period:
+            schema.add("run_id", "string")
+        if not self.exists():
+            return conform(self.spark.range(0), schema).withColumn("_filename", F.lit(""))
+        if self.dataset.file_format == "csv":
+            rows = read_delimited(self.spark, self.folder, schema, RUN_DATE_COLUMNS)
+        else:
+            rows = self.spark.read.schema(schema).parquet(self.folder)
+        return rows.selectExpr(*schema.names, FILENAME)
+
     def _append(self, rows: DataFrame) -> None:
         if self.dataset.file_format == "csv":
             write_delimited(rows, self.folder, RUN_DATE_COLUMNS)

@@ -1,20 +1,18 @@
 """A stored Parquet table whose changes become visible all at once.
 
-Spark cannot overwrite a folder that it is reading, and a job that stops halfway through an overwrite
-loses the table. So every change is an ordinary Spark write to a new folder, followed by one small
-version file that names the folders now making up the table. Nothing is ever deleted: a stopped run leaves
-the previous version readable and can simply be started again. A table takes one writer at a time.
+Spark cannot overwrite a folder that it is reading, and a job that stops halfway through an overwrite loses the
+table. So every change is an ordinary Spark write to a new folder, followed by one small version file that names the
+partition folders now making up the table. Nothing is ever deleted: a stopped run leaves the previous version
+readable and can simply be started again. A table takes one writer at a time.
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime
+from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terracelake.operators.columns import conform, quoted
@@ -22,191 +20,143 @@ from terracelake.operators.joins import lookup
 from terracelake.sources import files
 
 Audit = Callable[[DataFrame], None]
-Load = date | datetime
+State = dict | Callable[[], dict] | None
 
-_FOLDER_PREFIX = "/write="
-_FILE = "_stored_file"
+_FOLDER = "regexp_extract(_metadata.file_path, '.*/(write=.*)/', 1) AS _folder"
 
 
 class SchemaMismatchError(ValueError):
     """The rows offered to a table do not have its columns and types."""
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema_json: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    replaced_files: list[str] = field(default_factory=list)
-    last_load: str | None = None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.schema_json)
-
-    def accepts(self, schema: StructType) -> bool:
-        return self.schema_json is None or _types(self.schema) == _types(schema)
-
-    def added_to(self, earlier: "_Version") -> "_Version":
-        return replace(self, folders=earlier.folders + self.folders, replaced_files=earlier.replaced_files)
-
-
 @dataclass(frozen=True)
 class Table:
-    """The table stored at ``path``.
+    """The table stored at ``path``. Each change returns the table as it then is.
 
-    A change can name the ``load``, a date or time, that it brings the table up to. This is published together
-    with the rows, so a restarted job knows exactly which loads are in. An ``audit`` is called with the table as
-    it would be after the change; by raising it keeps the change from being published.
+    A change can publish a ``state`` with its rows, such as the loads taken and a watermark; a function is asked for
+    it once the rows are written. An ``audit`` is given the written rows, and by raising keeps them unpublished.
     """
 
     spark: SparkSession
     path: str
     partition_by: Sequence[str] = ()
 
+    def version(self) -> int:
+        """The number of changes published so far."""
+        return int((files.last_matching_name(self.spark, f"{self.path}/_versions/*.json") or "0").partition(".")[0])
+
     def exists(self) -> bool:
         """Tell whether any version has been published."""
-        return self._latest_version_name() is not None
+        return self.version() > 0
 
-    def last_load(self) -> Load | None:
-        """The last load that a change has named."""
-        text = self._current().last_load
-        return text and (datetime if "T" in text else date).fromisoformat(text)
+    def state(self) -> dict:
+        """What the changes since the last overwrite have recorded."""
+        return self._current()["state"]
 
-    def has_taken(self, load: Load | None) -> bool:
-        """Tell whether the table has been brought up to ``load`` or beyond."""
-        return load is not None and load.isoformat() <= (self._current().last_load or "")
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows, named like 'year=2025/month=1'."""
+        return set(map(_partition, self._current()["folders"]))
 
-    def read(self, if_missing: DataFrame | None = None) -> DataFrame:
-        """Read the current version; later changes do not affect the returned rows.
+    def read(self, *extra: str, if_missing: DataFrame | None = None) -> DataFrame:
+        """Read the current version, with ``extra`` SQL expressions; later changes do not affect the returned rows.
 
         A missing table is an error, or else an empty table with the columns of ``if_missing``.
         """
-        version = self._current()
-        if version.number:
-            return self._scan(version).drop(_FILE)
+        current = self._current()
+        if current["schema"]:
+            return self._scan(current["folders"], StructType.fromJson(current["schema"]), *extra)
         if if_missing is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         return if_missing.limit(0)
 
     def overwrite(
-        self, rows: DataFrame, load: Load | None = None, audit: Audit | None = None, keep_schema: bool = False
+        self, rows: DataFrame, state: State = None, audit: Audit | None = None, keep_schema: bool = False
     ) -> DataFrame:
-        """Replace the whole table and return it as stored; ``keep_schema`` refuses a change of columns."""
-        current = self._current()
-        if keep_schema:
-            self._require_schema(current, rows)
-        return self._publish(self._written(current, rows), load, audit)
-
-    def append(self, rows: DataFrame, load: Load | None = None) -> DataFrame:
-        """Add rows of the table's schema and return the table."""
-        current = self._current()
-        self._require_schema(current, rows)
-        return self._publish(self._written(current, rows).added_to(current), load)
+        """Replace the whole table and its state; ``keep_schema`` refuses a change of columns."""
+        written = self._write(self._of_own_schema(rows) if keep_schema else rows, audit)
+        return self._publish(written, rows.schema, {}, state)
+
+    def append(self, rows: DataFrame, state: State = None) -> DataFrame:
+        """Add rows of the table's schema."""
+        current, written = self._current(), self._write(self._of_own_schema(rows))
+        return self._publish(current["folders"] + written, rows.schema, current["state"], state)
+
+    def replace_partitions(self, rows: DataFrame, state: State = None) -> DataFrame:
+        """Replace the partitions that ``rows`` fall into, and leave all others unread."""
+        current, written = self._current(), self._write(self._of_own_schema(rows))
+        replaced = set(map(_partition, written))
+        kept = [folder for folder in current["folders"] if _partition(folder) not in replaced]
+        return self._publish(kept + written, rows.schema, current["state"], state)
 
     def upsert(
         self,
         batch: DataFrame,
         keys: Sequence[str],
-        load: Load | None = None,
+        state: State = None,
         audit: Audit | None = None,
-        clashes: Column | None = None,
+        clashes: Column | str = "true",
     ) -> DataFrame:
-        """Delete the stored rows whose key occurs in ``batch``, insert the whole batch, return the table.
+        """Delete the stored rows whose key occurs in ``batch``, and insert the whole batch.
 
-        A key with a null never matches, and repeats within the batch all stay. The batch is computed once,
-        and only files that hold one of its keys are rewritten. A caller who knows which rows, stored or new, can
-        share a key at all saves the search for those files by passing that condition as ``clashes``. If the
+        A key with a null never matches, and repeats within the batch all stay. Only partition folders that hold one
+        of the keys are rewritten, and only rows that meet ``clashes``, stored or new, are searched for them. If the
         batch's schema differs, the table gains, loses and retypes columns to match it.
         """
-        current = self._current()
-        inserted = self._written(current, batch)
-        if current.folders:
-            new = self._scan(inserted) if clashes is None else self._scan(inserted).where(clashes)
-            inserted = inserted.added_to(self._without(current, new.select(*keys).distinct(), batch.schema, clashes))
-        return self._publish(inserted, load, audit)
+        current, written = self._current(), self._write(batch, audit)
+        touched = current["folders"]
+        if touched:
+            new_keys = self._scan(written, batch.schema).where(clashes).select(*keys).distinct()
+            if _fits(current, batch):
+                held = lookup(self.read(_FOLDER).where(clashes), new_keys, keys, "left_semi")
+                touched = [unquote(folder) for (folder,) in held.select("_folder").distinct().collect()]
+            if touched:
+                stored = conform(self._scan(touched, StructType.fromJson(current["schema"])), batch.schema)
+                written += self._write(lookup(stored, new_keys, keys, "left_anti"))
+        kept = sorted(set(current["folders"]) - set(touched))
+        return self._publish(kept + written, batch.schema, current["state"], state)
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions and stopped runs, which may be removed once nothing uses the table."""
-        found = {f"{self.path}/{name}" for name in files.matching_names(self.spark, self._location("*"))}
-        return sorted(found - set(map(self._location, self._current().folders)))
-
-    def _without(self, version: _Version, keys: DataFrame, schema: StructType, clashes: Column | None) -> _Version:
-        """Describe ``version`` less the rows with one of ``keys``, in ``schema``, rewriting as little as possible."""
-        stored = self._scan(version)
-        if version.accepts(schema):
-            clashing = lookup(stored, keys, keys.columns, "left_semi") if clashes is None else stored.where(clashes)
-            touched = [name for (name,) in clashing.select(_FILE).distinct().collect()]
-            if not touched:
-                return version
-            stored, untouched = stored.where(F.col(_FILE).isin(touched)), self._retire(version, touched)
-        else:
-            stored, untouched = conform(stored, schema), _Version()
-        survivors = self._write(lookup(stored, keys, keys.columns, "left_anti").drop(_FILE))
-        return replace(untouched, folders=[*untouched.folders, survivors])
-
-    def _retire(self, version: _Version, touched: list[str]) -> _Version:
-        """Take files out of a version, and with them the folders that have no other file left."""
-        replaced = {name: name.partition("/")[0] for name in [*version.replaced_files, *touched]}
-        emptied = {
-            folder
-            for folder, count in Counter(replaced.values()).items()
-            if count == files.count_inputs(self._read_folders([folder], version.schema))
-        }
-        return replace(
-            version,
-            folders=[folder for folder in version.folders if folder not in emptied],
-            replaced_files=[name for name, folder in replaced.items() if folder not in emptied],
-        )
-
-    def _require_schema(self, version: _Version, rows: DataFrame) -> None:
-        if not version.accepts(rows.schema):
-            raise SchemaMismatchError(
-                f"{self.path} holds {version.schema.simpleString()}, not {rows.schema.simpleString()}"
-            )
-
-    def _latest_version_name(self) -> str | None:
-        return files.last_matching_name(self.spark, f"{self.path}/_versions/*.json")
-
-    def _current(self) -> _Version:
-        name = self._latest_version_name()
-        if name is None:
-            return _Version()
-        return _Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{name}")))
-
-    def _written(self, current: _Version, rows: DataFrame) -> _Version:
-        """Write ``rows`` and describe a table that holds nothing else."""
-        return replace(current, schema_json=rows.schema.jsonValue(), folders=[self._write(rows)], replaced_files=[])
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"w{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(self._location(folder))
-        return folder
-
-    def _location(self, folder: str) -> str:
-        return f"{self.path}{_FOLDER_PREFIX}{folder}"
-
-    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._location, folders))
-
-    def _scan(self, version: _Version) -> DataFrame:
-        rows = self._read_folders(version.folders, version.schema).selectExpr(
-            *map(quoted, version.schema.names),
-            f"substring_index(_metadata.file_path, '{_FOLDER_PREFIX}', -1) AS {_FILE}",
-        )
-        # Spark applies a filter on the file path while listing, so replaced files are never opened.
-        return rows.where(~F.col(_FILE).isin(version.replaced_files)) if version.replaced_files else rows
-
-    def _publish(self, version: _Version, load: Load | None, audit: Audit | None = None) -> DataFrame:
-        rows = self._scan(version).drop(_FILE)
-        if audit:
-            audit(rows)
-        last_load = load.isoformat() if load else version.last_load
-        published = replace(version, number=version.number + 1, last_load=last_load)
-        location = f"{self.path}/_versions/{published.number:010d}.json"
-        files.publish_text(self.spark, location, json.dumps(asdict(published)))
+        unused = set(self._partition_folders("write=*")) - set(self._current()["folders"])
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
+    def _current(self) -> dict:
+        if not (number := self.version()):
+            return {"schema": None, "folders": [], "state": {}}
+        return json.loads(files.read_text(self.spark, f"{self.path}/_versions/{number:010d}.json"))
+
+    def _of_own_schema(self, rows: DataFrame) -> DataFrame:
+        if not _fits(self._current(), rows):
+            raise SchemaMismatchError(f"{self.path} holds {self.read().dtypes}, not {rows.dtypes}")
         return rows
 
+    def _write(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
+        name = f"write=w{uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        written = self._partition_folders(name)
+        if audit:
+            audit(self._scan(written, rows.schema))
+        return written
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return files.matching_paths(self.spark, self.path, write + "/*=*" * len(self.partition_by))
+
+    def _scan(self, folders: list[str], schema: StructType, *extra: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.selectExpr(*map(quoted, schema.names), *extra)
+
+    def _publish(self, folders: list[str], schema: StructType, earlier: dict, state: State) -> DataFrame:
+        recorded = earlier | (state() if callable(state) else state or {})
+        version = json.dumps({"schema": schema.jsonValue(), "folders": folders, "state": recorded})
+        files.publish_text(self.spark, f"{self.path}/_versions/{self.version() + 1:010d}.json", version)
+        return self._scan(folders, schema)
+
+
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
+
 
-def _types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}
+def _fits(version: dict, rows: DataFrame) -> bool:
+    stored = StructType.fromJson(version["schema"]) if version["schema"] else rows.schema
+    return {column.name: column.dataType.simpleString() for column in stored} == dict(rows.dtypes)

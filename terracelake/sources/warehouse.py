@@ -1,17 +1,18 @@
 """Where a warehouse keeps its landing area, its tables and the progress of its streams."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terracelake.operators.columns import quoted
 from terracelake.quality.declared import ColumnTest, audit
 from terracelake.scratch import scratch_folder
 from terracelake.sources import files
 from terracelake.sources.landing import Dataset, Landing
 from terracelake.sources.table import Audit, Table
 
-LAYERS = ("lake", "raw", "staging", "silver", "gold")
+LAYERS = ("landing", "lake", "raw", "staging", "silver", "gold")
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,6 @@ class TableSpec:
         if self.layer not in LAYERS:
             raise ValueError(f"layer must be one of {LAYERS}, not {self.layer!r}")
 
-    def audit(self, **parents: DataFrame) -> Audit | None:
-        """The audit that runs the tests, given the tables that its foreign keys point to."""
-        return audit(self.name, self.tests, **parents) if self.tests else None
-
 
 class Warehouse:
     """A warehouse under ``root``. Without a root it is a new, empty one in the checkpoint folder."""
@@ -43,16 +40,47 @@ class Warehouse:
         """The table that ``spec`` describes, stored or not."""
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec.partition_by)
 
-    def rebuild(self, spec: TableSpec, rows: DataFrame, **parents: DataFrame) -> DataFrame:
+    def find(self, name: str) -> Table | None:
+        """The stored table of that name, whatever its layer, for reading."""
+        tables = (self.table(TableSpec(layer, name)) for layer in LAYERS)
+        return next((table for table in tables if table.exists()), None)
+
+    def stored_or(self, spec: TableSpec, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The table's stored rows, or else computed ones."""
+        table = self.table(spec)
+        return table.read() if table.exists() else compute()
+
+    def audit(self, spec: TableSpec, **stand_ins: DataFrame) -> Audit:
+        """The audit that runs the table's tests, with foreign keys against the stored dimensions.
+
+        A dimension that is not stored is taken from ``stand_ins``; failing that, there is nothing to test against.
+        """
+        stored = {test.parent: self.find(test.parent) for test in spec.tests if test.parent}
+        parents = stand_ins | {name: table.read() for name, table in stored.items() if table}
+        return audit(spec.name, [test for test in spec.tests if not test.parent or test.parent in parents], **parents)
+
+    def rebuild(self, spec: TableSpec, rows: DataFrame, **stand_ins: DataFrame) -> DataFrame:
         """Write ``rows``, test them, publish them in place of the table, and return them as stored."""
-        return self.table(spec).overwrite(rows, audit=spec.audit(**parents))
+        return self.table(spec).overwrite(rows, audit=self.audit(spec, **stand_ins))
+
+    def define_view(self, layer: str, name: str, landing: Landing) -> str:
+        """Keep a view of a Parquet landing folder in the catalog, and return its name, ``<layer>.<name>``.
+
+        The view stores only its statement, so every query lists the folder anew and sees all files landed by then.
+        """
+        view = f"{quoted(layer)}.{quoted(name)}"
+        types = {quoted(column.name): column.dataType.simpleString() for column in landing.dataset.schema}
+        columns = ", ".join(f"CAST({column} AS {kind}) AS {column}" for column, kind in types.items())
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)} LOCATION {f'{self.root}/{layer}'!r}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{quoted(landing.folder)}")
+        return view
 
     def landing(self, dataset: Dataset) -> Landing:
         """The landing folder of a dataset that is filed by run date."""
         return Landing(self.spark, self.landing_folder(dataset.name), dataset)
 
     def land(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a dataset's landing folder and return the whole folder read back."""
+        """Add ``rows`` to a dataset's landing folder and return the folder read back."""
         landing = self.landing(dataset)
         landing.write(rows)
         return landing.read()

@@ -54,6 +54,20 @@ def locate_grid(raster: DataFrame, polygons: Tiles) -> DataFrame:
     return materialize(join_points(raster.select(*POSITION).distinct(), polygons, *POSITION), "grid")
 
 
+def distinct_on_grid(raster: DataFrame, grid: DataFrame) -> DataFrame:
+    """The distinct rows of a raster, joined to its ``locate_grid``.
+
+    Repeats are removed per position, whose rows the calendar bounds, so that both steps share one shuffle. The key is
+    a hash of the position, because Spark reuses no partitioning by floating-point numbers.
+    """
+    spot = F.xxhash64(*POSITION).alias("_spot")
+    series = raster.groupBy(spot).agg(F.collect_set(F.struct(*raster.columns)).alias("_rows"))
+    keys = grid.drop(*POSITION).columns
+    located = series.join(grid.select(spot, F.struct(*POSITION).alias("_at"), *keys), "_spot")
+    rows = located.select(F.inline("_rows"), "_at", *keys)
+    return rows.where("lon = _at.lon AND lat = _at.lat").drop("_at")
+
+
 def meeting_pairs(left: Shapes, right: Tiles) -> DataFrame:
     """The keys of every left and right shape that share at least one point."""
     pairs, _ = _tile_pairs(left, right, MEET_FIELDS)

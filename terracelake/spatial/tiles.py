@@ -9,7 +9,8 @@ Cell sizes are powers of two, so the change of units is exact and shared borders
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from terracelake.operators.partitioning import task_count
 from terracelake.scratch import materialize_measured
+from terracelake.sources.table import Table
 from terracelake.spatial import strips
 from terracelake.spatial.shapes import Shapes
 
@@ -35,6 +37,7 @@ MAX_TILES_PER_POSITION = 8
 POSITIONS_PER_TASK = (5_000, 500_000)
 
 _CELL_SIZES = [2.0**-level for level in range(21)]
+_SHAPE_MEASURES, _TILE_MEASURES = ("keys", "positions", "box_span", "box_area"), ("cell_size", "sizes", "most_edges")
 # The bytes that a tile, and one element of each of its arrays, take in a Spark row.
 _TILE_BYTES = 160
 _ELEMENT_BYTES = {"edges": 73, "anchors": 33, "bands": 57}
@@ -93,6 +96,21 @@ def cut_tiles(shapes: Shapes, cell_size: float | None = None) -> Tiles:
     return _store(tile_rows(shapes, size), OVERLAP_FIELDS, shapes, size)
 
 
+def kept_tiles(origin: Table, cut: Callable[[DataFrame], Tiles]) -> Tiles:
+    """The tiles that ``cut`` makes of a table's rows. They are stored beside it and cut once per version."""
+    folder = f"{origin.path}/_tiles/{origin.version()}"
+    cells, rings = (Table(origin.spark, f"{folder}/{name}") for name in ("cells", "rings"))
+    if cells.exists():
+        about = rings.state()
+        return Tiles(cells.read(), Shapes(rings.read(), tuple(about.pop("keys")), **about), **cells.state())
+    tiles = cut(origin.read())
+    # Another job may be storing the same tiles just now.
+    with suppress(FileExistsError):
+        rings.overwrite(tiles.shapes.rings, {name: getattr(tiles.shapes, name) for name in _SHAPE_MEASURES})
+        cells.overwrite(tiles.rows, {name: getattr(tiles, name) for name in _TILE_MEASURES})
+    return tiles
+
+
 def tile_rows(shapes: Shapes, cell_size: float) -> DataFrame:
     """One row per shape and cell: the keys, ``cell_x``, ``cell_y`` and a struct ``tile`` with these fields.
 

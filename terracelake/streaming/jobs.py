@@ -12,20 +12,23 @@ from terracelake.jobs import job
 from terracelake.jobs.maps.extracts import flatten_places
 from terracelake.jobs.rasters.vegetation import WARD_IMAGE, as_index, usable_pixels
 from terracelake.jobs.trips.cleaning import TRIP_IDENTITY, clean_trips, stage_trips, with_trip_times
-from terracelake.jobs.wards.boundaries import read_wards, ward_tiles
+from terracelake.jobs.wards.boundaries import linked_wards
 from terracelake.jobs.weather.responses import FRESHNESS, MEASURES, WARD_DAY, flatten_responses
 from terracelake.operators.partitioning import spread
-from terracelake.sources.inputs import read_input, stream_input
+from terracelake.sources.inputs import drain, read_input, stream_input
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import join_points
-from terracelake.streaming.sinks import drain, keep_newest, summarize_distinct
+from terracelake.streaming.sinks import keep_newest, summarize_distinct
 
-LIVE_PLACES = TableSpec("staging", "places_live")
-LIVE_WEATHER = TableSpec("staging", "ward_weather_live")
-SEEN_TRIPS = TableSpec("staging", "trips_seen")
+# Places are filed by a hash of their id. The number cannot change once a table is stored.
+PLACE_BUCKETS = 32
+
+LIVE_PLACES = TableSpec("staging", "places_live", ["bucket"])
+LIVE_WEATHER = TableSpec("staging", "ward_weather_live", ["date"])
+SEEN_TRIPS = TableSpec("staging", "trips_seen", ["trip_date"])
 LIVE_TRIP_DAYS = TableSpec("gold", "trips_daily_live")
-SEEN_PIXELS = TableSpec("staging", "ndvi_pixels_seen")
-LIVE_NDVI = TableSpec("gold", "ndvi_live")
+SEEN_PIXELS = TableSpec("staging", "ndvi_pixels_seen", ["image_date"])
+LIVE_NDVI = TableSpec("gold", "ndvi_live", ["image_date"])
 
 
 @job
@@ -35,17 +38,17 @@ def stream_places_upsert(
     """Keep the newest version of each place; an older version that arrives later never replaces it."""
 
     def versions(places: DataFrame) -> DataFrame:
-        flat = flatten_places(places)
-        return flat.select("id", "place_name", "primary_category", "address", "geometry_wkt", "loaded_at")
+        flat = flatten_places(places).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(PLACE_BUCKETS)))
+        return flat.select("id", "place_name", "primary_category", "address", "geometry_wkt", "loaded_at", "bucket")
 
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(LIVE_PLACES)
     drain(
         versions(stream_input(spark, source_dir, "map_places", files_per_batch)),
         warehouse.stream_folder(LIVE_PLACES.name),
-        lambda batch: keep_newest(table, batch, ["id"], ["loaded_at"]),
+        lambda batch, _: keep_newest(table, batch, ["id"], ["loaded_at"]),
     )
-    return table.read(if_missing=versions(read_input(spark, source_dir, "map_places")))
+    return table.read(if_missing=versions(read_input(spark, source_dir, "map_places"))).drop("bucket")
 
 
 @job
@@ -63,7 +66,7 @@ def stream_weather_upsert(
     drain(
         stream_input(spark, source_dir, "weather_responses", files_per_batch),
         warehouse.stream_folder(LIVE_WEATHER.name),
-        lambda batch: keep_newest(table, days(spread(batch)), WARD_DAY, FRESHNESS),
+        lambda batch, _: keep_newest(table, days(spread(batch)), WARD_DAY, FRESHNESS),
     )
     return table.read(if_missing=days(read_input(spark, source_dir, "weather_responses"))).drop("step_no")
 
@@ -91,7 +94,7 @@ def stream_trips_daily(
     drain(
         identities(stream_input(spark, source_dir, "taxi_trips", files_per_batch)),
         warehouse.stream_folder(LIVE_TRIP_DAYS.name),
-        lambda batch: summarize_distinct(seen, summary, batch, "trip_date", totals),
+        lambda batch, _: summarize_distinct(seen, summary, batch, totals),
     )
     return summary.read(if_missing=totals(identities(read_input(spark, source_dir, "taxi_trips"))))
 
@@ -101,10 +104,11 @@ def stream_ndvi_zonal(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep vegetation statistics per image and ward current as pixel tiles arrive, late ones included."""
-    wards = ward_tiles(read_wards(spark, source_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    wards = linked_wards(warehouse, source_dir)
 
     def statistics(pixels: DataFrame) -> DataFrame:
-        in_wards = join_points(pixels, wards, "lon", "lat")
+        in_wards = join_points(pixels, wards.tiles(), "lon", "lat")
         return in_wards.groupBy(*WARD_IMAGE).agg(
             F.count("*").alias("pixel_count"),
             as_index(F.avg("ndvi_raw")).alias("ndvi_mean"),
@@ -112,11 +116,10 @@ def stream_ndvi_zonal(
             as_index(F.max("ndvi_raw")).alias("ndvi_max"),
         )
 
-    warehouse = Warehouse(spark, warehouse_dir)
     seen, summary = warehouse.table(SEEN_PIXELS), warehouse.table(LIVE_NDVI)
     drain(
         stream_input(spark, source_dir, "ndvi_pixels", files_per_batch),
         warehouse.stream_folder(LIVE_NDVI.name),
-        lambda batch: summarize_distinct(seen, summary, usable_pixels(batch), "image_date", statistics),
+        lambda batch, _: summarize_distinct(seen, summary, usable_pixels(batch), statistics),
     )
     return summary.read(if_missing=statistics(read_input(spark, source_dir, "ndvi_pixels")))

@@ -1,8 +1,9 @@
 """Ways to fold a stream's batches into stored tables.
 
 What a stream remembers lives in tables, not in the executors' state, so no row is ever too late and the
-memory needed does not grow with history. Every sink gives the same table whatever the order of the batches,
-and a batch that is delivered again after a stop changes nothing.
+memory needed does not grow with history. The tables are partitioned by one column that follows from their key, and
+a batch reads and replaces only its own partitions. Every sink gives the same table whatever the order of the
+batches, and a batch that is delivered again after a stop changes nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,34 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.operators.dedup import latest_per_key
-from terracelake.scratch import materialize
 from terracelake.sources.table import Table
 
 
-def drain(stream: DataFrame, progress_folder: str, sink: Callable[[DataFrame], None]) -> None:
-    """Pass every file that has not been processed yet to ``sink``, batch by batch, and then stop."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: sink(batch))
-    writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start().awaitTermination()
-
-
 def keep_newest(table: Table, batch: DataFrame, keys: Sequence[str], by: Sequence[str]) -> None:
-    """Store each key's row that is highest in ``by``, unless the table already holds one at least as high."""
-    newest = latest_per_key(batch, keys, by)
-    if table.exists():
-        stored = table.read().select(*keys, F.struct(*by).alias("_stored"))
-        compared = newest.join(stored, list(keys), "left")
-        newest = compared.where(F.isnull("_stored") | (F.struct(*by) > F.col("_stored"))).select(*batch.columns)
-    table.upsert(newest, keys)
+    """Keep of each key the row, stored or new, that is highest in ``by``."""
+    _merge(table, batch, lambda rows: latest_per_key(rows, keys, by))
 
 
 def summarize_distinct(
-    ledger: Table, summary: Table, batch: DataFrame, day: str, summarize: Callable[[DataFrame], DataFrame]
+    ledger: Table, summary: Table, batch: DataFrame, summarize: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Add the batch's unseen rows to ``ledger``, and summarize again the dates (``day``) that it touches."""
-    if not ledger.exists():
-        summary.overwrite(summarize(ledger.append(batch.distinct().sortWithinPartitions(day))))
-        return
-    rows = materialize(batch.distinct(), "batch")
-    is_touched = F.col(day).isin([touched for (touched,) in rows.select(day).distinct().collect()])
-    unseen = rows.join(ledger.read().where(is_touched), rows.columns, "left_anti")
-    summary.upsert(summarize(ledger.append(unseen.sortWithinPartitions(day)).where(is_touched)), [day])
+    """Add the batch's unseen rows to ``ledger``, and summarize again the partitions that it touches."""
+    summary.upsert(summarize(_merge(ledger, batch, DataFrame.distinct)), ledger.partition_by)
+
+
+def _merge(table: Table, batch: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the batch's partitions by what ``reduce`` makes of their stored and new rows, and return them."""
+    (column,) = table.partition_by
+    is_touched = F.lit(True)
+    if table.exists():
+        is_touched = F.col(column).isin([value for (value,) in batch.select(column).distinct().collect()])
+        batch = batch.unionByName(table.read().where(is_touched))
+    return table.replace_partitions(reduce(batch).hint("rebalance", column)).where(is_touched)

@@ -2,8 +2,6 @@
 
 import math
 from collections.abc import Collection
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,9 +45,7 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def physical_plan(result: DataFrame) -> str:
     """The formatted plan of a result, as text."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def _sorted_rows(table: pa.Table) -> list[dict]:

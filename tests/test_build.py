@@ -7,8 +7,8 @@ import pytest
 from terracelake import cli
 from terracelake.jobs.star.reports import ward_cross_fact_top
 from terracelake.jobs.star.sql import TOP_WARDS_SQL
-from terracelake.plans.build import BuildError, warehouse_build, warehouse_declared_tests
-from terracelake.plans.sql import ROW_COUNTS_SQL, TABLES_SQL, TEST_FAILURES_SQL
+from terracelake.plans.build import BuildError, warehouse_build, warehouse_declared_tests, warehouse_layer_tests
+from terracelake.plans.sql import LAYER_TEST_FAILURES_SQL, ROW_COUNTS_SQL, TABLES_SQL, TEST_FAILURES_SQL
 from terracelake.scratch import scratch_folder
 from terracelake.sources.warehouse import Warehouse
 from tests import awkward
@@ -25,9 +25,10 @@ def test_the_build_stores_every_table_and_tests_it(spark, sample, warehouse_dir,
     assert_matches_sql(ward_cross_fact_top(spark, "no source is needed", warehouse_dir), TOP_WARDS_SQL, sample)
 
 
-def test_declared_tests_build_a_missing_warehouse(spark, tmp_path):
-    source = add_files(tmp_path, **awkward.INPUTS)
-    assert_matches_sql(warehouse_declared_tests(spark, source), TEST_FAILURES_SQL, source)
+def test_declared_tests_build_what_the_warehouse_lacks(spark, tmp_path, warehouse_dir):
+    source = add_files(tmp_path / "source", **awkward.INPUTS)
+    assert_matches_sql(warehouse_layer_tests(spark, source, warehouse_dir), LAYER_TEST_FAILURES_SQL, source)
+    assert_matches_sql(warehouse_declared_tests(spark, source, warehouse_dir), TEST_FAILURES_SQL, source)
 
 
 def test_a_failed_table_skips_its_dependants_and_the_build_can_be_started_again(spark, tmp_path, warehouse_dir):
@@ -35,9 +36,9 @@ def test_a_failed_table_skips_its_dependants_and_the_build_can_be_started_again(
     chosen = ["trips_zone_stats", "dim_place_category"]
     with pytest.raises(BuildError) as failure:
         warehouse_build(spark, source, warehouse_dir, chosen)
-    assert (failure.value.failed, failure.value.skipped) == (["places_staging"], ["dim_place_category"])
+    assert (failure.value.failed, failure.value.skipped) == (["map_places_feed"], ["places_raw", "dim_place_category"])
     stored = Warehouse(spark, warehouse_dir).register_views()
-    assert stored == ["trips_snapshot", "trips_staging", "trips_silver", "trips_zone_stats"]
+    assert stored[2:] == ["trips_raw", "trips_staging", "trips_silver", "trips_zone_stats"]
 
     add_files(tmp_path / "source", map_places=awkward.PLACES)
     assert ("silver", "dim_place_category", 2) in rows_of(warehouse_build(spark, source, warehouse_dir, chosen))

@@ -36,6 +36,20 @@ def test_exact_sum_adds_the_decimals_that_doubles_print_as(evaluate):
     assert evaluate(numbers.exact_sum("v"), "double", [None]) == [None]
 
 
+@pytest.mark.parametrize("amount", [1e17, float("-inf"), float("nan")])
+def test_exact_sum_refuses_what_it_cannot_hold(evaluate, amount):
+    with pytest.raises(Exception, match="cannot sum"):
+        evaluate(numbers.exact_sum("v"), "double", [2.0, amount])
+
+
+def test_dates_are_read_and_written_in_chosen_patterns(evaluate):
+    rewritten = dates.format_date(dates.parse_date("v", ["%d.%m.%Y", "%Y-%m-%d"]), "%m/%d/%Y")
+    texts = ["7.1.2025", "0001-2-03", "7x1x2025", "29.2.2025", "0000-01-01", "2025-01-07\n", " 7.1.2025", None]
+    assert evaluate(rewritten, "string", texts) == ["01/07/2025", "02/03/0001", *[None] * 6]
+    with pytest.raises(ValueError, match="once"):
+        dates.parse_date("v", ["%Y-%m"])
+
+
 def test_exact_two_places_rounds_ties_away_from_zero(evaluate):
     values = [thousandths / 1000 for thousandths in range(-3000, 3000, 7)] + [123456789012.345]
     expected = [(Decimal(repr(v)) + Decimal("0.1")).quantize(Decimal("0.01"), ROUND_HALF_UP) for v in values]

@@ -9,6 +9,7 @@ import pytest
 from terracelake.jobs.finance.statements import append_delimited_statements, financial_statements_export
 from terracelake.jobs.maps.facts import fact_place
 from terracelake.jobs.maps.reports import map_layers_union
+from terracelake.jobs.monitoring.tables import column_values, table_extract
 from terracelake.jobs.population.ingest import population_lake_overwrite, population_landed_files
 from terracelake.jobs.rasters.land_cover import land_cover_zonal_ingest
 from terracelake.jobs.rasters.vegetation import ndvi_zonal_ingest
@@ -19,6 +20,7 @@ from terracelake.jobs.trips.sql import LANDED_TRIPS_SQL
 from terracelake.jobs.weather.localities import locality_weather_ingest
 from terracelake.jobs.weather.responses import ward_weather_ingest, ward_weather_staging
 from terracelake.quality.gates import DataQualityError
+from terracelake.sources.warehouse import TableSpec, Warehouse
 from tests import awkward
 from tests.comparing import assert_matches_sql, rows_of
 from tests.making import add_files
@@ -77,7 +79,7 @@ def test_raster_jobs_take_a_range_of_dates(spark, source):
 def test_land_cover_resumes_at_the_latest_landed_year(spark, source, warehouse_dir):
     land_cover_zonal_ingest(spark, source, warehouse_dir, start_year=2014, end_year=2016)
     landed = land_cover_zonal_ingest(spark, source, warehouse_dir).where("ma_xa = '01'")
-    assert rows_of(landed, "image_year") == [(2014,), (2015,), (2015,), (2017,)]
+    assert rows_of(landed, "image_year") == [(2014,), (2015,), (2017,)]
 
 
 def test_the_lake_takes_the_local_day_of_a_run_time(spark, source):
@@ -121,3 +123,17 @@ def test_dropped_places_are_counted(spark, source, caplog):
     with caplog.at_level(logging.INFO, "terracelake"):
         fact_place(spark, source)
     assert "fact_place leaves out 1 ids" in caplog.text
+
+
+def test_stored_tables_are_read_by_name_with_filter_order_and_default(spark, warehouse_dir, many_partitions):
+    rows = spark.createDataFrame([(10, 1), (9, 1), (None, 1), (3, 5), (3, 0)], "code int, amount int")
+    Warehouse(spark, warehouse_dir).rebuild(TableSpec("gold", "sales"), rows)
+
+    def values(table: str = "sales", **options) -> list:
+        return [value for _, value in rows_of(column_values(spark, warehouse_dir, table, "code", **options))]
+
+    assert values() == ["3", "9", "10", None]
+    assert values(order_by="sum(amount)", ascending=True, limit=3) == ["9", "10", None]
+    assert (values(where="false", default=["x"]), values("absent", default=["b", "a"])) == ([], ["b", "a"])
+    extract = table_extract(spark, warehouse_dir, "sales", ["amount"], "code < 10", ["code", "amount"])
+    assert extract.collect() == [(1, 0), (2, 5), (3, 1)]

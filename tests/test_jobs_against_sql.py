@@ -1,6 +1,7 @@
 """Every job whose result SQL can state, compared with DuckDB on the sample and on awkward rows."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from terracelake.cli import all_jobs
 from terracelake.jobs.calendar import sql as calendar
@@ -103,6 +104,11 @@ EXPECTED = {
     "ward_land_area_by_class": star.WARD_LAND_CLASSES_SQL,
     "ward_cross_fact_top": star.TOP_WARDS_SQL,
     "province_monthly_weather": star.PROVINCE_WEATHER_SQL,
+    "place_ward_reassignment": maps.PLACE_MOVES_SQL,
+    "map_raw_views": maps.RAW_VIEWS_SQL,
+    "share_quote_history": finance.SHARE_QUOTES_SQL,
+    "ward_boundary_extract": wards.BOUNDARY_EXTRACT_SQL,
+    "column_value_lists": trips.VALUE_LISTS_SQL,
     "stream_trips_daily": streaming.DISTINCT_TRIP_DAYS_SQL,
     "stream_places_upsert": streaming.NEWEST_PLACES_SQL,
     "stream_weather_upsert": streaming.NEWEST_WEATHER_SQL,
@@ -117,9 +123,22 @@ def source_dir(request, spark, small_sample, tmp_path_factory):
     return small_sample if request.param == "sample" else add_files(tmp_path_factory.mktemp("rows"), **awkward.INPUTS)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every frame that is written as Parquet during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job_matches_sql_without_comparing_all_pairs(spark, source_dir, name):
+def test_job_matches_sql_without_comparing_all_pairs(spark, source_dir, written_plans, name):
     result = all_jobs()[name](spark, source_dir)
     assert_matches_sql(result, EXPECTED[name], source_dir, FREE_COLUMNS.get(name, ()))
-    plan = physical_plan(result)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    for plan in [physical_plan(result), *written_plans]:
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan

@@ -9,6 +9,8 @@ from terracelake.jobs.trips import gold
 from terracelake.jobs.trips.checks import check_trip_rules
 from terracelake.jobs.trips.cleaning import conform_trips, read_staged_trips
 from terracelake.jobs.wards.boundaries import read_wards
+from terracelake.sources.inputs import read_input
+from terracelake.spatial.joins import distinct_on_grid
 from terracelake.spatial.shapes import parse_shapes
 from terracelake.spatial.tiles import tile_rows
 from tests.comparing import physical_plan
@@ -46,3 +48,9 @@ def test_boundaries_are_parsed_once_and_only_if_needed(spark, small_sample):
 def test_cutting_tiles_takes_one_shuffle_and_no_python(spark, small_sample):
     plan = physical_plan(tile_rows(parse_shapes(read_wards(spark, small_sample), ["ma_xa"]), 1 / 128))
     assert len(shuffles(plan)) == 1 and "Python" not in plan
+
+
+def test_pixels_are_shuffled_once_to_lose_their_repeats_and_meet_a_large_grid(spark, small_sample, cluster_scale):
+    pixels = read_input(spark, small_sample, "ndvi_pixels")
+    grid = read_input(spark, small_sample, "land_cover_pixels").select("lon", "lat", "class_code")
+    assert len(shuffles(physical_plan(distinct_on_grid(pixels, grid)))) == len([pixels, grid])

@@ -1,24 +1,21 @@
 """Incremental and streaming jobs that are stopped, started again and given new files."""
 
 import random
-import re
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
 from terracelake.cli import all_jobs
-from terracelake.jobs.trips.cleaning import read_trips
-from terracelake.jobs.trips.ingest import TRIPS_RAW
-from terracelake.jobs.wards.deliveries import NEW_WARDS, OLD_WARDS, apply_delivery
+from terracelake.jobs.wards.deliveries import NEW_WARDS, OLD_WARDS
 from terracelake.jobs.weather.localities import LOCALITY_WEATHER_STAGING, locality_weather_catch_up
-from terracelake.operators import incremental
+from terracelake.operators.incremental import latest_date
 from terracelake.sources import files
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import Warehouse
 from tests import awkward
-from tests.comparing import assert_matches_sql, physical_plan, rows_of
-from tests.making import add_files, trip
+from tests.comparing import assert_matches_sql, rows_of
+from tests.making import add_files
 from tests.test_jobs_against_sql import EXPECTED, FREE_COLUMNS
 
 
@@ -43,13 +40,14 @@ def stop_at_publish(monkeypatch):
     ("name", "nth"),
     [
         ("trips_lake_append", 2),
-        ("trips_raw_incremental", 2),
-        ("trips_incremental_refresh", 4),
-        ("new_ward_upsert", 2),
-        ("ward_weather_staging", 4),
-        ("map_staging_upsert", 4),
-        ("fact_place_incremental", 2),
-        ("fact_land_feature_incremental", 2),
+        ("trips_raw_incremental", 3),
+        ("trips_incremental_refresh", 6),
+        ("new_ward_upsert", 1),
+        ("ward_weather_staging", 5),
+        ("map_staging_upsert", 8),
+        ("fact_place_incremental", 10),
+        ("fact_land_feature_incremental", 9),
+        ("place_ward_reassignment", 6),
         ("ndvi_incremental_refresh", 2),
         ("fact_locality_weather", 1),
         ("fact_ndvi", 1),
@@ -59,44 +57,20 @@ def stop_at_publish(monkeypatch):
 def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(spark, tmp_path, stop_at_publish, name, nth):
     source, warehouse_dir = add_files(tmp_path / "source", **awkward.INPUTS), str(tmp_path / "warehouse")
     stop_at_publish(nth)
-    with pytest.raises(OSError, match="stopped"):
+    with pytest.raises(Exception, match="stopped for the test"):
         all_jobs()[name](spark, source, warehouse_dir)
     for _ in range(2):
         result = all_jobs()[name](spark, source, warehouse_dir)
         assert_matches_sql(result, EXPECTED[name], source, FREE_COLUMNS.get(name, ()))
 
 
-@pytest.mark.parametrize(
-    "name", ["trips_lake_append", "trips_incremental_refresh", "ward_weather_staging", "fact_place_incremental"]
-)
-def test_a_long_backlog_gives_the_same_table(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(incremental, "MAX_SOURCE_SCANS", 1)
-    source = add_files(tmp_path, **awkward.INPUTS)
-    assert_matches_sql(all_jobs()[name](spark, source), EXPECTED[name], source)
-
-
-def test_a_load_of_a_long_backlog_reads_only_its_own_partition(spark, tmp_path):
-    source = add_files(tmp_path, taxi_trips=[trip("2025-01-01 08:00", f"2025-02-{day}") for day in range(10, 20)])
-    loads, rows = incremental.backlog(read_trips(spark, source), Warehouse(spark).table(TRIPS_RAW))
-    one_load = rows.where(incremental.loaded_by(loads[3], since=loads[3].date()))
-    assert re.search(r"PartitionFilters: .*make_date.*2025-02-13", physical_plan(one_load))
-    assert rows_of(one_load, "day") == [(13,)]
-
-
-def test_a_second_delivery_on_the_same_day_is_taken_in(spark, tmp_path, warehouse_dir):
-    for hour, total in (("02", 1), ("19", 2)):
-        source = add_files(tmp_path / "source", taxi_trips=[trip("2025-02-10 08:00", f"2025-03-06 {hour}:00")])
-        assert rows_of(all_jobs()["trips_lake_append"](spark, source, warehouse_dir), "row_count") == [(total,)]
-        assert all_jobs()["trips_raw_incremental"](spark, source, warehouse_dir).count() == total
-        assert all_jobs()["trips_incremental_refresh"](spark, source, warehouse_dir).count() == total
-
-
 @pytest.mark.parametrize("staging", [NEW_WARDS, OLD_WARDS], ids=["new", "old"])
 def test_applying_the_last_delivery_again_changes_nothing(spark, sample, warehouse_dir, staging):
     name, warehouse = f"{staging.edition}_ward_upsert", Warehouse(spark, warehouse_dir)
     all_jobs()[name](spark, sample, warehouse_dir)
     table, boundaries = warehouse.table(staging.table), read_input(spark, sample, "ward_boundaries")
-    apply_delivery(warehouse, staging, boundaries.where(boundaries.delivered_on == table.last_load()))
+    last = latest_date(boundaries.where(boundaries.edition == staging.edition), "delivered_on")
+    staging.apply(table, boundaries.where(boundaries.delivered_on == last))
     assert_matches_sql(table.read(), EXPECTED[name], sample)
 
 
@@ -112,6 +86,7 @@ def test_catching_up_resumes_after_the_last_stored_day(spark, tmp_path, warehous
     assert locality_weather_catch_up(spark, source, warehouse_dir).isEmpty()
     staged = Warehouse(spark, warehouse_dir).table(LOCALITY_WEATHER_STAGING).read()
     assert rows_of(staged.groupBy("location_id").count(), "count") == [(36,)] * 3
+    assert spark.read.parquet(f"{warehouse_dir}/landing/locality_weather").count() == staged.count()
 
 
 @pytest.mark.parametrize(

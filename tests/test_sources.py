@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from terracelake.jobs.wards.deliveries import RAW_WARDS, load_boundary_files
 from terracelake.quality.declared import audit, unique
 from terracelake.quality.gates import DataQualityError
 from terracelake.sources.delimited import read_delimited, write_delimited
@@ -16,6 +17,7 @@ from terracelake.sources.landing import Dataset, with_run_date
 from terracelake.sources.table import SchemaMismatchError, Table
 from terracelake.sources.warehouse import Warehouse
 from tests.comparing import rows_of
+from tests.making import box
 
 READINGS = Dataset("readings", "k int, v string", rules=["k > 0"])
 
@@ -39,18 +41,19 @@ def test_upsert_deletes_matching_keys_and_inserts_the_whole_batch(table, rows):
     assert rows_of(table.read()) == expected
 
 
-def test_upsert_rewrites_only_files_that_hold_a_key(table, rows):
+def test_upsert_rewrites_only_partitions_that_hold_a_key(table, rows):
     table.overwrite(rows((1, "touched"), (2, "touched"), (3, "untouched")))
     table.upsert(rows((1, "new")), ["k"])
     assert len(list(Path(table.path).glob("*/v=untouched/*.parquet"))) == 1
 
 
-def test_a_folder_is_released_once_all_its_files_are_replaced(table, rows):
-    table.overwrite(rows((1, "a"), (2, "b")))
-    table.upsert(rows((1, "a")), ["k"], clashes=F.col("k") <= 1)
+def test_partitions_are_replaced_whole_and_their_old_folders_released(table, rows):
+    table.overwrite(rows((1, "a"), (2, "a"), (3, "b")), {"kept": 1})
     assert table.unused_folders() == []
-    assert rows_of(table.upsert(rows((2, "c")), ["k"])) == [(1, "a"), (2, "c")]
-    assert len(table.unused_folders()) == 1
+    assert rows_of(table.replace_partitions(rows((4, "a"), (5, "c")), {"added": 2})) == [(3, "b"), (4, "a"), (5, "c")]
+    assert [Path(folder).name for folder in table.unused_folders()] == ["v=a"]
+    assert (table.partitions(), table.state()) == ({"v=a", "v=b", "v=c"}, {"kept": 1, "added": 2})
+    assert table.overwrite(rows()).isEmpty() and table.state() == {}
 
 
 def test_upsert_follows_the_schema_of_the_batch(spark, tmp_path, rows):
@@ -62,19 +65,19 @@ def test_upsert_follows_the_schema_of_the_batch(spark, tmp_path, rows):
 
 
 def test_a_failed_or_refused_change_leaves_the_previous_version(spark, table, rows):
-    before = table.overwrite(rows((1, "a")), date(2025, 1, 1))
+    before = table.overwrite(rows((1, "a")), {"load": 1})
     with pytest.raises(Exception, match="lost executor"):
-        table.overwrite(rows((2, "b")).withColumn("k", F.raise_error("lost executor").cast("int")), date(2025, 1, 2))
+        table.overwrite(rows((2, "b")).withColumn("k", F.raise_error("lost executor").cast("int")), {"load": 2})
     with pytest.raises(DataQualityError):
-        table.upsert(rows((1, "b"), (1, "c")), ["k"], date(2025, 1, 2), audit("t", unique("k")))
+        table.upsert(rows((1, "b"), (1, "c")), ["k"], {"load": 2}, audit("t", unique("k")))
     with pytest.raises(SchemaMismatchError):
         table.overwrite(spark.createDataFrame([], "k bigint, v string"), keep_schema=True)
     with pytest.raises(SchemaMismatchError):
         table.append(rows().withColumn("more", F.lit(1)))
-    assert (rows_of(table.read()), table.last_load()) == ([(1, "a")], date(2025, 1, 1))
+    assert (rows_of(table.read()), table.state()) == ([(1, "a")], {"load": 1})
     assert rows_of(table.overwrite(table.read().withColumn("k", F.lit(5)))) == [(5, "a")]
     assert rows_of(before) == [(1, "a")]
-    unused = {Path(folder).name for folder in table.unused_folders()}
+    unused = {Path(folder).parent.name for folder in table.unused_folders()}
     assert Path(before.inputFiles()[0]).parents[1].name in unused
     assert Path(table.read().inputFiles()[0]).parents[1].name not in unused
 
@@ -123,3 +126,18 @@ def test_geojson_features_keep_their_properties_and_geometry(spark, tmp_path):
     assert empty[:3] == (None, None, None)
     assert (*filled[:2], json.loads(filled[2])) == ("007", 2.0, point)
     assert filled[3].endswith("a.geojson")
+
+
+def test_boundary_files_fill_the_raw_table_of_each_edition(spark, tmp_path, warehouse_dir):
+    (folder := tmp_path / "files").mkdir()
+    square = {"type": "MultiPolygon", "coordinates": [[box(0, 0, 1, 1)]]}
+    for edition, geometries in {"old": [square], "new": [square, None]}.items():
+        shared = {"edition": edition, "delivered_on": "2025-01-02"}
+        features = [
+            {"properties": {**shared, "ma_xa": f"0{n}"}, "geometry": shape} for n, shape in enumerate(geometries)
+        ]
+        (folder / f"{edition}.geojson").write_text(json.dumps({"type": "FeatureCollection", "features": features}))
+    assert load_boundary_files(spark, str(folder), warehouse_dir).count() == 3
+    old, new = (Warehouse(spark, warehouse_dir).table(spec).read() for spec in RAW_WARDS.values())
+    assert rows_of(old, "ma_xa", "delivered_on") == [("00", date(2025, 1, 2))]
+    assert rows_of(new.selectExpr("ma_xa", "geometry_json IS NULL")) == [("00", False), ("01", True)]
