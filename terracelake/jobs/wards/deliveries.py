@@ -53,8 +53,11 @@ class WardStaging:
 
     def refresh(self, table: Table, feed: Table) -> None:
         """Apply the pending deliveries in order. A late file replays the deliveries from its own date on."""
-        for load in loads_to_replay(table, feed):
-            self.apply(table, feed.read().where(run_date() == load.day), load.state)
+        loads = loads_to_replay(table, feed)
+        for load in loads:
+            delivery = feed.read().where((run_date() == load.day) & (F.col("edition") == self.edition))
+            if load is loads[-1] or not delivery.isEmpty():
+                self.apply(table, delivery, load.state)
         if not table.exists():
             self.apply(table, feed.read())
 

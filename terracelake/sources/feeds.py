@@ -77,7 +77,7 @@ def append_new_files(
     rereads = known["rereads"] if resumes else table.exists() and not full_refresh
 
     def take(batch: DataFrame, batch_no: int) -> None:
-        for change_no, (rows, state) in enumerate(changes(batch, known)):
+        for change_no, (rows, state) in enumerate(changes(batch, {} if full_refresh else table.state())):
             place = [batch_no, change_no]
             state |= {"source": identity, "stream": stream, "place": place, "rereads": rereads}
             if full_refresh and not change_no:

@@ -94,20 +94,23 @@ class Table:
         keys: Sequence[str],
         state: State = None,
         audit: Audit | None = None,
-        clashes: Column | str = "true",
+        clashes: Column | None = None,
     ) -> DataFrame:
         """Delete the stored rows whose key occurs in ``batch``, and insert the whole batch.
 
         A key with a null never matches, and repeats within the batch all stay. Only partition folders that hold one
-        of the keys are rewritten, and only rows that meet ``clashes``, stored or new, are searched for them. If the
-        batch's schema differs, the table gains, loses and retypes columns to match it.
+        of the keys are rewritten. A caller who knows which rows, stored or new, can share a key at all saves the
+        search for them by passing that condition as ``clashes``. If the batch's schema differs, the table gains,
+        loses and retypes columns to match it.
         """
         current, written = self._current(), self._write(batch, audit)
         touched = current["folders"]
         if touched:
-            new_keys = self._scan(written, batch.schema).where(clashes).select(*keys).distinct()
+            new = self._scan(written, batch.schema)
+            new_keys = (new if clashes is None else new.where(clashes)).select(*keys).distinct()
             if _fits(current, batch):
-                held = lookup(self.read(_FOLDER).where(clashes), new_keys, keys, "left_semi")
+                held = self.read(_FOLDER)
+                held = lookup(held, new_keys, keys, "left_semi") if clashes is None else held.where(clashes)
                 touched = [unquote(folder) for (folder,) in held.select("_folder").distinct().collect()]
             if touched:
                 stored = conform(self._scan(touched, StructType.fromJson(current["schema"])), batch.schema)

@@ -15,7 +15,7 @@ from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import Warehouse
 from tests import awkward
 from tests.comparing import assert_matches_sql, rows_of
-from tests.making import add_files
+from tests.making import add_files, trip
 from tests.test_jobs_against_sql import EXPECTED, FREE_COLUMNS
 
 
@@ -64,6 +64,18 @@ def test_a_stopped_job_resumes_and_a_finished_one_changes_nothing(spark, tmp_pat
         assert_matches_sql(result, EXPECTED[name], source, FREE_COLUMNS.get(name, ()))
 
 
+def test_files_that_come_while_a_feed_is_stopped_follow_the_stopped_ones(spark, tmp_path, stop_at_publish):
+    def deliver_and_refresh(day: int) -> int:
+        source = add_files(tmp_path / "source", taxi_trips=[trip("2025-02-10 08:00", f"2025-03-0{day}")])
+        return all_jobs()["trips_raw_incremental"](spark, source, str(tmp_path / "warehouse")).count()
+
+    deliver_and_refresh(1)
+    stop_at_publish(1)
+    with pytest.raises(Exception, match="stopped for the test"):
+        deliver_and_refresh(3)
+    assert deliver_and_refresh(2) == 3
+
+
 @pytest.mark.parametrize("staging", [NEW_WARDS, OLD_WARDS], ids=["new", "old"])
 def test_applying_the_last_delivery_again_changes_nothing(spark, sample, warehouse_dir, staging):
     name, warehouse = f"{staging.edition}_ward_upsert", Warehouse(spark, warehouse_dir)
