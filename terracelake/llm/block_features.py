@@ -5,11 +5,12 @@ A feature is named ``<group>:<detail>``, so that training can hide whole groups.
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from itertools import accumulate
 
 from terracelake.llm.html_blocks import Block, Element, Page
 
-IN_LANDMARK, OUTSIDE_LANDMARK, FURNITURE = "landmark:inside", "landmark:outside", "role:furniture"
+IN_ARTICLE, FURNITURE, ALL_LINKS = "article:inside", "role:furniture", "links:3-thirds"
 
 # Tags, and words of class names, ids and roles, that mark the furniture of a page or its content.
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select template".split())
@@ -20,14 +21,22 @@ FURNITURE_WORDS = frozenset(
     "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
     "tags teaser toolbar topbar widget".split()
 )
+# Captions that announce furniture, and phrases of legal and promotional notices.
+FURNITURE_CAPTION = re.compile(
+    r"\W*(\d+ |reader |leave an? )?(comments?|repl(y|ies)|responses|related( \w+)?|advert\w*|sponsored)[\W\d]*",
+    re.IGNORECASE,
+)
+NOTICE_PHRASES = ("©", "all rights reserved", "use cookies", "uses cookies", "privacy policy", "our newsletter")
 HEADER_WORDS = frozenset({"head", "header"})
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
 
 _PARAGRAPH_TAGS = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+_CONTAINER_TAGS = frozenset("article aside body div footer header main nav section".split())
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?=[\s=]|$)|aria-hidden=["']?true|display\s*:\s*none""", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""\srole\s*=\s*["']?main\b""", re.IGNORECASE)
+_MAX_NOTICE_CHARS = 300
 _SENTENCE_ENDS = (".", "!", "?", "…", "。", '"', "”")
 
 
@@ -39,16 +48,19 @@ def block_features(page: Page) -> list[list[str]]:
     prose = [_prose_chars(block, inherited[block.element]) for block in page.blocks]
     headline = next((n for n, block in enumerate(page.blocks) if block.element.tag == "h1" and prose[n]), None)
     before = [0, *accumulate(prose)]
+    filled = [element for element in page.elements if before[element.stop] > before[element.first]]
     regions = {
-        "landmark": _landmark(page, before, headline),
+        "article": _strongest((one for one in filled if one.tag == "article"), before, headline),
+        "main": _strongest(filter(_is_main, filled), before, headline),
         "core": _densest(page, prose, headline),
         "story": _around_headline(page, before, headline),
     }
     features = []
-    for number, block in enumerate(page.blocks):
+    for number, (block, flow) in enumerate(zip(page.blocks, _flow_features(page, prose, headline))):
         ancestry = inherited[block.element]
         places = [f"{name}:{'inside' if at.holds(number) else 'outside'}" for name, at in regions.items() if at]
-        features.append(["bias:", f"leaf:{block.element.tag}", *ancestry, *places, *_text_features(block, ancestry)])
+        markup = ["bias:", f"leaf:{block.element.tag}", *ancestry]
+        features.append([*markup, *places, flow, *_text_features(block, ancestry)])
     return features
 
 
@@ -70,10 +82,9 @@ def _ancestry(page: Page) -> dict[Element, frozenset[str]]:
         above, words, own = inherited[element.parent], _name_words(element), [f"ancestor:{element.tag}"]
         is_content = not CONTENT_WORDS.isdisjoint(words)
         is_page_header = not (is_content or "role:content" in above or HEADER_WORDS.isdisjoint(words))
-        is_marked = element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
         has_most_text = 2 * (text_before[element.stop] - text_before[element.first]) > text_before[-1]
         wraps = headlines_before[element.stop] > headlines_before[element.first] and (has_most_text or is_content)
-        if not wraps and (is_marked or is_page_header or _HIDDEN.search(element.attributes)):
+        if not wraps and (is_page_header or _is_marked_as_furniture(page, element, words)):
             own.append(FURNITURE)
         elif is_content:
             own.append("role:content")
@@ -81,16 +92,47 @@ def _ancestry(page: Page) -> dict[Element, frozenset[str]]:
     return inherited
 
 
-def _landmark(page: Page, before: list[int], headline: int | None) -> Element | None:
-    """The element that the page itself declares to be its article, or else its main part."""
-    filled = [element for element in page.elements if before[element.stop] > before[element.first]]
-    articles = [element for element in filled if element.tag == "article"]
-    mains = [element for element in filled if element.tag == "main" or _MAIN_ROLE.search(element.attributes)]
+def _is_marked_as_furniture(page: Page, element: Element, words: set[str]) -> bool:
+    if element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words) or _HIDDEN.search(element.attributes):
+        return True
+    return element.stop > element.first and bool(FURNITURE_CAPTION.fullmatch(page.blocks[element.first].text))
+
+
+def _is_main(element: Element) -> bool:
+    return element.tag == "main" or bool(_MAIN_ROLE.search(element.attributes))
+
+
+def _strongest(elements: Iterable[Element], before: list[int], headline: int | None) -> Element | None:
+    """The element that holds the headline, or else the most prose."""
 
     def strength(element: Element) -> tuple[bool, int]:
         return headline is not None and element.holds(headline), before[element.stop] - before[element.first]
 
-    return max(articles or mains, key=strength, default=None)
+    return max(elements, key=strength, default=None)
+
+
+def _flow_features(page: Page, prose: list[int], headline: int | None) -> list[str]:
+    """Whether each block is in the first flow after the headline that has much prose.
+
+    A flow is the blocks of one container, or of sibling containers that look alike. A table cell is a container
+    only where it lays out several blocks.
+    """
+    kinds = {}
+    for element in page.elements:
+        holds_several = element.stop - element.first > 1
+        if holds_several and (element.tag == "td" or element.tag == "div" and not element.attributes):
+            kinds[element] = element
+        elif element.tag in _CONTAINER_TAGS:
+            kinds[element] = element.parent, element.tag, element.attributes
+        else:
+            kinds[element] = kinds[element.parent]
+    flows = [kinds[block.element] for block in page.blocks]
+    sizes = Counter()
+    for number in range(0 if headline is None else headline + 1, len(flows)):
+        sizes[flows[number]] += prose[number]
+    enough = max(sizes.values(), default=0) / (1 if headline is None else 4)
+    body = next((flow for flow, size in sizes.items() if size >= enough), None)
+    return ["flow:body" if flow == body or number == headline else "flow:other" for number, flow in enumerate(flows)]
 
 
 def _densest(page: Page, prose: list[int], headline: int | None) -> Element | None:
@@ -131,4 +173,5 @@ def _text_features(block: Block, ancestry: frozenset[str]) -> list[str]:
         f"links:{round(3 * _link_chars(block, ancestry) / len(block.text))}-thirds",
         "text:sentence" if block.text.endswith(_SENTENCE_ENDS) else "text:fragment",
     ]
-    return [*features, "text:copyright"] if "©" in block.text else features
+    is_notice = len(block.text) <= _MAX_NOTICE_CHARS and any(phrase in block.text.lower() for phrase in NOTICE_PHRASES)
+    return [*features, "text:notice"] if is_notice else features

@@ -1,7 +1,7 @@
 """The main text of web pages, by a conditional random field that labels each block as article or not.
 
-Pages with an ``<article>`` or ``<main>`` element label their own blocks. Training also shows each page with groups
-of its features hidden, so that the model learns to do without such markup on the pages that lack it.
+Pages with an ``<article>`` element label their own blocks. Training also shows each page with groups of its
+features hidden, so that the model learns to do without such markup on the pages that lack it.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName, as_column
 from terracelake.llm.batches import arrow_schema, batches_of_rows
-from terracelake.llm.block_features import FURNITURE, IN_LANDMARK, OUTSIDE_LANDMARK, block_features
+from terracelake.llm.block_features import ALL_LINKS, FURNITURE, IN_ARTICLE, block_features
 from terracelake.llm.crf import ChainModel, fit_chain_model
 from terracelake.llm.html_blocks import Page
 from terracelake.llm.tables import bounded_sample
@@ -20,22 +20,25 @@ from terracelake.llm.tables import bounded_sample
 # What the conventions of HTML say before any page is seen. Training starts here and is drawn back here.
 CONVENTIONS = ChainModel(
     {
-        IN_LANDMARK: 3.0,
-        OUTSIDE_LANDMARK: -3.0,
-        FURNITURE: -16.0,
-        "role:content": 1.5,
+        IN_ARTICLE: 4.0,
+        "article:outside": -4.0,
+        "main:outside": -3.0,
+        FURNITURE: -20.0,
+        "role:content": 1.0,
         "core:inside": 1.0,
         "core:outside": -0.5,
         "story:inside": 1.5,
         "story:outside": -1.0,
+        "flow:body": 1.0,
+        "flow:other": -4.0,
         "leaf:h1": 2.0,
         "links:2-thirds": -2.0,
-        "links:3-thirds": -10.0,
-        "text:copyright": -2.0,
+        ALL_LINKS: -12.0,
+        "text:notice": -3.0,
     }
 )
 
-_HIDDEN_GROUPS = ((), ("landmark:", "ancestor:"), ("landmark:", "ancestor:", "role:", "leaf:"))
+_HIDDEN_GROUPS = ((), ("article:", "ancestor:"), ("article:", "main:", "ancestor:", "role:", "leaf:"))
 _EXAMPLES = "features array<string>, labels array<boolean>"
 
 
@@ -54,7 +57,7 @@ def train_extractor(
     """
     wanted = F.lit(None).cast("string") if wanted_text is None else as_column(wanted_text)
     usable = pages.select("html", wanted.alias("wanted")).where(F.octet_length("html") <= max_page_bytes)
-    labelled = usable.where(F.col("wanted").isNotNull() | F.col("html").rlike(r"(?i)<(article|main)\b"))
+    labelled = usable.where(F.col("wanted").isNotNull() | F.col("html").rlike(r"(?i)<article\b"))
     schema = arrow_schema(_EXAMPLES)
     sample = bounded_sample(labelled, "html", max_pages)
     examples = sample.mapInArrow(lambda batches: batches_of_rows(_examples(batches), schema), _EXAMPLES).collect()
@@ -91,6 +94,6 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], li
             lines = set(row["wanted"].split("\n"))
             labels = [block.text in lines for block in page.blocks]
         else:
-            labels = [IN_LANDMARK in block and not {FURNITURE, "links:3-thirds"} & set(block) for block in features]
+            labels = [IN_ARTICLE in block and not {FURNITURE, ALL_LINKS} & set(block) for block in features]
         if row["wanted"] is not None or any(labels):
             yield [" ".join(sorted(block)) for block in features], labels

@@ -20,6 +20,9 @@ CLASSED = """<div id="topBar">{menu}</div><div class="page with-sidebar"><div cl
     <div class="comment"><div class="content"><p>{comment}</p></div></div><div class="sidebar">{notice}</div></div>"""
 ANONYMOUS = """<div class="x1">{menu}</div><div class="x2">{notice}</div><div class="x3"><h1>{title}</h1>
     {opening}{closing}</div><div class="x4"><div><p>{comment}</p></div></div><div class="x5">&copy; {brand}</div>"""
+NESTED = """<div><h1><a href="/">{brand}</a></h1>{menu}</div><main><div><h1>{title}</h1><div>{opening}{closing}</div>
+    <div><div><p>{comment}</p></div><div><p>{advert}</p></div></div></div>
+    <div><h3>Sponsored</h3>{notice}</div></main>"""
 TABULAR = """<form><table><tr><td>{menu}<td><h1>{title}</h1>{opening}{closing}<td>{advert}
     <tr><td>&copy; {brand}</table></form>"""
 
@@ -91,7 +94,7 @@ def test_articles_of_unseen_layouts_are_extracted(spark):
     model = train_extractor(
         pages_of(spark, [(n, None, made_up_page(n, SEMANTIC)[0]) for n in range(60)] + [(0, None, None)])
     )
-    for layout in (SEMANTIC, CLASSED, ANONYMOUS, TABULAR):
+    for layout in (SEMANTIC, CLASSED, ANONYMOUS, NESTED, TABULAR):
         sources, articles = zip(*(made_up_page(seed, layout) for seed in range(100, 150)))
         assert sum(map(str.__eq__, extracted(spark, model, sources), articles)) >= 45, layout
 
