@@ -67,6 +67,16 @@ def test_approximate_neighbours_lose_little_similarity(spark, tmp_path, copies):
     assert 0 <= exact.similarity.mean() - found.similarity.mean() <= 0.04
 
 
+def test_approximate_neighbours_serve_rare_and_common_lengths_by_one_search(spark, tmp_path):
+    lengths = [16] * 700 + [5] * 150 + [4] * 7 + [3] * 2 + [2]
+    draw = np.random.default_rng(4)
+    rows = [{"vec_id": number, "embedding": draw.normal(size=n).tolist()} for number, n in enumerate(lengths)]
+    source = add_files(tmp_path, embeddings=rows)
+    exact, found = run_sql(NEAREST_NEIGHBOURS_SQL, source).to_pandas(), approx_vector_topk(spark, source).toPandas()
+    assert len(found) == len(exact)
+    assert found.similarity.mean() >= exact.similarity.mean() - 0.04
+
+
 def test_duration_model_beats_the_median_on_later_trips(spark, sample):
     training = f"SELECT median(trip_duration_minutes) FROM ({STAGED_TRIPS_SQL}) WHERE pickup_datetime < '2025-02-01'"
     trips = trip_duration_model(spark, sample).toPandas()
