@@ -61,8 +61,8 @@ class ChosenPaths:
 
     @property
     def ways(self) -> int:
-        """Branches per crowded node: enough for such a pair to stay together at any depth."""
-        return math.ceil(1.5 / self.threshold**self.step)
+        """Branches per crowded node: such a pair is expected to stay together in two of them."""
+        return math.ceil(2 / self.threshold**self.step)
 
     @cached_property
     def min_equal(self) -> int:
@@ -87,7 +87,7 @@ class ChosenPaths:
 
     def candidate_links(self, sets: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that connect the candidate pairs among stored rows of ``id`` and ``signature``."""
-        tiles, links = [], []
+        tiles, settled = [], []
         paths = self._branch(sets.withColumn("group", F.lit(0)), self.trees)
         for depth in range(1, self.max_depth + 1):
             pivot = F.min_by("id", F.xxhash64("group", "id")).alias("pivot")
@@ -99,14 +99,14 @@ class ChosenPaths:
             if nodes.rows.where(~is_small).isEmpty():
                 break
             crowded, most_blocks = self._settle(members.where(~is_small), sets)
-            links.append(crowded.where("settled").selectExpr("id AS a", "pivot AS b"))
+            settled.append(crowded.where("settled").select("id", "pivot"))
             is_leaf = (F.col("open_blocks") <= self.ways) | F.lit(depth == self.max_depth)
             tiles.append(covering_tiles(crowded.where(is_leaf)).select("tile", "id", "settled"))
             if most_blocks <= self.ways:
                 break
             paths = self._branch(crowded.where(~is_leaf), self.ways)
-        leaves = reduce(DataFrame.union, tiles).join(sets, "id")
-        return reduce(DataFrame.union, links, links_within_tiles(leaves, self._compare))
+        links = links_within_tiles(reduce(DataFrame.union, tiles).join(sets, "id"), self._compare)
+        return links.union(_pivot_links(reduce(DataFrame.union, settled))) if settled else links
 
     def _branch(self, members: DataFrame, ways: int) -> DataFrame:
         """Send each member down ``ways`` branches of its node, whose hash chooses the slots that they read."""
@@ -144,5 +144,11 @@ class ChosenPaths:
             gap += 1
 
 
+def _pivot_links(settled: DataFrame) -> DataFrame:
+    """Link each member and all its pivots to the smallest of these, so that most links are the same for all members."""
+    pivots = settled.groupBy("id").agg(F.collect_set("pivot").alias("pivots"))
+    return pivots.selectExpr("explode(array_append(pivots, id)) AS a", "array_min(pivots) AS b")
+
+
 def _token(signature: str, slot: Column) -> Column:
     return F.substring(signature, slot * _TOKEN.itemsize + 1, _TOKEN.itemsize)
