@@ -2,10 +2,13 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terracelake.llm.tables import CORPUS_SCHEMAS
+
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za".split()
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
@@ -33,3 +36,10 @@ def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def pages_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, url and html as a table with clashing extra columns."""
     return with_clashes(spark.createDataFrame(list(rows), "page_id bigint, url string, html string"))
+
+
+def write_corpus(spark: SparkSession, folder: Path, **tables: list[tuple]) -> str:
+    """Write all corpus tables to a folder; those that are not given are empty."""
+    for name, schema in CORPUS_SCHEMAS.items():
+        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

@@ -8,16 +8,20 @@ import pytest
 from terracelake.cli import build_parser
 from terracelake.llm import jobs, sql
 from terracelake.llm.__main__ import JOBS
-from terracelake.llm.tables import CORPUS_SCHEMAS, read_corpus
+from terracelake.llm.tables import read_corpus
 from tests.comparing import assert_matches_sql
+from tests.llm.making import write_corpus
 
 
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for name, schema in CORPUS_SCHEMAS.items():
-        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+    return write_corpus(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def blank_corpus(spark, tmp_path_factory) -> str:
+    rows = {"documents": [(1, *[None] * 4)], "pages": [(1, None, None)], "benchmark": [(None, None)]}
+    return write_corpus(spark, tmp_path_factory.mktemp("blank"), labels=[(1, None, 1)], **rows)
 
 
 @pytest.mark.parametrize(
@@ -42,8 +46,9 @@ def test_page_texts_are_the_articles_of_the_sample(spark, small_sample):
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables_give_empty_results(spark, empty_corpus, job):
+def test_empty_tables_give_no_row_and_a_row_of_nulls_gives_one(spark, empty_corpus, blank_corpus, job):
     assert job(spark, empty_corpus).collect() == []
+    assert len(job(spark, blank_corpus).collect()) == 1
 
 
 def test_jobs_have_commands():

@@ -1,15 +1,9 @@
 """The five stages on a made-up corpus with one planted case for each."""
 
 import corpus_pipeline
-from terracelake.llm.tables import CORPUS_SCHEMAS, read_corpus
+from terracelake.llm.tables import read_corpus
 from terracelake.scratch import materialize
-from tests.llm.making import prose, with_clashes
-
-
-def write_corpus(spark, folder, **tables: list[tuple]) -> str:
-    for name, schema in CORPUS_SCHEMAS.items():
-        spark.createDataFrame(tables.get(name, []), schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+from tests.llm.making import prose, with_clashes, write_corpus
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
