@@ -25,7 +25,7 @@ from terracelake.operators.components import component_labels, with_labels
 from terracelake.operators.dedup import first_per_key
 from terracelake.operators.joins import lookup
 from terracelake.operators.partitioning import spread
-from terracelake.scratch import materialize, materialize_sized
+from terracelake.scratch import Sized, materialize, materialize_sized
 
 SHINGLE_WORDS = 5
 # A block of candidates holds about this many texts, or fewer if they are long.
@@ -56,8 +56,8 @@ def near_duplicate_groups(
 
     clusters = component_labels(search.candidate_links(sets))
     candidates = materialize(texts.join(clusters.for_join().toDF("id", "group"), "id").distinct(), "candidates")
-    groups = _confirmed_groups(candidates, partial(_compare_sets, shingle_words, Fraction(str(search.threshold))))
-    groups = component_labels(groups.union(marked.where("id != first").select("id", "first")))
+    compare = partial(_compare_sets, shingle_words, Fraction(str(search.threshold)))
+    groups = _confirmed_groups(candidates, compare, marked.where("id != first").select("id", "first"))
 
     counts = sketches.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.count("*").alias("n_rows"))
     labelled = with_labels(counts, "id", groups, "component_id")
@@ -76,8 +76,8 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _confirmed_groups(candidates: DataFrame, compare: partial) -> DataFrame:
-    """Links that connect exactly those candidates of a ``group`` that a chain of similar pairs connects.
+def _confirmed_groups(candidates: DataFrame, compare: partial, copies: DataFrame) -> Sized:
+    """The components of the links between ``copies`` and between similar candidates of one ``group``.
 
     Most clusters fit one block. In the others, blocks with common anchors reveal the main component, and only the
     texts outside it are then compared with all the rest.
@@ -89,10 +89,10 @@ def _confirmed_groups(candidates: DataFrame, compare: partial) -> DataFrame:
     blocks = f"explode(IF({is_anchor}, sequence(0L, blocks - 1), array(pmod(xxhash64(id), blocks)))) AS block"
     anchored = members.selectExpr("*", blocks).withColumn("tile", F.xxhash64("group", "block"))
     links = links_within_tiles(anchored.selectExpr("tile", "id", "text", "false AS settled"), compare)
+    parts = component_labels(links.union(copies))
     if not large.count:
-        return links
+        return parts
 
-    parts = component_labels(links)
     split = with_labels(members.where("blocks > 1"), "id", parts, "part")
     main = split.groupBy("group", "part").count().groupBy("group").agg(F.expr("max(struct(count, part)).part AS main"))
     split = lookup(split, main, ["group"]).selectExpr("group", "id", "text", "part = main AS settled")
@@ -101,7 +101,8 @@ def _confirmed_groups(candidates: DataFrame, compare: partial) -> DataFrame:
         _blocks(~F.col("settled")).alias("open_blocks"), _blocks(F.col("settled")).alias("settled_blocks")
     )
     tiles = covering_tiles(lookup(split, layout, ["group"])).select("tile", "id", "text", "settled")
-    return parts.rows.union(links_within_tiles(tiles, compare))
+    further = materialize_sized(links_within_tiles(tiles, compare), "further-links")
+    return component_labels(parts.rows.union(further.rows)) if further.count else parts
 
 
 def _blocks(included: Column) -> Column:
