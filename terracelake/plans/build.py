@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import date
 from functools import reduce
 from uuid import uuid4
@@ -18,7 +18,7 @@ from terracelake.plans.models import Model, warehouse_models
 from terracelake.plans.suites import LAYER_TESTS, REPORTED_NAMES, STAR_SCHEMA_TESTS
 from terracelake.quality.declared import ColumnTest, report_failures, run_tests
 from terracelake.sources.table import Table
-from terracelake.sources.warehouse import Warehouse
+from terracelake.sources.warehouse import TableSpec, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -49,25 +49,42 @@ def choose_models(models: Sequence[Model], tables: Sequence[str] = ()) -> list[M
 
 
 def update_tables(warehouse: Warehouse, models: Sequence[Model], full_refresh: bool) -> dict[str, DataFrame]:
-    """Update each table as soon as its inputs are ready, register it as a view, and return all by name."""
+    """Update each table as soon as its inputs are ready, register it as a view, and return all by name.
+
+    A table is tested, while the others go on, if it or one of its dimensions has changed. Failing tests are logged.
+    """
     updates: dict[str, Future] = {}
     stored: dict[str, DataFrame] = {}
+    changed: set[str] = set()
 
     def update(model: Model) -> Table | None:
         inputs = [updates[spec.name] for spec in model.inputs]
         if any(done.exception() or done.result() is None for done in inputs):
             return None
-        table = _update(warehouse.table(model.table), model, [done.result() for done in inputs], full_refresh)
-        stored[model.table.name] = table.read()
-        stored[model.table.name].createOrReplaceTempView(model.table.name)
+        name, target = model.table.name, warehouse.table(model.table)
+        version, table = target.version(), _update(target, model, [done.result() for done in inputs], full_refresh)
+        if target.version() != version:
+            changed.add(name)
+        stored[name] = table.read()
+        stored[name].createOrReplaceTempView(name)
         return table
 
-    with ThreadPoolExecutor(len(models)) as pool:
+    def test(spec: TableSpec) -> None:
+        names = {spec.name, *(test.parent for test in spec.tests if test.parent)}
+        wait(updates[name] for name in names)
+        if all(name in stored for name in names) and not changed.isdisjoint(names):
+            report_failures({spec.name: spec.tests}, stored)
+
+    in_job_group = inheritable_thread_target(warehouse.spark)
+    with ThreadPoolExecutor(2 * len(models)) as pool:
         for model in models:
-            updates[model.table.name] = pool.submit(inheritable_thread_target(warehouse.spark)(update), model)
+            updates[model.table.name] = pool.submit(in_job_group(update), model)
+        tests = [pool.submit(in_job_group(test), model.table) for model in models]
     if errors := {name: done.exception() for name, done in updates.items() if done.exception()}:
         skipped = [name for name in updates if name not in errors and name not in stored]
         raise BuildError(list(errors), skipped) from ExceptionGroup("failed tables", list(errors.values()))
+    for done in tests:
+        done.result()
     return stored
 
 
@@ -97,7 +114,7 @@ def warehouse_build(
 def warehouse_refresh(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, full_refresh: bool = False
 ) -> DataFrame:
-    """Carry the new source files through every layer, and log the failing tests if anything has changed.
+    """Carry the new source files through every layer, and log the failing tests of the tables that change.
 
     Staging tables and facts take only the new loads, unless a dimension that they are built on has changed.
     Dimensions and gold tables are rebuilt if their inputs have changed, and missing tables are built in full.
@@ -130,14 +147,8 @@ def warehouse_layer_tests(spark: SparkSession, source_dir: str, warehouse_dir: s
 def _run(
     warehouse: Warehouse, source_dir: str, tables: Sequence[str], full_refresh: bool, build_date: date | None = None
 ) -> tuple[list[Model], dict[str, DataFrame]]:
-    def versions() -> list[int]:
-        return [warehouse.table(model.table).version() for model in models]
-
     models = choose_models(warehouse_models(warehouse, source_dir, full_refresh, build_date), tables)
-    before, stored = versions(), update_tables(warehouse, models, full_refresh)
-    if versions() != before:
-        report_failures({model.table.name: model.table.tests for model in models}, stored)
-    return models, stored
+    return models, update_tables(warehouse, models, full_refresh)
 
 
 def _update(table: Table, model: Model, inputs: Sequence[Table], full_refresh: bool) -> Table:
@@ -182,5 +193,5 @@ def _test_stored(warehouse: Warehouse, source_dir: str, tests: Mapping[str, Sequ
     tables = {name: warehouse.find(name) for name in names}
     if all(tables.values()):
         return run_tests(tests, {name: table.read() for name, table in tables.items()})
-    models = choose_models(warehouse_models(warehouse, source_dir, full_refresh=False), list(names))
-    return run_tests(tests, update_tables(warehouse, models, full_refresh=False))
+    _, stored = _run(warehouse, source_dir, list(names), full_refresh=False)
+    return run_tests(tests, stored)

@@ -13,11 +13,10 @@ from terracelake.quality.gates import DataQualityError
 logger = logging.getLogger(__name__)
 
 # What each kind of test counts, given a value, the rows that hold it and whether the parent table has it.
-_FAILURES = {
-    "not_null": "IF(value IS NULL, holders, 0)",
-    "unique": "IF(value IS NOT NULL AND holders > 1, 1, 0)",
-    "relationships": "IF(value IS NOT NULL AND NOT in_parent, holders, 0)",
-}
+_FAILURES = """CASE test.test_name
+    WHEN 'not_null' THEN IF(value IS NULL, holders, 0)
+    WHEN 'unique' THEN IF(value IS NOT NULL AND holders > 1, 1, 0)
+    WHEN 'relationships' THEN IF(value IS NOT NULL AND NOT in_parent, holders, 0) END"""
 
 
 @dataclass(frozen=True)
@@ -69,15 +68,20 @@ def run_tests(tests: Mapping[str, Sequence[ColumnTest]], tables: Mapping[str, Da
         if test.parent:
             entries.setdefault(test.parent, []).append(_entry_sql(number, f"string({test.parent_column})", holders=0))
     scans = (tables[table].selectExpr(f"inline(array({', '.join(parts)}))") for table, parts in entries.items())
-    values = reduce(DataFrame.union, scans).groupBy("test_no", "value")
+    # One entry without holders per test keeps the tests of empty tables in the report.
+    spark = tables[listed[0][0]].sparkSession
+    blanks = spark.range(len(listed), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0")
+    values = reduce(DataFrame.union, [*scans, blanks]).groupBy("test_no", "value")
     counted = values.agg(F.expr("sum(holders) AS holders"), F.expr("min(holders) = 0 AS in_parent"))
-    results = ", ".join(
-        f"""named_struct('table_name', '{table}', 'column_name', '{test.column}', 'test_name', '{test.kind}',
-                         'rows_tested', nvl(sum(IF(test_no = {number}, holders, 0)), 0),
-                         'failures', nvl(sum(IF(test_no = {number}, {_FAILURES[test.kind]}, 0)), 0))"""
-        for number, (table, test) in enumerate(listed)
+    names = ", ".join(
+        f"named_struct('table_name', '{table}', 'column_name', '{test.column}', 'test_name', '{test.kind}')"
+        for table, test in listed
+    )
+    report = (
+        counted.withColumn("test", F.expr(f"array({names})[test_no]"))
+        .groupBy("test.table_name", "test.column_name", "test.test_name")
+        .agg(F.sum("holders").alias("rows_tested"), F.sum(F.expr(_FAILURES)).alias("failures"))
     )
-    report = counted.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
     return report.withColumn("passed", F.col("failures") == 0)
 
 
