@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.operators.joins import with_group_aggregates
+from terracelake.operators.partitioning import task_count
 from terracelake.scratch import Sized, materialize_sized
 
+# The graph shrinks with every round, and so does the number of tasks: each takes at least and at most so many links.
+LINKS_PER_TASK = (10_000, 2_000_000)
 # A star needs two rounds in one order to collapse. Chains shrink by a constant factor in each new random order.
 _ROUNDS_PER_ORDER = 2
 
@@ -28,32 +31,33 @@ def with_labels(nodes: DataFrame, node: str, labels: Sized, name: str) -> DataFr
 
 def component_labels(links: DataFrame) -> Sized:
     """Each ``node`` that is linked to another, with the smallest node of its component as ``label``."""
-    remaining = _distinct_links(links)
+    remaining = materialize_sized(_distinct_links(links), "links")
     if not remaining.count:
         return Sized(remaining.rows.toDF("node", "label"), 0, 0)
     rounds: list[Sized] = []
     while remaining.count:
-        leaders = _leaders(remaining.rows, len(rounds) // _ROUNDS_PER_ORDER)
-        rounds.append(leaders)
-        merged = remaining.rows.join(leaders.for_join().toDF("a", "new_a"), "a")
-        remaining = _distinct_links(merged.join(leaders.for_join().toDF("b", "new_b"), "b").select("new_a", "new_b"))
+        tasks = task_count(links.sparkSession, remaining.count, *LINKS_PER_TASK)
+        chosen = _leaders(remaining.rows, len(rounds) // _ROUNDS_PER_ORDER)
+        rounds.append(materialize_sized(chosen.coalesce(tasks), "leaders"))
+        leaders = rounds[-1].for_join()
+        merged = remaining.rows.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
+        remaining = materialize_sized(_distinct_links(merged.select("new_a", "new_b")).coalesce(tasks), "links")
     roots = reduce(_follow, (leaders.rows for leaders in reversed(rounds)))
     labels = with_group_aggregates(roots, ["leader"], F.min("node").alias("label"))
     return materialize_sized(labels.select("node", "label"), "components")
 
 
-def _distinct_links(links: DataFrame) -> Sized:
-    ordered = links.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize_sized(ordered.distinct(), "links")
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return links.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _leaders(links: DataFrame, order: int) -> Sized:
+def _leaders(links: DataFrame, order: int) -> DataFrame:
     def place(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(order), name), F.col(name).alias("node")) if order else F.col(name)
 
     first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("other"))
-    return materialize_sized(ends.groupBy("node").agg(F.min_by("other", place("other")).alias("leader")), "leaders")
+    return ends.groupBy("node").agg(F.min_by("other", place("other")).alias("leader"))
 
 
 def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
