@@ -4,14 +4,14 @@ In each round every node merges into the first of itself and its neighbours, and
 Hubs cost no more than other nodes, because the choice is an aggregate that is combined before the shuffle.
 """
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terracelake.operators.joins import with_group_aggregates
 from terracelake.operators.partitioning import task_count
-from terracelake.scratch import Sized, materialize_sized
+from terracelake.scratch import Sized, materialize, materialize_sized
 
 # The graph shrinks with every round, and so does the number of tasks: each takes at least and at most so many links.
 LINKS_PER_TASK = (10_000, 2_000_000)
@@ -42,9 +42,7 @@ def component_labels(links: DataFrame) -> Sized:
         leaders = rounds[-1].for_join()
         merged = remaining.rows.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
         remaining = materialize_sized(_distinct_links(merged.select("new_a", "new_b")).coalesce(tasks), "links")
-    roots = reduce(_follow, (leaders.rows for leaders in reversed(rounds)))
-    labels = with_group_aggregates(roots, ["leader"], F.min("node").alias("label"))
-    return materialize_sized(labels.select("node", "label"), "components")
+    return _smallest_members(reduce(_follow, reversed(rounds)))
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -60,7 +58,15 @@ def _leaders(links: DataFrame, order: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("other", place("other")).alias("leader"))
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Give the nodes of one round the final leader of their own leader."""
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return followed.selectExpr("node", "coalesce(final, leader) AS leader")
+def _follow(later: Sized, earlier: Sized) -> Sized:
+    """Give the nodes of one round the final leader of their own leader, which keeps the round's measured size."""
+    followed = earlier.rows.join(later.for_join().toDF("leader", "final"), "leader", "left")
+    return replace(earlier, rows=followed.selectExpr("node", "coalesce(final, leader) AS leader"))
+
+
+def _smallest_members(final: Sized) -> Sized:
+    """Label each node with the smallest one that has the same final leader."""
+    roots = materialize(final.rows, "roots")
+    tasks = task_count(roots.sparkSession, final.count, *LINKS_PER_TASK)
+    smallest = materialize_sized(roots.groupBy("leader").agg(F.min("node").alias("label")).coalesce(tasks), "smallest")
+    return materialize_sized(roots.join(smallest.for_join(), "leader").select("node", "label"), "components")
