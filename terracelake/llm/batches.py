@@ -5,10 +5,24 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+# Spark sizes its batches for short rows. With whole texts, each task would hold tens of megabytes three times over:
+# in the Parquet reader, in Arrow buffers outside the heap, and in its Python worker.
+TEXT_DEFAULTS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES),
+}
+
+
+def with_text_defaults(spark: SparkSession) -> SparkSession:
+    """Make those of the ``TEXT_DEFAULTS`` that nobody has set. Results never depend on them."""
+    for name, value in TEXT_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -25,7 +39,7 @@ def runs(keys: np.ndarray) -> Iterator[slice]:
 def slices_by_size(texts: pa.Array) -> Iterator[slice]:
     """Cut texts into stretches of about ``SLICE_BYTES``. A text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return runs(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)
+    return runs((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terracelake.functions import ColumnOrName
+from terracelake.llm.batches import with_text_defaults
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -14,8 +15,8 @@ CORPUS_SCHEMAS = {
 
 
 def read_corpus(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a corpus table with its declared schema."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    """Read a corpus table with its declared schema, and size the session's batches for long texts."""
+    return with_text_defaults(spark).read.schema(CORPUS_SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
 
 
 def bounded_sample(rows: DataFrame, key: ColumnOrName, limit: int) -> DataFrame:
