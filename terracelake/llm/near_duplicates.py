@@ -23,7 +23,6 @@ from terracelake.llm.tiling import Forest, covering_tiles, links_within_tiles
 from terracelake.llm.words import WHITE_SPACE, Words
 from terracelake.operators.components import component_labels, with_labels
 from terracelake.operators.dedup import first_per_key
-from terracelake.operators.joins import lookup
 from terracelake.operators.partitioning import spread
 from terracelake.scratch import Sized, materialize, materialize_sized
 
@@ -95,12 +94,15 @@ def _confirmed_groups(candidates: DataFrame, compare: partial, copies: DataFrame
 
     split = with_labels(members.where("blocks > 1"), "id", parts, "part")
     main = split.groupBy("group", "part").count().groupBy("group").agg(F.expr("max(struct(count, part)).part AS main"))
-    split = lookup(split, main, ["group"]).selectExpr("group", "id", "text", "part = main AS settled")
-    split = materialize(split, "split-clusters")
+    split = split.join(materialize_sized(main, "main-parts").for_join(), "group")
+    split = materialize(split.selectExpr("group", "id", "text", "part = main AS settled"), "split-clusters")
     layout = split.groupBy("group").agg(
         _blocks(~F.col("settled")).alias("open_blocks"), _blocks(F.col("settled")).alias("settled_blocks")
     )
-    tiles = covering_tiles(lookup(split, layout, ["group"])).select("tile", "id", "text", "settled")
+    unsettled = materialize_sized(layout.where("open_blocks > 0"), "unsettled-clusters")
+    if not unsettled.count:
+        return parts
+    tiles = covering_tiles(split.join(unsettled.for_join(), "group")).select("tile", "id", "text", "settled")
     further = materialize_sized(links_within_tiles(tiles, compare), "further-links")
     return component_labels(parts.rows.union(further.rows)) if further.count else parts
 
