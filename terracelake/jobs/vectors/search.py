@@ -14,12 +14,16 @@ def vector_topk(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
 
 
 @job
-def approx_vector_topk(spark: SparkSession, source_dir: str, k: int = 5, max_loss: float = 0.025) -> DataFrame:
+def approx_vector_topk(
+    spark: SparkSession, source_dir: str, k: int = 5, max_loss: float = 0.025, min_recall: float = 0.9
+) -> DataFrame:
     """``k`` near neighbours of every usable vector, for stores too large to compare all pairs.
 
-    ``max_loss`` is how far the mean similarity may fall below that of the exact neighbours.
+    ``max_loss`` is how far the mean similarity may fall below that of the exact neighbours, and ``min_recall`` is the
+    share of them that must be found, over all vectors together.
     """
-    return approximate_neighbours(_read_vectors(spark, source_dir), k, max_loss).withColumnRenamed("id", "vec_id")
+    neighbours = approximate_neighbours(_read_vectors(spark, source_dir), k, max_loss, min_recall)
+    return neighbours.withColumnRenamed("id", "vec_id")
 
 
 def _read_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ MAX_PARTITIONS = 200_000
 # The approximate search tunes itself on this many queries, and this many times as many neighbours as are wanted.
 TRIAL_QUERIES = 256
 TRIAL_DEPTH = 20
+# The trial is a sample, so its recall must exceed the wanted one by this many standard errors.
+RECALL_MARGIN = 3
 
 _CELL = ["length", "cell"]
 _MATCHES = "id bigint, neighbour_id bigint, similarity double"
@@ -43,12 +45,13 @@ def exact_neighbours(
     return _search(_in_one_cell(vectors), _in_one_cell(_candidates(vectors, k)), k, query_block, candidate_block)
 
 
-def approximate_neighbours(vectors: DataFrame, k: int, max_loss: float) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, k: int, max_loss: float, min_recall: float) -> DataFrame:
     """Like ``exact_neighbours``, but each vector is compared only with the cells nearest to it.
 
     Cells gather around sampled vectors, so dense regions get more of them, and their number grows with the root of
     the rows. The centres stay a table, in which the same blocked search finds each vector's nearest. A trial on
-    sampled queries finds how many cells to visit for the mean similarity to fall at most ``max_loss`` below the exact.
+    sampled queries finds how many cells to visit for the result to hold at least the share ``min_recall`` of all true
+    neighbours, and for the mean similarity to fall at most ``max_loss`` below the exact. That may be every cell.
     """
     counted = with_group_aggregates(
         vectors.withColumn(
@@ -69,7 +72,8 @@ def approximate_neighbours(vectors: DataFrame, k: int, max_loss: float) -> DataF
     neighbours = vectors.join(F.broadcast(truth.selectExpr("neighbour_id AS id")), "id", "left_semi")
     homes = nearest_cells(neighbours, 1).selectExpr("id AS neighbour_id", "cell")
     reached = truth.join(homes, "neighbour_id").join(nearest_cells(trial, found.get("cells") or 1), ["id", "cell"])
-    visited = materialize(nearest_cells(vectors, _visits_needed(reached.toArrow(), k, max_loss)), "visits")
+    visits = _visits_needed(reached.toArrow(), k, max_loss, min_recall)
+    visited = materialize(nearest_cells(vectors, visits), "visits")
     queries = _in_cells(vectors.join(visited, "id"), F.col("cell"))
     return _search(queries, _in_cells(_candidates(vectors, k).join(visited.where("visit = 1"), "id"), F.col("cell")), k)
 
@@ -88,13 +92,22 @@ def _in_one_cell(vectors: DataFrame) -> DataFrame:
     return _in_cells(vectors, F.lit(0))
 
 
-def _visits_needed(reached: pa.Table, k: int, max_loss: float) -> int:
-    """The fewest cells per query with which the trial queries lose no neighbour, and at most ``max_loss`` on average.
+def _visits_needed(reached: pa.Table, k: int, max_loss: float, min_recall: float) -> int:
+    """The fewest cells per query that fill every trial query's list, within both ``min_recall`` and ``max_loss``.
 
-    ``reached`` has the trial's true neighbours, each with the ``visit`` that would find it.
+    ``reached`` has the trial's true neighbours and their runners-up, each with the ``visit`` that would find it.
+    A small loss alone says little about recall, as the runners-up may be almost as similar as the true neighbours.
     """
     ranked = reached.sort_by([("id", "ascending"), ("neighbour_rank", "ascending")])
     query, similarity, visit = (ranked[name].to_numpy() for name in ("id", "similarity", "visit"))
+    is_true = ranked["neighbour_rank"].to_numpy() <= k
+    _, query_no, wanted = np.unique(query[is_true], return_inverse=True, return_counts=True)
+
+    def assured_recall(visits: int) -> float:
+        """A query's neighbours tend to be found or missed together, so the error is taken over queries."""
+        hits = np.bincount(query_no, visit[is_true] <= visits)
+        recall = hits.sum() / wanted.sum()
+        return recall - RECALL_MARGIN * np.linalg.norm(hits - recall * wanted) / wanted.sum()
 
     def best_within(visits: int) -> np.ndarray:
         owners = query[visit <= visits]
@@ -103,7 +116,8 @@ def _visits_needed(reached: pa.Table, k: int, max_loss: float) -> int:
     most = int(visit.max(initial=2))
     exact = best_within(most)
     for visits in np.unique(visit.clip(2)).tolist():
-        if len(found := best_within(visits)) == len(exact) and exact.mean() - found.mean() <= max_loss:
+        is_close = len(found := best_within(visits)) == len(exact) and exact.mean() - found.mean() <= max_loss
+        if is_close and assured_recall(visits) >= min_recall:
             return visits
     return most
 

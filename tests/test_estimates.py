@@ -67,6 +67,16 @@ def test_approximate_neighbours_lose_little_similarity(spark, tmp_path, copies):
     assert 0 <= exact.similarity.mean() - found.similarity.mean() <= 0.04
 
 
+@pytest.mark.parametrize("offset", [0, 5], ids=["scattered", "one dense cluster"])
+def test_approximate_neighbours_are_mostly_the_true_ones(spark, tmp_path, offset):
+    vectors = np.random.default_rng(8).normal(offset, size=(2000, 48)).tolist()
+    source = add_files(tmp_path, embeddings=[{"vec_id": n, "embedding": v} for n, v in enumerate(vectors)])
+    exact, found = run_sql(NEAREST_NEIGHBOURS_SQL, source).to_pandas(), approx_vector_topk(spark, source).toPandas()
+    recall = len(exact.merge(found, on=["vec_id", "neighbour_id"])) / len(exact)
+    assert len(found) == len(exact)
+    assert recall >= 0.9
+
+
 def test_approximate_neighbours_serve_rare_and_common_lengths_by_one_search(spark, tmp_path):
     lengths = [16] * 700 + [5] * 150 + [4] * 7 + [3] * 2 + [2]
     draw = np.random.default_rng(4)
