@@ -13,8 +13,8 @@ from dataclasses import dataclass, field
 import numpy as np
 
 MAX_TERM_LETTERS = 28
-# Terms from this weight on are also found misspelled: with one edit from 5 letters, with two from 9.
-SURE_WEIGHT = 0.9
+# Terms of any weight are also found misspelled: with one edit from 5 letters, with two from 9. One edit of a shorter
+# term is too often another word.
 LETTERS_FOR_EDITS = (5, 9)
 # Signs that stand in for letters or mask them, and so do not end a word.
 LETTER_SIGNS = "@$*"
@@ -51,7 +51,9 @@ class Lexicon:
         self.terms = folded([term.encode() for term in weights])
         if not all(0 < len(term) <= MAX_TERM_LETTERS for term in self.terms):
             raise ValueError(f"a term must have 1 to {MAX_TERM_LETTERS} letters")
-        self._edits = [_allowed_edits(term, weight) for term, weight in zip(self.terms, weights.values())]
+        self._edits = [_allowed_edits(term) for term in self.terms]
+        # The extra last weight is that of term -1, which stands for no match.
+        self._weights = np.array([*weights.values(), 0.0])
         self._root = _Node()
         for number, term in enumerate(self.terms):
             node = self._root
@@ -61,8 +63,6 @@ class Lexicon:
             node.term = number
         nearest, edits = self.nearest(common_words)
         self._innocent = {word for word, count in zip(common_words, edits) if count > 0}
-        # The extra last weight is that of term -1, which stands for no match.
-        self._weights = np.array([*weights.values(), 0.0])
         self._near_weights = self._weights / (1 + np.bincount(nearest[edits > 0], minlength=len(self._weights)))
 
     def weigh(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +74,10 @@ class Lexicon:
         return weights, edits > 0
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the nearest term within reach of each folded word and its distance, or -1 for both."""
+        """The number of the nearest term within reach of each folded word and its distance, or -1 for both.
+
+        Of equally near terms the heaviest is taken, so that a doubtful term does not hide a sure one.
+        """
         lengths = np.fromiter(map(len, words), np.uint32, len(words))
         masks = _letter_masks(words, set("".join(self.terms)))
         rows = len(LETTERS_FOR_EDITS) + 1
@@ -84,7 +87,9 @@ class Lexicon:
         while pending:
             node, live, state = pending.pop()
             for edits in range(self._edits[node.term] + 1 if node.term >= 0 else 0):
-                accepted = live[(state[edits] >> lengths[live] & 1 == 1) & (distance[live] > edits)]
+                reached = live[state[edits] >> lengths[live] & 1 == 1]
+                is_heavier = self._weights[node.term] > self._weights[nearest[reached]]
+                accepted = reached[(distance[reached] > edits) | ((distance[reached] == edits) & is_heavier)]
                 nearest[accepted], distance[accepted] = node.term, edits
             for letter, child in node.children.items():
                 moved = _advance(state[: child.edits_below + 1], masks[letter][live])
@@ -93,8 +98,8 @@ class Lexicon:
         return nearest, np.where(nearest < 0, -1, distance)
 
 
-def _allowed_edits(term: str, weight: float) -> int:
-    return sum(len(term) >= letters for letters in LETTERS_FOR_EDITS) if weight >= SURE_WEIGHT else 0
+def _allowed_edits(term: str) -> int:
+    return sum(len(term) >= letters for letters in LETTERS_FOR_EDITS)
 
 
 def _letter_masks(words: Sequence[str], letters: set[str]) -> dict[str, np.ndarray]:

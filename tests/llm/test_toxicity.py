@@ -46,6 +46,22 @@ def test_disguises_are_undone_and_common_words_are_no_misspellings():
     assert weights.tolist() == [1.0, 0.0, 0.5, 0.0]
 
 
+def test_light_terms_are_found_misspelled_at_a_discount():
+    # The terms and their misspellings are made up for the test.
+    lexicon = Lexicon({"snorkax": 0.5, "grumblewort": 0.8}, ["snorkat"])
+    weights, misspelled = lexicon.weigh(["snorkax", "snrkax", "grumblwort", "grmblwort", "snorkat"])
+    assert weights.tolist() == [0.5, 0.25, 0.8, 0.4, 0.0]
+    assert misspelled[:4].tolist() == [False, True, True, True]
+
+
+def test_a_misspelling_counts_for_the_heaviest_of_equally_near_terms():
+    # The terms and their misspelling are made up for the test.
+    terms = [("flerzig", 1.0), ("flerzog", 0.3)]
+    for ordered in (terms, terms[::-1]):
+        weights, _ = Lexicon(dict(ordered)).weigh(["flerzug", "flerzog"])
+        assert weights.tolist() == [1.0, 0.3]
+
+
 def test_context_separates_abuse_from_quotation(spark):
     toxic = [
         "You are an idiot.", "you st*pid imbecille", "¡M0ron! What a basterd", f"{prose(1, 40_000)} {'you idiot ' * 5}"
