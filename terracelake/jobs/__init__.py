@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terracelake.session import with_skew_defaults
+from terracelake.session import with_job_defaults
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
@@ -20,11 +20,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line under its own name, and give any session it runs in the skew defaults."""
+    """Offer a function on the command line under its own name, and give any session it runs in the job defaults."""
 
     @wraps(function)
     def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
-        return function(with_skew_defaults(spark), *arguments, **options)
+        return function(with_job_defaults(spark), *arguments, **options)
 
     JOBS[function.__name__] = run
     return run

@@ -14,15 +14,17 @@ SKEW_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Unless a task may keep a file open per partition, it sorts and spills all its rows before writing the first.
+WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. ``settings`` always win, and so do the cluster's skew settings."""
-    return with_skew_defaults(SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
+    """Return the running session or start one. ``settings`` always win, as do the cluster's skew and write ones."""
+    return with_job_defaults(SparkSession.builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
 
 
-def with_skew_defaults(spark: SparkSession) -> SparkSession:
-    """Make those of the ``SKEW_DEFAULTS`` that nobody has set."""
-    for name, value in SKEW_DEFAULTS.items():
+def with_job_defaults(spark: SparkSession) -> SparkSession:
+    """Make those of the ``SKEW_DEFAULTS`` and ``WRITE_DEFAULTS`` that nobody has set."""
+    for name, value in (SKEW_DEFAULTS | WRITE_DEFAULTS).items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.quality.gates import guarded
-from terracelake.sources.inputs import drain, input_identity, read_input, stream_input
+from terracelake.sources.inputs import drain, input_identity, read_input, read_paths, stream_paths
 from terracelake.sources.landing import RUN_DATE_COLUMNS, Dataset, with_run_date
 from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
@@ -47,7 +47,7 @@ class Feed:
         table = warehouse.table(self.table)
 
         def change(batch: DataFrame, state: dict) -> list[tuple[DataFrame, dict]]:
-            days = batch.selectExpr(f"string(date({self.delivered}))").distinct().collect()
+            days = batch.selectExpr(f"date({self.delivered}) AS day").distinct().selectExpr("string(day)").collect()
             rows = with_run_date(batch, F.expr(self.delivered))
             rows = extract(rows) if extract else rows
             if self.dataset:
@@ -85,6 +85,11 @@ def append_new_files(
             elif place > done:
                 table.append(rows.exceptAll(table.read()) if rereads and not batch_no else rows, state)
 
-    drain(stream_input(spark, source_dir, source), warehouse.stream_folder(f"{source}-{stream}"), take)
+    # The stream only names the files: every use of its own rows would read all columns, unfiltered and row by row.
+    drain(
+        stream_paths(spark, source_dir, source),
+        warehouse.stream_folder(f"{source}-{stream}"),
+        lambda paths, batch_no: take(read_paths(spark, source, paths), batch_no),
+    )
     if table.state().get("stream") != stream:
         take(read_input(spark, source_dir, source).limit(0), -1)

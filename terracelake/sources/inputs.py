@@ -1,8 +1,10 @@
 """The raw inputs of the warehouse: ``<source_dir>/<name>.parquet``, each a file or a folder of files."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from terracelake.sources import files
 
@@ -56,6 +58,7 @@ INPUT_SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 _SUFFIX = ".parquet"
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_input(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,12 +75,22 @@ def stream_input(
     spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input's files as a stream, with its declared schema."""
-    # By default a stream ignores files that were modified over a week before the newest one it has seen.
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.format("parquet").schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a glob, which a file stream accepts for one file as well as for a folder.
-    return reader.parquet(f"{source_dir}/{{{name}{_SUFFIX}}}")
+    return _follow(reader, source_dir, name)
+
+
+def stream_paths(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The ``path`` of each of an input's files, as a stream. No file is opened."""
+    return _follow(spark.readStream.format("binaryFile").schema(_FILE_COLUMNS), source_dir, name).select("path")
+
+
+def read_paths(spark: SparkSession, name: str, paths: DataFrame) -> DataFrame:
+    """Read the files of one batch of ``stream_paths``, with the input's declared schema."""
+    # Spark repeats the files of a batch if one of their names looks like a glob.
+    literal = (re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path) for (path,) in sorted(set(paths.collect())))
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(*literal)
 
 
 def drain(stream: DataFrame, progress_folder: str, sink: Callable[[DataFrame, int], None]) -> None:
@@ -95,3 +108,10 @@ def input_identity(spark: SparkSession, source_dir: str, name: str) -> str:
 def input_names(spark: SparkSession, source_dir: str) -> list[str]:
     """Name every table that lies in ``source_dir``."""
     return [name.removesuffix(_SUFFIX) for name in files.matching_names(spark, f"{source_dir}/*{_SUFFIX}")]
+
+
+def _follow(reader: DataStreamReader, source_dir: str, name: str) -> DataFrame:
+    # By default a stream ignores files that were modified over a week before the newest one it has seen.
+    reader = reader.option("maxFileAge", "36500d")
+    # The braces make the path a glob, which a file stream accepts for one file as well as for a folder.
+    return reader.load(f"{source_dir}/{{{name}{_SUFFIX}}}")
