@@ -47,18 +47,23 @@ def discard_scratch(spark: SparkSession) -> None:
         system.delete(path, True)
 
 
-def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once and read them back, which cuts lineage and tells Spark their true size."""
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = (), compact: bool = False) -> DataFrame:
+    """Compute ``rows`` once and read them back, which cuts lineage and tells Spark their true size.
+
+    ``compact`` compresses them as tables are, instead of by the session's codec.
+    """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**(files.COMPACT_PARQUET if compact else {})).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, label: str, compact: bool = False, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and compute the named aggregates in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, label), observation.get
+    return materialize(observed, label, compact=compact), observation.get
 
 
 def materialize_sized(rows: DataFrame, label: str) -> Sized:

@@ -6,6 +6,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Hashed keys and coordinates are digits without repeats, which Spark's default codec leaves as they are.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""

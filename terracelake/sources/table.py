@@ -135,7 +135,7 @@ class Table:
 
     def _write(self, rows: DataFrame, audit: Audit | None = None) -> list[str]:
         name = f"write=w{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        rows.write.options(**files.COMPACT_PARQUET).partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
         written = self._partition_folders(name)
         if audit:
             audit(self._scan(written, rows.schema))

@@ -41,6 +41,7 @@ def parse_shapes(rows: DataFrame, keys: Sequence[str], wkt: str = "geometry_wkt"
     rings, totals = materialize_measured(
         rings.selectExpr("*", f"IF(ring.role = 0, 0, int(ring.role * {geometry.direction_sql('ring')})) AS sign"),
         "rings",
+        compact=True,
         positions=F.expr("sum(size(ring.x))"),
         box_span=F.expr(f"sum({width} + {height})"),
         box_area=F.expr(f"sum(IF(ring.role = 1, {width} * {height}, 0))"),

@@ -141,6 +141,7 @@ def _store(tiles: DataFrame, fields: Sequence[str], shapes: Shapes, cell_size: f
     rows, measured = materialize_measured(
         tiles,
         "tiles",
+        compact=True,
         most_edges=F.expr("max(size(tile.edges))"),
         keys=F.sum(F.octet_length(F.concat_ws("", *shapes.keys)) + _TILE_BYTES),
         **{name: F.expr(f"{each} * sum(size(tile.{name}))") for name, each in _ELEMENT_BYTES.items() if name in fields},
