@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from uuid import uuid4
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 PUBLISHED_LAYERS = ("silver", "gold")
 
+Suite = Mapping[str, Sequence[ColumnTest]]
+
 
 class BuildError(RuntimeError):
     """Some tables could not be built. All that do not depend on them were."""
@@ -48,10 +51,13 @@ def choose_models(models: Sequence[Model], tables: Sequence[str] = ()) -> list[M
     return [model for model in models if model.table.name in needed]
 
 
-def update_tables(warehouse: Warehouse, models: Sequence[Model], full_refresh: bool) -> dict[str, DataFrame]:
+def update_tables(
+    warehouse: Warehouse, models: Sequence[Model], full_refresh: bool, reported: Suite | None = None
+) -> dict[str, DataFrame]:
     """Update each table as soon as its inputs are ready, register it as a view, and return all by name.
 
     A table is tested, while the others go on, if it or one of its dimensions has changed. Failing tests are logged.
+    The ``reported`` tests are left to the caller, who runs them afterwards.
     """
     updates: dict[str, Future] = {}
     stored: dict[str, DataFrame] = {}
@@ -73,7 +79,9 @@ def update_tables(warehouse: Warehouse, models: Sequence[Model], full_refresh: b
         names = {spec.name, *(test.parent for test in spec.tests if test.parent)}
         wait(updates[name] for name in names)
         if all(name in stored for name in names) and not changed.isdisjoint(names):
-            report_failures({spec.name: spec.tests}, stored)
+            later = {replace(test, blocking=False) for test in (reported or {}).get(spec.name, ())}
+            due = [test for test in spec.tests if replace(test, blocking=False) not in later]
+            report_failures({spec.name: due}, stored)
 
     in_job_group = inheritable_thread_target(warehouse.spark)
     with ThreadPoolExecutor(2 * len(models)) as pool:
@@ -188,10 +196,10 @@ def _describe(name: str, rows: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _test_stored(warehouse: Warehouse, source_dir: str, tests: Mapping[str, Sequence[ColumnTest]]) -> DataFrame:
+def _test_stored(warehouse: Warehouse, source_dir: str, tests: Suite) -> DataFrame:
     names = {*tests, *(test.parent for of_table in tests.values() for test in of_table if test.parent)}
     tables = {name: warehouse.find(name) for name in names}
     if all(tables.values()):
         return run_tests(tests, {name: table.read() for name, table in tables.items()})
-    _, stored = _run(warehouse, source_dir, list(names), full_refresh=False)
-    return run_tests(tests, stored)
+    models = choose_models(warehouse_models(warehouse, source_dir, full_refresh=False), list(names))
+    return run_tests(tests, update_tables(warehouse, models, full_refresh=False, reported=tests))
