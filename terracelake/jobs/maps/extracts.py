@@ -9,7 +9,7 @@ from terracelake.operators.partitioning import spread
 from terracelake.sources.inputs import read_input
 from terracelake.sources.landing import Dataset, with_run_date
 from terracelake.spatial.joins import join_points, rows_meeting
-from terracelake.spatial.shapes import parse_shapes, with_centroid
+from terracelake.spatial.shapes import Shapes, parse_shapes, with_centroid
 from terracelake.spatial.tiles import Tiles, cut_tiles
 
 HOME_COUNTRY = "VN"
@@ -50,10 +50,15 @@ def flatten_places(places: DataFrame) -> DataFrame:
     )
 
 
-def country_tiles(divisions: DataFrame) -> Tiles:
+def country_shapes(divisions: DataFrame) -> Shapes:
     """Every distinct land mass and sea zone that any extract has drawn for the home country."""
     outlines = _at_home(divisions).where("subtype = 'country'").select("geometry_wkt").distinct()
-    return cut_tiles(parse_shapes(outlines.withColumn("outline", F.md5("geometry_wkt")), ["outline"]))
+    return parse_shapes(outlines.withColumn("outline", F.md5("geometry_wkt")), ["outline"])
+
+
+def country_tiles(divisions: DataFrame) -> Tiles:
+    """The ``country_shapes``, ready for spatial joins."""
+    return cut_tiles(country_shapes(divisions))
 
 
 def extract_divisions(divisions: DataFrame, current_only: bool = False) -> DataFrame:

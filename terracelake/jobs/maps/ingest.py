@@ -69,7 +69,7 @@ MAP_LAYERS = (PLACES, LAND, DIVISIONS)
 
 def stored_country(warehouse: Warehouse) -> Tiles:
     """The tiles of the home country, which are kept beside the landed divisions."""
-    return kept_tiles(warehouse.table(DIVISIONS.feed.table), extracts.country_tiles)
+    return kept_tiles(warehouse.table(DIVISIONS.feed.table), extracts.country_shapes)
 
 
 def land_layers(warehouse: Warehouse, source_dir: str, *layers: MapLayer) -> None:

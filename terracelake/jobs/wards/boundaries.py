@@ -16,7 +16,7 @@ from terracelake.quality.declared import not_null, primary_key
 from terracelake.sources.feeds import Feed
 from terracelake.sources.inputs import read_input
 from terracelake.sources.warehouse import TableSpec, Warehouse
-from terracelake.spatial.shapes import parse_shapes, with_centroid
+from terracelake.spatial.shapes import Shapes, parse_shapes, with_centroid
 from terracelake.spatial.tiles import Tiles, cut_tiles, kept_tiles
 
 EDITIONS = ("old", "new")
@@ -86,14 +86,19 @@ def ward_dimension(boundaries: DataFrame) -> DataFrame:
     )
 
 
+def ward_shapes(wards: DataFrame) -> Shapes:
+    """The ward boundaries by ``ma_xa``."""
+    return parse_shapes(wards, ["ma_xa"])
+
+
 def ward_tiles(wards: DataFrame) -> Tiles:
     """The ward boundaries by ``ma_xa``, ready for spatial joins."""
-    return cut_tiles(parse_shapes(wards, ["ma_xa"]))
+    return cut_tiles(ward_shapes(wards))
 
 
 def stored_ward_tiles(warehouse: Warehouse) -> Tiles:
     """The tiles of the stored ward dimension, which are kept beside it."""
-    return kept_tiles(warehouse.table(DIM_WARD), ward_tiles)
+    return kept_tiles(warehouse.table(DIM_WARD), ward_shapes)
 
 
 @job

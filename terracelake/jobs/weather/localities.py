@@ -27,7 +27,7 @@ from terracelake.sources.table import Table
 from terracelake.sources.warehouse import TableSpec, Warehouse
 from terracelake.spatial.joins import distinct_on_grid, locate_grid
 from terracelake.spatial.shapes import parse_shapes
-from terracelake.spatial.tiles import Tiles, cut_tiles
+from terracelake.spatial.tiles import POINT_FIELDS, Tiles, cut_tiles
 
 FIRST_OBSERVATION = date(2020, 1, 1)
 # Each measure from the bands of a locality's cells: kelvin to °C, metres to mm, wind components to speed.
@@ -196,7 +196,7 @@ def _span_and_grid(cells: DataFrame, localities: DataFrame) -> list:
     return side_by_side(
         cells.sparkSession,
         cells.agg(F.min("observation_date"), F.max("observation_date")).first,
-        lambda: locate_grid(cells, cut_tiles(parse_shapes(areas, ["location_id"]))),
+        lambda: locate_grid(cells, cut_tiles(parse_shapes(areas, ["location_id"]), fields=POINT_FIELDS)),
     )
 
 

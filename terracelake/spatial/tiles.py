@@ -14,7 +14,7 @@ from contextlib import suppress
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from terracelake.operators.partitioning import task_count
@@ -37,7 +37,7 @@ MAX_TILES_PER_POSITION = 8
 POSITIONS_PER_TASK = (5_000, 500_000)
 
 _CELL_SIZES = [2.0**-level for level in range(21)]
-_SHAPE_MEASURES, _TILE_MEASURES = ("keys", "positions", "box_span", "box_area"), ("cell_size", "sizes", "most_edges")
+_SHAPE_MEASURES = ("keys", "positions", "box_span", "box_area")
 # The bytes that a tile, and one element of each of its arrays, take in a Spark row.
 _TILE_BYTES = 160
 _ELEMENT_BYTES = {"edges": 73, "anchors": 33, "bands": 57}
@@ -47,7 +47,7 @@ _MARGIN = "1e-6"
 
 @dataclass(frozen=True)
 class Tiles:
-    """The stored ``tile_rows`` of ``shapes``, with their measured bytes by field and the most edges in one."""
+    """The stored ``tile_rows`` of ``shapes``, with measured bounds on their bytes by field and the edges in one."""
 
     rows: DataFrame
     shapes: Shapes
@@ -70,11 +70,20 @@ class Tiles:
 
     @cached_property
     def for_points(self) -> "Tiles":
-        """The tiles ``in_strips`` with only the fields that point joins need, measured anew if any was split."""
-        rows = strips.in_strips(with_fields(self.rows, "tile", POINT_FIELDS), ["tile"], POINT_FIELDS, self.most_edges)
-        if self.most_edges <= strips.MAX_EDGES:
-            return replace(self, rows=rows)
-        return _store(rows, POINT_FIELDS, self.shapes, self.cell_size)
+        """The tiles ``in_strips`` with only the fields that point joins need. Only split ones are stored anew."""
+        tiles, limit = with_fields(self.rows, "tile", POINT_FIELDS), strips.MAX_EDGES
+        whole = strips.in_strips(tiles, ["tile"], POINT_FIELDS, limit)
+        if self.most_edges <= limit:
+            return replace(self, rows=whole)
+        is_crowded = F.size("tile.edges") > limit
+        crowded = strips.in_strips(tiles.where(is_crowded), ["tile"], POINT_FIELDS, self.most_edges)
+        split = _store(crowded, POINT_FIELDS, self.shapes, self.cell_size)
+        return replace(
+            self,
+            rows=whole.where(~is_crowded).unionByName(split.rows),
+            sizes={name: self.sizes[name] + size for name, size in split.sizes.items()},
+            most_edges=max(split.most_edges, limit),
+        )
 
     def coarse_enough_for(self, others: Shapes) -> "Tiles":
         """These tiles, or the same shapes on a coarser grid if this one would shred ``others``."""
@@ -90,25 +99,28 @@ def choose_cell_size(*tables: Shapes) -> float:
     return min(affordable, default=_CELL_SIZES[0])
 
 
-def cut_tiles(shapes: Shapes, cell_size: float | None = None) -> Tiles:
-    """Cut shapes into tiles, and store and measure these for use in any number of joins."""
+def cut_tiles(shapes: Shapes, cell_size: float | None = None, fields: Sequence[str] = OVERLAP_FIELDS) -> Tiles:
+    """Cut shapes into tiles, and store and measure these for use in any number of joins that need only ``fields``."""
     size = cell_size or choose_cell_size(shapes)
-    return _store(tile_rows(shapes, size), OVERLAP_FIELDS, shapes, size)
+    return _store(with_fields(tile_rows(shapes, size), "tile", fields), fields, shapes, size)
 
 
-def kept_tiles(origin: Table, cut: Callable[[DataFrame], Tiles]) -> Tiles:
-    """The tiles that ``cut`` makes of a table's rows. They are stored beside it and cut once per version."""
+def kept_tiles(origin: Table, parse: Callable[[DataFrame], Shapes]) -> Tiles:
+    """The tiles of the shapes that ``parse`` finds in a table. They are stored beside it and cut once per version."""
     folder = f"{origin.path}/_tiles/{origin.version()}"
     cells, rings = (Table(origin.spark, f"{folder}/{name}") for name in ("cells", "rings"))
-    if cells.exists():
-        about = rings.state()
-        return Tiles(cells.read(), Shapes(rings.read(), tuple(about.pop("keys")), **about), **cells.state())
-    tiles = cut(origin.read())
-    # Another job may be storing the same tiles just now.
-    with suppress(FileExistsError):
-        rings.overwrite(tiles.shapes.rings, {name: getattr(tiles.shapes, name) for name in _SHAPE_MEASURES})
-        cells.overwrite(tiles.rows, {name: getattr(tiles, name) for name in _TILE_MEASURES})
-    return tiles
+    if not cells.exists():
+        shapes, measured = parse(origin.read()), Observation()
+        size = choose_cell_size(shapes)
+        measures = (measure.alias(name) for name, measure in _measures(shapes.keys, OVERLAP_FIELDS).items())
+        tiles = tile_rows(shapes, size).observe(measured, *measures)
+        # Another job may be storing the same tiles just now.
+        with suppress(FileExistsError):
+            rings.overwrite(shapes.rings, {name: getattr(shapes, name) for name in _SHAPE_MEASURES})
+        with suppress(FileExistsError):
+            cells.overwrite(tiles, lambda: _description(size, **measured.get))
+    about = rings.state()
+    return Tiles(cells.read(), Shapes(rings.read(), tuple(about.pop("keys")), **about), **cells.state())
 
 
 def tile_rows(shapes: Shapes, cell_size: float) -> DataFrame:
@@ -138,16 +150,21 @@ def with_fields(tiles: DataFrame, name: str, fields: Sequence[str]) -> DataFrame
 
 
 def _store(tiles: DataFrame, fields: Sequence[str], shapes: Shapes, cell_size: float) -> Tiles:
-    rows, measured = materialize_measured(
-        tiles,
-        "tiles",
-        compact=True,
-        most_edges=F.expr("max(size(tile.edges))"),
-        keys=F.sum(F.octet_length(F.concat_ws("", *shapes.keys)) + _TILE_BYTES),
+    rows, measured = materialize_measured(tiles, "tiles", compact=True, **_measures(shapes.keys, fields))
+    return Tiles(rows, shapes, **_description(cell_size, **measured))
+
+
+def _measures(keys: Sequence[str], fields: Sequence[str]) -> dict[str, Column]:
+    return {
+        "most_edges": F.expr("max(size(tile.edges))"),
+        "keys": F.sum(F.octet_length(F.concat_ws("", *keys)) + _TILE_BYTES),
         **{name: F.expr(f"{each} * sum(size(tile.{name}))") for name, each in _ELEMENT_BYTES.items() if name in fields},
-    )
-    most_edges = measured.pop("most_edges") or 0
-    return Tiles(rows, shapes, cell_size, {name: total or 0 for name, total in measured.items()}, most_edges)
+    }
+
+
+def _description(cell_size: float, most_edges: int | None, **sizes: int | None) -> dict:
+    filled = {name: total or 0 for name, total in sizes.items()}
+    return {"cell_size": cell_size, "sizes": filled, "most_edges": most_edges or 0}
 
 
 def _edges_by_row(shapes: Shapes, size: float) -> DataFrame:
