@@ -1,6 +1,7 @@
 """Not-null, uniqueness and foreign-key tests that are declared on tables and run together."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -9,15 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terracelake.quality.gates import DataQualityError
+from terracelake.scratch import materialize_sized
 
 logger = logging.getLogger(__name__)
 
-# What each kind of test counts, given a value, the rows that hold it and whether the parent table has it.
-_FAILURES = """CASE test.test_name
-    WHEN 'not_null' THEN IF(value IS NULL, holders, 0)
-    WHEN 'unique' THEN IF(value IS NOT NULL AND holders > 1, 1, 0)
-    WHEN 'relationships' THEN IF(value IS NOT NULL AND NOT in_parent, holders, 0) END"""
-
 
 @dataclass(frozen=True)
 class ColumnTest:
@@ -57,30 +53,32 @@ def foreign_keys(**targets: str) -> tuple[ColumnTest, ...]:
 def run_tests(tests: Mapping[str, Sequence[ColumnTest]], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Report table_name, column_name, test_name, rows_tested, failures and passed for every test, passing or not.
 
-    All tests share one scan per table and one aggregation by value. Parent keys go through the same
-    aggregation instead of a join, so a frequent value is counted before the shuffle.
+    Nulls are counted in one scan per table. Only keys are aggregated by value, those of all tables together.
     """
     listed = [(table, test) for table, of_table in tests.items() for test in of_table]
-    entries: dict[str, list[str]] = {}
+    totals, keys, links = (defaultdict(list) for _ in range(3))
     for number, (table, test) in enumerate(listed):
-        value = f"IF({test.column} IS NULL, NULL, '')" if test.kind == "not_null" else f"string({test.column})"
-        entries.setdefault(table, []).append(_entry_sql(number, value, holders=1))
+        nulls = f"count(*) - count({test.column})" if test.kind == "not_null" else "0L"
+        totals[table].append(f"named_struct('test_no', {number}, 'rows_tested', count(*), 'failures', {nulls})")
+        if test.kind == "unique":
+            keys[table].append(_entry_sql(number, test.column, holders=1))
         if test.parent:
-            entries.setdefault(test.parent, []).append(_entry_sql(number, f"string({test.parent_column})", holders=0))
-    scans = (tables[table].selectExpr(f"inline(array({', '.join(parts)}))") for table, parts in entries.items())
-    # One entry without holders per test keeps the tests of empty tables in the report.
-    spark = tables[listed[0][0]].sparkSession
-    blanks = spark.range(len(listed), numPartitions=1).selectExpr("int(id)", "string(NULL)", "0")
-    values = reduce(DataFrame.union, [*scans, blanks]).groupBy("test_no", "value")
-    counted = values.agg(F.expr("sum(holders) AS holders"), F.expr("min(holders) = 0 AS in_parent"))
+            links[table].append(_entry_sql(number, test.column, holders=1))
+            links[test.parent].append(_entry_sql(number, test.parent_column, holders=0))
+    counts = [_stacked(totals, tables)]
+    if keys:
+        counts.append(_repeated_values(_stacked(keys, tables)))
+    if links:
+        counts.append(_orphaned_values(_stacked(links, tables)))
     names = ", ".join(
         f"named_struct('table_name', '{table}', 'column_name', '{test.column}', 'test_name', '{test.kind}')"
         for table, test in listed
     )
     report = (
-        counted.withColumn("test", F.expr(f"array({names})[test_no]"))
+        reduce(DataFrame.union, counts)
+        .withColumn("test", F.expr(f"array({names})[test_no]"))
         .groupBy("test.table_name", "test.column_name", "test.test_name")
-        .agg(F.sum("holders").alias("rows_tested"), F.sum(F.expr(_FAILURES)).alias("failures"))
+        .agg(F.sum("rows_tested").alias("rows_tested"), F.sum("failures").alias("failures"))
     )
     return report.withColumn("passed", F.col("failures") == 0)
 
@@ -109,5 +107,37 @@ def audit(name: str, tests: Sequence[ColumnTest], **parents: DataFrame) -> Calla
     return check
 
 
-def _entry_sql(test_no: int, value: str, holders: int) -> str:
-    return f"named_struct('test_no', {test_no}, 'value', {value}, 'holders', {holders})"
+def _entry_sql(test_no: int, column: str, holders: int) -> str:
+    return f"named_struct('test_no', {test_no}, 'value', string({column}), 'holders', {holders})"
+
+
+def _stacked(structs: Mapping[str, Sequence[str]], tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The SQL structs of each table as rows, from one scan per table."""
+    arrays = (tables[table].selectExpr(f"array({', '.join(parts)}) AS parts") for table, parts in structs.items())
+    return reduce(DataFrame.union, (rows.select(F.inline("parts")) for rows in arrays))
+
+
+def _repeated_values(entries: DataFrame) -> DataFrame:
+    """One failure per non-null value that occurs more than once.
+
+    Hashes are shuffled in place of the far longer keys, and the values that share a hash are then compared in full.
+    If those are too many to pick out by a broadcast, all values are compared.
+    """
+    values = entries.where("value IS NOT NULL").withColumn("hashed", F.xxhash64("test_no", "value"))
+    shared = materialize_sized(values.groupBy("hashed").count().where("count > 1").select("hashed"), "shared-hashes")
+    if not shared.count:
+        values = values.limit(0)
+    elif shared.is_small:
+        values = values.join(shared.for_join(), "hashed", "left_semi")
+    repeated = values.groupBy("test_no", "value").count().where("count > 1")
+    return repeated.selectExpr("test_no", "0L AS rows_tested", "1L AS failures")
+
+
+def _orphaned_values(entries: DataFrame) -> DataFrame:
+    """A failure for each row whose non-null value the parent lacks.
+
+    Parent keys go through the same aggregation instead of a join, so a frequent value is counted before the shuffle.
+    """
+    values = entries.where("value IS NOT NULL").groupBy("test_no", "value")
+    counted = values.agg(F.expr("sum(holders) AS failures"), F.expr("min(holders) = 0 AS in_parent"))
+    return counted.where("NOT in_parent").selectExpr("test_no", "0L AS rows_tested", "failures")

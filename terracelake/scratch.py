@@ -28,9 +28,14 @@ class Sized:
     count: int
     bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows can be broadcast."""
+        return self.bytes <= MAX_BROADCAST_BYTES
+
     def for_join(self) -> DataFrame:
         """The rows as the lookup side of a join: broadcast if they are small, and shuffled otherwise."""
-        return F.broadcast(self.rows) if self.bytes <= MAX_BROADCAST_BYTES else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
