@@ -73,11 +73,20 @@ def materialize_measured(
 
 def materialize_sized(rows: DataFrame, label: str) -> Sized:
     """Materialize ``rows`` and measure them in the same pass."""
-    width = sum(map(_variable_bytes, rows.schema), F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint"))
-    stored, measured = materialize_measured(rows, label, count=F.count("*"), bytes=F.sum(width))
+    stored, measured = materialize_measured(rows, label, count=F.count("*"), bytes=_total_bytes(rows))
     return Sized(stored, measured.get("count", 0), measured.get("bytes") or 0)
 
 
+def sized(rows: DataFrame) -> Sized:
+    """Measure rows that are already stored, and so cheap to read again."""
+    count, size = rows.agg(F.count("*"), _total_bytes(rows)).first()
+    return Sized(rows, count, size or 0)
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(sum(map(_variable_bytes, rows.schema), F.lit(_FIELD_BYTES * len(rows.columns)).cast("bigint")))
+
+
 def _variable_bytes(column: StructField) -> Column:
     value = F.col(quoted(column.name))
     if isinstance(column.dataType, ArrayType | MapType | StructType):

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from terracelake.operators.columns import conform, quoted
 from terracelake.operators.joins import lookup
+from terracelake.scratch import Sized, sized
 from terracelake.sources import files
 
 Audit = Callable[[DataFrame], None]
@@ -107,14 +108,14 @@ class Table:
         touched = current["folders"]
         if touched:
             new = self._scan(written, batch.schema)
-            new_keys = (new if clashes is None else new.where(clashes)).select(*keys).distinct()
+            new_keys = sized((new if clashes is None else new.where(clashes)).select(*keys))
             if _fits(current, batch):
                 held = self.read(_FOLDER)
-                held = lookup(held, new_keys, keys, "left_semi") if clashes is None else held.where(clashes)
+                held = _by_key(held, new_keys, "left_semi") if clashes is None else held.where(clashes)
                 touched = [unquote(folder) for (folder,) in held.select("_folder").distinct().collect()]
             if touched:
                 stored = conform(self._scan(touched, StructType.fromJson(current["schema"])), batch.schema)
-                written += self._write(lookup(stored, new_keys, keys, "left_anti"))
+                written += self._write(_without_keys(stored, new_keys, clashes))
         kept = sorted(set(current["folders"]) - set(touched))
         return self._publish(kept + written, batch.schema, current["state"], state)
 
@@ -156,6 +157,20 @@ class Table:
         return self._scan(folders, schema)
 
 
+def _by_key(rows: DataFrame, keys: Sized, how: str) -> DataFrame:
+    """Semi or anti join. Spark would size the keys by the files of their batch, and shuffle ``rows`` for a few."""
+    if keys.is_small:
+        return rows.join(keys.for_join(), keys.rows.columns, how)
+    return lookup(rows, keys.rows.distinct(), keys.rows.columns, how)
+
+
+def _without_keys(rows: DataFrame, keys: Sized, clashes: Column | None) -> DataFrame:
+    """The rows that have none of the keys. However many the keys are, only rows that can clash are shuffled."""
+    if keys.is_small or clashes is None:
+        return _by_key(rows, keys, "left_anti")
+    return rows.where(~clashes.eqNullSafe(True)).unionByName(_by_key(rows.where(clashes), keys, "left_anti"))
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
