@@ -1,9 +1,17 @@
-"""Partitioning for work that is heavy per row, which Spark underrates because it sizes tasks by bytes."""
+"""Partitioning for work that Spark underrates: it sizes tasks by bytes, and never adds any to a large grouping."""
+
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terracelake.scratch import materialize
 from terracelake.sources import files
 
+# The second, if anybody has set it, takes the place of the first.
+PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+_settings_lock = Lock()
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly to all cores if they come from fewer files than there are cores.
@@ -17,3 +25,23 @@ def spread(rows: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
     """How many tasks ``work`` units should get: one per core, as far as the limits on a task's share allow."""
     return max(min(work // least_per_task, spark.sparkContext.defaultParallelism), work // most_per_task + 1)
+
+
+def with_shuffle_partitions(rows: DataFrame, label: str, partitions: int) -> DataFrame:
+    """``rows``, computed with at least so many partitions in each shuffle.
+
+    Unlike after ``repartition``, a grouping still combines its rows before the shuffle, so a frequent key makes no
+    large task. Only the session can give it more partitions. If that has too few, they are raised while the rows are
+    materialized; otherwise the rows are returned as they are.
+    """
+    settings = rows.sparkSession.conf
+    with _settings_lock:
+        current = {name: settings.get(name) for name in PARTITION_SETTINGS}
+        too_low = {name: value for name, value in current.items() if value and int(value) < partitions}
+        try:
+            for name in too_low:
+                settings.set(name, partitions)
+            return materialize(rows, label) if too_low else rows
+        finally:
+            for name, value in too_low.items():
+                settings.set(name, value)

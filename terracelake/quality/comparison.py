@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from terracelake.operators.columns import names_except
+from terracelake.operators.partitioning import with_shuffle_partitions
+
+# About 25 MB of shuffled keys, times and numbers.
+VALUES_PER_TASK = 2_000_000
 
 
 def counts_side_by_side(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
@@ -43,10 +47,14 @@ def differing_rows(
     """The rows that occur a different number of times in two tables.
 
     ``compare`` or ``exclude`` choose the columns, and ``precision`` rounds fractional numbers beforehand.
+    Nearly every row is a group of its own, so the tables are counted first and larger ones get more tasks. If those
+    exceed the session's shuffle partitions, the comparison runs at once and its result is kept in a scratch folder.
     """
     if compare and exclude:
         raise ValueError("give either the columns to compare or the columns to exclude, not both")
     columns = list(compare) or names_except(left.columns, exclude)
     fractional = [name for name in columns if isinstance(left.schema[name].dataType, FractionalType)]
     rounded = {} if precision is None else {name: F.round(name, precision) for name in fractional}
-    return unequal_row_counts(left.withColumns(rounded), right.withColumns(rounded), columns)
+    differences = unequal_row_counts(left.withColumns(rounded), right.withColumns(rounded), columns)
+    values = (left.count() + right.count()) * len(columns)
+    return with_shuffle_partitions(differences, "differing-rows", values // VALUES_PER_TASK + 1)
